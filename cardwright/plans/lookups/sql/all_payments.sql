@@ -1,0 +1 @@
+SELECT * REPLACE (amount::DOUBLE AS amount) FROM payments

@@ -1,0 +1 @@
+SELECT * FROM companies WHERE country = 'Germany'
