@@ -1,20 +1,28 @@
 """Graph algorithms as repeated joins and aggregations.
 
-Each pass writes its result to the shared checkpoint folder, which keeps plans short and lets the job
+Passes write their results to the shared checkpoint folder, which keeps plans short and lets the job
 survive lost executors. No node's neighbours are ever gathered in a list or paired with each other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwright.operators.grouping import union_all
 from cardwright.operators.joins import lookup
+from cardwright.session import shuffle_width
 from cardwright.sources.scratch import Scratch, materialize
 
 # Score passes chained into one Spark plan before their result is written.
-PASSES_PER_PLAN = 4
+PASSES_PER_PLAN = 5
+# A node's edges are split into shards once they exceed this fraction of what one task should hold.
+SHARDS_PER_TASK = 8
+MIN_EDGES_PER_TASK = 20_000
 
 
 def star_edges(memberships: DataFrame) -> DataFrame:
@@ -31,20 +39,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``component`` is the smallest node of the component. Nodes whose only edge is a loop are left out.
     The graph is contracted in a pseudo-random order, which shrinks it by a constant factor per pass
-    whatever its shape, so a chain of n nodes takes about log n passes (Bögeholz, Brand and Todor,
+    whatever its shape, so a chain of n nodes takes at most about log n passes (Bögeholz, Brand and Todor,
     "In-database connected component analysis", 2020).
     """
     with Scratch(edges.sparkSession) as scratch:
         remaining = scratch.keep(edges.toDF("a", "b").where("a != b"))
         merges = []
-        while not merges or not remaining.isEmpty():
+        while not merges or remaining.count():
             merges.append(scratch.keep(_choose_leaders(remaining, seed=len(merges))))
             remaining = scratch.keep(_contract(remaining, merges[-1]))
 
         # Composing from the last pass backwards joins ever larger tables, so the total stays linear.
         roots = merges.pop()
         for leaders in reversed(merges):
-            followed = lookup(leaders, roots.toDF("leader", "root"), ["leader"])
+            followed = leaders.join(roots.toDF("leader", "root"), "leader", "left")
             roots = followed.select("node", F.coalesce("root", "leader").alias("leader"))
         roots = materialize(roots)
     components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
@@ -54,47 +62,92 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def hops_from(sources: DataFrame, memberships: DataFrame) -> DataFrame:
     """The fewest steps from any source to each node that can be reached: node and hops.
 
-    ``memberships`` are ``(node, link)`` rows, and nodes that share a link are one step apart. The search
-    goes from nodes to links and back, and on until no new node is found.
+    ``memberships`` are distinct ``(node, link)`` rows, and nodes that share a link are one step apart. The
+    search goes from nodes to links and back, and on until no new node is found. Each pass drops the links
+    that it has crossed, so a long tail is followed without reading the whole graph again.
     """
     with Scratch(sources.sparkSession) as scratch:
-        memberships = scratch.keep(memberships.toDF("node", "link"))
-        rings = [scratch.keep(sources.toDF("node").distinct())]
-        while not rings[-1].isEmpty():
-            links = memberships.join(rings[-1], "node", "left_semi").select("link").distinct()
-            neighbours = lookup(memberships, links, ["link"], "left_semi").select("node").distinct()
-            # A neighbour of the outer ring that isn't new can only lie in that ring or the one before.
-            rings.append(scratch.keep(neighbours.join(union_all(rings[-2:]), "node", "left_anti")))
-        return materialize(union_all(ring.withColumn("hops", F.lit(hops)) for hops, ring in enumerate(rings)))
+        uncrossed = scratch.keep(memberships.toDF("node", "link"))
+        rings = [sources.toDF("node")]
+        while True:
+            reached = uncrossed.join(rings[-1], "node", "left_semi").select("link", F.lit(True).alias("crossed"))
+            marked = scratch.keep(lookup(uncrossed, reached.distinct(), ["link"]))
+            if not marked.where("crossed").count():
+                break
+            uncrossed = marked.where("crossed IS NULL").drop("crossed")
+            rings.append(scratch.keep(marked.where("crossed").select("node").distinct()))
+        visits = union_all(ring.withColumn("hops", F.lit(hops)) for hops, ring in enumerate(rings))
+        return materialize(visits.groupBy("node").agg(F.min("hops").alias("hops")))
 
 
 def bipartite_page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank of the right-hand nodes of distinct ``(left, right, weight)`` edges.
 
-    Returns node, score and neighbours. The scores of one side depend only on those of the other side
-    one iteration earlier, so each iteration computes just the side that the final result needs.
+    Returns node, score and neighbours. The scores of one side depend only on those of the other side one
+    iteration earlier, so each iteration computes just the side that the final result needs. The edges are
+    partitioned once per direction and cached; after that only scores are shuffled.
     """
-    with Scratch(edges.sparkSession) as scratch:
+    spark = edges.sparkSession
+    with Scratch(spark) as scratch:
         edges = scratch.keep(edges.toDF("left", "right", "weight"))
-        node_count = sum(edges.agg(F.count_distinct("left"), F.count_distinct("right")).first()) or 1
-        side, other = ("right", "left") if iterations % 2 == 0 else ("left", "right")
+        edge_count, *sides = edges.agg(F.count("*"), F.count_distinct("left"), F.count_distinct("right")).first()
+        even_score = 1 / max(sum(sides), 1)
+        width = min(shuffle_width(spark), edge_count // MIN_EDGES_PER_TASK + 2)
+        shards = F.ceil(F.col("neighbours") / (edge_count // (width * SHARDS_PER_TASK) + 1))
         totals = [F.sum("weight").alias("strength"), F.count("*").alias("neighbours")]
-        scores = edges.groupBy(side).agg(F.lit(1 / node_count).alias("score"), *totals)
-        for done in range(1, iterations + 1):
-            shares = scores.select(side, (F.col("score") / F.col("strength")).alias("share"))
-            score = (1 - damping) / node_count + damping * F.sum(F.col("share") * F.col("weight"))
-            scores = lookup(edges, shares, [side], "inner").groupBy(other).agg(score.alias("score"), *totals)
-            side, other = other, side
-            if done % PASSES_PER_PLAN == 0 and done < iterations:
-                scores = scratch.keep(scores)
-        return materialize(scores.select(F.col("right").alias("node"), "score", "neighbours"))
+
+        # Indexed by the parity of the iterations that remain: the last one leads to the right-hand side.
+        directions = [edges.toDF("target", "node", "weight"), edges.toDF("node", "target", "weight")]
+        routes = [
+            lookup(links, links.groupBy("node").agg(*totals), ["node"])
+            .select(*links.columns, F.pmod(F.xxhash64("target"), shards).alias("shard"))
+            .repartition(width, "node", "shard")
+            .persist()
+            for links in directions
+        ]
+        try:
+            scores = directions[iterations % 2].groupBy("node").agg(F.lit(even_score).alias("score"), *totals)
+            score = (1 - damping) * even_score + damping * F.expr("sum(score / strength * weight)")
+            for remaining in range(iterations, 0, -1):
+                copies = scores.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+                copies = copies.repartition(width, "node", "shard").hint("shuffle_hash")
+                received = routes[remaining % 2].join(copies, ["node", "shard"])
+                scores = received.groupBy(F.col("target").alias("node")).agg(score.alias("score"), *totals)
+                if remaining > 1 and remaining % PASSES_PER_PLAN == 1:
+                    scores = scratch.keep(scores)
+            return materialize(scores.select("node", "score", "neighbours"))
+        finally:
+            for route in routes:
+                route.unpersist()
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the smallest hash."""
-    lower = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in "ab"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
+    """For each node, the node with the smallest hash that some batch of edges connects it with.
+
+    Merging within a batch plays the part of a partial aggregate: it is never worse than looking at direct
+    neighbours, and it saves most passes once the graph has become small.
+    """
+
+    def leaders_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.concat_arrays([batch["a"], batch["b"]])
+            hashes = np.concatenate([batch["hash_a"], batch["hash_b"]])
+            by_hash = np.argsort(hashes)
+            nodes = ends.take(by_hash).dictionary_encode()
+            a, b = np.split(nodes.indices.to_numpy()[np.argsort(by_hash)], 2)
+            node_hash = np.empty(len(nodes.dictionary), np.int64)
+            node_hash[np.concatenate([a, b])] = hashes
+
+            root = np.arange(len(node_hash))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pa.record_batch({"a": nodes.dictionary, "b": nodes.dictionary.take(root), "hash_b": node_hash[root]})
+
+    hashed = edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    offers = hashed.mapInArrow(leaders_within, hashed.drop("hash_a").schema)
+    return offers.groupBy(F.col("a").alias("node")).agg(F.min(F.struct("hash_b", "b"))["b"].alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

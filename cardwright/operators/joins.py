@@ -12,13 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to an aggregate with one row per key, in a way that lets Spark split a hot key.
+def splittable(per_key: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Prepare an aggregate for a join in which Spark may have to split a hot key of the other side.
 
-    Spark splits a skewed partition only if both sides come straight from a shuffle. An aggregate is
-    already partitioned by its key and would be joined in place, so it is redistributed first.
+    Spark splits a skewed partition only if both sides come straight from the join's own shuffle. An
+    aggregate is already partitioned by its key and would be joined in place. Recomputing the key, to the
+    same value, makes Spark shuffle it for the join, and costs nothing if it is broadcast instead.
     """
-    return rows.join(per_key.hint("rebalance"), list(on), how)
+    return per_key.withColumns({name: F.least(name, name) for name in on})
+
+
+def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows, among which a key may be hot, to an aggregate by that key."""
+    return rows.join(splittable(per_key, on), list(on), how)
 
 
 def flag_matches(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:

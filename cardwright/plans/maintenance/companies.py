@@ -99,7 +99,8 @@ def merge_duplicate_companies(spark: SparkSession, input_dir: Folders, output_di
     remaining, _ = delete_keys(companies, merged.select("id"))
     require_parents(payments_of(moved.rows.select("company_id").distinct(), companies.rows), "company_id", remaining)
     # Payments first: they are valid against the old company table too.
-    written = publish(workspace, Step("merge_duplicate_companies", [moved, remaining], {"deleted/companies": merged}))
+    step = Step("merge_duplicate_companies", [moved, remaining], {"deleted/companies": merged}, can_break_rules=False)
+    written = publish(workspace, step)
 
     def payment_counts(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy(F.col("company_id").alias("id")).agg(F.count("*").alias(name))

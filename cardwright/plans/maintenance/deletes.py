@@ -41,7 +41,7 @@ def plan_payment_deletes(tables: Tables) -> Step:
     remaining, deleted = delete_keys(tables["payments"], requested)
     deleted = materialize(deleted.select("id"))
     records = {"deleted/payments": deleted, "unmatched/removal_requests": requested.join(deleted, "id", "left_anti")}
-    return Step("delete_payments", [remaining], records)
+    return Step("delete_payments", [remaining], records, can_break_rules=False)
 
 
 def delete_payments(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:
@@ -66,7 +66,7 @@ def archive_old_declines(
     payments = read_table(spark, input_dir, PAYMENTS)
     remaining, moved = delete_where(payments, is_declined() & (F.col("paid_at") < midnight(before)))
     AppendOnlyTable(workspace.folder / "archived_payments", payments.spec.ddl, [payments.key]).append_missing(moved)
-    step = Step("archive_old_declines", [remaining], {"deleted/payments": moved.select(payments.key)})
+    step = Step("archive_old_declines", [remaining], {"deleted/payments": moved.select("id")}, can_break_rules=False)
     return decimals_to_double(publish(workspace, step)["payments"])
 
 
@@ -76,7 +76,7 @@ def purge_inactive_companies(spark: SparkSession, input_dir: Folders, output_dir
     companies, payments, feed = read_tables(spark, input_dir, COMPANIES, PAYMENTS, PAYMENT_FEED).values()
     inactive = materialize(inactive_companies(union_all([payments.rows, feed.rows]), companies.rows))
     remaining, _ = delete_keys(companies, inactive.select("id"))
-    step = Step("purge_inactive_companies", [remaining], {"deleted/companies": inactive})
+    step = Step("purge_inactive_companies", [remaining], {"deleted/companies": inactive}, can_break_rules=False)
     return publish(workspace, step)["companies"]
 
 
@@ -100,7 +100,8 @@ def delete_parents_restricted(spark: SparkSession, input_dir: Folders, output_di
         granted = requested_ids(decisions.where("outcome = 'deleted'"), key.parent).toDF("id")
         next_states.append(delete_keys(tables[key.parent], granted)[0])
         records[f"deleted/{key.parent}"] = granted
-    return publish(workspace, Step("delete_parents_restricted", next_states, records))["decided/removal_requests"]
+    step = Step("delete_parents_restricted", next_states, records, can_break_rules=False)
+    return publish(workspace, step)["decided/removal_requests"]
 
 
 def _decide(requests: DataFrame, payments: Table, key: ForeignKey, parent: Table) -> DataFrame:

@@ -49,7 +49,7 @@ def normalize_card_ibans(spark: SparkSession, input_dir: Folders, output_dir: st
 def delete_zero_payments(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Delete the payments over zero euros, which only probe a card. Those with an unknown amount stay."""
     remaining, deleted = delete_where(read_table(spark, input_dir, PAYMENTS), F.col("amount") == 0)
-    step = Step("delete_zero_payments", [remaining], {"deleted/payments": deleted.select("id")})
+    step = Step("delete_zero_payments", [remaining], {"deleted/payments": deleted.select("id")}, can_break_rules=False)
     return _apply(spark, input_dir, output_dir, step)
 
 

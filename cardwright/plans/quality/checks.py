@@ -14,7 +14,7 @@ from cardwright.operators.integrity import (
     orphan_keys,
     orphan_rows,
 )
-from cardwright.operators.joins import distinct_keys
+from cardwright.operators.joins import distinct_keys, not_in
 from cardwright.plans.entities import parent_keys, requested_ids
 from cardwright.sources.catalog import (
     CARD_FEED,

@@ -15,6 +15,7 @@ from cardwright.functions.text import folded
 from cardwright.operators.graph import connected_components, star_edges
 from cardwright.operators.grouping import union_all
 from cardwright.operators.joins import flag_matches, lookup
+from cardwright.session import shuffle_width
 from cardwright.sources.catalog import CARDHOLDERS
 from cardwright.sources.inputs import Folders, read_rows
 from cardwright.sources.scratch import materialize
@@ -31,24 +32,28 @@ def match_duplicate_cardholders(spark: SparkSession, input_dir: Folders) -> Data
 
     * same_mailbox: the same personal address, ignoring case, separators and a ``+tag``;
     * similar_name: names at most one typing error apart, and no addresses that contradict each other;
-    * similar_mailbox: the same name, and addresses one typing error apart that have the same digits.
+    * similar_mailbox: the same name, and different addresses one typing error apart with the same digits.
     """
     cardholders = read_rows(spark, input_dir, CARDHOLDERS)
-    people = _comparable(cardholders)
+    # Variants multiply each row many times, so even a small table is worth spreading over all tasks.
+    people = _comparable(cardholders).repartition(shuffle_width(spark), "id")
     rules = {
         "same_mailbox": people.where("mailbox IS NOT NULL").withColumn("key", F.col("mailbox")),
         "similar_name": _name_keys(people),
         "similar_mailbox": _mailbox_keys(people),
     }
-    keys = union_all(
-        rows.select(F.col("id").alias("node"), F.struct(F.lit(rule).alias("rule"), "key").alias("link"))
-        for rule, rows in rules.items()
+    matched = materialize(
+        union_all(
+            star_edges(keys.selectExpr("id AS node", "key AS link")).select("node", "hub", F.lit(rule).alias("rule"))
+            for rule, keys in rules.items()
+        ).distinct()
     )
-    matched = materialize(star_edges(keys).select("node", "hub", "link.rule").distinct())
     evidence = matched.groupBy("node").agg(F.array_join(F.sort_array(F.collect_set("rule")), ",").alias("evidence"))
-    groups = connected_components(matched.select("node", "hub")).join(evidence, "node")
-    return groups.selectExpr("node AS id", "component AS group_id", "size AS group_size", "evidence").join(
-        cardholders, "id"
+    return (
+        connected_components(matched.select("node", "hub"))
+        .join(evidence, "node")
+        .selectExpr("node AS id", "component AS group_id", "size AS group_size", "evidence")
+        .join(cardholders, "id")
     )
 
 
@@ -72,20 +77,33 @@ def _comparable(cardholders: DataFrame) -> DataFrame:
 
 
 def _name_keys(people: DataFrame) -> DataFrame:
-    """The variants of names under which no two people have different mail accounts."""
-    variants = people.select("id", F.substring_index("mailbox", "@", 1).alias("account"), _variants(F.col("name")))
-    spread = variants.groupBy("key").agg(F.min("account").alias("first"), F.max("account").alias("last"))
-    return lookup(variants, spread.where("first != last"), ["key"], "left_anti")
+    """The shared variants of names under which no two people have different mail accounts."""
+    variants = people.select("id", _variants("name"), F.substring_index("mailbox", "@", 1).alias("detail"))
+    return _shared_keys(variants, details_differ=False)
 
 
 def _mailbox_keys(people: DataFrame) -> DataFrame:
-    """The variants of namesakes' mailboxes. Digits must agree, since they are how namesakes tell theirs apart."""
-    repeated = people.groupBy("name").count().where("count > 1")
-    variants = lookup(people, repeated, ["name"], "left_semi").select("*", _variants(F.col("mailbox")))
-    return variants.withColumn("key", F.concat_ws(" ", "name", F.regexp_replace("mailbox", "[^0-9]", ""), "key"))
+    """The shared variants of namesakes' mailboxes. Digits must agree, since namesakes differ in just those."""
+    namesakes = lookup(people, people.groupBy("name").count().where("count > 1"), ["name"], "left_semi")
+    variants = namesakes.select("id", "name", _variants("mailbox"), F.col("mailbox").alias("detail"))
+    key = F.concat_ws(" ", "name", F.regexp_replace("detail", "[^0-9]", ""), "key")
+    return _shared_keys(variants.withColumn("key", key), details_differ=True)
 
 
-def _variants(text: Column) -> Column:
+def _shared_keys(variants: DataFrame, details_differ: bool) -> DataFrame:
+    """The rows whose key several people have, and whose known details do or don't differ.
+
+    Nearly all variants are unique. They are weeded out by their hashes, which are far cheaper to shuffle.
+    """
+    hashed = variants.withColumn("key_hash", F.struct(F.xxhash64("key"), F.hash("key")))
+    person, detail = F.xxhash64("id"), F.when(F.col("detail").isNotNull(), F.xxhash64("detail"))
+    differ = (F.min(detail) != F.max(detail)).eqNullSafe(True)
+    wanted = (F.min(person) != F.max(person)) & (differ == details_differ)
+    shared = materialize(hashed.groupBy("key_hash").agg(wanted.alias("wanted")).where("wanted"))
+    return materialize(hashed.join(shared, "key_hash", "left_semi").select("id", "key"))
+
+
+def _variants(column: str) -> Column:
     """One ``key`` row for the text itself and one for each way of leaving out a character."""
-    places = F.sequence(F.lit(1), F.length(text) + 1)
-    return F.explode(F.transform(places, lambda place: F.overlay(text, F.lit(""), place, 1))).alias("key")
+    places = F.sequence(F.lit(1), F.length(column) + 1)
+    return F.explode(F.transform(places, lambda place: F.overlay(column, F.lit(""), place, 1))).alias("key")

@@ -14,7 +14,7 @@ from cardwright.functions.text import equals_collated
 from cardwright.plans.entities import with_company
 from cardwright.plans.reports import defaults, sales
 from cardwright.sources.catalog import COMPANIES, PAYMENTS
-from cardwright.sources.inputs import Folders, read_rows
+from cardwright.sources.inputs import Folders, read_rows, read_tables
 
 
 def report_selling_countries(spark: SparkSession, input_dir: Folders) -> DataFrame:
@@ -110,5 +110,5 @@ def country_payments_collated(spark: SparkSession, input_dir: Folders, *, countr
 
 
 def _run(spark: SparkSession, input_dir: Folders, report: Callable[..., DataFrame], *parameters: object) -> DataFrame:
-    payments, companies = read_rows(spark, input_dir, PAYMENTS), read_rows(spark, input_dir, COMPANIES)
-    return decimals_to_double(report(payments, companies, *parameters))
+    payments, companies = read_tables(spark, input_dir, PAYMENTS, COMPANIES).values()
+    return decimals_to_double(report(payments.rows, companies.rows, *parameters))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardwright.operators.changes import delete_keys
 from cardwright.operators.evolution import DropColumn, alter_table
+from cardwright.operators.joins import splittable
 from cardwright.plans.entities import numbered_users, requested_ids
 from cardwright.plans.reports import defaults
 from cardwright.sources.catalog import CARDHOLDERS, COMPANIES, CREDIT_CARDS, PAYMENTS, REMOVAL_REQUESTS
@@ -79,9 +80,8 @@ def view_marketing_by_country(spark: SparkSession, input_dir: Folders, *, countr
 def view_technical(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Define and read the technical view: each payment with its user's names, account number and company."""
     register_tables(*read_tables(spark, input_dir, PAYMENTS, COMPANIES, CREDIT_CARDS).values())
-    users = numbered_users(read_rows(spark, input_dir, CARDHOLDERS))
-    # Redistributed for the same reason as in joins.lookup: so that Spark can split a hot user.
-    users.selectExpr("user_id AS id", "first_name", "surname").hint("rebalance").createOrReplaceTempView("data_user")
+    users = splittable(numbered_users(read_rows(spark, input_dir, CARDHOLDERS)), ["user_id"])
+    users.selectExpr("user_id AS id", "first_name", "surname").createOrReplaceTempView("data_user")
     return define_view(spark, TECHNICAL_VIEW)
 
 

@@ -25,12 +25,14 @@ class Step:
 
     ``tables`` are the next states, in the order in which they must be written. ``records`` account for
     the change under names of the form ``kind/subject``, such as ``inserted/payments`` or
-    ``quarantine/card_feed``. Quarantined rows carry a ``reason``.
+    ``quarantine/card_feed``. Quarantined rows carry a ``reason``. A step that can't break a rule,
+    such as a delete, may say so, which spares the validation and its shuffle of all keys.
     """
 
     name: str
     tables: Sequence[Table]
     records: Mapping[str, DataFrame] = field(default_factory=dict)
+    can_break_rules: bool = True
 
 
 def publish(workspace: Workspace, step: Step) -> dict[str, DataFrame]:
@@ -39,7 +41,8 @@ def publish(workspace: Workspace, step: Step) -> dict[str, DataFrame]:
     Records are written first, so no row leaves a table before it is accounted for. The summary, which
     counts the rows of each kind, comes last and marks the step as finished.
     """
-    validate(*step.tables)
+    if step.can_break_rules:
+        validate(*step.tables)
     records = {
         name: rows.withColumn("step", F.lit(step.name)) if _kind(name) == QUARANTINE else rows
         for name, rows in step.records.items()

@@ -8,9 +8,11 @@ so ``[earlier_output, original_input]`` continues from the state that the earlie
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwright.session import run_together
 from cardwright.sources.files import Location
 from cardwright.sources.outputs import VersionedTable
 from cardwright.sources.specs import Table, TableSpec
@@ -53,4 +55,4 @@ def read_rows(spark: SparkSession, input_dir: Folders, spec: TableSpec) -> DataF
 
 def read_tables(spark: SparkSession, input_dir: Folders, *specs: TableSpec) -> dict[str, Table]:
     """Read several tables, by name."""
-    return {spec.name: read_table(spark, input_dir, spec) for spec in specs}
+    return run_together(spark, {spec.name: partial(read_table, spark, input_dir, spec) for spec in specs})
