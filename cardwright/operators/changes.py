@@ -13,7 +13,10 @@ from cardwright.sources.specs import Table, TableSpec
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Convert rows to a table's types. Omitted columns become null and unknown ones are refused."""
-    given = {name: _converted(F.col(name), spec, name) for name in rows.columns}
+    given = {
+        name: F.col(name) if found == spec.column(name).type else _converted(F.col(name), spec, name)
+        for name, found in rows.dtypes
+    }
     return rows.select(*(given.get(c.name, F.lit(None).cast(c.type)).alias(c.name) for c in spec.columns))
 
 

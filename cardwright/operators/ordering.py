@@ -23,6 +23,8 @@ SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 24
 # This bounds the sample, the list of cuts and both broadcasts, whatever the size of the data.
 MAX_SLICES = 32_768
+# Spark numbers output files with five digits; beyond that, name order would no longer be row order.
+MAX_NUMBERED_PARTITIONS = 100_000
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,7 @@ def group_total(column: Column) -> Scan:
     """The sum over the whole group."""
     return Scan(
         column,
-        lambda value, window: F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        lambda value, window: F.sum(value).over(_all_rows(window)),
         lambda value, position: F.sum(value),
         lambda within, carried: F.coalesce(carried, within),
     )
@@ -129,7 +131,11 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
     The result stays partitioned and sorted, so files written from it follow the numbering.
     """
-    ordered = checkpoint(rows.orderBy(*order)).withColumns(
+    if shuffle_width(rows.sparkSession) <= MAX_NUMBERED_PARTITIONS:
+        ordered = rows.orderBy(*order)
+    else:
+        ordered = rows.repartitionByRange(MAX_NUMBERED_PARTITIONS, *order).sortWithinPartitions(*order)
+    ordered = checkpoint(ordered).withColumns(
         {"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     )
     extents = sorted(ordered.groupBy("_partition").agg(F.min("_place"), F.count("*")).collect())
@@ -145,6 +151,10 @@ def _earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _all_rows(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _choose_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Positions that divide each group with more than one task's share of the rows into even slices."""
     sample_size = SAMPLES_PER_SLICE * min(SLICES_PER_TASK * shuffle_width(rows.sparkSession), MAX_SLICES)

@@ -43,9 +43,8 @@ def read_table(spark: SparkSession, input_dir: Folders, spec: TableSpec) -> Tabl
     fill a missing column with nulls and pass over an unknown one.
     """
     location, spec = locate(spark, input_dir, spec)
-    rows = spark.read.parquet(str(location))
-    spec.require_layout(rows)
-    return Table(spec, rows.select(spec.column_names))
+    spec.require_layout(spark.read.parquet(str(location)))
+    return Table(spec, spark.read.schema(spec.ddl).parquet(str(location)))
 
 
 def read_rows(spark: SparkSession, input_dir: Folders, spec: TableSpec) -> DataFrame:

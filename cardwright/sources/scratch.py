@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
+from contextlib import suppress
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwright.errors import UnsafeLocation
@@ -41,7 +44,12 @@ class Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._folder.remove()
+        self.close()
+
+    def close(self) -> None:
+        # Tidying up must not hide why a job failed, for instance that Spark itself is gone.
+        with suppress(Py4JError, ConnectionError):
+            self._folder.remove()
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute rows once and read them back. This cuts their lineage and tells Spark their true size."""
@@ -51,8 +59,10 @@ class Scratch:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once for several uses. The files stay, since a returned DataFrame may read them later."""
-    return Scratch(rows.sparkSession).keep(rows)
+    """Compute rows once for several uses. A returned DataFrame may need the files, so they go only at exit."""
+    scratch = Scratch(rows.sparkSession)
+    atexit.register(scratch.close)
+    return scratch.keep(rows)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -93,6 +93,11 @@ def assert_matches_sql(result: DataFrame, job: Any, input_dir: str) -> None:
     assert_same_rows(rows_of(result), expected)
 
 
+def files_in(folder: str | Path) -> dict[Path, int]:
+    """Every file below a folder with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
