@@ -80,7 +80,7 @@ def peer_benchmark(spark: SparkSession, input_dir: Folders) -> DataFrame:
     totals share a rank.
     """
     totals = company_totals(read_rows(spark, input_dir, PAYMENTS).where(is_accepted()))
-    companies = read_rows(spark, input_dir, COMPANIES).where("country IS NOT NULL").withColumnRenamed("id", "company_id")
+    companies = read_rows(spark, input_dir, COMPANIES).selectExpr("id AS company_id", "country").dropna()
     own = materialize(
         companies.join(totals, "company_id", "left").selectExpr(
             "company_id",
@@ -89,7 +89,9 @@ def peer_benchmark(spark: SparkSession, input_dir: Folders) -> DataFrame:
             "coalesce(total_amount, 0) AS total_sales",
         )
     )
-    ties = own.groupBy("country", "total_sales").agg(F.count("*").alias("tied"), F.sum("payment_count").alias("payments"))
+    ties = own.groupBy("country", "total_sales").agg(
+        F.count("*").alias("tied"), F.sum("payment_count").alias("payments")
+    )
     standings = scan_groups(
         ties,
         ["country"],

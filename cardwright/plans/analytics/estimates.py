@@ -32,7 +32,9 @@ def approx_amount_quantiles(spark: SparkSession, input_dir: Folders) -> DataFram
     return (
         with_company(payments, read_rows(spark, input_dir, COMPANIES), "country")
         .groupBy("country")
-        .agg(F.count("*").alias("payment_count"), *(estimates[place].alias(name) for place, name in enumerate(QUANTILES)))
+        .agg(F.count("*").alias("payment_count"), estimates.alias("estimates"))
+        .withColumns({name: F.col("estimates")[place] for place, name in enumerate(QUANTILES)})
+        .drop("estimates")
     )
 
 

@@ -45,7 +45,8 @@ def read_loaded_cards(spark: SparkSession, input_dir: Folders) -> Table:
 
 def card_expiries(cards: DataFrame) -> DataFrame:
     """Each loaded card's credit_card_id and expiring_date as a date, null if it is unreadable."""
-    return cards.select(F.col("id").alias("credit_card_id"), parse_expiry(F.col("expiring_date")).alias("expiring_date"))
+    expiry = parse_expiry(F.col("expiring_date"))
+    return cards.select(F.col("id").alias("credit_card_id"), expiry.alias("expiring_date"))
 
 
 def feed_card_fault() -> Column:

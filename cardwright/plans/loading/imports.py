@@ -111,7 +111,10 @@ def load_table(
     if spec is None:
         raise SchemaError(f"{table} is not a stored table")
     workspace = Workspace(spark, csv_path or input_dir, output_dir)
-    loaded = Table(spec, read_csv(Location(spark, csv_path), spec.ddl)) if csv_path else read_table(spark, input_dir, spec)
+    if csv_path:
+        loaded = Table(spec, read_csv(Location(spark, csv_path), spec.ddl))
+    else:
+        loaded = read_table(spark, input_dir, spec)
     return decimals_to_double(publish(workspace, Step("load_table", [loaded]))[table])
 
 

@@ -86,7 +86,8 @@ def plan_migration(tables: Tables) -> Step:
     keys = tuple(replace(key, parent=USERS) if key == USER_KEY else key for key in payments.spec.foreign_keys)
     payments = Table(replace(payments.spec, foreign_keys=keys), payments.rows)
     unfit = union_all(alteration.unfit_values() for alteration in alterations)
-    return Step("migrate_schema", [users, companies, cards, payments], {**user_step.records, "quarantine/values": unfit})
+    records = {**user_step.records, "quarantine/values": unfit}
+    return Step("migrate_schema", [users, companies, cards, payments], records)
 
 
 def migrate_schema(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:

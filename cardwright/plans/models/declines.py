@@ -70,7 +70,8 @@ def train(payments: DataFrame, cards: DataFrame, folder: Location) -> None:
     # In training a payment sees only the other folds of its company, or its risk would give away its own outcome.
     others = (F.sum(name).over(Window.partitionBy("company_id")) - F.col(name) for name in ("tried", "failed"))
     fold_risks = tallies.select("company_id", "fold", _company_risk(*others, overall_rate))
-    inputs = labelled.join(fold_risks, ["company_id", "fold"], "left").join(card_expiries(cards), "credit_card_id", "left")
+    inputs = labelled.join(fold_risks, ["company_id", "fold"], "left")
+    inputs = inputs.join(card_expiries(cards), "credit_card_id", "left")
 
     columns = ", ".join(f"coalesce(CAST({formula} AS DOUBLE), 0) AS {name}" for name, formula in FEATURES.items())
     preparation = SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")

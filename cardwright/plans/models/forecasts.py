@@ -82,7 +82,8 @@ def _trend_factors(weights: Mapping[int, float], target: int) -> dict[int, float
     total = sum(weights.values())
     centre = sum(year * weight for year, weight in weights.items()) / total
     spread = sum((year - centre) ** 2 * weight for year, weight in weights.items())
-    return {year: weight * (1 / total + (year - centre) * (target - centre) / spread) for year, weight in weights.items()}
+    leverage = (target - centre) / spread
+    return {year: weight * (1 / total + (year - centre) * leverage) for year, weight in weights.items()}
 
 
 def _factor(factors: Mapping[int, float], key: Column) -> Column:

@@ -93,7 +93,11 @@ def reconcile_payment_feed(spark: SparkSession, input_dir: Folders) -> DataFrame
         feed.groupBy("id", "seq_no", values.alias("sent"))
         .count()
         .groupBy("id")
-        .agg(F.count("*").alias("versions"), F.sum("count").alias("deliveries"), F.max_by("sent", "seq_no").alias("new"))
+        .agg(
+            F.count("*").alias("versions"),
+            F.sum("count").alias("deliveries"),
+            F.max_by("sent", "seq_no").alias("new"),
+        )
     )
     stored = read_rows(spark, input_dir, PAYMENTS).join(distinct_keys(feed, "id"), "id", "left_semi")
 

@@ -16,6 +16,7 @@ SELECT constraint_name, 'payments' AS table_name, column_name, referenced_table_
        count(DISTINCT reference) FILTER (NOT found) AS orphan_keys
 FROM (VALUES ('company_transaction', 'company_id', 'companies'),
              ('card_transaction', 'credit_card_id', 'credit_cards'),
-             ('user_transaction', 'user_id', 'cardholders')) AS keys (constraint_name, column_name, referenced_table_name)
+             ('user_transaction', 'user_id', 'cardholders'))
+             AS keys (constraint_name, column_name, referenced_table_name)
 LEFT JOIN refs USING (constraint_name)
 GROUP BY ALL

@@ -10,7 +10,8 @@ SELECT 'report_selling_country_count', count(*), sum(country_num::DECIMAL(24, 3)
 UNION ALL
 SELECT 'report_top_avg_company', count(*), sum(average_sale::DECIMAL(24, 3))::DOUBLE FROM (
     SELECT company_name, company_id,
-           sign(sum(amount)) * (((abs(sum(amount)) * 10000000)::HUGEINT // nullif(count(amount), 0) + 5005) // 10000) / 1000
+           sign(sum(amount))
+               * (((abs(sum(amount)) * 10000000)::HUGEINT // nullif(count(amount), 0) + 5005) // 10000) / 1000
                AS average_sale
     FROM payments p JOIN companies c ON c.id = p.company_id
     GROUP BY ALL
@@ -60,7 +61,8 @@ SELECT 'report_top_company_days', count(*), sum(total_sales::DECIMAL(24, 3))::DO
 UNION ALL
 SELECT 'report_avg_by_country', count(*), sum(average::DECIMAL(24, 3))::DOUBLE FROM (
     SELECT country,
-           sign(sum(amount)) * (((abs(sum(amount)) * 10000000)::HUGEINT // nullif(count(amount), 0) + 5005) // 10000) / 1000
+           sign(sum(amount))
+               * (((abs(sum(amount)) * 10000000)::HUGEINT // nullif(count(amount), 0) + 5005) // 10000) / 1000
                AS average
     FROM payments p JOIN companies c ON c.id = p.company_id
     GROUP BY ALL

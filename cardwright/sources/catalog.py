@@ -44,7 +44,9 @@ CREDIT_CARDS = TableSpec("credit_cards", tuple(ColumnSpec(name, required=True) f
 
 # What a card's text must satisfy to be admitted, and the table of admitted cards.
 CARD_RULES = TableSpec(
-    "credit_cards", tuple(ColumnSpec(name, required=True, max_length=limit) for name, limit in CARD_LIMITS.items()), "id"
+    "credit_cards",
+    tuple(ColumnSpec(name, required=True, max_length=limit) for name, limit in CARD_LIMITS.items()),
+    primary_key="id",
 )
 TYPED_CARDS = CARD_RULES.with_column(ColumnSpec("expiring_date", "date", required=True))
 

@@ -80,7 +80,8 @@ def stream_payments_await_cards(
         pending = flag_matches(pending, "credit_card_id", stored_cards, "is_stored")
         pending = flag_matches(pending, "credit_card_id", new_cards.read(), "is_new")
         with Scratch(spark) as scratch:
-            judged = scratch.keep(pending.select(*arrived.columns, first_that_applies(releases, "waiting").alias("status")))
+            status = first_that_applies(releases, "waiting")
+            judged = scratch.keep(pending.select(*arrived.columns, status.alias("status")))
             free = judged.where("status != 'waiting'").withColumn("received_week", week_of("received_at"))
             released.append_missing(free, dates_in(free, "received_week"))
             waiting.replace(batch_id, judged.where("status = 'waiting'"))

@@ -29,7 +29,8 @@ def stream_daily_sales(
     job = StreamJob(spark, input_dir, output_dir, pace)
 
     def as_sales(feed: DataFrame) -> DataFrame:
-        return feed.select("id", "seq_no", F.to_date("paid_at").alias("date"), "amount", is_reported_late().alias("late"))
+        day, late = F.to_date("paid_at").alias("date"), is_reported_late().alias("late")
+        return feed.select("id", "seq_no", day, "amount", late)
 
     nothing = as_sales(no_rows(spark, PAYMENT_FEED.ddl))
     versions = Journal(job.workspace.table("state/daily_sales"), nothing)

@@ -23,7 +23,8 @@ EXPIRIES += ["02/29/23", "13/01/24", "0/0/00", "", "1/1/2024", "1/1/24\n", " 1/1
 ISO_DATES = ["2029-09-29"] * 8 + [None, "2029-02-29", "2029-9-9", "2029-09-29 ", "0000-01-01", "9/9/29"]
 USER_IDS = ["007", "07", "0", "00", "12b", "", " 3", "-4", "5\n", "9" * 18, "9" * 19, "0" * 18 + "2", "٣", "5000000000"]
 AMOUNTS = [None, "0", "-5.00", "0.01", "9.99", "9.99", "9.99", "10.01", "349.99", "350", "400", "400.01"]
-PLACES = [(48.1, 11.5), (48.2, 11.6), (-48.1, -168.5), (40.7, -74.0), (90.0, 180.0), (0.0, 0.0), (-0.0, 5.0), (0.0, 5.0)]
+PLACES = [(48.1, 11.5), (48.2, 11.6), (-48.1, -168.5), (40.7, -74.0), (90.0, 180.0)]
+PLACES += [(0.0, 0.0), (-0.0, 5.0), (0.0, 5.0)]
 PLACES += [(None, None), (1.0, None), (829.999, -117.999), (float("nan"), 1.0)]
 # The last two lie in the hours that daylight saving skips and repeats in New York.
 MOMENTS = ["2015-04-29", "2018-07-20 23:58", "2019-12-31", "2024-03-13", "1969-12-31 23:50"]
@@ -104,7 +105,8 @@ class _Builder:
         return {**payment, "received_at": (payment["paid_at"] or self.moment()) + delay}
 
     def correction(self) -> dict[str, Any]:
-        return {**self.with_gaps({"credit_card_id": self.key("cc", 80), "iban": self.iban()}), "received_at": self.moment()}
+        row = self.with_gaps({"credit_card_id": self.key("cc", 80), "iban": self.iban()})
+        return {**row, "received_at": self.moment()}
 
     def removal(self) -> dict[str, Any]:
         target, row_id = self.pick(
@@ -150,4 +152,5 @@ class _Builder:
         return rows
 
     def lines(self, count: int, make_line: Any) -> Rows:
-        return [{"line_no": line_no, "raw_line": make_line()} for line_no in self.random.sample(range(2 * count), count)]
+        numbers = self.random.sample(range(2 * count), count)
+        return [{"line_no": line_no, "raw_line": make_line()} for line_no in numbers]

@@ -14,7 +14,8 @@ from cardwright.sources.workspace import read_output
 def test_options_take_the_types_of_a_jobs_parameters():
     arguments = "report_amount_on_dates --input a b --days 2024-03-13 2018-07-20 --lowest 0.10".split()
     given = build_parser(all_jobs()).parse_args(arguments)
-    assert (given.input, given.days, given.lowest) == (["a", "b"], [date(2024, 3, 13), date(2018, 7, 20)], Decimal("0.1"))
+    assert (given.input, given.lowest) == (["a", "b"], Decimal("0.1"))
+    assert given.days == [date(2024, 3, 13), date(2018, 7, 20)]
 
 
 def test_a_job_that_writes_needs_an_output_folder(capsys):

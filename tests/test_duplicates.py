@@ -17,7 +17,7 @@ PEOPLE = [
     ("42", "Kim", "Common", "", None, None),
     ("50", None, "", "", None, None),
     ("51", None, "", "", None, None),
-    *((f"6{n}", name, name[::-1], "none@e.example", None, None) for n, name in enumerate(["Ulf", "Mira", "Otto", "Zed"])),
+    *((name, name, name[::-1], "none@e.example", None, None) for name in ["Ulf", "Mira", "Otto", "Zed"]),
 ]
 
 

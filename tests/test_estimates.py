@@ -64,13 +64,14 @@ def test_active_users_come_from_small_sketches_and_are_within_five_percent(spark
     )
     estimates = rows_of(approx_active_users(spark, tables, output))
     assert sorted(estimates) == [(*row[:3], pytest.approx(row[3], rel=0.05, abs=2)) for row in sorted(expected)]
-    assert all(len(sketch) < 17_000 for sketch in values_of(read_output(spark, output, "monthly_user_sketches"), "users"))
+    sketches = values_of(read_output(spark, output, "monthly_user_sketches"), "users")
+    assert all(len(sketch) < 17_000 for sketch in sketches)
 
 
 def assert_heavy_keys_hold(spark, tables):
     [(total,)] = exact(tables, "SELECT count(*) FROM payments")
     keys = "UNPIVOT (SELECT company_id, credit_card_id, user_id::VARCHAR AS user_id FROM payments) ON COLUMNS(*)"
-    counts = {(column, key): count for column, key, count in exact(tables, f"SELECT *, count(*) FROM ({keys}) GROUP BY ALL")}
+    counts = {row[:2]: row[2] for row in exact(tables, f"SELECT *, count(*) FROM ({keys}) GROUP BY ALL")}
     reported = {(column, key): figures for column, key, *figures in rows_of(approx_heavy_keys(spark, tables))}
     assert {key for key, count in counts.items() if count >= 0.005 * total} <= reported.keys()
     for key, figures in reported.items():
@@ -92,12 +93,13 @@ def test_heavy_keys_are_told_apart_among_more_keys_than_a_sketch_tracks(spark, t
 
 def test_the_audit_sample_covers_and_resembles_every_stratum(spark, tables):
     joined = WITH_COUNTRY.replace("JOIN", "LEFT JOIN")
-    strata = exact(tables, f"SELECT country, declined, list(coalesce(amount::DOUBLE, 'inf')) FROM {joined} GROUP BY ALL")
+    listed = "list(coalesce(amount::DOUBLE, 'inf'))"
+    strata = exact(tables, f"SELECT country, declined, {listed} FROM {joined} GROUP BY ALL")
     sample = audit_sample(spark, tables).collect()
     assert len({row.id for row in sample}) == len(sample)
     for country, declined, amounts in strata:
         rows = [row for row in sample if (row.country, row.declined) == (country, declined)]
         drawn, amounts = sorted(math.inf if row.amount is None else row.amount for row in rows), sorted(amounts)
         assert len(drawn) == math.ceil(len(amounts) / 50)
-        gaps = (bisect_right(drawn, value) / len(drawn) - bisect_right(amounts, value) / len(amounts) for value in amounts)
+        gaps = (bisect_right(drawn, at) / len(drawn) - bisect_right(amounts, at) / len(amounts) for at in amounts)
         assert max(map(abs, gaps)) <= 2.5 / math.sqrt(len(drawn))

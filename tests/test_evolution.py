@@ -54,7 +54,10 @@ def test_unfit_values_become_null_and_are_reported_whole(cards):
     assert_same_rows(rows_of(alteration.result().rows, "id", "pin", "cvv", "seen"), expected)
     assert_same_rows(
         rows_of(alteration.unfit_values()),
-        [("credit_cards", "007", "pin", "12345", "longer_than_4"), ("credit_cards", "007", "cvv", "12x", "not_convertible")],
+        [
+            ("credit_cards", "007", "pin", "12345", "longer_than_4"),
+            ("credit_cards", "007", "cvv", "12x", "not_convertible"),
+        ],
     )
 
 

@@ -119,7 +119,9 @@ def test_a_sample_holds_exactly_the_lowest_tickets_of_each_stratum(skewed):
     for key, row_id in rows_of(skewed.orderBy(F.xxhash64(F.lit(3), "id")), "key", "id"):
         strata.setdefault(key, []).append(row_id)
     expected = [
-        (row_id, len(ids), math.ceil(len(ids) / 50)) for ids in strata.values() for row_id in ids[: math.ceil(len(ids) / 50)]
+        (row_id, len(ids), math.ceil(len(ids) / 50))
+        for ids in strata.values()
+        for row_id in ids[: math.ceil(len(ids) / 50)]
     ]
     assert_same_rows(rows_of(drawn, "id", "stratum_rows", "sample_rows"), expected)
 

@@ -120,7 +120,8 @@ def test_a_stopped_archiving_neither_loses_nor_doubles_a_payment(spark, sample,
         deletes.archive_old_declines(spark, sample, output)
     remaining = values_of(deletes.archive_old_declines(spark, sample, output), "id")
     archived = values_of(spark.read.parquet(f"{output}/archived_payments"), "id")
-    assert archived and sorted(remaining + archived) == values_of(spark.read.parquet(f"{sample}/payments.parquet"), "id")
+    stored = values_of(spark.read.parquet(f"{sample}/payments.parquet"), "id")
+    assert archived and sorted(remaining + archived) == stored
 
 
 def test_a_refused_alteration_leaves_the_earlier_target(spark, tmp_path, output):

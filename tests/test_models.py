@@ -114,7 +114,7 @@ def test_segments_are_tight_and_their_saved_model_assigns_new_users(spark, outpu
 
 
 def test_users_with_equal_habits_share_a_segment(spark, tmp_path):
-    alike = [{"id": str(user), "user_id": user, "paid_at": "2020-01-01", "amount": 5, "declined": 0} for user in range(3)]
+    alike = [{"id": str(n), "user_id": n, "paid_at": "2020-01-01", "amount": 5, "declined": 0} for n in range(3)]
     assert rows_of(segments.segment_users(spark, write_inputs(tmp_path, payments=alike)), "segment") == [(0,)] * 3
 
 

@@ -20,7 +20,8 @@ def test_components_of_chains_stars_and_cycles(spark, edges_per_batch):
     cycle = [(2000, 2001), (2001, 2002), (2002, 2000), (2001, 2000)]
     edges = chain + star + cycle + [(3000, 3000), (3001, None)]
     random.Random(0).shuffle(edges)
-    expected = [(n, nodes[0], len(nodes)) for nodes in (range(301), range(1000, 1201), range(2000, 2003)) for n in nodes]
+    components = (range(301), range(1000, 1201), range(2000, 2003))
+    expected = [(node, nodes[0], len(nodes)) for nodes in components for node in nodes]
     assert_same_rows(rows_of(connected_components(spark.createDataFrame(edges, "a int, b int"))), expected)
 
 
@@ -66,7 +67,7 @@ def test_overlaps_equal_comparing_all_sets(spark, monkeypatch, hub_degree, max_h
 
     expected = []
     for item, members in sets.items():
-        scored = [(other, len(members & theirs), len(members | theirs)) for other, theirs in sets.items() if other != item]
+        scored = [(other, len(members & sets[other]), len(members | sets[other])) for other in sets if other != item]
         best = sorted((-shared / either, other, shared) for other, shared, either in scored if shared >= min_shared)
         expected += [(item, other, rank, shared, -score) for rank, (score, other, shared) in enumerate(best[:5], 1)]
 

@@ -81,7 +81,8 @@ def test_delete_keeps_rows_where_the_condition_is_unknown(items):
 
 
 def test_deleting_an_inserted_key_restores_the_table(spark, items):
-    remaining, deleted = delete_keys(insert_rows(items, spark.sql("SELECT 'd' AS id")), keys(spark, "d", "d", None, "z"))
+    inserted = insert_rows(items, spark.sql("SELECT 'd' AS id"))
+    remaining, deleted = delete_keys(inserted, keys(spark, "d", "d", None, "z"))
     assert_same_rows(rows_of(remaining.rows), ROWS)
     assert values_of(deleted, "id") == ["d"]
 
@@ -95,7 +96,11 @@ def test_a_refused_row_does_not_take_its_key(spark, items):
 
 @pytest.mark.parametrize(
     ("row", "complaint"),
-    [(("a", "z", 0), "repeated_id in 1"), ((None, "z", 0), "missing_id in 1"), (("d", "abc ", 0), "too_long_label in 1")],
+    [
+        (("a", "z", 0), "repeated_id in 1"),
+        ((None, "z", 0), "missing_id in 1"),
+        (("d", "abc ", 0), "too_long_label in 1"),
+    ],
 )
 def test_validation_names_the_broken_rule(spark, items, row, complaint):
     with pytest.raises(ConstraintViolation, match=complaint):

@@ -90,7 +90,8 @@ def test_an_append_only_table_takes_each_key_once_even_a_null_one(spark, output)
     table = AppendOnlyTable(Location(spark, output), "name string", ["name"], "day")
     day = date(2025, 1, 1)
     for names in (["a", None], [None, "b"], ["b"]):
-        table.append_missing(spark.range(1).select(F.explode(F.lit(names)).alias("name"), F.lit(day).alias("day")), [day])
+        rows = spark.range(1).select(F.explode(F.lit(names)).alias("name"), F.lit(day).alias("day"))
+        table.append_missing(rows, [day])
     assert values_of(table.read(), "name") == [None, "a", "b"]
     assert table.read([date(2025, 1, 2)]).count() == 0
 
