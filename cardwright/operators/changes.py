@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwright.operators.joins import distinct_keys, flag_matches, lookup
+from cardwright.operators.joins import distinct_keys, flag_matches, lookup, sharing_key
 from cardwright.sources.specs import Table, TableSpec
 
 
@@ -77,9 +77,7 @@ def flag_taken_keys(
     flagged = lookup(rows, firsts, [key])
     taken = (F.col(position) > F.col("_first")).eqNullSafe(True)
     if stored is not None:
-        # Narrowing first lets a small batch probe a huge table without shuffling that table.
-        clashes = stored.select(key).join(distinct_keys(rows, key), key, "left_semi")
-        flagged = flag_matches(flagged, key, clashes, "_stored")
+        flagged = flag_matches(flagged, key, sharing_key(stored.select(key), rows, key), "_stored")
         taken = taken | F.col("_stored")
     return flagged.select(*rows.columns, taken.alias("key_taken"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwright.operators.grouping import union_all
-from cardwright.operators.joins import lookup
+from cardwright.operators.joins import distinct_keys, flag_matches, lookup
 from cardwright.session import shuffle_width
 from cardwright.sources.scratch import Scratch, materialize
 
@@ -67,15 +67,16 @@ def hops_from(sources: DataFrame, memberships: DataFrame) -> DataFrame:
     that it has crossed, so a long tail is followed without reading the whole graph again.
     """
     with Scratch(sources.sparkSession) as scratch:
-        uncrossed = scratch.keep(memberships.toDF("node", "link"))
+        memberships = scratch.keep(memberships.toDF("node", "link"))
+        uncrossed = lookup(memberships, memberships.groupBy("link").count().where("count > 1"), ["link"], "left_semi")
         rings = [sources.toDF("node")]
         while True:
-            reached = uncrossed.join(rings[-1], "node", "left_semi").select("link", F.lit(True).alias("crossed"))
-            marked = scratch.keep(lookup(uncrossed, reached.distinct(), ["link"]))
-            if not marked.where("crossed").count():
+            reached = lookup(uncrossed, rings[-1].distinct(), ["node"], "left_semi")
+            marked = scratch.keep(flag_matches(uncrossed, "link", distinct_keys(reached, "link"), "crossed"))
+            rings.append(marked.where("crossed").select("node"))
+            if rings[-1].isEmpty():
                 break
-            uncrossed = marked.where("crossed IS NULL").drop("crossed")
-            rings.append(scratch.keep(marked.where("crossed").select("node").distinct()))
+            uncrossed = marked.where("NOT crossed").drop("crossed")
         visits = union_all(ring.withColumn("hops", F.lit(hops)) for hops, ring in enumerate(rings))
         return materialize(visits.groupBy("node").agg(F.min("hops").alias("hops")))
 

@@ -38,6 +38,11 @@ def distinct_keys(rows: DataFrame, column: str, name: str | None = None) -> Data
     return rows.select(F.col(column).alias(name or column)).dropna().distinct()
 
 
+def sharing_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``others``. If those are few, even a huge table is only scanned."""
+    return lookup(rows, distinct_keys(others, key), [key], "left_semi").select(rows.columns)
+
+
 def not_in(rows: DataFrame, column: str, listed: DataFrame) -> DataFrame:
     """SQL's ``column NOT IN (listed)``, for a one-column list of any size.
 

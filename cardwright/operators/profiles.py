@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwright.operators.grouping import union_all
 from cardwright.operators.joins import distinct_keys
 from cardwright.sources.specs import ColumnSpec, ForeignKey, Table, TableSpec
 
@@ -29,16 +30,20 @@ def describe(table: Table) -> DataFrame:
 
 
 def exact_column_counts(table: Table) -> DataFrame:
-    """Per column, its declaration and the exact numbers of nulls and of distinct values."""
-
-    def figures(column: ColumnSpec) -> list[Column]:
-        return [
+    """Per column, its declaration and the exact numbers of nulls and of distinct values.
+
+    Each column is read and shuffled by itself. In one aggregate, Spark would copy every row once per column.
+    """
+    return union_all(
+        table.rows.agg(
+            F.lit(table.name).alias("table_name"),
+            F.lit(column.name).alias("column_name"),
             *_declaration(table.spec, column),
-            (F.count("*") - F.count(column.name)).alias("null_count"),
+            F.count_if(F.isnull(column.name)).alias("null_count"),
             F.count_distinct(column.name).alias("distinct_count"),
-        ]
-
-    return _per_column(table, figures)
+        )
+        for column in table.spec.columns
+    )
 
 
 def estimated_column_counts(table: Table) -> DataFrame:

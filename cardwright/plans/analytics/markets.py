@@ -10,7 +10,7 @@ from cardwright.functions.outcomes import is_accepted, is_declined
 from cardwright.functions.times import month_of
 from cardwright.operators.changes import upsert_rows
 from cardwright.operators.grouping import union_all
-from cardwright.operators.joins import distinct_keys
+from cardwright.operators.joins import distinct_keys, sharing_key
 from cardwright.operators.totals import add_totals, amount_totals, revised_totals
 from cardwright.plans.entities import latest_versions, requested_ids, with_company
 from cardwright.sources.catalog import COMPANIES, COMPANY_FEED, PAYMENT_FEED, PAYMENTS, REMOVAL_REQUESTS
@@ -85,7 +85,7 @@ def refresh_country_averages(spark: SparkSession, input_dir: Folders, output_dir
     feed = read_rows(spark, input_dir, PAYMENT_FEED)
     removed = requested_ids(read_rows(spark, input_dir, REMOVAL_REQUESTS), PAYMENTS.name).toDF("id")
     added = latest_versions(feed).join(distinct_keys(removed, "id"), "id", "left_anti")
-    taken_back = payments.join(distinct_keys(union_all([feed, removed]), "id"), "id", "left_semi")
+    taken_back = sharing_key(payments, union_all([feed, removed]), "id")
     totals = revised_totals(workspace.table("stored/company_totals").read(), ["company_id"], added, taken_back)
 
     moved = latest_versions(read_rows(spark, input_dir, COMPANY_FEED)).select("id", "country")

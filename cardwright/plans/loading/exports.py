@@ -14,10 +14,12 @@ from cardwright.plans.entities import with_card, with_company
 from cardwright.sources.catalog import COMPANIES, CREDIT_CARDS, PAYMENTS
 from cardwright.sources.files import Location
 from cardwright.sources.inputs import Folders, read_rows
-from cardwright.sources.outputs import PartitionedTable
+from cardwright.sources.outputs import VersionedTable
 from cardwright.sources.text_files import export_csv
 from cardwright.sources.workspace import Workspace
 
+MONTHLY_COPY = "payments_by_month"
+
 
 def export_card_statements(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Export all payments as CSV files, numbered in one order by card, time and id.
@@ -42,12 +44,9 @@ def partition_payments_by_month(
     With ``month``, only that month of an existing copy is rewritten. Returns each month's control figures,
     read back from the copy; payments without a time have a null month.
     """
-    copy = _monthly_copy(Workspace(spark, input_dir, output_dir).folder)
+    copy = Workspace(spark, input_dir, output_dir).table(MONTHLY_COPY)
     payments = read_rows(spark, input_dir, PAYMENTS).withColumn("pay_month", month_of("paid_at"))
-    if month is None:
-        copy.write(payments)
-    else:
-        copy.replace_partition(month.replace(day=1), payments)
+    copy.write_partitions(payments, "pay_month", only=month and month.replace(day=1))
     return (
         copy.read()
         .groupBy("pay_month")
@@ -62,9 +61,5 @@ def partition_payments_by_month(
 
 def read_payments_of_day(spark: SparkSession, output_dir: str, day: date) -> DataFrame:
     """Read one day from the copy made by :func:`partition_payments_by_month`. Only its month's folder is opened."""
-    month = _monthly_copy(Location(spark, output_dir)).read_partition(day.replace(day=1))
+    month = VersionedTable(Location(spark, output_dir) / MONTHLY_COPY).read_partition(day.replace(day=1))
     return month.where(falls_on(F.col("paid_at"), [day])).drop("pay_month")
-
-
-def _monthly_copy(output: Location) -> PartitionedTable:
-    return PartitionedTable(output / "payments_by_month", "pay_month")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cardwright.functions.times import midnight
 from cardwright.operators.grouping import count_rows
-from cardwright.operators.joins import distinct_keys, lookup
+from cardwright.operators.joins import distinct_keys, lookup, sharing_key
 from cardwright.operators.ordering import group_total, rows_before, scan_groups
 from cardwright.plans.analytics.networks import purchases
 from cardwright.plans.models.periods import CUTOFF
@@ -92,7 +92,7 @@ def _hit_rates(history: DataFrame, later: DataFrame, suggestions: DataFrame, pop
     visit = ["user_id", "company_id"]
     tried = later.join(history, visit, "left_anti")
     for column in visit:
-        tried = lookup(tried, distinct_keys(history, column), [column], "left_semi")
+        tried = sharing_key(tried, history, column)
     tried = materialize(tried)
     users = {
         "test_users": tried,

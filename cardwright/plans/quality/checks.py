@@ -14,7 +14,7 @@ from cardwright.operators.integrity import (
     orphan_keys,
     orphan_rows,
 )
-from cardwright.operators.joins import distinct_keys, not_in
+from cardwright.operators.joins import not_in, sharing_key
 from cardwright.plans.entities import parent_keys, requested_ids
 from cardwright.sources.catalog import (
     CARD_FEED,
@@ -99,7 +99,7 @@ def reconcile_payment_feed(spark: SparkSession, input_dir: Folders) -> DataFrame
             F.max_by("sent", "seq_no").alias("new"),
         )
     )
-    stored = read_rows(spark, input_dir, PAYMENTS).join(distinct_keys(feed, "id"), "id", "left_semi")
+    stored = sharing_key(read_rows(spark, input_dir, PAYMENTS), feed, "id")
 
     old, new = F.col("old"), F.col("new")
     differing = F.concat_ws(",", *(F.when(~old[name].eqNullSafe(new[name]), name) for name in PAYMENTS.value_names))

@@ -1,4 +1,4 @@
-"""Output tables: replaced as a whole, replaced one partition at a time, or only ever added to.
+"""Output tables: replaced as a whole or in part, or only ever added to.
 
 None of them overwrites a file. Spark's overwrite mode empties the target before it writes, so a
 stopped run would lose the earlier table, and a run that reads its own target would destroy it.
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardwright.operators.grouping import union_all
 from cardwright.sources.files import Location
 
 MARKER = "_version.json"
@@ -55,7 +56,7 @@ class VersionedTable:
 
     def __init__(self, folder: Location):
         self.folder = folder
-        self._written: list[Location] = []
+        self._written: list[Version] = []
 
     def versions(self, before: int | None = None) -> Iterator[Version]:
         """The finished versions, newest first; with ``before``, only those with a smaller number."""
@@ -67,15 +68,39 @@ class VersionedTable:
     def latest(self, before: int | None = None) -> Version | None:
         return next(self.versions(before), None)
 
-    def current(self) -> Version:
+    def current(self, before: int | None = None) -> Version:
         """The latest version of a table that must exist."""
-        version = self.latest()
+        version = self.latest(before)
         if version is None:
             raise FileNotFoundError(f"{self.folder} holds no finished version")
         return version
 
-    def read(self) -> DataFrame:
-        return self.current().read()
+    def layers(self, before: int | None = None) -> list[Version]:
+        """The versions that make up a state, newest first: any that replace only a part, then a whole one."""
+        layers = []
+        for version in self.versions(before):
+            layers.append(version)
+            if not version.notes.get("replaces"):
+                break
+        return layers
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current state, or the last one with a number below ``before``."""
+        *patches, whole = self.layers(self.current(before).number + 1)
+        column = whole.notes.get("partitioned_by")
+        if patches and not column:
+            return patched(whole.read(), [patch.read() for patch in patches], patches[0].notes["replaces"])
+        rows = whole.read()
+        for patch in reversed(patches):
+            replaced = F.col(column).eqNullSafe(date.fromisoformat(patch.notes["replaces"]))
+            rows = rows.where(~replaced).unionByName(patch.read())
+        return rows
+
+    def read_partition(self, value: date) -> DataFrame:
+        """One partition of a table written by :meth:`write_partitions`. No other folder is opened."""
+        layers = self.layers(self.current().number + 1)
+        version = next(layer for layer in layers if layer.notes["replaces"] in (None, value.isoformat()))
+        return _read_partitions(version.folder, version.schema, version.notes["partitioned_by"], [value])
 
     @contextmanager
     def new_version(self, notes: Mapping[str, Any] | None = None, number: int | None = None) -> Iterator[Location]:
@@ -86,7 +111,7 @@ class VersionedTable:
         folder = self.folder / f"v{number:010d}-{uuid4().hex[:8]}"
         yield folder
         (folder / MARKER).create_text(json.dumps(notes or {}, indent=2))
-        self._written.append(folder)
+        self._written.append(Version(number, folder))
 
     def write(self, rows: DataFrame, notes: Mapping[str, Any] | None = None, number: int | None = None) -> DataFrame:
         """Write the next state and return it as read back.
@@ -101,49 +126,23 @@ class VersionedTable:
             rows.write.parquet(str(folder))
         return self.folder.spark.read.schema(rows.schema).parquet(str(folder))
 
-    def discard_superseded(self) -> None:
-        """Remove the versions that this object wrote, except the last two, which a replay may need."""
-        while len(self._written) > 2:
-            self._written.pop(0).remove()
-
-
-class PartitionedTable:
-    """A table with one folder per value of a date column, any of which can be replaced by itself."""
-
-    def __init__(self, folder: Location, column: str):
-        self._table = VersionedTable(folder)
-        self._column = column
-
-    def write(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._write(rows, replaces=None)
-
-    def replace_partition(self, value: date, rows: DataFrame) -> None:
-        """Replace one partition with those of ``rows`` that belong to it. No other file is touched."""
-        self._write(rows.where(F.col(self._column) == value), replaces=value.isoformat())
+    def write_patch(self, rows: DataFrame, key: Sequence[str], number: int | None = None) -> None:
+        """Write a state that differs from the one before only in the rows with these rows' keys."""
+        self.write(rows, {"replaces": list(key)}, number)
 
-    def read(self) -> DataFrame:
-        """The latest whole table, with the partitions that have been replaced since."""
-        version = self._table.current()
-        rows, replaced = version.read(), []
-        for earlier in self._table.versions(before=version.number):
-            if version.notes["replaces"] is None:
-                break
-            replaced.append(date.fromisoformat(version.notes["replaces"]))
-            rows = rows.unionByName(earlier.read().where(~F.col(self._column).isin(replaced).eqNullSafe(True)))
-            version = earlier
-        return rows
-
-    def read_partition(self, value: date) -> DataFrame:
-        for version in self._table.versions():
-            if version.notes["replaces"] in (None, value.isoformat()):
-                return _read_partitions(version.folder, version.schema, self._column, [value])
-        raise FileNotFoundError(f"{self._table.folder} holds no finished version")
-
-    def _write(self, rows: DataFrame, replaces: str | None) -> None:
-        with self._table.new_version({"schema": rows.schema.jsonValue(), "replaces": replaces}) as folder:
+    def write_partitions(self, rows: DataFrame, column: str, only: date | None = None) -> None:
+        """Write the next state with a folder per value of a date column, or replace ``only`` one such folder."""
+        notes = {"schema": rows.schema.jsonValue(), "partitioned_by": column, "replaces": only and only.isoformat()}
+        with self.new_version(notes) as folder:
+            chosen = rows if only is None else rows.where(F.col(column) == only)
             # Rebalancing gathers a small partition in one file and spreads a large one over many tasks.
-            rows.hint("rebalance", self._column).write.parquet(str(folder), partitionBy=self._column)
+            chosen.hint("rebalance", column).write.parquet(str(folder), partitionBy=column)
+
+    def discard_superseded(self) -> None:
+        """Remove the versions that this object wrote and that neither of the last two states consists of."""
+        previous_state = self.layers(before=self.current().number)
+        while previous_state and self._written and self._written[0].number < previous_state[-1].number:
+            self._written.pop(0).folder.remove()
 
 
 class AppendOnlyTable:
@@ -163,7 +162,7 @@ class AppendOnlyTable:
         """All rows, or those of the given partitions."""
         if partitions is not None:
             return _read_partitions(self.folder, self._schema, self._partition_by, partitions)
-        return read_folders(self.folder.spark, self._schema, [self.folder] if self.folder.exists() else [])
+        return _read_folders(self.folder.spark, self._schema, [self.folder] if self.folder.exists() else [])
 
     def append_missing(self, rows: DataFrame, partitions: Iterable[date] | None = None) -> None:
         """Append the rows whose key is new. ``rows`` hold each key once and lie within ``partitions``."""
@@ -174,13 +173,22 @@ class AppendOnlyTable:
         missing.hint("rebalance", *layout).write.parquet(str(self.folder), "append", partitionBy=layout)
 
 
+def patched(rows: DataFrame, patches: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """Each key's rows from the first of ``patches`` that has the key, or else from ``rows``. Null is a key too."""
+    ranked = union_all(patch.withColumn("_age", F.lit(age)) for age, patch in enumerate(patches))
+    ranked, rows = (part.withColumn("_key", F.struct(*key)) for part in (ranked, rows))
+    newest = ranked.groupBy("_key").agg(F.min("_age").alias("_age"))
+    winning = ranked if len(patches) == 1 else ranked.join(newest, ["_key", "_age"], "left_semi")
+    return rows.join(newest, "_key", "left_anti").unionByName(winning.drop("_age")).drop("_key")
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
 
 
-def read_folders(spark: SparkSession, schema: StructType, folders: Sequence[Location], **options: str) -> DataFrame:
+def _read_folders(spark: SparkSession, schema: StructType, folders: Sequence[Location], **options: str) -> DataFrame:
     """The Parquet rows in any number of folders, none included."""
     if not folders:
         return no_rows(spark, schema)
@@ -190,4 +198,4 @@ def read_folders(spark: SparkSession, schema: StructType, folders: Sequence[Loca
 def _read_partitions(folder: Location, schema: StructType, column: str, values: Iterable[date]) -> DataFrame:
     """Read some partitions without even listing the files of the others."""
     present = sorted({f"{column}={value.isoformat()}" for value in values}.intersection(folder.names()))
-    return read_folders(folder.spark, schema, [folder / name for name in present], basePath=str(folder))
+    return _read_folders(folder.spark, schema, [folder / name for name in present], basePath=str(folder))

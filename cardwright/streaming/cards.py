@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwright.functions.outcomes import is_reported_late
-from cardwright.operators.grouping import without_redeliveries
+from cardwright.operators.grouping import union_all, without_redeliveries
+from cardwright.operators.joins import sharing_key
 from cardwright.plans.entities import latest_corrections, unusable_corrections
 from cardwright.sources.catalog import CARD_CORRECTIONS, CREDIT_CARDS, PAYMENT_FEED
 from cardwright.sources.inputs import Folders, read_rows
-from cardwright.sources.outputs import AppendOnlyTable, no_rows
-from cardwright.streaming.feeds import CATCH_UP, Pace, StreamJob
-from cardwright.streaming.state import Snapshot
+from cardwright.sources.outputs import no_rows
+from cardwright.sources.scratch import Scratch
+from cardwright.streaming.feeds import CATCH_UP, Pace, StreamJob, distinct_events
 
 _IS_CARD_EVENT = "id IS NOT NULL AND credit_card_id IS NOT NULL AND paid_at IS NOT NULL"
 
@@ -27,21 +30,20 @@ def stream_card_corrections(
     """
     job = StreamJob(spark, input_dir, output_dir, pace)
     stored = read_rows(spark, input_dir, CREDIT_CARDS)
-    uncorrected = stored.selectExpr(
-        "*", "CAST(NULL AS TIMESTAMP_NTZ) AS corrected_at", "CAST(NULL AS BIGINT) AS last_seq_no"
-    )
-    cards = Snapshot(job.workspace.table("corrected_cards"), uncorrected)
-    quarantine = AppendOnlyTable(
-        job.workspace.folder / "refused_corrections", f"{CARD_CORRECTIONS.ddl}, reason string", ["seq_no"]
-    )
-    fields = ("corrected_at", "last_seq_no", "iban")
+    uncorrected = union_all([stored, no_rows(spark, "corrected_at timestamp_ntz, last_seq_no bigint")])
+    cards = job.table("corrected_cards", uncorrected)
+    quarantine = job.log("refused_corrections", f"{CARD_CORRECTIONS.ddl}, reason string", ["seq_no"])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         quarantine.append_missing(without_redeliveries(unusable_corrections(batch, stored)))
-        offers = latest_corrections(batch).withColumnsRenamed({"received_at": "corrected_at", "seq_no": "last_seq_no"})
-        offered = cards.read(batch_id).join(offers.select("id", F.struct(*fields).alias("offer")), "id", "left")
-        newer = F.greatest(F.struct(*fields), "offer")
-        cards.replace(batch_id, offered.withColumns({name: newer[name] for name in fields}).drop("offer"))
+        corrected = (
+            cards.read(batch_id)
+            .drop("iban")
+            .join(latest_corrections(batch), "id")
+            .where(F.struct("received_at", "seq_no") > F.struct("corrected_at", "last_seq_no"))
+            .withColumns({"corrected_at": F.col("received_at"), "last_seq_no": F.col("seq_no")})
+        )
+        cards.merge(batch_id, scratch.keep(corrected.select(cards.columns)), ["id"])
 
     job.run("corrected_cards", job.feed(CARD_CORRECTIONS), handle)
     return cards.read().select("id", "iban", "corrected_at", "last_seq_no")
@@ -64,31 +66,28 @@ def stream_card_velocity(
     """
     job = StreamJob(spark, input_dir, output_dir, pace)
     alert_layout = "credit_card_id string, window_start timestamp_ntz, payment_count bigint"
-    alerts = Snapshot(job.workspace.table("velocity_alerts"), no_rows(spark, alert_layout))
-    late = AppendOnlyTable(job.workspace.folder / "late_payments", PAYMENT_FEED.ddl, ["seq_no"])
-    card_window = ["credit_card_id", "window_start"]
+    alerts = job.table("velocity_alerts", no_rows(spark, alert_layout))
+    late = job.log("late_payments", PAYMENT_FEED.ddl, ["seq_no"])
 
-    events = job.feed(PAYMENT_FEED).where(_IS_CARD_EVENT)
+    feed = job.feed(PAYMENT_FEED)
     window = F.window("paid_at", f"{window_minutes} minutes", f"{slide_minutes} minutes")
+    timely = feed.where(_IS_CARD_EVENT).where(~is_reported_late())
     # The state is keyed by payment and by window, so a hot card is spread over all its partitions.
     bursts = (
-        events.where(~is_reported_late())
-        .select("credit_card_id", window["start"].alias("window_start"), "id")
-        .dropDuplicates()
-        .groupBy(*card_window)
+        distinct_events(timely.select("credit_card_id", window["start"].alias("window_start"), "id"))
+        .groupBy("credit_card_id", "window_start")
         .agg(F.count("*").alias("payment_count"))
         .where(F.col("payment_count") >= min_payments)
     )
 
-    def raise_alerts(changed: DataFrame, batch_id: int) -> None:
-        merged = alerts.read().unionByName(changed).groupBy(*card_window)
-        alerts.replace(None, merged.agg(F.max("payment_count").alias("payment_count")))
+    def raise_alerts(changed: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        alerts.merge(batch_id, changed, ["credit_card_id", "window_start"])
 
-    def set_aside(batch: DataFrame, batch_id: int) -> None:
+    def set_aside(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         late.append_missing(without_redeliveries(batch))
 
-    job.start("late_payments", events.where(is_reported_late()), set_aside)
-    job.run("velocity_alerts", bursts, raise_alerts, "update")
+    job.start("late_payments", feed.where(is_reported_late()), set_aside)
+    job.run("velocity_alerts", bursts, raise_alerts, stateful=True)
     return alerts.read()
 
 
@@ -102,28 +101,45 @@ def stream_card_sessions(
 ) -> DataFrame:
     """Keep the table card_sessions: each card's runs of payments that are at most ``gap_minutes`` apart.
 
-    A late payment can bridge two sessions of any age. The table is therefore replaced after each batch, and
-    never holds a session that has since been joined to another.
+    A late payment can bridge two sessions of any age. Each batch therefore replaces all sessions of its
+    cards, and the table never holds a session that has since been joined to another.
     """
     job = StreamJob(spark, input_dir, output_dir, pace)
     layout = "credit_card_id string, session_start timestamp_ntz, session_end timestamp_ntz, event_count bigint"
-    stored = Snapshot(job.workspace.table("card_sessions"), no_rows(spark, layout))
-    sessions = (
-        job.feed(PAYMENT_FEED)
-        .where(_IS_CARD_EVENT)
-        .select("credit_card_id", "id", "paid_at")
-        .dropDuplicates()
-        .groupBy("credit_card_id", F.session_window("paid_at", f"{gap_minutes} minutes"))
+    sessions = job.table("card_sessions", no_rows(spark, layout))
+
+    def handle(new_events: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        affected = sharing_key(sessions.read(batch_id), new_events, "credit_card_id")
+        extended = scratch.keep(extend_sessions(affected, new_events, gap_minutes))
+        sessions.merge(batch_id, extended, ["credit_card_id"])
+
+    events = job.feed(PAYMENT_FEED).where(_IS_CARD_EVENT).select("credit_card_id", "id", "paid_at")
+    job.run("card_sessions", distinct_events(events), handle, stateful=True)
+    return sessions.read()
+
+
+def extend_sessions(sessions: DataFrame, events: DataFrame, gap_minutes: int) -> DataFrame:
+    """The sessions that result from adding new events to known sessions.
+
+    Events within one clock interval of the gap's length belong together and are aggregated first. The
+    calendar then bounds a card's rows in the window, however many payments it has.
+    """
+    intervals = events.groupBy("credit_card_id", F.window("paid_at", f"{gap_minutes} minutes")).agg(
+        F.min("paid_at").alias("session_start"),
+        F.max("paid_at").alias("session_end"),
+        F.count("*").alias("event_count"),
+    )
+    in_time = Window.partitionBy("credit_card_id").orderBy("session_start")
+    reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        sessions.unionByName(intervals.drop("window"))
+        .withColumn("opens", F.col("session_start") - reached > F.lit(timedelta(minutes=gap_minutes)))
+        .withColumn("session_no", F.count_if("opens").over(in_time))
+        .groupBy("credit_card_id", "session_no")
         .agg(
-            F.min("paid_at").alias("session_start"),
-            F.max("paid_at").alias("session_end"),
-            F.count("*").alias("event_count"),
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("event_count").alias("event_count"),
         )
-        .drop("session_window")
+        .drop("session_no")
     )
-
-    def handle(all_sessions: DataFrame, batch_id: int) -> None:
-        stored.replace(None, all_sessions)
-
-    job.run("card_sessions", sessions, handle, "complete")
-    return stored.read()

@@ -7,10 +7,11 @@ was running at a stop, so every batch handler is written to be harmless when it
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,23 +20,26 @@ from cardwright.operators.grouping import union_all
 from cardwright.session import temporary_settings
 from cardwright.sources.files import Location
 from cardwright.sources.inputs import Folders, locate, read_rows
+from cardwright.sources.outputs import AppendOnlyTable
+from cardwright.sources.scratch import Scratch
 from cardwright.sources.specs import TableSpec
 from cardwright.sources.workspace import Workspace
+from cardwright.streaming.state import StreamTable
 
-BatchHandler = Callable[[DataFrame, int], None]
+# Takes a batch's rows, its number, and a scratch folder that is removed after the batch.
+BatchHandler = Callable[[DataFrame, int, Scratch], None]
 
 BACKLOG_BATCHES = 3
 BYTES_PER_STATE_PARTITION = 256 * 2**20
 POLL_SECONDS = 1
 
-# State lives on disk, only its changes are uploaded, and a hot card's sessions merge before the shuffle.
+# Spark's own state lives on disk, and only its changes are uploaded to the checkpoint.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -58,18 +62,18 @@ class StreamJob:
     """The streams of one job. Their checkpoints lie in its output folder, so a run with that folder resumes."""
 
     def __init__(self, spark: SparkSession, input_dir: Folders, output_dir: str | None, pace: Pace):
-        self.workspace = Workspace(spark, input_dir, output_dir)
+        self._workspace = Workspace(spark, input_dir, output_dir)
         self._pace = pace
         self._backlog_bytes = 0
         self._queries: list[StreamingQuery] = []
 
     def feed(self, spec: TableSpec) -> DataFrame:
         """A feed as a stream with its declared schema. A folder is followed; a single file is replayed."""
-        spark = self.workspace.spark
-        source, _ = locate(spark, self.workspace.input_dir, spec)
+        spark = self._workspace.spark
+        source, _ = locate(spark, self._workspace.input_dir, spec)
         files = spark.read.schema(spec.ddl).parquet(str(source)).inputFiles()
         if files:
-            checked = read_rows(spark, self.workspace.input_dir, spec)
+            checked = read_rows(spark, self._workspace.input_dir, spec)
             if not source.is_folder():
                 source = self._land(checked, source, spec)
                 files = spark.read.schema(spec.ddl).parquet(str(source)).inputFiles()
@@ -84,16 +88,30 @@ class StreamJob:
         """Several feeds as one stream. :func:`rows_of` takes a batch of it apart again."""
         return union_all(self.feed(spec).withColumn("feed", F.lit(spec.name)) for spec in specs)
 
-    def start(self, name: str, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
-        """Start passing a stream's batches to ``handle``."""
-        spark, every = self.workspace.spark, self._pace.every_seconds
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    def table(self, name: str, initial: DataFrame) -> StreamTable:
+        """An output that batches bring up to date."""
+        return StreamTable(self._workspace.table(name), initial)
+
+    def log(self, name: str, ddl: str, key: Sequence[str], partition_by: str | None = None) -> AppendOnlyTable:
+        """An output that batches append to."""
+        return AppendOnlyTable(self._workspace.folder / name, ddl, key, partition_by)
+
+    def start(self, name: str, stream: DataFrame, handle: BatchHandler, stateful: bool = False) -> None:
+        """Start passing a stream's new and changed rows to ``handle``. A ``stateful`` one uses Spark's state store."""
+        spark, every = self._workspace.spark, self._pace.every_seconds
+
+        def run_batch(batch: DataFrame, batch_id: int) -> None:
+            with Scratch(spark) as scratch:
+                # Spark commits its state when a batch is read, so such a batch must be read exactly once.
+                handle(scratch.keep(batch) if stateful else batch, batch_id, scratch)
+
+        writer = stream.writeStream.outputMode("update").foreachBatch(run_batch)
         writer = writer.trigger(processingTime=f"{every} seconds") if every else writer.trigger(availableNow=True)
         # A stream keeps the number of state partitions that it first ran with.
         width = max(spark.sparkContext.defaultParallelism, self._backlog_bytes // BYTES_PER_STATE_PARTITION)
-        settings = {} if output_mode == "append" else {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(width)}
+        settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(width)} if stateful else {}
         with temporary_settings(spark, settings):
-            self._queries.append(writer.start(checkpointLocation=str(self.workspace.folder / f"checkpoints/{name}")))
+            self._queries.append(writer.start(checkpointLocation=str(self._workspace.folder / f"checkpoints/{name}")))
 
     def wait(self) -> None:
         """Wait until all streams have ended. If one fails, the others are stopped."""
@@ -104,14 +122,14 @@ class StreamJob:
             for query in self._queries:
                 query.stop()
 
-    def run(self, name: str, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
+    def run(self, name: str, stream: DataFrame, handle: BatchHandler, stateful: bool = False) -> None:
         """Start a stream and wait for it and any others."""
-        self.start(name, stream, handle, output_mode)
+        self.start(name, stream, handle, stateful)
         self.wait()
 
     def _land(self, rows: DataFrame, source: Location, spec: TableSpec) -> Location:
         """Split a feed that is one file into several, in its stored order, once per state of that file."""
-        landing = self.workspace.folder / f"landing/{spec.name}"
+        landing = self._workspace.folder / f"landing/{spec.name}"
         receipt = landing / f"_landed-{source.size()}-{source.modified_at()}"
         if not receipt.exists():
             rows.write.option("maxRecordsPerFile", _batch_size(rows.count())).parquet(str(landing), "append")
@@ -124,6 +142,20 @@ def rows_of(batch: DataFrame, spec: TableSpec) -> DataFrame:
     return batch.where(F.col("feed") == spec.name).select(spec.column_names)
 
 
+def distinct_events(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, by Spark's state store.
+
+    Spark sends all copies of a row to one task without thinning them first, so that is done here, Arrow batch
+    by Arrow batch. A row that is redelivered in a loop then doesn't hold up the stream.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates()
+
+
 def dates_in(rows: DataFrame, column: str) -> list[date]:
     """The distinct values of a date column, which the calendar keeps few."""
     return [day for (day,) in rows.select(column).distinct().collect()]

@@ -16,15 +16,14 @@ from cardwright.functions.money import decimals_to_double
 from cardwright.functions.times import seconds_between, week_of
 from cardwright.operators.grouping import union_all, without_redeliveries
 from cardwright.operators.integrity import first_that_applies
-from cardwright.operators.joins import distinct_keys, flag_matches, lookup
+from cardwright.operators.joins import distinct_keys, flag_matches, sharing_key
 from cardwright.plans.entities import feed_card_fault, with_payment_fault
 from cardwright.plans.steps import passed, refused
 from cardwright.sources.catalog import CARD_FEED, COMPANIES, CREDIT_CARDS, PAYMENT_FEED, PAYMENTS, REMOVAL_REQUESTS
 from cardwright.sources.inputs import Folders, read_rows
-from cardwright.sources.outputs import AppendOnlyTable, no_rows
+from cardwright.sources.outputs import no_rows
 from cardwright.sources.scratch import Scratch
 from cardwright.streaming.feeds import CATCH_UP, Pace, StreamJob, dates_in, rows_of
-from cardwright.streaming.state import Snapshot
 
 WEEK = timedelta(weeks=1)
 
@@ -39,18 +38,16 @@ def stream_ingest_payments(
     """
     job = StreamJob(spark, input_dir, output_dir, pace)
     cards, companies = read_rows(spark, input_dir, CREDIT_CARDS), read_rows(spark, input_dir, COMPANIES)
-    output, layout = job.workspace.folder, PAYMENT_FEED.ddl
-    landed = AppendOnlyTable(output / "landed_payments", layout, ["seq_no"], "received_day")
-    quarantine = AppendOnlyTable(output / "refused_payments", f"{layout}, status string", ["seq_no"], "received_week")
+    landed = job.log("landed_payments", PAYMENT_FEED.ddl, ["seq_no"], "received_day")
+    quarantine = job.log("refused_payments", f"{PAYMENT_FEED.ddl}, status string", ["seq_no"], "received_week")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         dated = batch.withColumns({"received_day": F.to_date("received_at"), "received_week": week_of("received_at")})
         days = dates_in(dated, "received_day")
         weeks = {day - timedelta(days=day.weekday()) for day in days}
-        with Scratch(spark) as scratch:
-            judged = scratch.keep(with_payment_fault(without_redeliveries(dated), cards, companies))
-            landed.append_missing(passed(judged), days)
-            quarantine.append_missing(refused(judged).withColumnRenamed("reason", "status"), weeks)
+        judged = scratch.keep(with_payment_fault(without_redeliveries(dated), cards, companies))
+        landed.append_missing(passed(judged), days)
+        quarantine.append_missing(refused(judged).withColumnRenamed("reason", "status"), weeks)
 
     job.run("landed_payments", job.feed(PAYMENT_FEED), handle)
     outcomes = union_all([landed.read().withColumn("status", F.lit("landed")), quarantine.read()])
@@ -67,24 +64,23 @@ def stream_payments_await_cards(
     """
     job = StreamJob(spark, input_dir, output_dir, pace)
     stored_cards = read_rows(spark, input_dir, CREDIT_CARDS).select("id")
-    output, layout = job.workspace.folder, f"{PAYMENT_FEED.ddl}, status string"
-    new_cards = AppendOnlyTable(output / "state/new_cards", "id string", ["id"])
-    released = AppendOnlyTable(output / "released_payments", layout, ["seq_no"], "received_week")
-    waiting = Snapshot(job.workspace.table("waiting_payments"), no_rows(spark, layout))
+    layout = f"{PAYMENT_FEED.ddl}, status string"
+    new_cards = job.log("state/new_cards", "id string", ["id"])
+    released = job.log("released_payments", layout, ["seq_no"], "received_week")
+    waiting = job.table("waiting_payments", no_rows(spark, layout))
     releases = {"no_card": F.isnull("credit_card_id"), "stored_card": F.col("is_stored"), "new_card": F.col("is_new")}
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         new_cards.append_missing(distinct_keys(rows_of(batch, CARD_FEED).where(feed_card_fault().isNull()), "id"))
         arrived = rows_of(batch, PAYMENT_FEED).where("id IS NOT NULL")
         pending = without_redeliveries(arrived.unionByName(waiting.read(batch_id).drop("status")))
         pending = flag_matches(pending, "credit_card_id", stored_cards, "is_stored")
         pending = flag_matches(pending, "credit_card_id", new_cards.read(), "is_new")
-        with Scratch(spark) as scratch:
-            status = first_that_applies(releases, "waiting")
-            judged = scratch.keep(pending.select(*arrived.columns, status.alias("status")))
-            free = judged.where("status != 'waiting'").withColumn("received_week", week_of("received_at"))
-            released.append_missing(free, dates_in(free, "received_week"))
-            waiting.replace(batch_id, judged.where("status = 'waiting'"))
+        status = first_that_applies(releases, "waiting")
+        judged = scratch.keep(pending.select(*arrived.columns, status.alias("status")))
+        free = judged.where("status != 'waiting'").withColumn("received_week", week_of("received_at"))
+        released.append_missing(free, dates_in(free, "received_week"))
+        waiting.replace(batch_id, judged.where("status = 'waiting'"))
 
     job.run("released_payments", job.feeds(PAYMENT_FEED, CARD_FEED), handle)
     return union_all([released.read(), waiting.read()]).select("seq_no", "id", "credit_card_id", "status")
@@ -104,21 +100,21 @@ def stream_removal_matches(
     its partners however late it comes, and appends the pairs that removal_matches doesn't hold yet.
     """
     job = StreamJob(spark, input_dir, output_dir, pace)
-    output, window = job.workspace.folder, timedelta(hours=within_hours)
+    window = timedelta(hours=within_hours)
     reach = [WEEK * weeks for weeks in range(math.ceil(window / WEEK) + 1)]
     log_layout = "feed string, seq_no bigint, id string, amount decimal(10,2), received_at timestamp_ntz"
-    log = AppendOnlyTable(output / "state/removal_matches", log_layout, ["feed", "seq_no"], "week")
+    log = job.log("state/removal_matches", log_layout, ["feed", "seq_no"], "week")
     pair_layout = "payment_seq_no bigint, request_seq_no bigint, id string, amount decimal(10,2), delay_seconds double"
-    pairs = AppendOnlyTable(output / "removal_matches", pair_layout, ["payment_seq_no", "request_seq_no"], "week")
+    pairs = job.log("removal_matches", pair_layout, ["payment_seq_no", "request_seq_no"], "week")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         payment_id = F.when(F.col("target_table") == PAYMENTS.name, F.col("row_id")).otherwise(F.col("id"))
         arrived = batch.withColumns({"id": payment_id, "week": week_of("received_at")}).where("id IS NOT NULL")
         weeks = dates_in(arrived, "week")
         log.append_missing(arrived.dropDuplicates(["feed", "seq_no"]), weeks)
 
         nearby = {week + sign * distance for week in weeks for distance in reach for sign in (-1, 1)}
-        related = lookup(log.read(nearby), distinct_keys(arrived, "id"), ["id"], "left_semi")
+        related = sharing_key(log.read(nearby), arrived, "id")
         pairs.append_missing(_removal_pairs(related, window), nearby)
 
     job.run("removal_matches", job.feeds(PAYMENT_FEED, REMOVAL_REQUESTS), handle)

@@ -1,4 +1,4 @@
-"""Tables that a stream carries from batch to batch, numbered by batch.
+"""Tables that a stream carries from batch to batch.
 
 A batch reads only what earlier batches wrote and writes under its own number. When it is replayed it
 therefore sees the same state again, and whatever it had finished is not written twice.
@@ -6,62 +6,44 @@ therefore sees the same state again, and whatever it had finished is not written
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cardwright.operators.grouping import union_all
-from cardwright.operators.joins import distinct_keys
-from cardwright.plans.entities import latest_versions
-from cardwright.sources.outputs import VersionedTable, read_folders
+from cardwright.sources.outputs import VersionedTable, patched
+
+# Below this size, rewriting a table costs no more than patching it and leaves one plain folder.
+SMALL_TABLE_BYTES = 16 * 2**20
+# Patches are folded into the table before there are more than this, or they outgrow this share of it.
+MAX_PATCHES = 32
+MAX_PATCH_SHARE = 0.5
 
 
-class Snapshot:
-    """A table that each batch replaces. Until the first has, it holds ``initial``."""
+class StreamTable:
+    """A table that each batch brings up to date. Until the first has, it holds ``initial``."""
 
     def __init__(self, table: VersionedTable, initial: DataFrame):
+        self.columns = initial.columns
         self._table = table
         self._initial = initial
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current state, or the one that batch ``before`` starts from."""
-        version = self._table.latest(before)
-        return version.read() if version else self._initial
-
-    def replace(self, batch_id: int | None, rows: DataFrame) -> DataFrame:
-        """Write a batch's state, unless it has done so before.
+        return self._table.read(before) if self._table.latest(before) else self._initial
 
-        Without ``batch_id`` the rows are always computed and written. Batches of Spark's stateful operators
-        need that, since they commit their own state only when they are read.
-        """
-        written = self._table.write(rows, number=batch_id)
+    def replace(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Write the whole table as a batch leaves it."""
+        written = self._table.write(rows.select(self.columns), number=batch_id)
         self._table.discard_superseded()
         return written
 
+    def merge(self, batch_id: int, rows: DataFrame, key: Sequence[str]) -> None:
+        """Let ``rows`` take the place of all stored rows with their keys.
 
-class Journal:
-    """Rows about ids, to which each batch adds its own. ``initial`` stands for those from before the stream."""
-
-    def __init__(self, table: VersionedTable, initial: DataFrame):
-        self.columns = initial.columns
-        self._table = table
-        self._initial = initial
-
-    def about(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The earlier rows with an id that occurs in the batch. For a small batch this shuffles nothing."""
-        folders = [version.folder for version in self._table.versions(before=batch_id)]
-        earlier = union_all([self._initial, read_folders(self._initial.sparkSession, self._initial.schema, folders)])
-        return earlier.join(distinct_keys(batch, "id"), "id", "left_semi")
-
-    def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        return self._table.write(rows, number=batch_id)
-
-
-def record_revisions(versions: Journal, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Record the batch's rows that are the newest of their id so far. Returns them and the rows that they replace.
-
-    A row from before the stream has a null seq_no and is older than any other.
-    """
-    held = latest_versions(versions.about(batch, batch_id)).select("id", F.struct(*versions.columns).alias("replaced"))
-    newest = latest_versions(batch.select(versions.columns)).join(held, "id", "left")
-    recorded = versions.add(batch_id, newest.where("replaced.seq_no IS NULL OR replaced.seq_no < seq_no"))
-    return recorded.drop("replaced"), recorded.where("replaced IS NOT NULL").select("replaced.*")
+        A large table gets only a patch with these rows, so that a batch's writes follow its own size.
+        """
+        *patch_sizes, size = [layer.folder.size() for layer in self._table.layers(batch_id)] or [0]
+        if size > SMALL_TABLE_BYTES and len(patch_sizes) < MAX_PATCHES and sum(patch_sizes) < MAX_PATCH_SHARE * size:
+            self._table.write_patch(rows.select(self.columns), key, batch_id)
+        else:
+            self.replace(batch_id, patched(self.read(batch_id), [rows], key))

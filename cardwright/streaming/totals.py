@@ -1,4 +1,8 @@
-"""Streams that keep the sales reports current."""
+"""Streams that keep the sales reports current.
+
+A batch looks up its own ids in what came before, which shuffles none of that as long as the batch is small,
+and adjusts the stored totals by the difference.
+"""
 
 from __future__ import annotations
 
@@ -8,14 +12,16 @@ from pyspark.sql import functions as F
 from cardwright.functions.money import decimals_to_double, reported_mean
 from cardwright.functions.outcomes import is_accepted, is_reported_late
 from cardwright.operators.grouping import union_all
+from cardwright.operators.joins import sharing_key
 from cardwright.operators.totals import amount_totals, revised_totals
-from cardwright.plans.entities import with_company
+from cardwright.plans.entities import latest_versions, with_company
 from cardwright.plans.reports import defaults, sales
 from cardwright.sources.catalog import COMPANIES, PAYMENT_FEED, PAYMENTS
 from cardwright.sources.inputs import Folders, read_rows
-from cardwright.sources.outputs import AppendOnlyTable, no_rows
+from cardwright.sources.outputs import no_rows
+from cardwright.sources.scratch import Scratch
 from cardwright.streaming.feeds import CATCH_UP, Pace, StreamJob
-from cardwright.streaming.state import Journal, Snapshot, record_revisions
+from cardwright.streaming.state import StreamTable
 
 
 def stream_daily_sales(
@@ -33,11 +39,11 @@ def stream_daily_sales(
         return feed.select("id", "seq_no", day, "amount", late)
 
     nothing = as_sales(no_rows(spark, PAYMENT_FEED.ddl))
-    versions = Journal(job.workspace.table("state/daily_sales"), nothing)
-    days = Snapshot(job.workspace.table("daily_sales"), amount_totals(nothing, ["date"], late_count=F.col("late")))
+    versions = job.table("state/daily_sales", nothing)
+    days = job.table("daily_sales", amount_totals(nothing, ["date"], late_count=F.col("late")))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        added, replaced = record_revisions(versions, as_sales(batch), batch_id)
+    def handle(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        added, replaced = _revise(versions, versions.read(batch_id), as_sales(batch), batch_id, scratch)
         days.replace(batch_id, revised_totals(days.read(batch_id), ["date"], added, replaced, late_count=F.col("late")))
 
     job.run("daily_sales", job.feed(PAYMENT_FEED), handle)
@@ -61,11 +67,12 @@ def stream_marketing_view(
 
     stored = read_rows(spark, input_dir, PAYMENTS).where(is_accepted())
     stored = stored.selectExpr("id", "CAST(NULL AS BIGINT) AS seq_no", "company_id", "amount", "declined")
-    versions = Journal(job.workspace.table("state/marketing"), stored)
-    marketing = Snapshot(job.workspace.table("marketing"), as_marketing(sales.company_totals(stored)))
+    versions = job.table("state/marketing", stored.limit(0))
+    marketing = job.table("marketing", as_marketing(sales.company_totals(stored)))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        added, replaced = (rows.where(is_accepted()) for rows in record_revisions(versions, batch, batch_id))
+    def handle(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        revised = _revise(versions, stored.unionByName(versions.read(batch_id)), batch, batch_id, scratch)
+        added, replaced = (rows.where(is_accepted()) for rows in revised)
         totals = revised_totals(marketing.read(batch_id), ["company_id"], added, replaced)
         marketing.replace(batch_id, as_marketing(totals))
 
@@ -86,34 +93,50 @@ def stream_volume_category(
     The counts are kept in company_volume and the alerts are appended to volume_alerts.
     """
     job = StreamJob(spark, input_dir, output_dir, pace)
-    payments, companies = read_rows(spark, input_dir, PAYMENTS), read_rows(spark, input_dir, COMPANIES)
-
-    def by_name(rows: DataFrame) -> DataFrame:
-        return with_company(rows, companies, "company_name").select("id", "company_name")
+    stored = read_rows(spark, input_dir, PAYMENTS).select("id", "company_id")
+    companies = read_rows(spark, input_dir, COMPANIES)
 
     def classified(counts: DataFrame) -> DataFrame:
-        stored, total = F.sum("stored_num"), F.sum("transactions_num")
+        at_start, total = F.sum("stored_num"), F.sum("transactions_num")
         return counts.groupBy("company_name").agg(
-            stored.alias("stored_num"),
+            at_start.alias("stored_num"),
             total.alias("transactions_num"),
             sales.volume_label(total, threshold).alias("transaction_category"),
-            ((total > threshold) & (stored <= threshold)).alias("crossed"),
+            ((total > threshold) & (at_start <= threshold)).alias("crossed"),
         )
 
-    stored_counts = with_company(payments.groupBy("company_id").count(), companies, "company_name")
+    stored_counts = with_company(stored.groupBy("company_id").count(), companies, "company_name")
     stored_counts = stored_counts.selectExpr("company_name", "count AS stored_num", "count AS transactions_num")
-    volume = Snapshot(job.workspace.table("company_volume"), classified(stored_counts))
-    seen = Journal(job.workspace.table("state/company_volume"), payments.select("id", "company_id"))
-    alerts = AppendOnlyTable(
-        job.workspace.folder / "volume_alerts", "company_name string, transactions_num bigint", ["company_name"]
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        sighted = seen.add(batch_id, batch.where("id IS NOT NULL").select(seen.columns).distinct())
-        first_seen = by_name(sighted).subtract(by_name(seen.about(sighted, batch_id)))
-        gains = first_seen.selectExpr("company_name", "0 AS stored_num", "1 AS transactions_num")
+    volume = job.table("company_volume", classified(stored_counts))
+    seen = job.table("state/company_volume", stored.limit(0))
+    alerts = job.log("volume_alerts", "company_name string, transactions_num bigint", ["company_name"])
+
+    def handle(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        sighted = batch.where("id IS NOT NULL").select(seen.columns).distinct()
+        earlier = sharing_key(stored.unionByName(seen.read(batch_id)), sighted, "id")
+        sightings = union_all([sighted, earlier.withColumn("counted", F.lit(True))])
+        gains = (
+            with_company(sightings, companies, "company_name")
+            .groupBy("company_name", "id")
+            .agg(F.lit(0).alias("stored_num"), (F.count("counted") == 0).cast("bigint").alias("transactions_num"))
+        )
         counts = volume.replace(batch_id, classified(union_all([volume.read(batch_id), gains])))
+        seen.merge(batch_id, sighted, seen.columns)
         alerts.append_missing(counts.where("crossed"))
 
     job.run("company_volume", job.feed(PAYMENT_FEED), handle)
     return volume.read()
+
+
+def _revise(
+    versions: StreamTable, counted: DataFrame, batch: DataFrame, batch_id: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Store the batch's rows that are newer than the ``counted`` ones. Returns them and the rows that they replace.
+
+    A row from before the stream has a null seq_no and is older than any other.
+    """
+    held = latest_versions(sharing_key(counted, batch, "id")).select("id", F.struct(*versions.columns).alias("held"))
+    offered = latest_versions(batch.select(versions.columns)).join(held, "id", "left")
+    newer = scratch.keep(offered.where("held.seq_no IS NULL OR held.seq_no < seq_no"))
+    versions.merge(batch_id, newer.drop("held"), ["id"])
+    return newer.drop("held"), newer.where("held IS NOT NULL").select("held.*")

@@ -86,6 +86,19 @@ def test_only_a_writers_own_old_versions_are_discarded(spark, output):
     assert [version.number for version in table.versions()] == [3, 2, 0]
 
 
+def test_the_newest_patch_of_a_key_replaces_all_its_rows(spark, output):
+    def rows(*values):
+        return spark.createDataFrame(values, "name string, size int")
+
+    table = VersionedTable(Location(spark, output))
+    table.write(rows(("a", 1), ("a", 2), ("b", 3), (None, 4)))
+    for patch in (rows(("a", 5), (None, 6)), rows((None, 7), (None, 8)), rows(("c", 9))):
+        table.write_patch(patch, ["name"])
+        table.discard_superseded()
+    assert_same_rows(rows_of(table.read()), [("a", 5), ("b", 3), (None, 7), (None, 8), ("c", 9)])
+    assert_same_rows(rows_of(table.read(before=2)), [("a", 5), ("b", 3), (None, 6)])
+
+
 def test_an_append_only_table_takes_each_key_once_even_a_null_one(spark, output):
     table = AppendOnlyTable(Location(spark, output), "name string", ["name"], "day")
     day = date(2025, 1, 1)

@@ -9,7 +9,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from cardwright.sources.workspace import read_output
+from cardwright.sources.workspace import Workspace, read_output
+from cardwright.streaming import state
 from cardwright.streaming.cards import stream_card_corrections, stream_card_sessions, stream_card_velocity
 from cardwright.streaming.feeds import Pace
 from cardwright.streaming.intake import stream_ingest_payments, stream_payments_await_cards, stream_removal_matches
@@ -70,6 +71,26 @@ def test_a_stream_that_is_stopped_mid_batch_resumes_to_the_same_result(spark, tm
     assert_matches_sql(job(spark, inbox.path, output), job, inbox.path)
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (stream_card_corrections, "corrected_cards"),
+        (stream_card_sessions, "card_sessions"),
+        (stream_daily_sales, "state/daily_sales"),
+    ],
+)
+def test_a_large_table_is_patched_and_now_and_then_rewritten(spark, tmp_path, output, monkeypatch, job, table):
+    for name, value in {"SMALL_TABLE_BYTES": 0, "MAX_PATCHES": 2, "MAX_PATCH_SHARE": 100}.items():
+        monkeypatch.setattr(state, name, value)
+    tables = awkward_tables(seed=4)
+    inbox = Inbox(tmp_path / "input", **tables)
+    for part in range(5):
+        inbox.deliver(**{name: tables[name][part::5] for name in STREAMED})
+    assert_matches_sql(job(spark, inbox.path, output, pace=Pace(files_per_batch=1)), job, inbox.path)
+    versions = Workspace(spark, inbox.path, output).table(table).versions()
+    assert [version.number for version in versions if version.notes.get("replaces")] == [4, 2, 1]
+
+
 def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, sample, output):
     for _ in range(2):
         assert_matches_sql(stream_ingest_payments(spark, sample, output), stream_ingest_payments, sample)
