@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwright.operators.grouping import union_all
 from cardwright.operators.joins import distinct_keys, flag_matches, lookup, sharing_key
 from cardwright.sources.specs import Table, TableSpec
 
@@ -31,6 +32,15 @@ def upsert_rows(table: Table, rows: DataFrame) -> Table:
     return insert_rows(untouched, rows)
 
 
+def apply_patches(rows: DataFrame, patches: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """Each key's rows from the first of ``patches`` that has the key, or else from ``rows``. Null is a key too."""
+    ranked = union_all(patch.withColumn("_age", F.lit(age)) for age, patch in enumerate(patches))
+    ranked, rows = (part.withColumn("_key", F.struct(*key)) for part in (ranked, rows))
+    newest = ranked.groupBy("_key").agg(F.min("_age").alias("_age"))
+    winning = ranked if len(patches) == 1 else ranked.join(newest, ["_key", "_age"], "left_semi")
+    return rows.join(newest, "_key", "left_anti").unionByName(winning.drop("_age")).drop("_key")
+
+
 def update_where(table: Table, condition: Column, values: Mapping[str, Column]) -> Table:
     """Set columns on the rows where ``condition`` is true. All expressions see the old row."""
     assignments = {

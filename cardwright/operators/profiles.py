@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,6 +83,41 @@ def reference_counts(child: Table, key: ForeignKey, parent_keys: DataFrame) -> D
     )
 
 
+def key_coverage(tables: Iterable[Table], keys: Mapping[str, DataFrame]) -> DataFrame:
+    """For each text or bigint column outside a primary key, how many of its distinct values each named key holds.
+
+    All values meet in one shuffle, where each learns the columns and keys that it occurs in (Kruse, Papenbrock
+    and Naumann, "Scaling out the discovery of inclusion dependencies", 2015). The schema bounds both lists.
+    """
+    occurrences = [_tagged_by_type(rows).toDF("value").withColumn("parent", F.lit(name)) for name, rows in keys.items()]
+    for table in tables:
+        names = [name for name in table.spec.value_names if table.spec.column(name).type in ("string", "bigint")]
+        cells = _tagged_by_type(table.rows.select(names))
+        place = F.struct(F.lit(table.name).alias("table_name"), "column_name")
+        occurrences.append(cells.unpivot([], names, "column_name", "value").select("value", place.alias("place")))
+
+    matched = {name: F.sum(F.when(F.array_contains("parents", name), F.col("count"))) for name in keys}
+    return (
+        union_all(occurrences)
+        .where("value IS NOT NULL")
+        .groupBy("value")
+        .agg(*(F.sort_array(F.collect_set(name)).alias(f"{name}s") for name in ("place", "parent")))
+        .groupBy("places", "parents")
+        .count()
+        .select(F.inline("places"), "parents", "count")
+        .groupBy("table_name", "column_name")
+        .agg(F.sum("count").alias("distinct_values"), *(count.alias(name) for name, count in matched.items()))
+        .unpivot(["table_name", "column_name", "distinct_values"], None, "referenced_table_name", "matched_values")
+        .withColumn("coverage", F.col("matched_values") / F.col("distinct_values"))
+        .where("matched_values > 0")
+    )
+
+
+def _tagged_by_type(rows: DataFrame) -> DataFrame:
+    """All values as text that starts with their type, so that the text '7' doesn't meet the number 7."""
+    return rows.select(*(F.concat(F.lit(kind), F.col(name).cast("string")).alias(name) for name, kind in rows.dtypes))
+
+
 def _per_column(table: Table, figures: Callable[[ColumnSpec], list[Column]]) -> DataFrame:
     """Aggregate the figures of all columns in one pass and give each column a row."""
     entries = [F.struct(F.lit(column.name).alias("column_name"), *figures(column)) for column in table.spec.columns]

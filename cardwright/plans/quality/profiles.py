@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwright.operators.grouping import union_all
-from cardwright.operators.profiles import estimated_column_counts, exact_column_counts, reference_counts, table_size
+from cardwright.operators.profiles import (
+    estimated_column_counts,
+    exact_column_counts,
+    key_coverage,
+    reference_counts,
+    table_size,
+)
 from cardwright.plans.entities import parent_keys
-from cardwright.sources.catalog import PAYMENTS, STORED_TABLES
+from cardwright.sources.catalog import FEEDS, PAYMENTS, STORED_TABLES
 from cardwright.sources.inputs import Folders, read_tables
 
 
@@ -35,3 +42,14 @@ def profile_foreign_keys(spark: SparkSession, input_dir: Folders) -> DataFrame:
     return union_all(
         reference_counts(tables["payments"], key, parent_keys(tables[key.parent])) for key in PAYMENTS.foreign_keys
     )
+
+
+def discover_foreign_keys(spark: SparkSession, input_dir: Folders, *, min_coverage: float = 0.5) -> DataFrame:
+    """Find out from the data which columns of the stored tables and feeds refer to which table.
+
+    A text or bigint column is reported with each table that has at least ``min_coverage`` of its distinct
+    values as ids. These are the links of the schema's diagram, whether or not a key declares them.
+    """
+    tables = read_tables(spark, input_dir, *STORED_TABLES, *FEEDS)
+    keys = {spec.name: parent_keys(tables[spec.name]) for spec in STORED_TABLES}
+    return key_coverage(tables.values(), keys).where(F.col("coverage") >= min_coverage)

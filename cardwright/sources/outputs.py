@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardwright.operators.grouping import union_all
+from cardwright.operators.changes import apply_patches
 from cardwright.sources.files import Location
+from cardwright.sources.parquet import read_folders, read_partitions
 
 MARKER = "_version.json"
 _VERSION_FOLDER = re.compile(r"v(\d{10})-[0-9a-f]{8}")
@@ -43,6 +44,16 @@ class Version:
     def schema(self) -> StructType:
         return StructType.fromJson(self.notes["schema"])
 
+    @property
+    def patch_key(self) -> list[str] | None:
+        """The key by which this version's rows replace earlier ones, if it is a patch."""
+        return self.notes.get("patch_key")
+
+    @property
+    def only_partition(self) -> date | None:
+        """The partition that this version replaces, if it replaces just one."""
+        return date.fromisoformat(self.notes["only_partition"]) if "only_partition" in self.notes else None
+
     def read(self) -> DataFrame:
         return self.folder.spark.read.schema(self.schema).parquet(str(self.folder))
 
@@ -68,39 +79,34 @@ class VersionedTable:
     def latest(self, before: int | None = None) -> Version | None:
         return next(self.versions(before), None)
 
-    def current(self, before: int | None = None) -> Version:
+    def current(self) -> Version:
         """The latest version of a table that must exist."""
-        version = self.latest(before)
-        if version is None:
-            raise FileNotFoundError(f"{self.folder} holds no finished version")
-        return version
+        return self.layers()[0]
 
     def layers(self, before: int | None = None) -> list[Version]:
         """The versions that make up a state, newest first: any that replace only a part, then a whole one."""
         layers = []
         for version in self.versions(before):
             layers.append(version)
-            if not version.notes.get("replaces"):
-                break
-        return layers
+            if not version.patch_key and not version.only_partition:
+                return layers
+        raise FileNotFoundError(f"{self.folder} holds no finished table")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current state, or the last one with a number below ``before``."""
-        *patches, whole = self.layers(self.current(before).number + 1)
-        column = whole.notes.get("partitioned_by")
-        if patches and not column:
-            return patched(whole.read(), [patch.read() for patch in patches], patches[0].notes["replaces"])
+        *parts, whole = self.layers(before)
         rows = whole.read()
-        for patch in reversed(patches):
-            replaced = F.col(column).eqNullSafe(date.fromisoformat(patch.notes["replaces"]))
-            rows = rows.where(~replaced).unionByName(patch.read())
+        if parts and parts[0].patch_key:
+            return apply_patches(rows, [part.read() for part in parts], parts[0].patch_key)
+        for part in reversed(parts):
+            replaced = F.col(part.notes["partitioned_by"]).eqNullSafe(part.only_partition)
+            rows = rows.where(~replaced).unionByName(part.read())
         return rows
 
     def read_partition(self, value: date) -> DataFrame:
         """One partition of a table written by :meth:`write_partitions`. No other folder is opened."""
-        layers = self.layers(self.current().number + 1)
-        version = next(layer for layer in layers if layer.notes["replaces"] in (None, value.isoformat()))
-        return _read_partitions(version.folder, version.schema, version.notes["partitioned_by"], [value])
+        version = next(layer for layer in self.layers() if layer.only_partition in (None, value))
+        return read_partitions(version.folder, version.schema, version.notes["partitioned_by"], [value])
 
     @contextmanager
     def new_version(self, notes: Mapping[str, Any] | None = None, number: int | None = None) -> Iterator[Location]:
@@ -128,21 +134,25 @@ class VersionedTable:
 
     def write_patch(self, rows: DataFrame, key: Sequence[str], number: int | None = None) -> None:
         """Write a state that differs from the one before only in the rows with these rows' keys."""
-        self.write(rows, {"replaces": list(key)}, number)
+        self.write(rows, {"patch_key": list(key)}, number)
 
     def write_partitions(self, rows: DataFrame, column: str, only: date | None = None) -> None:
         """Write the next state with a folder per value of a date column, or replace ``only`` one such folder."""
-        notes = {"schema": rows.schema.jsonValue(), "partitioned_by": column, "replaces": only and only.isoformat()}
+        notes = {"schema": rows.schema.jsonValue(), "partitioned_by": column}
+        if only is not None:
+            if self.latest() is None:
+                raise FileNotFoundError(f"{self.folder} holds no table to replace a partition of")
+            rows, notes["only_partition"] = rows.where(F.col(column) == only), only.isoformat()
         with self.new_version(notes) as folder:
-            chosen = rows if only is None else rows.where(F.col(column) == only)
             # Rebalancing gathers a small partition in one file and spreads a large one over many tasks.
-            chosen.hint("rebalance", column).write.parquet(str(folder), partitionBy=column)
+            rows.hint("rebalance", column).write.parquet(str(folder), partitionBy=column)
 
     def discard_superseded(self) -> None:
         """Remove the versions that this object wrote and that neither of the last two states consists of."""
-        previous_state = self.layers(before=self.current().number)
-        while previous_state and self._written and self._written[0].number < previous_state[-1].number:
-            self._written.pop(0).folder.remove()
+        if len(self._written) > 2:
+            oldest_needed = self.layers(before=self._written[-1].number)[-1]
+            while self._written[0].number < oldest_needed.number:
+                self._written.pop(0).folder.remove()
 
 
 class AppendOnlyTable:
@@ -161,8 +171,8 @@ class AppendOnlyTable:
     def read(self, partitions: Iterable[date] | None = None) -> DataFrame:
         """All rows, or those of the given partitions."""
         if partitions is not None:
-            return _read_partitions(self.folder, self._schema, self._partition_by, partitions)
-        return _read_folders(self.folder.spark, self._schema, [self.folder] if self.folder.exists() else [])
+            return read_partitions(self.folder, self._schema, self._partition_by, partitions)
+        return read_folders(self.folder.spark, self._schema, [self.folder] if self.folder.exists() else [])
 
     def append_missing(self, rows: DataFrame, partitions: Iterable[date] | None = None) -> None:
         """Append the rows whose key is new. ``rows`` hold each key once and lie within ``partitions``."""
@@ -171,31 +181,3 @@ class AppendOnlyTable:
         missing = rows.join(held, same_key, "left_anti").select(self._schema.names)
         layout = [self._partition_by] if self._partition_by else []
         missing.hint("rebalance", *layout).write.parquet(str(self.folder), "append", partitionBy=layout)
-
-
-def patched(rows: DataFrame, patches: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """Each key's rows from the first of ``patches`` that has the key, or else from ``rows``. Null is a key too."""
-    ranked = union_all(patch.withColumn("_age", F.lit(age)) for age, patch in enumerate(patches))
-    ranked, rows = (part.withColumn("_key", F.struct(*key)) for part in (ranked, rows))
-    newest = ranked.groupBy("_key").agg(F.min("_age").alias("_age"))
-    winning = ranked if len(patches) == 1 else ranked.join(newest, ["_key", "_age"], "left_semi")
-    return rows.join(newest, "_key", "left_anti").unionByName(winning.drop("_age")).drop("_key")
-
-
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
-
-
-def _read_folders(spark: SparkSession, schema: StructType, folders: Sequence[Location], **options: str) -> DataFrame:
-    """The Parquet rows in any number of folders, none included."""
-    if not folders:
-        return no_rows(spark, schema)
-    return spark.read.schema(schema).options(**options).parquet(*map(str, folders))
-
-
-def _read_partitions(folder: Location, schema: StructType, column: str, values: Iterable[date]) -> DataFrame:
-    """Read some partitions without even listing the files of the others."""
-    present = sorted({f"{column}={value.isoformat()}" for value in values}.intersection(folder.names()))
-    return _read_folders(folder.spark, schema, [folder / name for name in present], basePath=str(folder))

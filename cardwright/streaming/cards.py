@@ -13,7 +13,7 @@ from cardwright.operators.joins import sharing_key
 from cardwright.plans.entities import latest_corrections, unusable_corrections
 from cardwright.sources.catalog import CARD_CORRECTIONS, CREDIT_CARDS, PAYMENT_FEED
 from cardwright.sources.inputs import Folders, read_rows
-from cardwright.sources.outputs import no_rows
+from cardwright.sources.parquet import no_rows
 from cardwright.sources.scratch import Scratch
 from cardwright.streaming.feeds import CATCH_UP, Pace, StreamJob, distinct_events
 

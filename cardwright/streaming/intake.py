@@ -21,7 +21,7 @@ from cardwright.plans.entities import feed_card_fault, with_payment_fault
 from cardwright.plans.steps import passed, refused
 from cardwright.sources.catalog import CARD_FEED, COMPANIES, CREDIT_CARDS, PAYMENT_FEED, PAYMENTS, REMOVAL_REQUESTS
 from cardwright.sources.inputs import Folders, read_rows
-from cardwright.sources.outputs import no_rows
+from cardwright.sources.parquet import no_rows
 from cardwright.sources.scratch import Scratch
 from cardwright.streaming.feeds import CATCH_UP, Pace, StreamJob, dates_in, rows_of
 

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cardwright.sources.outputs import VersionedTable, patched
+from cardwright.operators.changes import apply_patches
+from cardwright.sources.outputs import VersionedTable
 
 # Below this size, rewriting a table costs no more than patching it and leaves one plain folder.
 SMALL_TABLE_BYTES = 16 * 2**20
@@ -42,8 +43,13 @@ class StreamTable:
 
         A large table gets only a patch with these rows, so that a batch's writes follow its own size.
         """
-        *patch_sizes, size = [layer.folder.size() for layer in self._table.layers(batch_id)] or [0]
-        if size > SMALL_TABLE_BYTES and len(patch_sizes) < MAX_PATCHES and sum(patch_sizes) < MAX_PATCH_SHARE * size:
+        if self._is_worth_patching(batch_id):
             self._table.write_patch(rows.select(self.columns), key, batch_id)
         else:
-            self.replace(batch_id, patched(self.read(batch_id), [rows], key))
+            self.replace(batch_id, apply_patches(self.read(batch_id), [rows], key))
+
+    def _is_worth_patching(self, batch_id: int) -> bool:
+        if self._table.latest(batch_id) is None:
+            return False
+        *patches, size = (layer.folder.size() for layer in self._table.layers(batch_id))
+        return size > SMALL_TABLE_BYTES and len(patches) < MAX_PATCHES and sum(patches) < MAX_PATCH_SHARE * size

@@ -18,7 +18,7 @@ from cardwright.plans.entities import latest_versions, with_company
 from cardwright.plans.reports import defaults, sales
 from cardwright.sources.catalog import COMPANIES, PAYMENT_FEED, PAYMENTS
 from cardwright.sources.inputs import Folders, read_rows
-from cardwright.sources.outputs import no_rows
+from cardwright.sources.parquet import no_rows
 from cardwright.sources.scratch import Scratch
 from cardwright.streaming.feeds import CATCH_UP, Pace, StreamJob
 from cardwright.streaming.state import StreamTable

@@ -8,7 +8,7 @@ from cardwright.errors import ConstraintViolation, SchemaError
 from cardwright.functions.parsing import parse_cvv, parse_expiry, parse_user_number
 from cardwright.operators.evolution import AddColumn, Alteration, DropColumn, RenameColumn, Resize, Retype, alter_table
 from cardwright.sources.catalog import CARD_RULES, PAYMENTS
-from cardwright.sources.outputs import no_rows
+from cardwright.sources.parquet import no_rows
 from cardwright.sources.specs import ColumnSpec, Table
 from tests.support import assert_same_rows, rows_of, values_of
 

@@ -88,7 +88,7 @@ def test_a_large_table_is_patched_and_now_and_then_rewritten(spark, tmp_path, ou
         inbox.deliver(**{name: tables[name][part::5] for name in STREAMED})
     assert_matches_sql(job(spark, inbox.path, output, pace=Pace(files_per_batch=1)), job, inbox.path)
     versions = Workspace(spark, inbox.path, output).table(table).versions()
-    assert [version.number for version in versions if version.notes.get("replaces")] == [4, 2, 1]
+    assert [version.number for version in versions if version.patch_key] == [4, 2, 1]
 
 
 def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, sample, output):
