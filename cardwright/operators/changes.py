@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwright.operators.grouping import union_all
-from cardwright.operators.joins import distinct_keys, flag_matches, lookup, sharing_key
+from cardwright.operators.joins import distinct_keys, lookup, sharing_key
 from cardwright.sources.specs import Table, TableSpec
 
 
@@ -83,13 +83,15 @@ def flag_taken_keys(
     A key is in use if ``stored`` has it or an earlier ``eligible`` row does, so a row that is refused
     for another reason doesn't block a later one.
     """
-    firsts = rows.where(eligible & F.col(key).isNotNull()).groupBy(key).agg(F.min(position).alias("_first"))
-    flagged = lookup(rows, firsts, [key])
-    taken = (F.col(position) > F.col("_first")).eqNullSafe(True)
+    # A stored row claims its key with a null position.
+    claims = [rows.where(eligible).select(key, position)]
     if stored is not None:
-        flagged = flag_matches(flagged, key, sharing_key(stored.select(key), rows, key), "_stored")
-        taken = taken | F.col("_stored")
-    return flagged.select(*rows.columns, taken.alias("key_taken"))
+        claims.append(sharing_key(stored.select(key), rows, key))
+    firsts = union_all(claims).groupBy(key).agg(
+        F.min(position).alias("_first"), F.bool_or(F.isnull(position)).alias("_stored")
+    )
+    taken = (F.col("_stored") | (F.col(position) > F.col("_first"))).eqNullSafe(True)
+    return lookup(rows, firsts, [key]).select(*rows.columns, taken.alias("key_taken"))
 
 
 def _converted(value: Column, spec: TableSpec, name: str) -> Column:

@@ -68,7 +68,8 @@ def hops_from(sources: DataFrame, memberships: DataFrame) -> DataFrame:
     """
     with Scratch(sources.sparkSession) as scratch:
         memberships = scratch.keep(memberships.toDF("node", "link"))
-        uncrossed = lookup(memberships, memberships.groupBy("link").count().where("count > 1"), ["link"], "left_semi")
+        shared_links = memberships.groupBy("link").count().where("count > 1")
+        uncrossed = scratch.keep(lookup(memberships, shared_links, ["link"], "left_semi"))
         rings = [sources.toDF("node")]
         while True:
             reached = lookup(uncrossed, rings[-1].distinct(), ["node"], "left_semi")

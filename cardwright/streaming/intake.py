@@ -16,7 +16,7 @@ from cardwright.functions.money import decimals_to_double
 from cardwright.functions.times import seconds_between, week_of
 from cardwright.operators.grouping import union_all, without_redeliveries
 from cardwright.operators.integrity import first_that_applies
-from cardwright.operators.joins import distinct_keys, flag_matches, sharing_key
+from cardwright.operators.joins import distinct_keys, lookup, sharing_key
 from cardwright.plans.entities import feed_card_fault, with_payment_fault
 from cardwright.plans.steps import passed, refused
 from cardwright.sources.catalog import CARD_FEED, COMPANIES, CREDIT_CARDS, PAYMENT_FEED, PAYMENTS, REMOVAL_REQUESTS
@@ -63,21 +63,23 @@ def stream_payments_await_cards(
     it takes. Returns both with their status: no_card, stored_card, new_card or waiting.
     """
     job = StreamJob(spark, input_dir, output_dir, pace)
-    stored_cards = read_rows(spark, input_dir, CREDIT_CARDS).select("id")
+    stored_cards = read_rows(spark, input_dir, CREDIT_CARDS).selectExpr("id AS credit_card_id", "true AS is_stored")
     layout = f"{PAYMENT_FEED.ddl}, status string"
     new_cards = job.log("state/new_cards", "id string", ["id"])
     released = job.log("released_payments", layout, ["seq_no"], "received_week")
     waiting = job.table("waiting_payments", no_rows(spark, layout))
-    releases = {"no_card": F.isnull("credit_card_id"), "stored_card": F.col("is_stored"), "new_card": F.col("is_new")}
+    is_stored = F.col("is_stored")
+    releases = {"no_card": F.isnull("credit_card_id"), "stored_card": is_stored, "new_card": ~is_stored}
 
     def handle(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         new_cards.append_missing(distinct_keys(rows_of(batch, CARD_FEED).where(feed_card_fault().isNull()), "id"))
         arrived = rows_of(batch, PAYMENT_FEED).where("id IS NOT NULL")
         pending = without_redeliveries(arrived.unionByName(waiting.read(batch_id).drop("status")))
-        pending = flag_matches(pending, "credit_card_id", stored_cards, "is_stored")
-        pending = flag_matches(pending, "credit_card_id", new_cards.read(), "is_new")
-        status = first_that_applies(releases, "waiting")
-        judged = scratch.keep(pending.select(*arrived.columns, status.alias("status")))
+        cards = stored_cards.unionByName(new_cards.read().selectExpr("id AS credit_card_id", "false AS is_stored"))
+        known = sharing_key(cards, pending, "credit_card_id").groupBy("credit_card_id")
+        judged = lookup(pending, known.agg(F.bool_or(is_stored).alias("is_stored")), ["credit_card_id"])
+        judged = scratch.keep(judged.withColumn("status", first_that_applies(releases, "waiting")))
+
         free = judged.where("status != 'waiting'").withColumn("received_week", week_of("received_at"))
         released.append_missing(free, dates_in(free, "received_week"))
         waiting.replace(batch_id, judged.where("status = 'waiting'"))
