@@ -5,10 +5,12 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Any, get_args, get_origin, get_type_hints
 
+from cardwright.errors import Refusal
 from cardwright.jobs import Job, all_jobs
 from cardwright.session import build_session
 from cardwright.sources.workspace import Workspace
@@ -18,7 +20,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result."""
     jobs = all_jobs()
     given = vars(build_parser(jobs).parse_args(arguments))
-    job, spark = jobs[given["job"]], build_session(given["master"])
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("cardwright").setLevel(logging.INFO)
+    try:
+        _run(jobs[given["job"]], given)
+    except (Refusal, FileNotFoundError) as refusal:
+        raise SystemExit(f"{given['job']}: {refusal}") from refusal
+
+
+def _run(job: Job, given: Mapping[str, Any]) -> None:
+    spark = build_session(given["master"])
     options = {name: _value(name, kind, given) for name, kind in _options(job).items()}
     if _writes_tables(job):
         options["output_dir"] = given["output"]

@@ -1,13 +1,17 @@
 """The ways in which a job refuses to go on."""
 
 
-class SchemaError(ValueError):
+class Refusal(ValueError):
+    """A job has stopped on purpose, and its message says what to put right."""
+
+
+class SchemaError(Refusal):
     """A column is missing, unknown, already present or of the wrong type."""
 
 
-class ConstraintViolation(ValueError):
-    """Rows break a rule of their table, so the table was not changed."""
+class ConstraintViolation(Refusal):
+    """Rows break a rule that their table must keep."""
 
 
-class UnsafeLocation(ValueError):
+class UnsafeLocation(Refusal):
     """A folder cannot be used without putting inputs or results at risk."""

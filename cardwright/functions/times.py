@@ -31,7 +31,11 @@ def midnight(day: date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
+def falls_within(moment: Column, first_day: date, last_day: date) -> Column:
+    """Whether a timestamp lies in a run of days. Unlike a test of its date, this reaches the Parquet scan."""
+    return (moment >= midnight(first_day)) & (moment < midnight(last_day) + F.lit(timedelta(days=1)))
+
+
 def falls_on(moment: Column, days: Iterable[date]) -> Column:
-    """Whether a timestamp lies on one of the days, as ranges so that the test reaches the Parquet scan."""
-    ranges = [(moment >= midnight(day)) & (moment < midnight(day + timedelta(days=1))) for day in days]
-    return reduce(operator.or_, ranges, F.lit(False))
+    """Whether a timestamp lies on one of the days."""
+    return reduce(operator.or_, (falls_within(moment, day, day) for day in days), F.lit(False))

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwright.errors import ConstraintViolation
 from cardwright.functions.money import decimals_to_double
 from cardwright.functions.times import falls_on, month_of
 from cardwright.operators.ordering import number_rows
@@ -42,21 +43,26 @@ def partition_payments_by_month(
     """Copy the payments into one folder per month, so that reports on a few days read little.
 
     With ``month``, only that month of an existing copy is rewritten. Returns each month's control figures,
-    read back from the copy; payments without a time have a null month.
+    read back from the copy and checked against the number of payments. Those without a time have a null month.
     """
-    copy = Workspace(spark, input_dir, output_dir).table(MONTHLY_COPY)
+    workspace = Workspace(spark, input_dir, output_dir)
+    copy = workspace.table(MONTHLY_COPY)
     payments = read_rows(spark, input_dir, PAYMENTS).withColumn("pay_month", month_of("paid_at"))
-    copy.write_partitions(payments, "pay_month", only=month and month.replace(day=1))
-    return (
-        copy.read()
-        .groupBy("pay_month")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.sum("amount").cast("double").alias("total_amount"),
-            F.min("paid_at").alias("first_paid_at"),
-            F.max("paid_at").alias("last_paid_at"),
-        )
-    )
+    only = month and month.replace(day=1)
+    copy.write_partitions(payments, "pay_month", only)
+
+    figures = [
+        F.count("*").alias("row_count"),
+        F.sum("amount").cast("double").alias("total_amount"),
+        F.min("paid_at").alias("first_paid_at"),
+        F.max("paid_at").alias("last_paid_at"),
+    ]
+    months = workspace.write("monthly_figures", copy.read().groupBy("pay_month").agg(*figures))
+    is_copied = F.col("pay_month") == only if only else F.lit(True)
+    expected, found = payments.where(is_copied).count(), months.where(is_copied).agg(F.sum("row_count")).first()[0]
+    if expected != (found or 0):
+        raise ConstraintViolation(f"the monthly copy holds {found} of {expected} payments")
+    return months
 
 
 def read_payments_of_day(spark: SparkSession, output_dir: str, day: date) -> DataFrame:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwright.functions.money import decimals_to_double
-from cardwright.functions.times import midnight
+from cardwright.functions.times import falls_within
 from cardwright.operators.changes import conform, delete_keys, insert_rows
 from cardwright.operators.grouping import last_per_key, union_all, without_redeliveries
 from cardwright.sources.catalog import PAYMENT_FEED, PAYMENTS, REMOVAL_REQUESTS
@@ -32,24 +32,11 @@ def merge_payment_changes(
     with the table: a later run applies only the days after it, unless the stored payments have changed or
     changes have arrived for a finished day, in which case it starts again from the stored payments.
     """
+    if batches < 1:
+        raise ValueError("batches must be at least 1")
     stored = read_tables(spark, input_dir, PAYMENTS)
     workspace = Workspace(spark, input_dir, output_dir, run_signature(input_dir, stored))
-    feed = read_rows(spark, input_dir, PAYMENT_FEED)
-    removals = read_rows(spark, input_dir, REMOVAL_REQUESTS).where(F.col("target_table") == PAYMENTS.name)
-    without_id = {"payment_feed": feed.where("id IS NULL"), "removal_requests": removals.where("row_id IS NULL")}
-    workspace.write_all(
-        {
-            f"quarantine/{name}": without_redeliveries(rows).withColumn("reason", F.lit("missing_id"))
-            for name, rows in without_id.items()
-        }
-    )
-
-    changes = union_all(
-        [
-            feed.withColumnRenamed("seq_no", "source_seq_no").withColumn("is_removal", F.lit(False)),
-            removals.selectExpr("row_id AS id", "received_at", "true AS is_removal"),
-        ]
-    ).where("id IS NOT NULL")
+    changes = _gather_changes(workspace)
     changes_per_day = dict(changes.groupBy(F.to_date("received_at")).count().collect())
     last_day = _last_finished_day(workspace, changes_per_day)
     if last_day is None:
@@ -61,8 +48,7 @@ def merge_payment_changes(
     days_per_batch = max(1, math.ceil(len(pending) / batches))
     for start in range(0, len(pending), days_per_batch):
         days = pending[start : start + days_per_batch]
-        received = F.col("received_at")
-        batch = changes.where((received >= midnight(days[0])) & (received < midnight(days[-1] + timedelta(days=1))))
+        batch = changes.where(falls_within(F.col("received_at"), days[0], days[-1]))
         progress = {"last_day": days[-1].isoformat(), "changes_applied": _changes_until(days[-1], changes_per_day)}
         payments = workspace.save(apply_changes(payments, batch), **progress)
     if not changes_per_day:
@@ -77,6 +63,19 @@ def apply_changes(payments: Table, changes: DataFrame) -> Table:
     return insert_rows(untouched, deciding.where(~F.col("is_removal")).drop("received_at", "is_removal"))
 
 
+def _gather_changes(workspace: Workspace) -> DataFrame:
+    """Feed rows and removals in one layout. Those without an id go to quarantine."""
+    feed = read_rows(workspace.spark, workspace.input_dir, PAYMENT_FEED)
+    requests = read_rows(workspace.spark, workspace.input_dir, REMOVAL_REQUESTS)
+    removals = requests.where(F.col("target_table") == PAYMENTS.name)
+    without_id = {"payment_feed": feed.where("id IS NULL"), "removal_requests": removals.where("row_id IS NULL")}
+    for name, rows in without_id.items():
+        workspace.write(f"quarantine/{name}", without_redeliveries(rows).withColumn("reason", F.lit("missing_id")))
+    upserts = feed.withColumnRenamed("seq_no", "source_seq_no").withColumn("is_removal", F.lit(False))
+    deletes = removals.selectExpr("row_id AS id", "received_at", "true AS is_removal")
+    return union_all([upserts, deletes]).where("id IS NOT NULL")
+
+
 def _last_finished_day(workspace: Workspace, changes_per_day: dict[date, int]) -> date | None:
     """The day up to which an earlier run has applied exactly the changes that are known now."""
     notes = workspace.table(PAYMENTS.name).current().notes if workspace.is_finished(PAYMENTS.name) else {}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -13,6 +14,8 @@ from cardwright.operators.integrity import validate
 from cardwright.sources.specs import Table
 from cardwright.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 SUMMARY = "summary"
 QUARANTINE = "quarantine"
 
@@ -55,6 +58,8 @@ def publish(workspace: Workspace, step: Step) -> dict[str, DataFrame]:
         counted.setdefault(_kind(name), []).append(rows)
     summary = count_rows(counted).withColumnRenamed(QUARANTINE, "refused").select(F.lit(step.name).alias("step"), "*")
     summary = workspace.write(SUMMARY, summary, tables=list(tables), records=list(records))
+    if log.isEnabledFor(logging.INFO):
+        log.info("finished %s", summary.first().asDict())
     return {**records, **tables, SUMMARY: summary}
 
 

@@ -7,6 +7,7 @@ stopped run would lose the earlier table, and a run that reads its own target wo
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -24,6 +25,8 @@ from cardwright.operators.changes import apply_patches
 from cardwright.sources.files import Location
 from cardwright.sources.parquet import read_folders, read_partitions
 
+log = logging.getLogger(__name__)
+
 MARKER = "_version.json"
 _VERSION_FOLDER = re.compile(r"v(\d{10})-[0-9a-f]{8}")
 
@@ -118,6 +121,7 @@ class VersionedTable:
         yield folder
         (folder / MARKER).create_text(json.dumps(notes or {}, indent=2))
         self._written.append(Version(number, folder))
+        log.info("wrote %s", folder)
 
     def write(self, rows: DataFrame, notes: Mapping[str, Any] | None = None, number: int | None = None) -> DataFrame:
         """Write the next state and return it as read back.
@@ -168,13 +172,13 @@ class AppendOnlyTable:
         self._key = list(key)
         self._partition_by = partition_by
 
-    def read(self, partitions: Iterable[date] | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[date | str] | None = None) -> DataFrame:
         """All rows, or those of the given partitions."""
         if partitions is not None:
             return read_partitions(self.folder, self._schema, self._partition_by, partitions)
         return read_folders(self.folder.spark, self._schema, [self.folder] if self.folder.exists() else [])
 
-    def append_missing(self, rows: DataFrame, partitions: Iterable[date] | None = None) -> None:
+    def append_missing(self, rows: DataFrame, partitions: Iterable[date | str] | None = None) -> None:
         """Append the rows whose key is new. ``rows`` hold each key once and lie within ``partitions``."""
         held = self.read(partitions).select(*(F.col(name).alias(f"_held_{name}") for name in self._key))
         same_key = [F.col(name).eqNullSafe(F.col(f"_held_{name}")) for name in self._key]

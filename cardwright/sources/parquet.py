@@ -25,7 +25,7 @@ def read_folders(spark: SparkSession, schema: StructType, folders: Sequence[Loca
     return spark.read.schema(schema).options(**options).parquet(*map(str, folders))
 
 
-def read_partitions(folder: Location, schema: StructType, column: str, values: Iterable[date]) -> DataFrame:
+def read_partitions(folder: Location, schema: StructType, column: str, values: Iterable[date | str]) -> DataFrame:
     """Read some partitions without even listing the files of the others."""
-    present = sorted({f"{column}={value.isoformat()}" for value in values}.intersection(folder.names()))
+    present = sorted({f"{column}={value}" for value in values}.intersection(folder.names()))
     return read_folders(folder.spark, schema, [folder / name for name in present], basePath=str(folder))

@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -156,9 +155,9 @@ def distinct_events(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema).dropDuplicates()
 
 
-def dates_in(rows: DataFrame, column: str) -> list[date]:
-    """The distinct values of a date column, which the calendar keeps few."""
-    return [day for (day,) in rows.select(column).distinct().collect()]
+def dates_in(rows: DataFrame, column: str) -> list[str]:
+    """The distinct values of a date column, which the calendar keeps few, as partition folders spell them."""
+    return [day for (day,) in rows.select(column).distinct().select(F.col(column).cast("string")).collect()]
 
 
 def _batch_size(backlog: int) -> int:

@@ -43,11 +43,10 @@ def stream_ingest_payments(
 
     def handle(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         dated = batch.withColumns({"received_day": F.to_date("received_at"), "received_week": week_of("received_at")})
-        days = dates_in(dated, "received_day")
-        weeks = {day - timedelta(days=day.weekday()) for day in days}
         judged = scratch.keep(with_payment_fault(without_redeliveries(dated), cards, companies))
-        landed.append_missing(passed(judged), days)
-        quarantine.append_missing(refused(judged).withColumnRenamed("reason", "status"), weeks)
+        good, bad = passed(judged), refused(judged).withColumnRenamed("reason", "status")
+        landed.append_missing(good, dates_in(good, "received_day"))
+        quarantine.append_missing(bad, dates_in(bad, "received_week"))
 
     job.run("landed_payments", job.feed(PAYMENT_FEED), handle)
     outcomes = union_all([landed.read().withColumn("status", F.lit("landed")), quarantine.read()])
@@ -103,7 +102,8 @@ def stream_removal_matches(
     """
     job = StreamJob(spark, input_dir, output_dir, pace)
     window = timedelta(hours=within_hours)
-    reach = [WEEK * weeks for weeks in range(math.ceil(window / WEEK) + 1)]
+    reach = (WEEK * math.ceil(window / WEEK)).days
+    within_reach = F.sequence(F.date_sub("week", reach), F.date_add("week", reach), F.lit(WEEK))
     log_layout = "feed string, seq_no bigint, id string, amount decimal(10,2), received_at timestamp_ntz"
     log = job.log("state/removal_matches", log_layout, ["feed", "seq_no"], "week")
     pair_layout = "payment_seq_no bigint, request_seq_no bigint, id string, amount decimal(10,2), delay_seconds double"
@@ -112,10 +112,9 @@ def stream_removal_matches(
     def handle(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         payment_id = F.when(F.col("target_table") == PAYMENTS.name, F.col("row_id")).otherwise(F.col("id"))
         arrived = batch.withColumns({"id": payment_id, "week": week_of("received_at")}).where("id IS NOT NULL")
-        weeks = dates_in(arrived, "week")
-        log.append_missing(arrived.dropDuplicates(["feed", "seq_no"]), weeks)
+        log.append_missing(arrived.dropDuplicates(["feed", "seq_no"]), dates_in(arrived, "week"))
 
-        nearby = {week + sign * distance for week in weeks for distance in reach for sign in (-1, 1)}
+        nearby = dates_in(arrived.select(F.explode(within_reach).alias("week")), "week")
         related = sharing_key(log.read(nearby), arrived, "id")
         pairs.append_missing(_removal_pairs(related, window), nearby)
 

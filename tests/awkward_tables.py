@@ -42,15 +42,20 @@ class _Builder:
         self.pick = self.random.choice
 
     def tables(self) -> dict[str, Rows]:
+        at_calendar_ends = [
+            {**self.payment(f"P-{place}"), "seq_no": place, "paid_at": moment, "received_at": moment, "declined": 0}
+            for place, moment in enumerate([datetime.min, datetime.max], 2000)
+        ]
         rival = {"id": "co-1", "company_name": "Non Institute", "country": "France"}
         card_ids = [f"cc-{n}" for n in range(60)] + ["c" * 21, ""]
+        payment_ids = [f"P-{n}" for n in range(900)] + ["", "𠁗", "￭"]
         user_ids = [str(n) for n in range(1, 40) if n % 7] + USER_IDS
         return {
             "companies": [rival] + [self.company(f"co-{n}") for n in range(40) if n != 1] + [self.company("")],
             "credit_cards": [self.card(card_id, EXPIRIES) for card_id in card_ids],
             "cardholders": [self.cardholder(user_id) for user_id in user_ids],
-            "payments": [self.payment(f"P-{n}") for n in range(900)] + [self.payment(odd) for odd in ("", "𠁗", "￭")],
-            "payment_feed": self.feed(500, lambda: self.received(self.payment(self.payment_id()))),
+            "payments": [self.payment(payment_id) for payment_id in payment_ids] + at_calendar_ends,
+            "payment_feed": self.feed(500, lambda: self.received(self.payment(self.payment_id()))) + at_calendar_ends,
             "card_feed": self.feed(80, lambda: self.with_gaps(self.card(self.key("cc", 80), ISO_DATES))),
             "company_feed": self.feed(50, lambda: self.company(self.key("co", 50))),
             "card_corrections": self.feed(400, self.correction),

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import logging
+import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -11,6 +13,11 @@ from cardwright.jobs import all_jobs
 from cardwright.sources.workspace import read_output
 
 
+@pytest.fixture(autouse=True)
+def restore_log_level(caplog):
+    caplog.set_level(logging.INFO, "cardwright")
+
+
 def test_options_take_the_types_of_a_jobs_parameters():
     arguments = "report_amount_on_dates --input a b --days 2024-03-13 2018-07-20 --lowest 0.10".split()
     given = build_parser(all_jobs()).parse_args(arguments)
@@ -24,6 +31,16 @@ def test_a_job_that_writes_needs_an_output_folder(capsys):
     assert "--output" in capsys.readouterr().err
 
 
+def test_a_refusal_ends_with_its_reason(spark, sample):
+    with pytest.raises(SystemExit, match="delete_payments: the output folder .* overlaps"):
+        main(["delete_payments", "--input", sample, "--output", sample])
+
+
+def test_every_job_is_documented():
+    listed = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "docs/jobs.md").read_text("utf-8"), re.MULTILINE)
+    assert sorted(listed) == sorted(all_jobs())
+
+
 def test_a_report_is_printed_and_written(spark, sample, output, capsys):
     main(["report_top_days", "--input", sample, "--output", output, "--top", "2"])
     assert "total_sales" in capsys.readouterr().out

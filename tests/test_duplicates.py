@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import random
+import string
+
 from cardwright.plans.quality.duplicates import match_duplicate_cardholders
 from tests.support import assert_same_rows, rows_of, write_inputs
 
@@ -29,6 +32,31 @@ def test_registrations_of_one_person_are_grouped_and_namesakes_and_fillers_are_n
     assert_same_rows(rows_of(matched), expected)
 
 
+def test_planted_second_registrations_are_all_found_and_nothing_else(spark, tmp_path):
+    generator = random.Random(5)
+
+    def word(length):
+        return "".join(generator.choices(string.ascii_lowercase, k=length))
+
+    def mistyped(text):
+        at = generator.randrange(len(text) - 1)
+        slip = generator.choice([text[at + 1], text[at + 1] + text[at], "é" + text[at + 1], "x" + text[at : at + 2]])
+        return (text[:at] + slip + text[at + 2 :]).upper()
+
+    # Made-up people, every fifth of whom registers again with a typing error and another form of their address.
+    cardholders, planted = [], []
+    for number in range(500):
+        first, last = word(5), word(9)
+        person = {"id": f"{number}a", "first_name": first, "surname": last, "email": f"{first}.{last}@a.example"}
+        cardholders.append(person)
+        if number % 5 == 0:
+            email = generator.choice([None, "", "broken", f"{first}_{last}+x@A.example", f"{first}{last}@b.example"])
+            cardholders.append({**person, "id": f"{number}b", "surname": mistyped(last), "email": email})
+            planted += [(f"{number}a", f"{number}a"), (f"{number}b", f"{number}a")]
+    matched = match_duplicate_cardholders(spark, write_inputs(tmp_path, cardholders=cardholders))
+    assert_same_rows(rows_of(matched, "id", "group_id"), planted)
+
+
 def test_thousands_of_copies_form_one_group_without_being_paired(spark, tmp_path):
     copies = [{"id": f"{n:04}", "first_name": "Test", "surname": "User"} for n in range(5000)]
     matched = match_duplicate_cardholders(spark, write_inputs(tmp_path, cardholders=copies))
