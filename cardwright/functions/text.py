@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 CASE_AND_ACCENT_INSENSITIVE = "UNICODE_CI_AI"
 
 
-def equals_collated(text: Column, value: str) -> Column:
-    """Equality that ignores case and accents, but not white space."""
-    return F.collate(text, CASE_AND_ACCENT_INSENSITIVE) == value
+def collated(text: Column | str) -> Column:
+    """The same text, but compared, grouped and sorted regardless of case and accents. White space counts."""
+    return F.collate(text, CASE_AND_ACCENT_INSENSITIVE)
 
 
 def folded(text: Column) -> Column:

@@ -6,19 +6,16 @@ lines without saying so.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwright.errors import SchemaError
 from cardwright.functions.money import decimals_to_double
 from cardwright.functions.parsing import matches, parse_as
 from cardwright.operators.changes import flag_taken_keys
 from cardwright.operators.integrity import first_that_applies, require_parents
 from cardwright.operators.joins import flag_matches
 from cardwright.plans.steps import Step, passed, publish, refused
-from cardwright.sources.catalog import COMPANIES, COMPANY_KEY, COMPANY_LINES, PAYMENT_LINES, PAYMENTS, STORED_TABLES
+from cardwright.sources.catalog import COMPANIES, COMPANY_KEY, COMPANY_LINES, PAYMENT_LINES, PAYMENTS, stored_table
 from cardwright.sources.files import Location
 from cardwright.sources.inputs import Folders, read_table
 from cardwright.sources.scratch import materialize
@@ -30,9 +27,6 @@ from cardwright.sources.workspace import Workspace
 # matching linear and off the stack, however long a line is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
-# An import checks the link to companies only; cards and users are linked by later jobs.
-IMPORTED_PAYMENTS = replace(PAYMENTS, foreign_keys=(COMPANY_KEY,))
-
 
 def parse_company_lines(lines: DataFrame) -> DataFrame:
     """Add the company columns and ``reason``: header, malformed, missing_id or null."""
@@ -91,7 +85,7 @@ def import_payment_file(spark: SparkSession, input_dir: Folders, output_dir: str
     unknown = F.when(F.col("company_id").isNotNull() & ~F.col("has_company"), "unknown_company")
     judged = _refuse_duplicates(flagged.withColumn("reason", F.coalesce("reason", unknown)))
     require_parents(passed(judged), COMPANY_KEY.column, companies)
-    publish(workspace, _import_step("import_payment_file", IMPORTED_PAYMENTS, judged))
+    publish(workspace, _import_step("import_payment_file", PAYMENTS, judged))
     return _account(judged, PAYMENTS)
 
 
@@ -107,9 +101,7 @@ def load_table(
 
     The load is all or nothing: one row that breaks the declaration leaves any earlier table in place.
     """
-    spec = next((spec for spec in STORED_TABLES if spec.name == table), None)
-    if spec is None:
-        raise SchemaError(f"{table} is not a stored table")
+    spec = stored_table(table)
     workspace = Workspace(spark, csv_path or input_dir, output_dir)
     if csv_path:
         loaded = Table(spec, read_csv(Location(spark, csv_path), spec.ddl))

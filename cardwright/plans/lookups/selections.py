@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 
 from cardwright.functions.money import decimals_to_double
 from cardwright.functions.outcomes import is_declined
-from cardwright.functions.text import equals_collated
+from cardwright.functions.text import collated
 from cardwright.functions.times import falls_on
 from cardwright.plans.entities import card_expiries, read_loaded_cards
 from cardwright.plans.reports import defaults
-from cardwright.sources.catalog import COMPANIES, PAYMENTS
-from cardwright.sources.inputs import Folders, read_rows
+from cardwright.sources.catalog import COMPANIES, PAYMENTS, stored_table
+from cardwright.sources.inputs import Folders, read_rows, read_table
 
 
-def all_payments(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """List every payment with all its columns."""
-    return decimals_to_double(read_rows(spark, input_dir, PAYMENTS))
+def all_rows(spark: SparkSession, input_dir: Folders, *, table: str = "payments") -> DataFrame:
+    """List every row of a stored table with all its columns."""
+    return decimals_to_double(read_rows(spark, input_dir, stored_table(table)))
 
 
 def company_contacts(spark: SparkSession, input_dir: Folders) -> DataFrame:
@@ -30,16 +30,24 @@ def company_contacts(spark: SparkSession, input_dir: Folders) -> DataFrame:
     return companies.selectExpr("id AS company_id", "company_name", "phone AS phone_number", "country")
 
 
-def companies_in_country(spark: SparkSession, input_dir: Folders, *, country: str = defaults.COUNTRY) -> DataFrame:
-    """List the companies whose country is spelled exactly as given."""
-    return read_rows(spark, input_dir, COMPANIES).where(F.col("country") == country)
+def rows_with_value(
+    spark: SparkSession,
+    input_dir: Folders,
+    *,
+    table: str = "companies",
+    column: str = "country",
+    value: str = defaults.COUNTRY,
+) -> DataFrame:
+    """List a stored table's rows with exactly one value in a column, such as a country's companies or one card."""
+    stored = read_table(spark, input_dir, stored_table(table))
+    return decimals_to_double(stored.rows.where(F.col(column) == F.lit(value).cast(stored.spec.column(column).type)))
 
 
 def companies_in_country_collated(
     spark: SparkSession, input_dir: Folders, *, country: str = defaults.COUNTRY
 ) -> DataFrame:
     """List the companies of a country, however its name is capitalised or accented."""
-    return read_rows(spark, input_dir, COMPANIES).where(equals_collated(F.col("country"), country))
+    return read_rows(spark, input_dir, COMPANIES).where(collated("country") == country)
 
 
 def declined_payments(spark: SparkSession, input_dir: Folders) -> DataFrame:

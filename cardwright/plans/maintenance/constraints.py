@@ -10,8 +10,7 @@ from cardwright.operators.integrity import orphan_keys
 from cardwright.operators.joins import flag_matches
 from cardwright.plans.entities import parent_keys
 from cardwright.plans.steps import Step, passed, publish, refused
-from cardwright.sources.catalog import PAYMENTS, STORED_TABLES
-from cardwright.sources.inputs import Folders, read_tables
+from cardwright.sources.inputs import Folders, read_store
 from cardwright.sources.scratch import materialize
 from cardwright.sources.workspace import Workspace
 
@@ -23,14 +22,14 @@ def enforce_foreign_keys(spark: SparkSession, input_dir: Folders, output_dir: st
     moved payments, with the names of the keys that each one breaks as its reason.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    tables = read_tables(spark, input_dir, *STORED_TABLES)
+    tables = read_store(spark, input_dir)
     payments = tables["payments"]
     flagged = payments.rows
-    for key in PAYMENTS.foreign_keys:
+    for key in payments.spec.foreign_keys:
         # Missing keys are usually far fewer than parents, which lets Spark leave the payments unshuffled.
         missing = materialize(orphan_keys(payments.rows, key.column, parent_keys(tables[key.parent])))
         flagged = flag_matches(flagged, key.column, missing, key.name)
-    broken = F.concat_ws(",", *(F.when(F.col(key.name), key.name) for key in PAYMENTS.foreign_keys))
+    broken = F.concat_ws(",", *(F.when(F.col(key.name), key.name) for key in payments.spec.foreign_keys))
     judged = flagged.select(*payments.spec.column_names, F.nullif(broken, F.lit("")).alias("reason"))
 
     records = {"quarantine/payments": refused(judged)}

@@ -25,13 +25,13 @@ from cardwright.operators.integrity import placeholder_parents, require_parents
 from cardwright.operators.joins import flag_matches
 from cardwright.plans.entities import numbered_users, read_loaded_cards
 from cardwright.plans.steps import Step, Tables, publish
-from cardwright.sources.catalog import CARDHOLDERS, PAYMENTS, STORED_TABLES, USER_KEY
+from cardwright.sources.catalog import CARDHOLDERS, MIGRATED_USER_KEY, MIGRATED_USERS, PAYMENTS, STORED_TABLES, USER_KEY
 from cardwright.sources.inputs import Folders, read_tables
 from cardwright.sources.scratch import materialize
 from cardwright.sources.specs import Table
 from cardwright.sources.workspace import Workspace
 
-USERS = "data_user"
+USERS = MIGRATED_USERS.name
 
 # The new schema, as column changes per table.
 NEW_SCHEMA: Mapping[str, Sequence[ColumnChange]] = {
@@ -83,7 +83,7 @@ def plan_migration(tables: Tables) -> Step:
     companies, cards, payments = (alteration.result() for alteration in alterations)
 
     require_parents(payments.rows, USER_KEY.column, users)
-    keys = tuple(replace(key, parent=USERS) if key == USER_KEY else key for key in payments.spec.foreign_keys)
+    keys = tuple(MIGRATED_USER_KEY if key == USER_KEY else key for key in payments.spec.foreign_keys)
     payments = Table(replace(payments.spec, foreign_keys=keys), payments.rows)
     unfit = union_all(alteration.unfit_values() for alteration in alterations)
     records = {**user_step.records, "quarantine/values": unfit}

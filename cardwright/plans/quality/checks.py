@@ -25,10 +25,9 @@ from cardwright.sources.catalog import (
     PAYMENT_FEED,
     PAYMENTS,
     REMOVAL_REQUESTS,
-    STORED_TABLES,
     USER_KEY,
 )
-from cardwright.sources.inputs import Folders, read_rows, read_table, read_tables
+from cardwright.sources.inputs import Folders, read_rows, read_store, read_table
 
 # Each feed with the rules of the table that it is appended to.
 FEED_TARGETS = {CARD_FEED: CARD_RULES, COMPANY_FEED: COMPANIES, PAYMENT_FEED: PAYMENTS}
@@ -64,14 +63,14 @@ def check_primary_key(spark: SparkSession, input_dir: Folders) -> DataFrame:
 
 def check_foreign_key(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Find every payment that names a company, card or user that doesn't exist. Null references pass."""
-    tables = read_tables(spark, input_dir, *STORED_TABLES)
+    tables = read_store(spark, input_dir)
     return union_all(
         orphan_rows(tables["payments"].rows, key.column, parent_keys(tables[key.parent])).select(
             F.lit(key.name).alias("constraint_name"),
             F.col("id").alias("payment_id"),
             F.col(key.column).cast("string").alias("missing_key"),
         )
-        for key in PAYMENTS.foreign_keys
+        for key in tables["payments"].spec.foreign_keys
     )
 
 

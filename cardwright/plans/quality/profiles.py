@@ -14,13 +14,13 @@ from cardwright.operators.profiles import (
     table_size,
 )
 from cardwright.plans.entities import parent_keys
-from cardwright.sources.catalog import FEEDS, PAYMENTS, STORED_TABLES
-from cardwright.sources.inputs import Folders, read_tables
+from cardwright.sources.catalog import FEEDS
+from cardwright.sources.inputs import Folders, read_store, read_tables
 
 
 def profile_tables(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """List the stored tables with their numbers of rows and columns."""
-    return union_all(map(table_size, read_tables(spark, input_dir, *STORED_TABLES).values()))
+    return union_all(map(table_size, read_store(spark, input_dir).values()))
 
 
 def profile_columns(spark: SparkSession, input_dir: Folders) -> DataFrame:
@@ -28,19 +28,20 @@ def profile_columns(spark: SparkSession, input_dir: Folders) -> DataFrame:
 
     column_key is PRI for a primary key and MUL for a foreign key. Nullability is as declared, not as observed.
     """
-    return union_all(map(exact_column_counts, read_tables(spark, input_dir, *STORED_TABLES).values()))
+    return union_all(map(exact_column_counts, read_store(spark, input_dir).values()))
 
 
 def approx_column_cardinality(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Estimate the distinct values of every stored column, for tables too large to profile exactly."""
-    return union_all(map(estimated_column_counts, read_tables(spark, input_dir, *STORED_TABLES).values()))
+    return union_all(map(estimated_column_counts, read_store(spark, input_dir).values()))
 
 
 def profile_foreign_keys(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """List the payments' foreign keys with their numbers of matched, null and orphan rows."""
-    tables = read_tables(spark, input_dir, *STORED_TABLES)
+    tables = read_store(spark, input_dir)
+    payments = tables["payments"]
     return union_all(
-        reference_counts(tables["payments"], key, parent_keys(tables[key.parent])) for key in PAYMENTS.foreign_keys
+        reference_counts(payments, key, parent_keys(tables[key.parent])) for key in payments.spec.foreign_keys
     )
 
 
@@ -50,6 +51,6 @@ def discover_foreign_keys(spark: SparkSession, input_dir: Folders, *, min_covera
     A text or bigint column is reported with each table that has at least ``min_coverage`` of its distinct
     values as ids. These are the links of the schema's diagram, whether or not a key declares them.
     """
-    tables = read_tables(spark, input_dir, *STORED_TABLES, *FEEDS)
-    keys = {spec.name: parent_keys(tables[spec.name]) for spec in STORED_TABLES}
-    return key_coverage(tables.values(), keys).where(F.col("coverage") >= min_coverage)
+    stored, feeds = read_store(spark, input_dir), read_tables(spark, input_dir, *FEEDS)
+    keys = {name: parent_keys(table) for name, table in stored.items()}
+    return key_coverage([*stored.values(), *feeds.values()], keys).where(F.col("coverage") >= min_coverage)

@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwright.functions.text import collated
 from cardwright.operators.grouping import union_all
 from cardwright.operators.integrity import validate
 from cardwright.operators.profiles import describe
@@ -34,21 +35,27 @@ def sales_analysis_run(
     threshold: int = defaults.VOLUME_THRESHOLD,
     top_days: int = defaults.TOP_DAYS,
     top_companies: int = defaults.TOP_COMPANIES,
+    ignore_case_and_accents: bool = False,
 ) -> DataFrame:
     """Check and describe payments and companies, then publish all thirteen sales reports.
 
     Each report is written to a folder of its own, in its order. A restart over the same input files and
     parameters keeps the finished reports; if either has changed, all are written anew, so the folder never
     mixes two states of the tables. Returns each written report's row count and control total.
+
+    With ``ignore_case_and_accents``, company names and countries are matched and grouped as a database with
+    such a collation would, and a group is shown under any one of its spellings.
     """
     tables = read_tables(spark, input_dir, PAYMENTS, COMPANIES)
-    parameters = (country, rival, list(days), lowest, highest, threshold, top_days, top_companies)
+    parameters = (country, rival, *days, lowest, highest, threshold, top_days, top_companies, ignore_case_and_accents)
     workspace = Workspace(spark, input_dir, output_dir, run_signature(input_dir, tables, parameters))
     if not workspace.is_finished("table_description"):
         validate(*tables.values())
         workspace.write("table_description", union_all(map(describe, tables.values())))
 
     payments, companies = tables["payments"].rows, tables["companies"].rows
+    if ignore_case_and_accents:
+        companies = companies.withColumns({name: collated(name) for name in ("company_name", "country")})
     reports = {
         "report_selling_countries": sales.selling_countries(payments, companies),
         "report_selling_country_count": sales.selling_country_count(payments, companies),

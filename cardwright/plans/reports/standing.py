@@ -7,10 +7,9 @@ from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardwright.functions.money import decimals_to_double
-from cardwright.functions.text import equals_collated
+from cardwright.functions.text import collated
 from cardwright.plans.entities import with_company
 from cardwright.plans.reports import defaults, sales
 from cardwright.sources.catalog import COMPANIES, PAYMENTS
@@ -104,7 +103,7 @@ def country_payments_collated(spark: SparkSession, input_dir: Folders, *, countr
 
     Only the company filter is collated; the join with the payments stays a plain binary one.
     """
-    companies = read_rows(spark, input_dir, COMPANIES).where(equals_collated(F.col("country"), country))
+    companies = read_rows(spark, input_dir, COMPANIES).where(collated("country") == country)
     payments = with_company(read_rows(spark, input_dir, PAYMENTS), companies, "country")
     return decimals_to_double(payments.select("id", "company_id", "country", "paid_at", "amount"))
 

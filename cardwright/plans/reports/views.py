@@ -14,8 +14,8 @@ from cardwright.operators.evolution import DropColumn, alter_table
 from cardwright.operators.joins import splittable
 from cardwright.plans.entities import numbered_users, requested_ids
 from cardwright.plans.reports import defaults
-from cardwright.sources.catalog import CARDHOLDERS, COMPANIES, CREDIT_CARDS, PAYMENTS, REMOVAL_REQUESTS
-from cardwright.sources.inputs import Folders, read_rows, read_table, read_tables
+from cardwright.sources.catalog import CARDHOLDERS, COMPANIES, MIGRATED_USERS, PAYMENTS, REMOVAL_REQUESTS
+from cardwright.sources.inputs import Folders, read_store, read_table, read_tables
 from cardwright.sources.specs import Table
 from cardwright.sources.workspace import Workspace
 
@@ -79,9 +79,11 @@ def view_marketing_by_country(spark: SparkSession, input_dir: Folders, *, countr
 
 def view_technical(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Define and read the technical view: each payment with its user's names, account number and company."""
-    register_tables(*read_tables(spark, input_dir, PAYMENTS, COMPANIES, CREDIT_CARDS).values())
-    users = splittable(numbered_users(read_rows(spark, input_dir, CARDHOLDERS)), ["user_id"])
-    users.selectExpr("user_id AS id", "first_name", "surname").createOrReplaceTempView("data_user")
+    *others, users = read_store(spark, input_dir).values()
+    if users.name == CARDHOLDERS.name:
+        numbered = splittable(numbered_users(users.rows), ["user_id"]).drop("id")
+        users = Table(MIGRATED_USERS, numbered.withColumnsRenamed({"user_id": "id", "email": "personal_email"}))
+    register_tables(*others, users)
     return define_view(spark, TECHNICAL_VIEW)
 
 

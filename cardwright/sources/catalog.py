@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from cardwright.errors import SchemaError
 from cardwright.sources.specs import ColumnSpec, ForeignKey, TableSpec
 
 _ID = ColumnSpec("id", required=True)
@@ -57,6 +58,14 @@ CARDHOLDERS = TableSpec(
     primary_key="id",
 )
 
+# Users after the migration.
+MIGRATED_USERS = TableSpec(
+    "data_user",
+    (ColumnSpec("id", "bigint", required=True), *map(ColumnSpec, ("first_name", "surname", "personal_email"))),
+    primary_key="id",
+)
+MIGRATED_USER_KEY = ForeignKey(USER_KEY.name, USER_KEY.column, MIGRATED_USERS.name)
+
 STORED_TABLES = (PAYMENTS, COMPANIES, CREDIT_CARDS, CARDHOLDERS)
 
 
@@ -79,3 +88,11 @@ FEEDS = (PAYMENT_FEED, CARD_FEED, COMPANY_FEED, CARD_CORRECTIONS, REMOVAL_REQUES
 
 COMPANY_LINES = TableSpec("company_lines", _NUMBERED_LINE, primary_key="line_no")
 PAYMENT_LINES = TableSpec("payment_lines", _NUMBERED_LINE, primary_key="line_no")
+
+
+def stored_table(name: str) -> TableSpec:
+    """The declaration of a stored table, by its name."""
+    for spec in (*STORED_TABLES, MIGRATED_USERS):
+        if spec.name == name:
+            return spec
+    raise SchemaError(f"{name} is not a stored table")

@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwright.session import run_together
+from cardwright.sources.catalog import CARDHOLDERS, COMPANIES, CREDIT_CARDS, MIGRATED_USER_KEY, MIGRATED_USERS, PAYMENTS
 from cardwright.sources.files import Location
 from cardwright.sources.outputs import VersionedTable
 from cardwright.sources.specs import Table, TableSpec
@@ -55,3 +56,10 @@ def read_rows(spark: SparkSession, input_dir: Folders, spec: TableSpec) -> DataF
 def read_tables(spark: SparkSession, input_dir: Folders, *specs: TableSpec) -> dict[str, Table]:
     """Read several tables, by name."""
     return run_together(spark, {spec.name: partial(read_table, spark, input_dir, spec) for spec in specs})
+
+
+def read_store(spark: SparkSession, input_dir: Folders) -> dict[str, Table]:
+    """Read the payments and the three tables that they refer to, before or after the migration."""
+    _, payments = locate(spark, input_dir, PAYMENTS)
+    users = MIGRATED_USERS if MIGRATED_USER_KEY in payments.foreign_keys else CARDHOLDERS
+    return read_tables(spark, input_dir, PAYMENTS, COMPANIES, CREDIT_CARDS, users)

@@ -115,8 +115,9 @@ class StreamJob:
     def wait(self) -> None:
         """Wait until all streams have ended. If one fails, the others are stopped."""
         try:
-            while not all([query.awaitTermination(POLL_SECONDS) for query in self._queries]):
-                pass
+            running = self._queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
         finally:
             for query in self._queries:
                 query.stop()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardwright.functions.money import exact_mean, reported_mean
 from cardwright.functions.parsing import parse_as, parse_cvv, parse_expiry, parse_iso_date, parse_user_number
 from cardwright.functions.places import EARTH_RADIUS_KM, great_circle_km
-from cardwright.functions.text import equals_collated, folded
+from cardwright.functions.text import collated, folded
 from cardwright.functions.times import falls_on, seconds_between
 
 
@@ -49,7 +49,7 @@ def test_amounts_are_neither_rounded_nor_overflowed(spark):
 
 def test_collated_equality_ignores_case_and_accents_but_not_spaces(spark):
     expected = {"GERMANY": True, "Gérmany": True, "Gérmany": True, "Germany ": False, "Germania": False}
-    assert_converts(spark, lambda text: equals_collated(text, "Germany"), expected)
+    assert_converts(spark, lambda text: collated(text) == "Germany", expected)
 
 
 def test_folding_removes_outer_spaces_case_and_accents_in_any_script(spark):

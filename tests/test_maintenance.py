@@ -15,7 +15,10 @@ from cardwright.plans.analytics.markets import refresh_country_averages
 from cardwright.plans.maintenance import cards, companies, deletes, edits, inserts, migration
 from cardwright.plans.maintenance.full_run import FINAL_TABLES, maintenance_run
 from cardwright.plans.maintenance.merges import merge_payment_changes
-from cardwright.plans.reports.views import MARKETING_VIEW
+from cardwright.plans.quality.checks import check_foreign_key
+from cardwright.plans.quality.profiles import profile_foreign_keys
+from cardwright.plans.reports.views import MARKETING_VIEW, view_technical
+from cardwright.sources.catalog import MIGRATED_USERS
 from cardwright.sources.specs import ColumnSpec, ForeignKey
 from cardwright.sources.workspace import Workspace, read_output
 from tests.awkward_tables import awkward_tables
@@ -150,6 +153,14 @@ def test_migrated_cards_record_their_new_limits(spark, sample, output):
     )
 
 
+def test_a_migrated_store_can_be_profiled_checked_and_reported_on(spark, sample, output):
+    migration.migrate_schema(spark, sample, output)
+    assert Workspace(spark, sample, output).load("data_user").spec == MIGRATED_USERS
+    assert ("data_user", 0) in rows_of(profile_foreign_keys(spark, output), "referenced_table_name", "orphan_rows")
+    assert check_foreign_key(spark, output).where("constraint_name = 'user_transaction'").isEmpty()
+    assert_matches_sql(view_technical(spark, output), view_technical, sample)
+
+
 def test_a_merge_resumes_after_its_last_finished_day(spark, awkward, output, stopped_at):
     with stopped_at("output/payments/", occurrence=3):
         merge_payment_changes(spark, awkward, output, batches=5)

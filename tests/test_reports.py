@@ -63,6 +63,8 @@ def tables(tmp_path_factory) -> str:
         (standing.report_country_transactions, {}, "id", ["x4", "x5"]),
         (standing.report_country_transactions, {"country": "gérmany"}, "id", []),
         (standing.country_payments_collated, {"country": "gérmany"}, "id", ["x4", "x5"]),
+        (selections.rows_with_value, {"table": "credit_cards", "column": "id", "value": "C2"}, "id", ["C2"]),
+        (selections.rows_with_value, {"table": "payments", "column": "amount", "value": "400"}, "id", ["x2"]),
         (standing.report_above_avg_companies, {}, "id", ["b-1", "b-2", "b-3", "b-4", "b-5"]),
         (standing.report_inactive_companies, {}, "id", ["b-6"]),
         (standing.report_peers_join, {}, "id", ["x2", "x7"]),
@@ -151,6 +153,14 @@ def test_a_restarted_analysis_keeps_finished_reports_and_a_changed_one_does_not(
     assert ("report_amount_on_dates", 1, 375.0) in rows_of(changed)
 
 
+def test_the_analysis_can_ignore_case_and_accents(spark, tmp_path, output):
+    respelled = [*COMPANIES[:4], {"id": "b-5", "company_name": "BÍRCH", "country": "gérmany"}, *COMPANIES[5:]]
+    variants = write_inputs(tmp_path / "input", companies=respelled, payments=SALES)
+    figures = sales_analysis_run(spark, variants, output, rival="NON INSTITUTE", ignore_case_and_accents=True)
+    plain = write_inputs(tmp_path / "plain", companies=COMPANIES, payments=SALES)
+    assert_matches_sql(figures, sales_analysis_run, plain)
+
+
 def test_the_analysis_refuses_a_broken_primary_key(spark, tmp_path, output):
     broken = write_inputs(tmp_path / "input", companies=COMPANIES + COMPANIES[:1], payments=SALES)
     with pytest.raises(ConstraintViolation, match="companies: repeated_id"):
