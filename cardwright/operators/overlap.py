@@ -40,9 +40,22 @@ def top_overlaps(memberships: DataFrame, k: int, min_shared: int, hub_degree: in
     memberships = memberships.withColumn("hub_bit", hub_bit.cast("bigint"))
     items = materialize(memberships.groupBy("item").agg(F.count("*").alias("size"), F.bit_or("hub_bit").alias("mask")))
 
-    ordinary = memberships.where("hub_bit = 0").join(items, "item")
-    met = (
-        _pairs_in_tiles(ordinary.select("member", F.struct("item", "size", "mask").alias("entry")), degrees)
+    pairs = _through_ordinary_members(memberships.where("hub_bit = 0"), items, degrees, min_shared)
+    if len(hubs) >= min_shared:
+        # A pair found both ways has its full count in the row from the ordinary members.
+        pairs = pairs.unionByName(_best_through_hubs(items, len(hubs), k, min_shared))
+        pairs = pairs.groupBy("item", "other", "sizes").agg(F.max("shared").alias("shared"))
+
+    scored = pairs.withColumn("overlap", F.col("shared") / (F.col("sizes") - F.col("shared")))
+    return _best(scored, ["item"], [F.desc("overlap"), "other"], k).select("item", "other", "rank", "shared", "overlap")
+
+
+def _through_ordinary_members(ordinary: DataFrame, items: DataFrame, degrees: DataFrame, min_shared: int) -> DataFrame:
+    """The qualifying pairs that share a member other than a hub, in both directions, with their full counts."""
+    entries = ordinary.join(items.where(F.col("size") >= min_shared), "item")
+    entries = entries.select("member", F.struct("item", "size", "mask").alias("entry"))
+    return (
+        _pairs_in_tiles(entries, degrees.where("degree > 1"))
         .where("a.item < b.item")
         .groupBy(
             F.col("a.item").alias("a"),
@@ -52,15 +65,8 @@ def top_overlaps(memberships: DataFrame, k: int, min_shared: int, hub_degree: in
         )
         .agg((F.count("*") + F.col("shared_hubs")).alias("shared"))
         .where(F.col("shared") >= min_shared)
+        .selectExpr("stack(2, a, b, b, a) AS (item, other)", "sizes", "shared")
     )
-    pairs = met.selectExpr("stack(2, a, b, b, a) AS (item, other)", "sizes", "shared")
-    if len(hubs) >= min_shared:
-        # A pair found both ways has its full count in the row from the ordinary members.
-        pairs = pairs.unionByName(_best_through_hubs(items, len(hubs), k, min_shared))
-        pairs = pairs.groupBy("item", "other", "sizes").agg(F.max("shared").alias("shared"))
-
-    scored = pairs.withColumn("overlap", F.col("shared") / (F.col("sizes") - F.col("shared")))
-    return _best(scored, ["item"], [F.desc("overlap"), "other"], k).select("item", "other", "rank", "shared", "overlap")
 
 
 def _best_through_hubs(items: DataFrame, hub_count: int, k: int, min_shared: int) -> DataFrame:

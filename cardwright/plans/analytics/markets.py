@@ -78,7 +78,7 @@ def refresh_country_averages(spark: SparkSession, input_dir: Folders, output_dir
     tables = read_tables(spark, input_dir, PAYMENTS, COMPANIES)
     payments, companies = tables["payments"].rows, tables["companies"]
     workspace = Workspace(spark, input_dir, output_dir, run_signature(input_dir, tables))
-    if not workspace.is_finished("stored/country_averages"):
+    if not workspace.is_finished("stored/company_totals", "stored/country_averages"):
         totals = workspace.write("stored/company_totals", amount_totals(payments, ["company_id"]))
         workspace.write("stored/country_averages", _country_averages(totals, companies.rows))
 

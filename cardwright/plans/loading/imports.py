@@ -102,8 +102,9 @@ def load_table(
     The load is all or nothing: one row that breaks the declaration leaves any earlier table in place.
     """
     spec = stored_table(table)
-    workspace = Workspace(spark, csv_path or input_dir, output_dir)
+    workspace = Workspace(spark, input_dir, output_dir)
     if csv_path:
+        workspace.refuse_overlap(csv_path)
         loaded = Table(spec, read_csv(Location(spark, csv_path), spec.ddl))
     else:
         loaded = read_table(spark, input_dir, spec)

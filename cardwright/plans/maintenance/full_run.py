@@ -13,7 +13,7 @@ from cardwright.plans.maintenance.deletes import plan_payment_deletes
 from cardwright.plans.maintenance.inserts import plan_inserts
 from cardwright.plans.maintenance.migration import USERS, plan_migration
 from cardwright.plans.reports.views import MARKETING_VIEW, TECHNICAL_VIEW, define_view, register_tables
-from cardwright.plans.steps import SUMMARY, Tables, publish
+from cardwright.plans.steps import SUMMARY, Tables, is_published, publish
 from cardwright.sources.catalog import FEEDS, STORED_TABLES
 from cardwright.sources.inputs import Folders, read_tables
 from cardwright.sources.workspace import Workspace, run_signature
@@ -43,12 +43,12 @@ def maintenance_run(spark: SparkSession, input_dir: Folders, output_dir: str | N
     folders = []
     for name, plan in PREPARATORY_STEPS.items():
         folder = workspace.below(f"steps/{name}")
-        if not folder.is_finished(SUMMARY):
+        if not is_published(folder):
             step = plan(tables)
             publish(folder, replace(step, tables=[table for table in step.tables if table.name != "payments"]))
         tables = _state_after(folder, tables)
         folders.append(folder)
-    if not workspace.is_finished(SUMMARY):
+    if not is_published(workspace):
         publish(workspace, plan_migration(tables))
 
     summaries = union_all(folder.table(SUMMARY).read() for folder in (*folders, workspace))

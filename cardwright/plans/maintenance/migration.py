@@ -25,7 +25,15 @@ from cardwright.operators.integrity import placeholder_parents, require_parents
 from cardwright.operators.joins import flag_matches
 from cardwright.plans.entities import numbered_users, read_loaded_cards
 from cardwright.plans.steps import Step, Tables, publish
-from cardwright.sources.catalog import CARDHOLDERS, MIGRATED_USER_KEY, MIGRATED_USERS, PAYMENTS, STORED_TABLES, USER_KEY
+from cardwright.sources.catalog import (
+    CARDHOLDERS,
+    MIGRATED_USER_KEY,
+    MIGRATED_USERS,
+    PAYMENTS,
+    STORED_TABLES,
+    USER_KEY,
+    stored_table,
+)
 from cardwright.sources.inputs import Folders, read_tables
 from cardwright.sources.scratch import materialize
 from cardwright.sources.specs import Table
@@ -136,7 +144,7 @@ def alter_all_or_nothing(
     whether its table's batch was applied.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    tables = read_tables(spark, input_dir, *(spec for spec in STORED_TABLES if spec.name in changes))
+    tables = read_tables(spark, input_dir, *map(stored_table, changes))
     alterations = {name: Alteration(tables[name], batch) for name, batch in changes.items()}
     blocking = union_all(alteration.blocking_rows() for alteration in alterations.values())
     nothing_blocks = F.max("unfit_rows").over(Window.partitionBy("table_name")) == 0

@@ -63,6 +63,14 @@ def publish(workspace: Workspace, step: Step) -> dict[str, DataFrame]:
     return {**records, **tables, SUMMARY: summary}
 
 
+def is_published(workspace: Workspace) -> bool:
+    """Whether a run over the same inputs has finished its step here, and no other run has written here since."""
+    if not workspace.is_finished(SUMMARY):
+        return False
+    notes = workspace.table(SUMMARY).current().notes
+    return workspace.is_finished(*notes["tables"], *notes["records"])
+
+
 def passed(judged: DataFrame) -> DataFrame:
     """The rows without a ``reason`` for refusal."""
     return judged.where(F.col("reason").isNull()).drop("reason")

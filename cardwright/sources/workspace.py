@@ -40,8 +40,12 @@ class Workspace:
         self.input_dir = input_dir
         self.folder = fresh_folder(spark) if output_dir is None else Location(spark, output_dir)
         self.signature = signature
-        if output_dir is not None and any(map(self.folder.overlaps, input_folders(spark, input_dir))):
-            raise UnsafeLocation(f"the output folder {output_dir} overlaps the input {input_dir}")
+        if output_dir is not None:
+            self.refuse_overlap(input_dir)
+
+    def refuse_overlap(self, inputs: Folders) -> None:
+        if any(map(self.folder.overlaps, input_folders(self.spark, inputs))):
+            raise UnsafeLocation(f"the output folder {self.folder} overlaps the input {inputs}")
 
     def below(self, name: str) -> Workspace:
         """A subfolder that belongs to the same run."""
@@ -50,10 +54,10 @@ class Workspace:
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.folder / name)
 
-    def is_finished(self, name: str) -> bool:
-        """Whether a run over the same inputs and parameters has already written this table."""
-        latest = self.table(name).latest()
-        return bool(self.signature and latest and latest.notes.get("signature") == self.signature)
+    def is_finished(self, *names: str) -> bool:
+        """Whether these tables were last written by a run over the same inputs and parameters."""
+        versions = (self.table(name).latest() for name in names)
+        return all(self.signature and latest and latest.notes.get("signature") == self.signature for latest in versions)
 
     def write(self, name: str, rows: DataFrame, **notes: Any) -> DataFrame:
         """Replace the table called ``name`` and return it as read back."""

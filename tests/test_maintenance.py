@@ -184,6 +184,15 @@ def test_a_refresh_reuses_the_saved_summary_and_applies_each_change_once(spark,
     assert files_in(f"{output}/stored") == saved
 
 
+def test_a_refresh_does_not_trust_a_summary_that_another_input_has_half_replaced(
+    spark, awkward, sample, output, stopped_at
+):
+    refresh_country_averages(spark, awkward, output)
+    with stopped_at("stored/country_averages"):
+        refresh_country_averages(spark, sample, output)
+    assert_matches_sql(refresh_country_averages(spark, awkward, output), refresh_country_averages, awkward)
+
+
 def test_a_maintenance_run_that_is_stopped_twice_equals_an_unbroken_one(spark, awkward, tmp_path, output, stopped_at):
     unbroken = str(tmp_path / "unbroken")
     maintenance_run(spark, awkward, unbroken)
