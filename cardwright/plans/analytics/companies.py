@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from cardwright.functions.money import decimals_to_double, reported_mean
 from cardwright.functions.outcomes import is_accepted
 from cardwright.operators.ordering import group_total, scan_groups, sum_before
+from cardwright.operators.totals import amount_totals
 from cardwright.plans.entities import with_company
 from cardwright.plans.reports import defaults
-from cardwright.plans.reports.sales import company_totals
 from cardwright.sources.catalog import COMPANIES, PAYMENTS
 from cardwright.sources.inputs import Folders, read_rows
 from cardwright.sources.scratch import materialize
@@ -79,7 +79,7 @@ def peer_benchmark(spark: SparkSession, input_dir: Folders) -> DataFrame:
     The peers' figures are the country's less the company's own, so companies are never paired. Equal
     totals share a rank.
     """
-    totals = company_totals(read_rows(spark, input_dir, PAYMENTS).where(is_accepted()))
+    totals = amount_totals(read_rows(spark, input_dir, PAYMENTS).where(is_accepted()), ["company_id"])
     companies = read_rows(spark, input_dir, COMPANIES).selectExpr("id AS company_id", "country").dropna()
     own = materialize(
         companies.join(totals, "company_id", "left").selectExpr(

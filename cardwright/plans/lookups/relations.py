@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwright.functions.money import decimals_to_double
+from cardwright.functions.money import decimals_to_double, exact_mean
 from cardwright.operators.joins import distinct_keys, lookup, not_in
 from cardwright.plans.entities import numbered_users, with_card, with_company
 from cardwright.plans.reports import defaults, sales
@@ -54,7 +54,9 @@ def payments_outside_country(spark: SparkSession, input_dir: Folders, *, country
 
 def payments_above_mean(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """List the payments whose amount exceeds the mean of all payments."""
-    return decimals_to_double(sales.above_mean(read_rows(spark, input_dir, PAYMENTS)))
+    payments = read_rows(spark, input_dir, PAYMENTS)
+    mean = payments.agg(exact_mean(F.sum("amount"), F.count("amount"))).scalar()
+    return decimals_to_double(payments.where(F.col("amount") > mean))
 
 
 def companies_near_rival(spark: SparkSession, input_dir: Folders, *, rival: str = defaults.RIVAL) -> DataFrame:

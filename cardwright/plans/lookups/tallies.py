@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwright.functions.money import decimals_to_double, exact_mean, reported_mean
+from cardwright.operators.totals import amount_totals
 from cardwright.plans.entities import with_company
 from cardwright.plans.reports import defaults, sales
 from cardwright.sources.catalog import COMPANIES, CREDIT_CARDS, PAYMENTS
@@ -29,7 +30,7 @@ def card_users(spark: SparkSession, input_dir: Folders) -> DataFrame:
 
 def amount_coverage_by_company(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Count, per company id, its payments and those of them that have an amount."""
-    return sales.company_totals(read_rows(spark, input_dir, PAYMENTS)).drop("total_amount")
+    return amount_totals(read_rows(spark, input_dir, PAYMENTS), ["company_id"]).drop("total_amount")
 
 
 def total_by_day(spark: SparkSession, input_dir: Folders) -> DataFrame:

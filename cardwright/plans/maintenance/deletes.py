@@ -15,7 +15,7 @@ from cardwright.operators.grouping import union_all
 from cardwright.operators.integrity import first_that_applies
 from cardwright.operators.joins import distinct_keys
 from cardwright.plans.entities import requested_ids
-from cardwright.plans.reports.sales import inactive_companies
+from cardwright.plans.reports.sales import company_totals, inactive_companies
 from cardwright.plans.steps import Step, Tables, publish
 from cardwright.sources.catalog import (
     CARD_KEY,
@@ -74,7 +74,7 @@ def purge_inactive_companies(spark: SparkSession, input_dir: Folders, output_dir
     """Remove the companies that no stored or incoming payment names, and return the remaining ones."""
     workspace = Workspace(spark, input_dir, output_dir)
     companies, payments, feed = read_tables(spark, input_dir, COMPANIES, PAYMENTS, PAYMENT_FEED).values()
-    inactive = materialize(inactive_companies(union_all([payments.rows, feed.rows]), companies.rows))
+    inactive = materialize(inactive_companies(company_totals(union_all([payments.rows, feed.rows])), companies.rows))
     remaining, _ = delete_keys(companies, inactive.select("id"))
     step = Step("purge_inactive_companies", [remaining], {"deleted/companies": inactive}, can_break_rules=False)
     return publish(workspace, step)["companies"]

@@ -6,6 +6,8 @@ acceptable row of an id wins, and a refused row doesn't block a later one.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from cardwright.operators.grouping import union_all, without_redeliveries
 from cardwright.operators.integrity import first_that_applies, row_rules
 from cardwright.plans.entities import feed_card_fault, with_card, with_company, with_payment_fault
 from cardwright.plans.steps import Step, Tables, passed, publish, refused
+from cardwright.session import run_together
 from cardwright.sources.catalog import CARD_FEED, COMPANIES, COMPANY_FEED, CREDIT_CARDS, PAYMENT_FEED, PAYMENTS
 from cardwright.sources.inputs import Folders, read_tables
 from cardwright.sources.scratch import materialize
@@ -40,7 +43,8 @@ def plan_company_inserts(tables: Tables) -> Step:
 
 def plan_inserts(tables: Tables) -> Step:
     """Insert cards and companies, and then the payments, which may refer to both."""
-    card_step, company_step = plan_card_inserts(tables), plan_company_inserts(tables)
+    parents = {"cards": partial(plan_card_inserts, tables), "companies": partial(plan_company_inserts, tables)}
+    card_step, company_step = run_together(tables["payments"].rows.sparkSession, parents).values()
     (cards,), (companies,) = card_step.tables, company_step.tables
     feed = with_payment_fault(without_redeliveries(tables["payment_feed"].rows), cards.rows, companies.rows)
     judged = _judge_keys(tables["payments"], feed)

@@ -56,20 +56,24 @@ def sales_analysis_run(
     payments, companies = tables["payments"].rows, tables["companies"].rows
     if ignore_case_and_accents:
         companies = companies.withColumns({name: collated(name) for name in ("company_name", "country")})
+    if not workspace.is_finished("company_totals"):
+        workspace.write("company_totals", sales.company_totals(payments))
+    totals = workspace.table("company_totals").read()
+
     reports = {
-        "report_selling_countries": sales.selling_countries(payments, companies),
-        "report_selling_country_count": sales.selling_country_count(payments, companies),
-        "report_top_avg_company": sales.top_avg_company(payments, companies, top_companies),
+        "report_selling_countries": sales.selling_countries(totals, companies),
+        "report_selling_country_count": sales.selling_country_count(totals, companies),
+        "report_top_avg_company": sales.top_avg_company(totals, companies, top_companies),
         "report_country_transactions": sales.country_transactions(payments, companies, country),
-        "report_above_avg_companies": sales.above_avg_companies(payments, companies),
-        "report_inactive_companies": sales.inactive_companies(payments, companies),
+        "report_above_avg_companies": sales.above_avg_companies(totals, companies),
+        "report_inactive_companies": sales.inactive_companies(totals, companies),
         "report_top_days": sales.top_days(payments, top_days),
         "report_top_company_days": sales.top_company_days(payments, companies, top_days),
-        "report_avg_by_country": sales.avg_by_country(payments, companies),
+        "report_avg_by_country": sales.avg_by_country(totals, companies),
         "report_peers_join": sales.peers_by_name(payments, companies, rival),
         "report_peers_subquery": sales.peers_by_id(payments, companies, rival),
         "report_amount_on_dates": sales.amount_on_dates(payments, companies, days, lowest, highest),
-        "report_volume_category": sales.volume_category(payments, companies, threshold),
+        "report_volume_category": sales.volume_category(totals, companies, threshold),
     }
     workspace.write_all({name: report for name, report in reports.items() if not workspace.is_finished(name)})
     return union_all(_control_figures(name, workspace.table(name).read()) for name in reports)

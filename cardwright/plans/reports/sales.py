@@ -1,8 +1,8 @@
 """The sales reports as functions of the payment and company DataFrames, with exact decimal figures.
 
-Declined payments count unless a report says otherwise. Reports about companies first reduce the
-payments to one row per company, so a company with a third of all payments weighs like any other in
-the join that follows.
+Declined payments count unless a report says otherwise. Reports about whole companies take
+:func:`company_totals` instead of the payments. One scan can then serve them all, and a company with a
+third of all payments weighs like any other in the join that follows.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from cardwright.functions.money import exact_mean, reported_mean
 from cardwright.functions.outcomes import is_accepted
 from cardwright.functions.times import falls_on
-from cardwright.operators.joins import distinct_keys
-from cardwright.operators.totals import amount_totals
 from cardwright.plans.entities import with_company
 
 
@@ -27,14 +25,19 @@ def payments_of(payments: DataFrame, companies: DataFrame) -> DataFrame:
     return with_company(payments, companies, how="left_semi").select(payments.columns)
 
 
-def paid_companies(payments: DataFrame, companies: DataFrame) -> DataFrame:
-    """The companies that received any of the given payments."""
-    return companies.join(distinct_keys(payments, "company_id", "id"), "id", "left_semi")
+def companies_among(totals: DataFrame, companies: DataFrame) -> DataFrame:
+    """The companies that have a row in the given totals."""
+    return companies.join(totals, F.col("id") == F.col("company_id"), "left_semi")
 
 
 def company_totals(payments: DataFrame) -> DataFrame:
-    """Per company_id, the figures that can be added up: payment_count, amount_count and total_amount."""
-    return amount_totals(payments, ["company_id"])
+    """The figures of each company_id in the payments, null and unknown ones included."""
+    return payments.groupBy("company_id").agg(
+        F.count("*").alias("payment_count"),
+        F.count("amount").alias("amount_count"),
+        F.sum("amount").alias("total_amount"),
+        F.max("amount").alias("largest_amount"),
+    )
 
 
 def daily_totals(payments: DataFrame) -> DataFrame:
@@ -42,11 +45,6 @@ def daily_totals(payments: DataFrame) -> DataFrame:
     return payments.groupBy(F.to_date("paid_at").alias("date")).agg(F.sum("amount").alias("total_sales"))
 
 
-def above_mean(payments: DataFrame) -> DataFrame:
-    """The payments whose amount exceeds the mean of all."""
-    return payments.where(F.col("amount") > payments.agg(exact_mean(F.sum("amount"), F.count("amount"))).scalar())
-
-
 def of_named_company(companies: DataFrame, name: str, column: str) -> Column:
     """A value of the company called ``name``: null if there is none, and an error if there are several."""
     ambiguous = F.raise_error(F.lit(f"several companies are called {name}"))
@@ -64,18 +62,18 @@ def volume_label(count: Column, threshold: int) -> Column:
     return F.when(count > threshold, f"More than {threshold}").otherwise(f"Less than {threshold}")
 
 
-def selling_countries(payments: DataFrame, companies: DataFrame) -> DataFrame:
-    return paid_companies(payments, companies).select("country").distinct()
+def selling_countries(totals: DataFrame, companies: DataFrame) -> DataFrame:
+    return companies_among(totals, companies).select("country").distinct()
 
 
-def selling_country_count(payments: DataFrame, companies: DataFrame) -> DataFrame:
-    return paid_companies(payments, companies).agg(F.count_distinct("country").alias("country_num"))
+def selling_country_count(totals: DataFrame, companies: DataFrame) -> DataFrame:
+    return companies_among(totals, companies).agg(F.count_distinct("country").alias("country_num"))
 
 
-def top_avg_company(payments: DataFrame, companies: DataFrame, top: int) -> DataFrame:
+def top_avg_company(totals: DataFrame, companies: DataFrame, top: int) -> DataFrame:
     average = reported_mean(F.col("total_amount"), F.col("amount_count"))
     return (
-        with_company(company_totals(payments), companies, "company_name")
+        with_company(totals, companies, "company_name")
         .select("company_name", "company_id", average.alias("average_sale"))
         .orderBy(F.desc("average_sale"), "company_id")
         .limit(top)
@@ -86,12 +84,13 @@ def country_transactions(payments: DataFrame, companies: DataFrame, country: str
     return payments_of(payments, companies.where(F.col("country") == country))
 
 
-def above_avg_companies(payments: DataFrame, companies: DataFrame) -> DataFrame:
-    return paid_companies(above_mean(payments), companies)
+def above_avg_companies(totals: DataFrame, companies: DataFrame) -> DataFrame:
+    mean = totals.agg(exact_mean(F.sum("total_amount"), F.sum("amount_count"))).scalar()
+    return companies_among(totals.where(F.col("largest_amount") > mean), companies)
 
 
-def inactive_companies(payments: DataFrame, companies: DataFrame) -> DataFrame:
-    return companies.join(distinct_keys(payments, "company_id", "id"), "id", "left_anti")
+def inactive_companies(totals: DataFrame, companies: DataFrame) -> DataFrame:
+    return companies.join(totals, F.col("id") == F.col("company_id"), "left_anti")
 
 
 def top_days(payments: DataFrame, top: int) -> DataFrame:
@@ -109,9 +108,9 @@ def top_company_days(payments: DataFrame, companies: DataFrame, top: int) -> Dat
     )
 
 
-def avg_by_country(payments: DataFrame, companies: DataFrame) -> DataFrame:
+def avg_by_country(totals: DataFrame, companies: DataFrame) -> DataFrame:
     return (
-        with_company(company_totals(payments), companies, "country")
+        with_company(totals, companies, "country")
         .groupBy("country")
         .agg(reported_mean(F.sum("total_amount"), F.sum("amount_count")).alias("average"))
         .orderBy(F.desc("average"), "country")
@@ -138,9 +137,9 @@ def amount_on_dates(
     )
 
 
-def volume_category(payments: DataFrame, companies: DataFrame, threshold: int) -> DataFrame:
+def volume_category(totals: DataFrame, companies: DataFrame, threshold: int) -> DataFrame:
     return (
-        with_company(company_totals(payments), companies, "company_name")
+        with_company(totals, companies, "company_name")
         .groupBy("company_name")
         .agg(F.sum("payment_count").alias("transactions_num"))
         .withColumn("transaction_category", volume_label(F.col("transactions_num"), threshold))

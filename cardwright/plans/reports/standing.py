@@ -15,37 +15,39 @@ from cardwright.plans.reports import defaults, sales
 from cardwright.sources.catalog import COMPANIES, PAYMENTS
 from cardwright.sources.inputs import Folders, read_rows, read_tables
 
+Report = Callable[..., DataFrame]
+
 
 def report_selling_countries(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """List the countries whose companies have payments. A null country is a row of its own."""
-    return _run(spark, input_dir, sales.selling_countries)
+    return _on_totals(spark, input_dir, sales.selling_countries)
 
 
 def report_selling_country_count(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Count the countries whose companies have payments. A null country is not counted."""
-    return _run(spark, input_dir, sales.selling_country_count)
+    return _on_totals(spark, input_dir, sales.selling_country_count)
 
 
 def report_top_avg_company(spark: SparkSession, input_dir: Folders, *, top: int = defaults.TOP_COMPANIES) -> DataFrame:
     """Find the company with the highest rounded mean payment. A tie goes to the smaller id."""
-    return _run(spark, input_dir, sales.top_avg_company, top)
+    return _on_totals(spark, input_dir, sales.top_avg_company, top)
 
 
 def report_country_transactions(
     spark: SparkSession, input_dir: Folders, *, country: str = defaults.COUNTRY
 ) -> DataFrame:
     """List all payments of the companies in one country."""
-    return _run(spark, input_dir, sales.country_transactions, country)
+    return _on_payments(spark, input_dir, sales.country_transactions, country)
 
 
 def report_above_avg_companies(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """List the companies with any single payment above the mean of all payments."""
-    return _run(spark, input_dir, sales.above_avg_companies)
+    return _on_totals(spark, input_dir, sales.above_avg_companies)
 
 
 def report_inactive_companies(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """List the companies without any payment, as candidates for removal."""
-    return _run(spark, input_dir, sales.inactive_companies)
+    return _on_totals(spark, input_dir, sales.inactive_companies)
 
 
 def report_top_days(spark: SparkSession, input_dir: Folders, *, top: int = defaults.TOP_DAYS) -> DataFrame:
@@ -55,12 +57,12 @@ def report_top_days(spark: SparkSession, input_dir: Folders, *, top: int = defau
 
 def report_top_company_days(spark: SparkSession, input_dir: Folders, *, top: int = defaults.TOP_DAYS) -> DataFrame:
     """Find the largest daily totals of accepted payments, pooling companies that share a name."""
-    return _run(spark, input_dir, sales.top_company_days, top)
+    return _on_payments(spark, input_dir, sales.top_company_days, top)
 
 
 def report_avg_by_country(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Give the mean payment per country, highest first."""
-    return _run(spark, input_dir, sales.avg_by_country)
+    return _on_totals(spark, input_dir, sales.avg_by_country)
 
 
 def report_peers_join(spark: SparkSession, input_dir: Folders, *, rival: str = defaults.RIVAL) -> DataFrame:
@@ -68,7 +70,7 @@ def report_peers_join(spark: SparkSession, input_dir: Folders, *, rival: str = d
 
     Companies without a name are left out. The job fails if several companies bear the rival's name.
     """
-    return _run(spark, input_dir, sales.peers_by_name, rival)
+    return _on_payments(spark, input_dir, sales.peers_by_name, rival)
 
 
 def report_peers_subquery(spark: SparkSession, input_dir: Folders, *, rival: str = defaults.RIVAL) -> DataFrame:
@@ -76,7 +78,7 @@ def report_peers_subquery(spark: SparkSession, input_dir: Folders, *, rival: str
 
     The job fails if several companies bear the rival's name.
     """
-    return _run(spark, input_dir, sales.peers_by_id, rival)
+    return _on_payments(spark, input_dir, sales.peers_by_id, rival)
 
 
 def report_amount_on_dates(
@@ -88,14 +90,14 @@ def report_amount_on_dates(
     highest: Decimal = defaults.HIGHEST_AMOUNT,
 ) -> DataFrame:
     """List the payments in an amount band on given days with their companies' contacts, largest first."""
-    return _run(spark, input_dir, sales.amount_on_dates, days, lowest, highest)
+    return _on_payments(spark, input_dir, sales.amount_on_dates, days, lowest, highest)
 
 
 def report_volume_category(
     spark: SparkSession, input_dir: Folders, *, threshold: int = defaults.VOLUME_THRESHOLD
 ) -> DataFrame:
     """Count payments per company name and label each name for capacity planning, busiest first."""
-    return _run(spark, input_dir, sales.volume_category, threshold)
+    return _on_totals(spark, input_dir, sales.volume_category, threshold)
 
 
 def country_payments_collated(spark: SparkSession, input_dir: Folders, *, country: str = defaults.COUNTRY) -> DataFrame:
@@ -108,6 +110,11 @@ def country_payments_collated(spark: SparkSession, input_dir: Folders, *, countr
     return decimals_to_double(payments.select("id", "company_id", "country", "paid_at", "amount"))
 
 
-def _run(spark: SparkSession, input_dir: Folders, report: Callable[..., DataFrame], *parameters: object) -> DataFrame:
+def _on_payments(spark: SparkSession, input_dir: Folders, report: Report, *parameters: object) -> DataFrame:
     payments, companies = read_tables(spark, input_dir, PAYMENTS, COMPANIES).values()
     return decimals_to_double(report(payments.rows, companies.rows, *parameters))
+
+
+def _on_totals(spark: SparkSession, input_dir: Folders, report: Report, *parameters: object) -> DataFrame:
+    payments, companies = read_tables(spark, input_dir, PAYMENTS, COMPANIES).values()
+    return decimals_to_double(report(sales.company_totals(payments.rows), companies.rows, *parameters))

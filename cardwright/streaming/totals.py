@@ -68,7 +68,7 @@ def stream_marketing_view(
     stored = read_rows(spark, input_dir, PAYMENTS).where(is_accepted())
     stored = stored.selectExpr("id", "CAST(NULL AS BIGINT) AS seq_no", "company_id", "amount", "declined")
     versions = job.table("state/marketing", stored.limit(0))
-    marketing = job.table("marketing", as_marketing(sales.company_totals(stored)))
+    marketing = job.table("marketing", as_marketing(amount_totals(stored, ["company_id"])))
 
     def handle(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         revised = _revise(versions, stored.unionByName(versions.read(batch_id)), batch, batch_id, scratch)
