@@ -72,7 +72,8 @@ def running_token_counts(docs: DataFrame, tokenizer_path: str, chunk_bytes: int
     sections = blocks.where(F.col("chunks") > CHUNKS_PER_BLOCK).groupBy(*section).agg(by_block.alias("maps"))
     in_order = F.array_sort(F.map_entries("maps"), lambda left, right: left["key"] - right["key"])["value"]
     sections = _prefix_scan(sections.withColumn("maps", in_order), MAX_TEXT_BYTES // (chunk_bytes * CHUNKS_PER_BLOCK))
-    reached = sections.select(*section, F.posexplode("maps")).select(
+    # For an inner explode Spark infers a filter, which would double in size at each level that it is pushed through.
+    reached = sections.select(*section, F.posexplode_outer("maps")).select(
         *section, (F.col("pos") + 1).alias("block"), F.col("col")[state_number(START)].alias("before")
     )
 
