@@ -27,10 +27,13 @@ UP_TO_LAST_CERTAIN_CUT = re.compile(r"(.*[!-~](?= ))?", re.DOTALL)
 # A worker starts afresh once it has compiled this many transitions, which bounds its memory.
 MAX_TRANSITIONS = 1_000_000
 MAX_REMEMBERED_SPLITS = 100_000
+MAX_REMEMBERED_CYCLES = 500_000
+MAX_CYCLE_LENGTH = 32
 
 # The kind of the open piece, its bytes that are not yet in emitted tokens, and characters whose piece is undecided.
 State = tuple[int, str, str]
 START: State = (CLOSED, "", "")
+BETWEEN_WORDS: State = (SPACE, "", " ")
 
 
 def read_rules(path: str) -> tuple[list[tuple[str, str]], list[str]]:
@@ -67,6 +70,7 @@ class CountingTransducer:
         # A row maps each character to the next row and a count, and the empty text to the row's own state.
         self._rows: dict[State, dict] = {}
         self._compiled = 0
+        self._cycles: dict[str, int] = {}
 
     def state_map(self, before: str, chunk: str, is_last: bool) -> list[tuple[int, tuple[int, int]]]:
         """For each state in which the chunk may be entered after ``before``: the state it leaves, and its tokens.
@@ -87,10 +91,33 @@ class CountingTransducer:
         )
 
     def run(self, state: State, text: str, count: int = 0) -> tuple[State, int]:
-        """Follow the transitions of a text and add the tokens that they emit to ``count``."""
+        """Follow the transitions of a text and add the tokens that they emit to ``count``.
+
+        Most words lead, with the space after them, from one state back to itself. Such cycles are walked only once.
+        """
+        *words, rest = text.split(" ")
+        for word in words:
+            emitted = self._cycles.get(word) if state == BETWEEN_WORDS else None
+            if emitted is None:
+                before, (state, emitted) = state, self._walk(state, f"{word} ")
+                has_room = len(word) < MAX_CYCLE_LENGTH and len(self._cycles) < MAX_REMEMBERED_CYCLES
+                if before == state == BETWEEN_WORDS and has_room:
+                    self._cycles[word] = emitted
+            count += emitted
+        state, emitted = self._walk(state, rest)
+        return state, count + emitted
+
+    def finish(self, state: State) -> int:
+        """The tokens that the end of the text emits."""
+        kind, pending, held = state
+        if kind == SPACE:
+            return self._count(pending + self._spell(held))
+        return self._count(pending) + self._count(self._spell(held[:1])) + self._count(self._spell(held[1:]))
+
+    def _walk(self, state: State, text: str) -> tuple[State, int]:
         if self._compiled > MAX_TRANSITIONS:
             self._forget()
-        row = self._row(state)
+        row, count = self._row(state), 0
         for char in text:
             try:
                 row, emitted = row[char]
@@ -99,13 +126,6 @@ class CountingTransducer:
             count += emitted
         return row[""], count
 
-    def finish(self, state: State) -> int:
-        """The tokens that the end of the text emits."""
-        kind, pending, held = state
-        if kind == SPACE:
-            return self._count(pending + self._spell(held))
-        return self._count(pending) + self._count(self._spell(held[:1])) + self._count(self._spell(held[1:]))
-
     def _states_after(self, before: str) -> set[State]:
         """Every state whose open text lies within ``before``. It may begin at any byte there."""
         states = {START}
