@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwright.llm.corpus import document_key, whole_text, words_of
+from cardwright.llm.corpus import WORD, document_key, whole_text
 from cardwright.operators.ordering import number_rows
 from cardwright.sources.scratch import Scratch, materialize
 
@@ -51,7 +51,7 @@ def count_copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
     its whole source is without words and so gets no copies. The draw depends only on the seed, the id (null or
     not) and the text, so reruns and repeated rows agree. An empty table gives an empty result.
     """
-    size = F.size(words_of(whole_text())).cast("long").alias("size")
+    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
     described = [F.struct("source").alias("origin"), size, F.xxhash64(document_key()).alias("lot")]
     with Scratch(docs.sparkSession) as scratch:
         sizes = scratch.keep(docs.select(*described))
