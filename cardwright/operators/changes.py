@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,12 +76,17 @@ def delete_keys(table: Table, keys: DataFrame) -> tuple[Table, DataFrame]:
 
 
 def flag_taken_keys(
-    rows: DataFrame, key: str, position: str, eligible: Column, stored: DataFrame | None = None
+    rows: DataFrame,
+    key: str,
+    position: str,
+    eligible: Column,
+    stored: DataFrame | None = None,
+    join: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = lookup,
 ) -> DataFrame:
     """Add ``key_taken``: whether inserting the rows one by one, by ``position``, would find the key in use.
 
     A key is in use if ``stored`` has it or an earlier ``eligible`` row does, so a row that is refused
-    for another reason doesn't block a later one.
+    for another reason doesn't block a later one. ``join`` leads the claims back to the rows.
     """
     # A stored row claims its key with a null position.
     claims = [rows.where(eligible).select(key, position)]
@@ -91,7 +96,7 @@ def flag_taken_keys(
         F.min(position).alias("_first"), F.bool_or(F.isnull(position)).alias("_stored")
     )
     taken = (F.col("_stored") | (F.col(position) > F.col("_first"))).eqNullSafe(True)
-    return lookup(rows, firsts, [key]).select(*rows.columns, taken.alias("key_taken"))
+    return join(rows, firsts, [key]).select(*rows.columns, taken.alias("key_taken"))
 
 
 def _converted(value: Column, spec: TableSpec, name: str) -> Column:

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Nothing here forces a broadcast. Spark broadcasts a side that it has measured to be small; otherwise
-it shuffles both, and adaptive execution splits the partitions of a hot key.
+Spark broadcasts a side that it has measured to be small; otherwise it shuffles both, and adaptive
+execution splits the partitions of a hot key. :func:`salted_lookup` splits them without its help.
 """
 
 from __future__ import annotations
@@ -11,6 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwright.session import shuffle_width
+
+# Several salts per task even out the way they are hashed to tasks.
+SALTS_PER_TASK = 8
+
 
 def splittable(per_key: DataFrame, on: Sequence[str]) -> DataFrame:
     """Prepare an aggregate for a join in which Spark may have to split a hot key of the other side.
@@ -27,6 +32,26 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "l
     return rows.join(splittable(per_key, on), list(on), how)
 
 
+def salted_lookup(
+    rows: DataFrame, per_key: DataFrame, on: Sequence[str], spread_by: str, counted: DataFrame | None = None
+) -> DataFrame:
+    """A left :func:`lookup` that deals the rows of hot keys, null among them, over all tasks by ``spread_by``.
+
+    Adaptive execution goes by bytes and so overlooks a hot key whose rows compress well. Here keys are counted
+    in ``rows``, or in ``counted`` if that has the same keys and is cheaper to read. A key is hot with more than
+    one task's share of the rows, so there are fewer hot keys than tasks, and only they are broadcast.
+    """
+    width = shuffle_width(rows.sparkSession)
+    counts = (rows if counted is None else counted).groupBy(F.struct(*on).alias("_hot")).count()
+    hot = F.broadcast(counts.where(F.col("count") * width > counts.agg(F.sum("count")).scalar()).select("_hot"))
+    rows, per_key = (side.withColumn("_key", F.struct(*on)) for side in (rows, per_key))
+    rows, per_key = (side.join(hot, F.col("_key") == F.col("_hot"), "left") for side in (rows, per_key))
+    salts = F.when(F.col("_hot").isNull(), 1).otherwise(width * SALTS_PER_TASK)
+    rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts)).drop("_key", "_hot")
+    per_key = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_key", "_hot")
+    return rows.join(per_key, [*on, "_salt"], "left").drop("_salt")
+
+
 def flag_matches(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether ``column`` is among ``keys``, a column of distinct values."""
     marked = keys.toDF(column).withColumn(flag, F.lit(True))
@@ -43,6 +68,12 @@ def sharing_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return lookup(rows, distinct_keys(others, key), [key], "left_semi").select(rows.columns)
 
 
+def within_key_range(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` lies between the least and greatest in ``others``. The bounds reach a Parquet scan."""
+    least, greatest = others.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(least, greatest))
+
+
 def not_in(rows: DataFrame, column: str, listed: DataFrame) -> DataFrame:
     """SQL's ``column NOT IN (listed)``, for a one-column list of any size.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardwright.operators.grouping import count_rows
 from cardwright.operators.integrity import validate
+from cardwright.sources.scratch import scratch_scope
 from cardwright.sources.specs import Table
 from cardwright.sources.workspace import Workspace
 
@@ -63,6 +64,12 @@ def publish(workspace: Workspace, step: Step) -> dict[str, DataFrame]:
     return {**records, **tables, SUMMARY: summary}
 
 
+def carry_out(workspace: Workspace, plan: Callable[[Tables], Step], tables: Tables) -> dict[str, DataFrame]:
+    """Plan a step and :func:`publish` it. Its intermediate results are removed as soon as it is written."""
+    with scratch_scope(workspace.spark):
+        return publish(workspace, plan(tables))
+
+
 def is_published(workspace: Workspace) -> bool:
     """Whether a run over the same inputs has finished its step here, and no other run has written here since."""
     if not workspace.is_finished(SUMMARY):

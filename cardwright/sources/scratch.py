@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import atexit
 import tempfile
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from uuid import uuid4
 
 from py4j.protocol import Py4JError
@@ -15,6 +17,8 @@ from cardwright.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[Scratch | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -58,10 +62,23 @@ class Scratch:
         return self._spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of a block what was materialized in it. For work whose results are written tables."""
+    with Scratch(spark) as scratch:
+        token = _scope.set(scratch)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once for several uses. A returned DataFrame may need the files, so they go only at exit."""
-    scratch = Scratch(rows.sparkSession)
-    atexit.register(scratch.close)
+    """Compute rows once for several uses. The files last as long as the :func:`scratch_scope`, or else until exit."""
+    scratch = _scope.get()
+    if scratch is None:
+        scratch = Scratch(rows.sparkSession)
+        atexit.register(scratch.close)
     return scratch.keep(rows)
 
 

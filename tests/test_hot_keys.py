@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwright.operators.joins import lookup, not_in
+from cardwright.operators.joins import lookup, not_in, salted_lookup
 from cardwright.operators.ordering import (
     group_total,
     last_known,
@@ -131,3 +131,14 @@ def test_a_sample_depends_on_the_seed_but_not_on_the_layout(skewed):
         return values_of(stratified_sample(rows, ["key"], "id", 50, seed), "id")
 
     assert draw(skewed.repartition(5), 1) == draw(skewed, 1) != draw(skewed, 2)
+
+
+def test_a_salted_lookup_leaves_no_dominant_task_even_without_adaptive_execution(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(ROW_COUNT).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id")
+    names = spark.range(0, ROW_COUNT, 2).selectExpr("id AS key", "-id AS name")
+    joined = salted_lookup(rows, names, ["key"], spread_by="id")
+    assert_same_rows(rows_of(joined), rows_of(rows.join(names, "key", "left")))
+    per_task = Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect())
+    assert max(per_task.values()) < ROW_COUNT / 5
