@@ -5,11 +5,15 @@ Spark's casts alone are too lenient: they trim, round surplus decimals and accep
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Two-digit years from 70 to 99 mean 19xx, all others 20xx.
 FIRST_YEAR_OF_1900S = 70
+# The names under which a table records how its dates are written as text.
+ISO_FORMAT, CARD_FORMAT = "yyyy-MM-dd", "M/d/yy"
 
 _MONTH_DAY_YEAR = r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}"
 _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -25,6 +29,7 @@ _FORMATS = {
     "date": _ISO_DATE,
     "timestamp_ntz": rf"{_ISO_DATE} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}",
 }
+_EXPORTED_ENDINGS = {"double": rf"([eE]{_INTEGER})?", "timestamp_ntz": r"(\.[0-9]{1,6})?"}
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -32,11 +37,15 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def parse_as(text: Column, type_name: str) -> Column:
-    """Convert text to a column type; null if it is misspelled, impossible or out of range."""
+def parse_as(text: Column, type_name: str, exported: bool = False) -> Column:
+    """Convert text to a column type; null if it is misspelled, impossible or out of range.
+
+    With ``exported``, the endings that Spark's own writers add are accepted too.
+    """
     if type_name == "string":
         return text
-    value = F.when(matches(text, _FORMATS[type_name]), text.try_cast(type_name))
+    ending = _EXPORTED_ENDINGS.get(type_name, "") if exported else ""
+    value = F.when(matches(text, _FORMATS[type_name] + ending), text.try_cast(type_name))
     return F.when(F.abs(value) < float("inf"), value) if type_name == "double" else value
 
 
@@ -53,6 +62,12 @@ def parse_expiry(text: Column) -> Column:
     return F.when(matches(text, _MONTH_DAY_YEAR), iso_text.try_cast("date"))
 
 
+def parse_date(text: Column, formats: Iterable[str]) -> Column:
+    """Convert text in any of the named formats to a date."""
+    parsers = {ISO_FORMAT: parse_iso_date, CARD_FORMAT: parse_expiry}
+    return F.coalesce(*(parsers[name](text) for name in sorted(set(formats))))
+
+
 def parse_user_number(text: Column) -> Column:
     """Convert a cardholder id of 1 to 18 digits to the number that payments use."""
     return F.when(matches(text, "[0-9]{1,18}"), text.try_cast("bigint"))

@@ -9,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CASE_AND_ACCENT_INSENSITIVE = "UNICODE_CI_AI"
+# Not all combining marks: in many scripts those are vowels.
+_ACCENTS = r"\p{InCombiningDiacriticalMarks}+"
 
 
 def collated(text: Column | str) -> Column:
@@ -19,11 +21,11 @@ def collated(text: Column | str) -> Column:
 def folded(text: Column) -> Column:
     """Text without outer spaces, case and accents, whether precomposed or combining.
 
-    Unlike a collated column, the result is ordinary text: Spark groups it by hash rather than by
-    sorting, and it can be taken apart to find misspellings.
+    The result is ordinary text that can be taken apart to find misspellings. It only approximates
+    :func:`collated`, which is what decides whether two texts are equal.
     """
     accented, plain = _accented_letters()
-    return F.regexp_replace(F.translate(F.lower(F.trim(text)), accented, plain), r"\p{M}+", "")
+    return F.regexp_replace(F.translate(F.lower(F.trim(text)), accented, plain), _ACCENTS, "")
 
 
 @cache

@@ -81,7 +81,7 @@ class Resize(ColumnChange):
     required: bool = False
 
     def declare(self, column: ColumnSpec) -> ColumnSpec:
-        return ColumnSpec(self.name, "string", self.required, self.max_length)
+        return ColumnSpec(self.name, "string", self.required, self.max_length, column.date_formats)
 
     def value(self) -> Column:
         text = F.col(self.name).cast("string")
@@ -105,7 +105,9 @@ class Retype(ColumnChange):
         return ColumnSpec(self.name, self.type, self.required, self.max_length)
 
     def value(self) -> Column:
-        old = F.col(self.name)
+        return self.converted(F.col(self.name))
+
+    def converted(self, old: Column) -> Column:
         new = (self.convert(old) if self.convert else old).try_cast(self.type)
         return new if self.max_length is None else F.when(F.length(new) <= self.max_length, new)
 

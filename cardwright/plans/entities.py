@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable, Mapping
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwright.functions.parsing import parse_expiry, parse_iso_date, parse_user_number
+from cardwright.functions.parsing import ISO_FORMAT, parse_cvv, parse_date, parse_iso_date, parse_user_number
 from cardwright.operators.grouping import last_per_key
 from cardwright.operators.integrity import first_that_applies, row_rules
-from cardwright.operators.joins import flag_matches
-from cardwright.sources.catalog import CARD_LIMITS, CARD_RULES, CARDHOLDERS, CREDIT_CARDS
-from cardwright.sources.inputs import Folders, read_table
-from cardwright.sources.specs import Table
+from cardwright.operators.joins import flag_matches, splittable
+from cardwright.sources.catalog import CARD_KEY, CARD_LIMITS, CARDHOLDERS, COMPANY_KEY, MIGRATED_USERS, USER_KEY
+from cardwright.sources.specs import Table, TableSpec
+
+# What a payment is refused as if it breaks a foreign key, in order of precedence.
+UNKNOWN_PARENT_FAULTS = {
+    CARD_KEY.name: "unknown_card",
+    COMPANY_KEY.name: "unknown_company",
+    USER_KEY.name: "unknown_user",
+}
 
 
 def with_company(rows: DataFrame, companies: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
@@ -36,35 +45,58 @@ def numbered_users(cardholders: DataFrame) -> DataFrame:
     return last_per_key(numbered, ["user_id"], [-F.length("id")])
 
 
-def read_loaded_cards(spark: SparkSession, input_dir: Folders) -> Table:
-    """Read the cards for a job that parses their expiry text, refusing any later layout of the table."""
-    cards = read_table(spark, input_dir, CREDIT_CARDS)
-    CREDIT_CARDS.require_layout(cards.rows)
-    return cards
-
-
-def card_expiries(cards: DataFrame) -> DataFrame:
-    """Each loaded card's credit_card_id and expiring_date as a date, null if it is unreadable."""
-    expiry = parse_expiry(F.col("expiring_date"))
-    return cards.select(F.col("id").alias("credit_card_id"), expiry.alias("expiring_date"))
-
-
-def feed_card_fault() -> Column:
-    """Why a row of the card feed is not a valid card; null if it is one."""
-    bad_expiry = parse_iso_date(F.col("expiring_date")).isNull()
-    return first_that_applies({**row_rules(CARD_RULES), "bad_expiry": bad_expiry})
-
-
-def with_payment_fault(payments: DataFrame, cards: DataFrame, companies: DataFrame) -> DataFrame:
-    """Add ``reason``: the first key that an incoming payment breaks, or null. Null references pass."""
-    flagged = flag_matches(payments, "credit_card_id", cards.select("id"), "has_card")
-    flagged = flag_matches(flagged, "company_id", companies.select("id"), "has_company")
-    faults = {
-        "missing_id": F.col("id").isNull(),
-        "unknown_card": F.col("credit_card_id").isNotNull() & ~F.col("has_card"),
-        "unknown_company": F.col("company_id").isNotNull() & ~F.col("has_company"),
-    }
-    return flagged.select(*payments.columns, first_that_applies(faults).alias("reason"))
+def as_migrated_users(users: Table) -> Table:
+    """Cardholders as the migration will show them, without its placeholders. Migrated users stay as they are."""
+    if users.name != CARDHOLDERS.name:
+        return users
+    numbered = splittable(numbered_users(users.rows), ["user_id"]).drop("id")
+    return Table(MIGRATED_USERS, numbered.withColumnsRenamed({"user_id": "id", "email": "personal_email"}))
+
+
+def expiry_parser(cards: TableSpec, *further_formats: str) -> Callable[[Column], Column]:
+    """The conversion of a card table's expiry to a date, by its recorded type and formats."""
+    expiry = cards.column("expiring_date")
+    if expiry.type == "date":
+        return lambda value: value
+    return lambda text: parse_date(text, [*(expiry.date_formats or [ISO_FORMAT]), *further_formats])
+
+
+def card_expiries(cards: Table) -> DataFrame:
+    """Each card's credit_card_id and expiring_date as a date, null if it is unreadable."""
+    expiry = expiry_parser(cards.spec)(F.col("expiring_date"))
+    return cards.rows.select(F.col("id").alias("credit_card_id"), expiry.alias("expiring_date"))
+
+
+def feed_card_fault(cards: TableSpec) -> Column:
+    """Why a row of the card feed doesn't fit a card table; null if it does.
+
+    Text for which the table records no limit has the standard one. Columns that the table lacks are not judged.
+    """
+    columns = [column for column in cards.columns if column.name in CARD_LIMITS]
+    limited = (
+        replace(column, max_length=column.max_length or CARD_LIMITS[column.name]) if column.type != "int" else column
+        for column in columns
+    )
+    faults = row_rules(TableSpec(cards.name, tuple(limited)))
+    for column in columns:
+        text = F.col(column.name)
+        if column.type == "int":
+            faults[f"bad_{column.name}"] = text.isNotNull() & parse_cvv(text).isNull()
+        elif column.type == "date" or column.date_formats:
+            faults["bad_expiry"] = text.isNotNull() & parse_iso_date(text).isNull()
+    return first_that_applies(faults)
+
+
+def with_payment_fault(incoming: DataFrame, payments: TableSpec, parents: Mapping[str, Table]) -> DataFrame:
+    """Add ``reason``: the first enforced key or rule of the table that a payment breaks. Null references pass."""
+    enforced = {key.name: key for key in payments.enforced_keys}
+    flagged, faults = incoming, {"missing_id": F.col("id").isNull()}
+    for name, fault in UNKNOWN_PARENT_FAULTS.items():
+        if key := enforced.get(name):
+            known = parent_keys(parents[key.parent])
+            flagged = flag_matches(flagged, key.column, known.distinct() if name == USER_KEY.name else known, name)
+            faults[fault] = F.col(key.column).isNotNull() & ~F.col(name)
+    return flagged.select(*incoming.columns, first_that_applies(faults | row_rules(payments)).alias("reason"))
 
 
 def has_usable_iban() -> Column:

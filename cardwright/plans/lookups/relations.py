@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwright.functions.money import decimals_to_double, exact_mean
-from cardwright.operators.joins import distinct_keys, lookup, not_in
-from cardwright.plans.entities import numbered_users, with_card, with_company
+from cardwright.operators.joins import distinct_keys, not_in
+from cardwright.plans.entities import as_migrated_users, with_card, with_company
 from cardwright.plans.reports import defaults, sales
-from cardwright.sources.catalog import CARDHOLDERS, COMPANIES, CREDIT_CARDS, PAYMENTS
-from cardwright.sources.inputs import Folders, read_rows
+from cardwright.sources.catalog import COMPANIES, CREDIT_CARDS, PAYMENTS
+from cardwright.sources.inputs import Folders, read_rows, read_table, users_spec
 
 
 def payments_with_company(spark: SparkSession, input_dir: Folders) -> DataFrame:
@@ -31,8 +31,8 @@ def fully_linked_payments(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """List the payments whose user, card and company are all on file, with what a receipt needs of each."""
     payments = with_card(read_rows(spark, input_dir, PAYMENTS), read_rows(spark, input_dir, CREDIT_CARDS), "iban")
     payments = with_company(payments, read_rows(spark, input_dir, COMPANIES), "company_name")
-    users = numbered_users(read_rows(spark, input_dir, CARDHOLDERS)).select("user_id", "email")
-    linked = lookup(payments, users, ["user_id"], "inner")
+    users = as_migrated_users(read_table(spark, input_dir, users_spec(spark, input_dir))).rows
+    linked = payments.join(users.selectExpr("id AS user_id", "personal_email AS email"), "user_id")
     return decimals_to_double(linked.select("id", "amount", "email", "iban", "company_name"))
 
 

@@ -13,9 +13,9 @@ from cardwright.functions.money import decimals_to_double
 from cardwright.functions.outcomes import is_declined
 from cardwright.functions.text import collated
 from cardwright.functions.times import falls_on
-from cardwright.plans.entities import card_expiries, read_loaded_cards
+from cardwright.plans.entities import card_expiries
 from cardwright.plans.reports import defaults
-from cardwright.sources.catalog import COMPANIES, PAYMENTS, stored_table
+from cardwright.sources.catalog import COMPANIES, CREDIT_CARDS, PAYMENTS, stored_table
 from cardwright.sources.inputs import Folders, read_rows, read_table
 
 
@@ -83,7 +83,7 @@ def payment_days(spark: SparkSession, input_dir: Folders) -> DataFrame:
 
 def card_expiry_dates(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Give each loaded card its expiry as a date, or null if the text is unreadable."""
-    return card_expiries(read_loaded_cards(spark, input_dir).rows)
+    return card_expiries(read_table(spark, input_dir, CREDIT_CARDS))
 
 
 def payments_by_amount(spark: SparkSession, input_dir: Folders) -> DataFrame:

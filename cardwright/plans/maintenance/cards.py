@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwright.functions.parsing import parse_expiry
 from cardwright.operators.changes import update_by_key
 from cardwright.operators.evolution import DropColumn, alter_table
 from cardwright.operators.grouping import union_all, without_redeliveries
@@ -13,8 +12,8 @@ from cardwright.operators.integrity import first_that_applies, orphan_rows
 from cardwright.operators.joins import lookup
 from cardwright.operators.ordering import last_known, next_row, previous_row, rows_before, scan_groups
 from cardwright.operators.profiles import describe
-from cardwright.plans.entities import has_usable_iban, latest_corrections, unusable_corrections
-from cardwright.plans.steps import Step, Tables, passed, publish, refused
+from cardwright.plans.entities import expiry_parser, has_usable_iban, latest_corrections, unusable_corrections
+from cardwright.plans.steps import Step, Tables, carry_out, passed, publish, refused
 from cardwright.sources.catalog import CARD_CORRECTIONS, CARD_KEY, CARD_LIMITS, CREDIT_CARDS, PAYMENTS, TYPED_CARDS
 from cardwright.sources.inputs import Folders, read_rows, read_tables
 from cardwright.sources.scratch import materialize
@@ -25,7 +24,7 @@ from cardwright.sources.workspace import Workspace
 def plan_onboarding(tables: Tables) -> Step:
     """Admit the loaded cards that keep their limits and have a readable expiry."""
     CREDIT_CARDS.require_layout(tables["credit_cards"].rows)
-    expiry = parse_expiry(F.col("expiring_date"))
+    expiry = expiry_parser(tables["credit_cards"].spec)(F.col("expiring_date"))
     too_long = F.greatest(*(F.length(name) > limit for name, limit in CARD_LIMITS.items()))
     reason = first_that_applies({"too_long": too_long, "bad_expiry": expiry.isNull()})
     judged = tables["credit_cards"].rows.withColumn("reason", reason)
@@ -84,7 +83,7 @@ def correct_card_ibans(spark: SparkSession, input_dir: Folders, output_dir: str
     previous_iban where the number changed.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    written = publish(workspace, plan_corrections(read_tables(spark, input_dir, CREDIT_CARDS, CARD_CORRECTIONS)))
+    written = carry_out(workspace, plan_corrections, read_tables(spark, input_dir, CREDIT_CARDS, CARD_CORRECTIONS))
     return written["credit_cards"].join(written["updated/credit_cards"].drop("iban"), "id", "left")
 
 

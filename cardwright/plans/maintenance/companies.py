@@ -5,20 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwright.functions.text import folded
+from cardwright.functions.text import collated
 from cardwright.operators.changes import delete_keys, insert_rows, update_by_key, upsert_rows
 from cardwright.operators.grouping import union_all, without_redeliveries
 from cardwright.operators.integrity import placeholder_parents, require_parents, validate
 from cardwright.operators.joins import flag_matches, lookup
 from cardwright.plans.entities import latest_versions
 from cardwright.plans.reports.sales import payments_of
-from cardwright.plans.steps import Step, publish
+from cardwright.plans.steps import Step, Tables, carry_out, publish
 from cardwright.sources.catalog import COMPANIES, COMPANY_FEED, PAYMENT_FEED, PAYMENTS
 from cardwright.sources.inputs import Folders, read_table, read_tables
 from cardwright.sources.scratch import materialize
 from cardwright.sources.workspace import Workspace
 
 
+def plan_company_upserts(tables: Tables) -> Step:
+    """Let each id's latest feed row replace or add its company. Columns that the table lacks are ignored."""
+    companies, feed = tables["companies"], tables["company_feed"]
+    values = F.struct(*companies.spec.value_names)
+    compared = latest_versions(feed.rows).join(companies.rows.select("id", values.alias("stored")), "id", "left")
+    changes = materialize(compared.where(~values.eqNullSafe(F.col("stored"))))
+    without_id = without_redeliveries(feed.rows.where("id IS NULL"))
+    records = {
+        "inserted/companies": changes.where("stored IS NULL").drop("stored"),
+        "updated/companies": changes.where("stored IS NOT NULL"),
+        "quarantine/company_feed": without_id.withColumn("reason", F.lit("missing_id")),
+    }
+    merged = upsert_rows(companies, changes.select(companies.spec.column_names))
+    return Step("upsert_companies", [merged], records)
+
+
 def backfill_companies(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Add an id-only company for each one that stored or incoming payments name but the table lacks.
 
@@ -43,19 +59,7 @@ def upsert_companies(spark: SparkSession, input_dir: Folders, output_dir: str |
     Returns the resulting companies with their action: inserted, updated or unchanged.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    companies, feed = read_tables(spark, input_dir, COMPANIES, COMPANY_FEED).values()
-    values = F.struct(*companies.spec.value_names)
-    compared = latest_versions(feed.rows).join(companies.rows.select("id", values.alias("stored")), "id", "left")
-    changes = materialize(compared.where(~values.eqNullSafe(F.col("stored"))))
-    without_id = without_redeliveries(feed.rows.where("id IS NULL"))
-    records = {
-        "inserted/companies": changes.where("stored IS NULL").drop("stored"),
-        "updated/companies": changes.where("stored IS NOT NULL"),
-        "quarantine/company_feed": without_id.withColumn("reason", F.lit("missing_id")),
-    }
-    merged = upsert_rows(companies, changes.select(companies.spec.column_names))
-    written = publish(workspace, Step("upsert_companies", [merged], records))
-
+    written = carry_out(workspace, plan_company_upserts, read_tables(spark, input_dir, COMPANIES, COMPANY_FEED))
     actions = union_all(
         written[f"{action}/companies"].select("id", F.lit(action).alias("action")) for action in ("inserted", "updated")
     )
@@ -71,7 +75,7 @@ def standardize_countries(spark: SparkSession, input_dir: Folders, output_dir: s
     workspace = Workspace(spark, input_dir, output_dir)
     companies = read_table(spark, input_dir, COMPANIES)
     spellings = companies.rows.where("trim(country) != ''").groupBy("country").count()
-    spellings = spellings.withColumn("variants", folded(F.col("country")))
+    spellings = spellings.withColumn("variants", collated(F.trim("country")))
     most_common = F.min_by("country", F.struct(-F.col("count"), "country"))
     standards = spellings.groupBy("variants").agg(most_common.alias("standard"))
     misspelt = lookup(spellings, standards, ["variants"]).where("country != standard")
@@ -89,7 +93,7 @@ def merge_duplicate_companies(spark: SparkSession, input_dir: Folders, output_di
     workspace = Workspace(spark, input_dir, output_dir)
     companies, payments = read_tables(spark, input_dir, COMPANIES, PAYMENTS).values()
     identities = companies.rows.where("phone != '' AND trim(company_name) != ''")
-    identities = identities.select("id", "phone", folded(F.col("company_name")).alias("name"))
+    identities = identities.select("id", "phone", collated(F.trim("company_name")).alias("name"))
     survivors = identities.groupBy("phone", "name").agg(F.min("id").alias("survivor_id"))
     merged = lookup(identities, survivors, ["phone", "name"]).where("id != survivor_id")
     merged = materialize(merged.select("id", "survivor_id"))

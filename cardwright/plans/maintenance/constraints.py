@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +14,15 @@ from cardwright.plans.entities import parent_keys
 from cardwright.plans.steps import Step, passed, publish, refused
 from cardwright.sources.inputs import Folders, read_store
 from cardwright.sources.scratch import materialize
+from cardwright.sources.specs import Table
 from cardwright.sources.workspace import Workspace
 
 
 def enforce_foreign_keys(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Move the payments whose company, card or user doesn't exist to quarantine, so that all three keys hold.
 
-    This is the repair for when placeholders won't do, as with cards, whose values are required. Returns the
-    moved payments, with the names of the keys that each one breaks as its reason.
+    This is the repair for when placeholders won't do, as with cards, whose values are required. Later inserts
+    must keep all three keys. Returns the moved payments, each with the keys that it breaks as its reason.
     """
     workspace = Workspace(spark, input_dir, output_dir)
     tables = read_store(spark, input_dir)
@@ -32,6 +35,7 @@ def enforce_foreign_keys(spark: SparkSession, input_dir: Folders, output_dir: st
     broken = F.concat_ws(",", *(F.when(F.col(key.name), key.name) for key in payments.spec.foreign_keys))
     judged = flagged.select(*payments.spec.column_names, F.nullif(broken, F.lit("")).alias("reason"))
 
-    records = {"quarantine/payments": refused(judged)}
-    step = Step("enforce_foreign_keys", [payments.with_rows(passed(judged))], records, can_break_rules=False)
+    keys = tuple(replace(key, enforced=True) for key in payments.spec.foreign_keys)
+    sound = Table(replace(payments.spec, foreign_keys=keys), passed(judged))
+    step = Step("enforce_foreign_keys", [sound], {"quarantine/payments": refused(judged)}, can_break_rules=False)
     return decimals_to_double(publish(workspace, step)["quarantine/payments"].drop("step"))

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwright.functions.money import decimals_to_double
-from cardwright.functions.parsing import parse_cvv, parse_expiry
+from cardwright.functions.parsing import ISO_FORMAT, parse_cvv
 from cardwright.operators.changes import delete_where, insert_rows, update_by_key, update_where
 from cardwright.operators.evolution import AddColumn, DropColumn, RenameColumn, Resize, Retype
-from cardwright.plans.entities import latest_versions, read_loaded_cards
-from cardwright.plans.maintenance.migration import EXPIRY_TO_ISO_TEXT, NEW_SCHEMA, plan_alteration
+from cardwright.plans.entities import expiry_parser, latest_versions
+from cardwright.plans.maintenance.migration import NEW_SCHEMA, expiry_to_iso_text, plan_alteration
 from cardwright.plans.steps import Step, publish
 from cardwright.sources.catalog import CARDHOLDERS, COMPANIES, COMPANY_FEED, CREDIT_CARDS, PAYMENTS
 from cardwright.sources.inputs import Folders, read_table, read_tables
@@ -47,7 +47,7 @@ def normalize_card_ibans(spark: SparkSession, input_dir: Folders, output_dir: st
 
 
 def delete_zero_payments(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:
-    """Delete the payments over zero euros, which only probe a card. Those with an unknown amount stay."""
+    """Delete the payments of exactly zero euros, which only probe a card. Those with an unknown amount stay."""
     remaining, deleted = delete_where(read_table(spark, input_dir, PAYMENTS), F.col("amount") == 0)
     step = Step("delete_zero_payments", [remaining], {"deleted/payments": deleted.select("id")}, can_break_rules=False)
     return _apply(spark, input_dir, output_dir, step)
@@ -77,18 +77,19 @@ def rename_cardholder_email(spark: SparkSession, input_dir: Folders, output_dir:
 def retype_expiry_to_date(
     spark: SparkSession, input_dir: Folders, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Turn the loaded cards' expiry text into a date column."""
-    change = Retype("expiring_date", "date", parse_expiry)
-    step = plan_alteration("retype_expiry_to_date", read_loaded_cards(spark, input_dir), [change], strict)
+    """Turn the cards' expiry text, month/day/year or yyyy-MM-dd, into a date column."""
+    cards = read_table(spark, input_dir, CREDIT_CARDS)
+    change = Retype("expiring_date", "date", expiry_parser(cards.spec, ISO_FORMAT))
+    step = plan_alteration("retype_expiry_to_date", cards, [change], strict)
     return _apply(spark, input_dir, output_dir, step)
 
 
 def retype_expiry_to_iso_text(
     spark: SparkSession, input_dir: Folders, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Turn the loaded cards' expiry into a date and store that as yyyy-MM-dd text."""
-    cards = read_loaded_cards(spark, input_dir)
-    step = plan_alteration("retype_expiry_to_iso_text", cards, [EXPIRY_TO_ISO_TEXT], strict)
+    """Turn the cards' expiry, a date column or text that holds dates, into yyyy-MM-dd text."""
+    cards = read_table(spark, input_dir, CREDIT_CARDS)
+    step = plan_alteration("retype_expiry_to_iso_text", cards, [expiry_to_iso_text(cards, ISO_FORMAT)], strict)
     return _apply(spark, input_dir, output_dir, step)
 
 

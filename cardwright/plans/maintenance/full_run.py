@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwright.operators.changes import delete_keys, insert_rows
+from cardwright.operators.changes import delete_keys, insert_rows, update_by_key
 from cardwright.operators.grouping import union_all
 from cardwright.plans.maintenance.cards import plan_corrections, plan_onboarding, plan_pan_removal
 from cardwright.plans.maintenance.deletes import plan_payment_deletes
 from cardwright.plans.maintenance.inserts import plan_inserts
 from cardwright.plans.maintenance.migration import USERS, plan_migration
-from cardwright.plans.reports.views import MARKETING_VIEW, TECHNICAL_VIEW, define_view, register_tables
-from cardwright.plans.steps import SUMMARY, Tables, is_published, publish
+from cardwright.plans.reports.views import MARKETING_VIEW, TECHNICAL_VIEW, register_tables, save_view
+from cardwright.plans.steps import SUMMARY, Step, Tables, carry_out, is_published
 from cardwright.sources.catalog import FEEDS, STORED_TABLES
 from cardwright.sources.inputs import Folders, read_tables
+from cardwright.sources.specs import Table
 from cardwright.sources.workspace import Workspace, run_signature
 
 PREPARATORY_STEPS = {
@@ -35,8 +38,9 @@ def maintenance_run(spark: SparkSession, input_dir: Folders, output_dir: str | N
     over the same input files resumes after the last finished step. ``step_report`` counts the rows that
     each step inserted, updated, deleted and refused.
 
-    The payment table is by far the largest, so it is rewritten only once, by the migration. Until then its
-    state is the input plus the inserts and deletes that the steps have recorded.
+    Until a table is written, its state is the input plus the changes that the steps have recorded. So the
+    payments are rewritten only once, and the cards not before they have lost their numbers. The records leave
+    those out as well: no file of the run ever holds a card number.
     """
     tables = read_tables(spark, input_dir, *STORED_TABLES, *FEEDS)
     workspace = Workspace(spark, input_dir, output_dir, run_signature(input_dir, tables))
@@ -44,26 +48,35 @@ def maintenance_run(spark: SparkSession, input_dir: Folders, output_dir: str | N
     for name, plan in PREPARATORY_STEPS.items():
         folder = workspace.below(f"steps/{name}")
         if not is_published(folder):
-            step = plan(tables)
-            publish(folder, replace(step, tables=[table for table in step.tables if table.name != "payments"]))
-        tables = _state_after(folder, tables)
+            carry_out(folder, plan if plan is plan_pan_removal else partial(_records_only, plan), tables)
+        tables = {**tables, **{table.name: table for table in _changed_tables(plan, folder, tables)}}
         folders.append(folder)
     if not is_published(workspace):
-        publish(workspace, plan_migration(tables))
+        carry_out(workspace, plan_migration, tables)
 
     summaries = union_all(folder.table(SUMMARY).read() for folder in (*folders, workspace))
     workspace.write("step_report", summaries.select("step", "inserted", "updated", "deleted", "refused"))
     register_tables(*map(workspace.load, FINAL_TABLES))
-    define_view(spark, MARKETING_VIEW)
-    return define_view(spark, TECHNICAL_VIEW)
+    save_view(workspace, MARKETING_VIEW)
+    return save_view(workspace, TECHNICAL_VIEW)
 
 
-def _state_after(folder: Workspace, before: Tables) -> Tables:
-    """The tables that a finished step leaves, taken only from what it has written."""
+def _records_only(plan: Callable[[Tables], Step], tables: Tables) -> Step:
+    step = plan(tables)
+    return replace(step, tables=[], records={name: rows.drop("pan") for name, rows in step.records.items()})
+
+
+def _changed_tables(plan: Callable[[Tables], Step], folder: Workspace, before: Tables) -> Iterator[Table]:
+    """The tables that a finished step has changed, from what it wrote. Onboarding is a filter on the input."""
+    if plan is plan_onboarding:
+        yield from plan(before).tables
     finished = folder.table(SUMMARY).current().notes
-    payments = before["payments"]
-    if "inserted/payments" in finished["records"]:
-        payments = insert_rows(payments, folder.table("inserted/payments").read().drop("seq_no", "received_at"))
-    if "deleted/payments" in finished["records"]:
-        payments, _ = delete_keys(payments, folder.table("deleted/payments").read())
-    return {**before, "payments": payments, **{name: folder.load(name) for name in finished["tables"]}}
+    yield from map(folder.load, finished["tables"])
+    for record in finished["records"]:
+        kind, _, name = record.partition("/")
+        if kind == "inserted":
+            yield insert_rows(before[name], folder.table(record).read().drop("seq_no", "received_at"))
+        elif kind == "updated":
+            yield update_by_key(before[name], folder.table(record).read().drop("previous_iban"))
+        elif kind == "deleted":
+            yield delete_keys(before[name], folder.table(record).read())[0]

@@ -6,37 +6,42 @@ acceptable row of an id wins, and a refused row doesn't block a later one.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwright.functions.parsing import parse_iso_date
+from cardwright.functions.parsing import ISO_FORMAT, parse_iso_date
 from cardwright.operators.changes import flag_taken_keys, insert_rows
 from cardwright.operators.grouping import union_all, without_redeliveries
 from cardwright.operators.integrity import first_that_applies, row_rules
 from cardwright.plans.entities import feed_card_fault, with_card, with_company, with_payment_fault
-from cardwright.plans.steps import Step, Tables, passed, publish, refused
+from cardwright.plans.steps import Step, Tables, carry_out, passed, refused
 from cardwright.session import run_together
 from cardwright.sources.catalog import CARD_FEED, COMPANIES, COMPANY_FEED, CREDIT_CARDS, PAYMENT_FEED, PAYMENTS
-from cardwright.sources.inputs import Folders, read_tables
+from cardwright.sources.inputs import Folders, read_parents, read_tables
 from cardwright.sources.scratch import materialize
 from cardwright.sources.specs import Table
 from cardwright.sources.workspace import Workspace
 
 
 def plan_card_inserts(tables: Tables) -> Step:
+    """Insert cards by the table's recorded rules. Beside month/day/year text, the feed's format is recorded too."""
     cards = tables["credit_cards"]
-    judged = _judge_keys(cards, without_redeliveries(tables["card_feed"].rows).withColumn("reason", feed_card_fault()))
+    judged = _judge_keys(cards, _offered(tables["card_feed"], cards).withColumn("reason", feed_card_fault(cards.spec)))
+    expiry = cards.spec.column("expiring_date")
+    if expiry.date_formats and ISO_FORMAT not in expiry.date_formats:
+        expiry = replace(expiry, date_formats=(*expiry.date_formats, ISO_FORMAT))
+    cards = insert_rows(Table(cards.spec.with_column(expiry), cards.rows), passed(judged).drop("seq_no"))
     added = passed(judged).withColumn("expiring_date", parse_iso_date(F.col("expiring_date")))
-    records = {"inserted/credit_cards": added, "quarantine/card_feed": refused(judged)}
-    return Step("insert_cards", [insert_rows(cards, added.drop("seq_no"))], records)
+    return Step("insert_cards", [cards], {"inserted/credit_cards": added, "quarantine/card_feed": refused(judged)})
 
 
 def plan_company_inserts(tables: Tables) -> Step:
     companies = tables["companies"]
     fault = first_that_applies(row_rules(companies.spec))
-    judged = _judge_keys(companies, without_redeliveries(tables["company_feed"].rows).withColumn("reason", fault))
+    judged = _judge_keys(companies, _offered(tables["company_feed"], companies).withColumn("reason", fault))
     records = {"inserted/companies": passed(judged), "quarantine/company_feed": refused(judged)}
     return Step("insert_companies", [insert_rows(companies, passed(judged).drop("seq_no"))], records)
 
@@ -46,9 +51,9 @@ def plan_inserts(tables: Tables) -> Step:
     parents = {"cards": partial(plan_card_inserts, tables), "companies": partial(plan_company_inserts, tables)}
     card_step, company_step = run_together(tables["payments"].rows.sparkSession, parents).values()
     (cards,), (companies,) = card_step.tables, company_step.tables
-    feed = with_payment_fault(without_redeliveries(tables["payment_feed"].rows), cards.rows, companies.rows)
-    judged = _judge_keys(tables["payments"], feed)
-    payments = insert_rows(tables["payments"], passed(judged).drop("seq_no", "received_at"))
+    stored, next_state = tables["payments"], {**tables, cards.name: cards, companies.name: companies}
+    judged = _judge_keys(stored, with_payment_fault(_offered(tables["payment_feed"], stored), stored.spec, next_state))
+    payments = insert_rows(stored, passed(judged).drop("seq_no", "received_at"))
     records = {"inserted/payments": passed(judged), "quarantine/payment_feed": refused(judged)}
     return Step(
         "insert_payments_with_parents",
@@ -60,26 +65,28 @@ def plan_inserts(tables: Tables) -> Step:
 def insert_cards(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Append the valid new cards of the card feed. Returns the added cards, their expiry as a date."""
     workspace = Workspace(spark, input_dir, output_dir)
-    written = publish(workspace, plan_card_inserts(read_tables(spark, input_dir, CREDIT_CARDS, CARD_FEED)))
-    return written["inserted/credit_cards"].select(*CREDIT_CARDS.column_names, "seq_no")
+    written = carry_out(workspace, plan_card_inserts, read_tables(spark, input_dir, CREDIT_CARDS, CARD_FEED))
+    added = written["inserted/credit_cards"]
+    return added.select(*added.drop("seq_no").columns, "seq_no")
 
 
 def insert_companies(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Append the new companies of the company feed, leaving stored ones alone. Returns the whole table."""
     workspace = Workspace(spark, input_dir, output_dir)
-    return publish(workspace, plan_company_inserts(read_tables(spark, input_dir, COMPANIES, COMPANY_FEED)))["companies"]
+    tables = read_tables(spark, input_dir, COMPANIES, COMPANY_FEED)
+    return carry_out(workspace, plan_company_inserts, tables)["companies"]
 
 
 def insert_payments_with_parents(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Insert new cards and companies, then the payments that use them.
 
     Parents are written before payments, so no reader ever sees a new payment without them. Returns each
-    row of the payment feed with its status (inserted, missing_id, duplicate, unknown_card or
-    unknown_company) and, if it was inserted, its account number and company name.
+    row of the payment feed with its status (inserted, missing_id, duplicate, unknown_card, unknown_company
+    or, once that key is enforced, unknown_user) and, if it was inserted, its account number and company name.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    tables = read_tables(spark, input_dir, PAYMENTS, CREDIT_CARDS, COMPANIES, PAYMENT_FEED, CARD_FEED, COMPANY_FEED)
-    written = publish(workspace, plan_inserts(tables))
+    tables = read_tables(spark, input_dir, PAYMENTS, PAYMENT_FEED, CARD_FEED, COMPANY_FEED)
+    written = carry_out(workspace, plan_inserts, tables | read_parents(spark, input_dir, tables["payments"].spec))
 
     inserted = with_card(written["inserted/payments"], written["credit_cards"], "iban", how="left")
     inserted = with_company(inserted, written["companies"], "company_name", how="left")
@@ -91,6 +98,12 @@ def insert_payments_with_parents(spark: SparkSession, input_dir: Folders, output
     )
 
 
+def _offered(feed: Table, table: Table) -> DataFrame:
+    """A feed's distinct rows, without the columns that its table no longer has."""
+    wanted = {"seq_no", "received_at", *table.spec.column_names}
+    return without_redeliveries(feed.rows.select(*(name for name in feed.rows.columns if name in wanted)))
+
+
 def _judge_keys(table: Table, feed: DataFrame) -> DataFrame:
     """Complete each feed row's ``reason``: 'duplicate' goes before any other fault."""
     flagged = flag_taken_keys(feed, table.key, "seq_no", F.col("reason").isNull(), table.rows)

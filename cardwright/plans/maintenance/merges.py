@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +10,14 @@ from pyspark.sql import functions as F
 
 from cardwright.functions.money import decimals_to_double
 from cardwright.functions.times import falls_within
-from cardwright.operators.changes import conform, delete_keys, insert_rows
+from cardwright.operators.changes import delete_keys, insert_rows
 from cardwright.operators.grouping import last_per_key, union_all, without_redeliveries
 from cardwright.sources.catalog import PAYMENT_FEED, PAYMENTS, REMOVAL_REQUESTS
 from cardwright.sources.inputs import Folders, read_rows, read_tables
-from cardwright.sources.specs import ColumnSpec, Table
+from cardwright.sources.specs import Table
 from cardwright.sources.workspace import Workspace, run_signature
 
-# source_seq_no names the feed row that a payment was last set by.
-MERGED_PAYMENTS = replace(PAYMENTS, columns=(*PAYMENTS.columns, ColumnSpec("source_seq_no", "bigint")))
+IN_TIME_ORDER = ["received_at", "is_removal", "source_seq_no"]
 
 
 def merge_payment_changes(
@@ -29,38 +27,38 @@ def merge_payment_changes(
 
     Each id's last change decides, and at the same instant a removal comes last. Every batch rewrites the
     table, so few batches are cheapest and more lose less work at a stop. The last finished day is recorded
-    with the table: a later run applies only the days after it, unless the stored payments have changed or
-    changes have arrived for a finished day, in which case it starts again from the stored payments.
+    with the table: a later run applies only the days after it, unless the stored payments or the changes of a
+    finished day are no longer the same, in which case it starts again from the stored payments.
+
+    Returns the written payments with source_seq_no, the feed row that each was last set by.
     """
     if batches < 1:
         raise ValueError("batches must be at least 1")
     stored = read_tables(spark, input_dir, PAYMENTS)
     workspace = Workspace(spark, input_dir, output_dir, run_signature(input_dir, stored))
     changes = _gather_changes(workspace)
-    changes_per_day = dict(changes.groupBy(F.to_date("received_at")).count().collect())
-    last_day = _last_finished_day(workspace, changes_per_day)
-    if last_day is None:
-        payments = Table(MERGED_PAYMENTS, conform(stored["payments"].rows, MERGED_PAYMENTS))
-    else:
-        payments = workspace.load(PAYMENTS.name)
-
-    pending = sorted(day for day in changes_per_day if last_day is None or day > last_day)
+    digests = _daily_digests(changes)
+    last_day = _last_finished_day(workspace, digests)
+    payments = stored[PAYMENTS.name] if last_day is None else workspace.load(PAYMENTS.name)
+
+    pending = sorted(day for day in digests if last_day is None or day > last_day)
     days_per_batch = max(1, math.ceil(len(pending) / batches))
     for start in range(0, len(pending), days_per_batch):
         days = pending[start : start + days_per_batch]
         batch = changes.where(falls_within(F.col("received_at"), days[0], days[-1]))
-        progress = {"last_day": days[-1].isoformat(), "changes_applied": _changes_until(days[-1], changes_per_day)}
+        progress = {"last_day": days[-1].isoformat(), "changes_digest": _digest_until(days[-1], digests)}
         payments = workspace.save(apply_changes(payments, batch), **progress)
-    if not changes_per_day:
+    if not digests:
         payments = workspace.save(payments)
-    return decimals_to_double(payments.rows)
+    sources = last_per_key(changes.select("id", *IN_TIME_ORDER), ["id"], IN_TIME_ORDER).select("id", "source_seq_no")
+    return decimals_to_double(payments.rows.join(sources, "id", "left"))
 
 
 def apply_changes(payments: Table, changes: DataFrame) -> Table:
     """Let the last change of each id replace or remove its payment."""
-    deciding = last_per_key(changes, ["id"], ["received_at", "is_removal", "source_seq_no"])
+    deciding = last_per_key(changes, ["id"], IN_TIME_ORDER)
     untouched, _ = delete_keys(payments, changes.select("id"))
-    return insert_rows(untouched, deciding.where(~F.col("is_removal")).drop("received_at", "is_removal"))
+    return insert_rows(untouched, deciding.where(~F.col("is_removal")).drop(*IN_TIME_ORDER))
 
 
 def _gather_changes(workspace: Workspace) -> DataFrame:
@@ -76,14 +74,20 @@ def _gather_changes(workspace: Workspace) -> DataFrame:
     return union_all([upserts, deletes]).where("id IS NOT NULL")
 
 
-def _last_finished_day(workspace: Workspace, changes_per_day: dict[date, int]) -> date | None:
+def _daily_digests(changes: DataFrame) -> dict[date, int]:
+    """For each received day, a number that is different whenever its changes are."""
+    row_hash = F.xxhash64(*changes.columns, *map(F.isnull, changes.columns)).cast("decimal(28,0)")
+    return {day: int(total) for day, total in changes.groupBy(F.to_date("received_at")).agg(F.sum(row_hash)).collect()}
+
+
+def _last_finished_day(workspace: Workspace, digests: dict[date, int]) -> date | None:
     """The day up to which an earlier run has applied exactly the changes that are known now."""
     notes = workspace.table(PAYMENTS.name).current().notes if workspace.is_finished(PAYMENTS.name) else {}
-    if "last_day" not in notes:
+    if "changes_digest" not in notes:
         return None
     last_day = date.fromisoformat(notes["last_day"])
-    return last_day if notes["changes_applied"] == _changes_until(last_day, changes_per_day) else None
+    return last_day if notes["changes_digest"] == _digest_until(last_day, digests) else None
 
 
-def _changes_until(last_day: date, changes_per_day: dict[date, int]) -> int:
-    return sum(count for day, count in changes_per_day.items() if day <= last_day)
+def _digest_until(last_day: date, digests: dict[date, int]) -> int:
+    return sum(digest for day, digest in digests.items() if day <= last_day)

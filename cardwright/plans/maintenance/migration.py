@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardwright.functions.parsing import parse_cvv, parse_expiry, parse_user_number
+from cardwright.functions.parsing import parse_cvv, parse_user_number
 from cardwright.operators.changes import insert_rows
 from cardwright.operators.evolution import (
     AddColumn,
@@ -23,10 +24,12 @@ from cardwright.operators.evolution import (
 from cardwright.operators.grouping import union_all
 from cardwright.operators.integrity import placeholder_parents, require_parents
 from cardwright.operators.joins import flag_matches
-from cardwright.plans.entities import numbered_users, read_loaded_cards
-from cardwright.plans.steps import Step, Tables, publish
+from cardwright.plans.entities import expiry_parser, numbered_users
+from cardwright.plans.steps import Step, Tables, carry_out, publish
+from cardwright.session import run_together
 from cardwright.sources.catalog import (
     CARDHOLDERS,
+    CREDIT_CARDS,
     MIGRATED_USER_KEY,
     MIGRATED_USERS,
     PAYMENTS,
@@ -34,7 +37,7 @@ from cardwright.sources.catalog import (
     USER_KEY,
     stored_table,
 )
-from cardwright.sources.inputs import Folders, read_tables
+from cardwright.sources.inputs import Folders, read_table, read_tables
 from cardwright.sources.scratch import materialize
 from cardwright.sources.specs import Table
 from cardwright.sources.workspace import Workspace
@@ -55,8 +58,10 @@ NEW_SCHEMA: Mapping[str, Sequence[ColumnChange]] = {
     ),
 }
 
-# Takes a loaded card's expiry straight to its final form, yyyy-MM-dd text.
-EXPIRY_TO_ISO_TEXT = Retype("expiring_date", "string", parse_expiry, max_length=20)
+
+def expiry_to_iso_text(cards: Table, *further_formats: str) -> Retype:
+    """The change that takes a card's expiry, be it text or a date, straight to its final form: yyyy-MM-dd text."""
+    return Retype("expiring_date", "string", expiry_parser(cards.spec, *further_formats), max_length=20)
 
 
 def plan_alteration(name: str, table: Table, changes: Sequence[ColumnChange], strict: bool = False) -> Step:
@@ -68,11 +73,16 @@ def plan_alteration(name: str, table: Table, changes: Sequence[ColumnChange], st
 
 
 def plan_user_migration(tables: Tables) -> Step:
-    """Give users numeric ids, and add a placeholder for each payer who is left without a user."""
+    """Give users numeric ids, add a placeholder for each payer who has no user, and check that none is left."""
     cardholders, changes = tables["cardholders"], NEW_SCHEMA["cardholders"]
-    kept = cardholders.with_rows(materialize(numbered_users(cardholders.rows)))
+    sides = {"users": numbered_users(cardholders.rows), "payers": tables["payments"].rows.select("user_id").distinct()}
+    actions = {name: partial(materialize, rows) for name, rows in sides.items()}
+    numbered, payers = run_together(cardholders.rows.sparkSession, actions).values()
+    kept = cardholders.with_rows(numbered)
     users = Alteration(kept, changes).result().renamed(USERS)
-    orphans = materialize(placeholder_parents(users, tables["payments"].rows, USER_KEY.column))
+    orphans = materialize(placeholder_parents(users, payers, USER_KEY.column))
+    users = insert_rows(users, orphans)
+    require_parents(payers, USER_KEY.column, users)
 
     shadowed = cardholders.rows.where(parse_user_number(F.col("id")).isNotNull()).join(kept.rows, "id", "left_anti")
     shadowed = shadowed.selectExpr(
@@ -80,18 +90,17 @@ def plan_user_migration(tables: Tables) -> Step:
     )
     dropped = Alteration(cardholders, changes).unfit_values().unionByName(shadowed).join(cardholders.rows, "id")
     records = {"quarantine/cardholders": dropped, f"inserted/{USERS}": orphans}
-    return Step("backfill_users", [insert_rows(users, orphans)], records)
+    return Step("backfill_users", [users], records)
 
 
 def plan_migration(tables: Tables) -> Step:
-    """Migrate all four tables, and check that the user key holds once the placeholders are in."""
+    """Migrate all four tables, and enforce the user key, which holds once the placeholders are in."""
     user_step = plan_user_migration(tables)
     (users,) = user_step.tables
     alterations = [Alteration(tables[name], NEW_SCHEMA[name]) for name in ("companies", "credit_cards", "payments")]
     companies, cards, payments = (alteration.result() for alteration in alterations)
 
-    require_parents(payments.rows, USER_KEY.column, users)
-    keys = tuple(MIGRATED_USER_KEY if key == USER_KEY else key for key in payments.spec.foreign_keys)
+    keys = tuple(MIGRATED_USER_KEY if key.name == USER_KEY.name else key for key in payments.spec.foreign_keys)
     payments = Table(replace(payments.spec, foreign_keys=keys), payments.rows)
     unfit = union_all(alteration.unfit_values() for alteration in alterations)
     records = {**user_step.records, "quarantine/values": unfit}
@@ -107,7 +116,7 @@ def migrate_schema(spark: SparkSession, input_dir: Folders, output_dir: str | No
     flag and each user's number of payments.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    written = publish(workspace, plan_migration(read_tables(spark, input_dir, *STORED_TABLES)))
+    written = carry_out(workspace, plan_migration, read_tables(spark, input_dir, *STORED_TABLES))
     counts = written["payments"].groupBy(F.col("user_id").alias("id")).agg(F.count("*").alias("payment_count"))
     users = flag_matches(written[USERS], "id", written[f"inserted/{USERS}"], "placeholder")
     return users.join(counts, "id", "left").fillna({"payment_count": 0})
@@ -116,7 +125,7 @@ def migrate_schema(spark: SparkSession, input_dir: Folders, output_dir: str | No
 def backfill_users(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Write just data_user: the users with numeric ids, and an id-only one for each payer who has none."""
     workspace = Workspace(spark, input_dir, output_dir)
-    return publish(workspace, plan_user_migration(read_tables(spark, input_dir, CARDHOLDERS, PAYMENTS)))[USERS]
+    return carry_out(workspace, plan_user_migration, read_tables(spark, input_dir, CARDHOLDERS, PAYMENTS))[USERS]
 
 
 def migrate_card_columns(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:
@@ -126,9 +135,9 @@ def migrate_card_columns(spark: SparkSession, input_dir: Folders, output_dir: st
     doesn't fit is quarantined and becomes null; its card stays.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    others = [change for change in NEW_SCHEMA["credit_cards"] if change.name != EXPIRY_TO_ISO_TEXT.name]
-    changes = [DropColumn("pan"), EXPIRY_TO_ISO_TEXT, *others]
-    step = plan_alteration("migrate_card_columns", read_loaded_cards(spark, input_dir), changes)
+    cards = read_table(spark, input_dir, CREDIT_CARDS)
+    others = [change for change in NEW_SCHEMA["credit_cards"] if change.name != "expiring_date"]
+    step = plan_alteration("migrate_card_columns", cards, [DropColumn("pan"), expiry_to_iso_text(cards), *others])
     return publish(workspace, step)["credit_cards"]
 
 

@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwright.functions.times import midnight
-from cardwright.plans.entities import card_expiries, read_loaded_cards
+from cardwright.operators.joins import salted_lookup
+from cardwright.plans.entities import card_expiries
 from cardwright.plans.models.periods import CUTOFF
-from cardwright.sources.catalog import PAYMENTS
+from cardwright.sources.catalog import CREDIT_CARDS, PAYMENTS
 from cardwright.sources.files import Location
-from cardwright.sources.inputs import Folders, read_rows
-from cardwright.sources.scratch import materialize
+from cardwright.sources.inputs import Folders, read_rows, read_table
+from cardwright.sources.scratch import materialize, scratch_scope
+from cardwright.sources.specs import Table
 from cardwright.sources.workspace import Workspace
 
 MODEL = "decline_model"
@@ -48,8 +50,8 @@ def predict_declines(
     how the scores compare with the actual outcomes.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    payments, cards = read_rows(spark, input_dir, PAYMENTS), read_loaded_cards(spark, input_dir).rows
-    with workspace.table(MODEL).new_version({"cutoff": cutoff.isoformat()}) as folder:
+    payments, cards = read_rows(spark, input_dir, PAYMENTS), read_table(spark, input_dir, CREDIT_CARDS)
+    with scratch_scope(spark), workspace.table(MODEL).new_version({"cutoff": cutoff.isoformat()}) as folder:
         train(payments.where(F.col("paid_at") < midnight(cutoff)), cards, folder)
     scored = score(payments.where(F.col("paid_at") >= midnight(cutoff)), cards, folder)
     scored = workspace.write("decline_scores", scored.select("id", "declined", "decline_probability"))
@@ -57,7 +59,7 @@ def predict_declines(
     return scored
 
 
-def train(payments: DataFrame, cards: DataFrame, folder: Location) -> None:
+def train(payments: DataFrame, cards: Table, folder: Location) -> None:
     """Fit the model to the payments with an outcome of 0 or 1, and save it with the companies' risks."""
     labelled = payments.where("declined IN (0, 1)").withColumn("fold", F.pmod(F.hash("paid_at"), F.lit(FOLDS)))
     tallies = labelled.groupBy("company_id", "fold").agg(F.count("*").alias("tried"), F.sum("declined").alias("failed"))
@@ -70,8 +72,7 @@ def train(payments: DataFrame, cards: DataFrame, folder: Location) -> None:
     # In training a payment sees only the other folds of its company, or its risk would give away its own outcome.
     others = (F.sum(name).over(Window.partitionBy("company_id")) - F.col(name) for name in ("tried", "failed"))
     fold_risks = tallies.select("company_id", "fold", _company_risk(*others, overall_rate))
-    inputs = labelled.join(fold_risks, ["company_id", "fold"], "left")
-    inputs = inputs.join(card_expiries(cards), "credit_card_id", "left")
+    inputs = _with_risk_and_expiry(labelled, fold_risks, cards)
 
     columns = ", ".join(f"coalesce(CAST({formula} AS DOUBLE), 0) AS {name}" for name, formula in FEATURES.items())
     preparation = SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
@@ -84,11 +85,10 @@ def train(payments: DataFrame, cards: DataFrame, folder: Location) -> None:
     PipelineModel([preparation, assembler, regression.fit(assembler.transform(cases))]).save(str(folder / "stages"))
 
 
-def score(payments: DataFrame, cards: DataFrame, folder: Location) -> DataFrame:
+def score(payments: DataFrame, cards: Table, folder: Location) -> DataFrame:
     """Add decline_probability to any payments, by the model saved in ``folder``. Their outcome is not used."""
     risks = payments.sparkSession.read.parquet(str(folder / "company_risks"))
-    inputs = payments.join(risks, "company_id", "left").join(card_expiries(cards), "credit_card_id", "left")
-    scored = PipelineModel.load(str(folder / "stages")).transform(inputs)
+    scored = PipelineModel.load(str(folder / "stages")).transform(_with_risk_and_expiry(payments, risks, cards))
     return scored.select(*payments.columns, vector_to_array("probability")[1].alias("decline_probability"))
 
 
@@ -107,6 +107,11 @@ def quality(scored: DataFrame) -> DataFrame:
     )
 
 
+def _with_risk_and_expiry(payments: DataFrame, risks: DataFrame, cards: Table) -> DataFrame:
+    with_risk = salted_lookup(payments, risks, risks.drop("company_risk").columns, spread_by="id")
+    return salted_lookup(with_risk, card_expiries(cards), ["credit_card_id"], spread_by="id", counted=payments)
+
+
 def _company_risk(tried: Column, failed: Column, overall_rate: float) -> Column:
     """The logarithm of a company's smoothed decline rate relative to the overall one; 0 without evidence."""
     rate = (failed + PRIOR_PAYMENTS * overall_rate) / (tried + PRIOR_PAYMENTS)

@@ -19,7 +19,6 @@ from cardwright.plans.entities import parent_keys, requested_ids
 from cardwright.sources.catalog import (
     CARD_FEED,
     CARD_RULES,
-    CARDHOLDERS,
     COMPANIES,
     COMPANY_FEED,
     PAYMENT_FEED,
@@ -27,7 +26,7 @@ from cardwright.sources.catalog import (
     REMOVAL_REQUESTS,
     USER_KEY,
 )
-from cardwright.sources.inputs import Folders, read_rows, read_store, read_table
+from cardwright.sources.inputs import Folders, read_rows, read_store, read_table, users_spec
 
 # Each feed with the rules of the table that it is appended to.
 FEED_TARGETS = {CARD_FEED: CARD_RULES, COMPANY_FEED: COMPANIES, PAYMENT_FEED: PAYMENTS}
@@ -75,8 +74,8 @@ def check_foreign_key(spark: SparkSession, input_dir: Folders) -> DataFrame:
 
 
 def find_orphan_keys(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """List the distinct user ids in payments that match no cardholder, null included."""
-    users = parent_keys(read_table(spark, input_dir, CARDHOLDERS))
+    """List the distinct user ids in payments that match no user, null included."""
+    users = parent_keys(read_table(spark, input_dir, users_spec(spark, input_dir)))
     return orphan_keys(read_rows(spark, input_dir, PAYMENTS), USER_KEY.column, users)
 
 

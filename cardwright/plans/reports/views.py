@@ -2,6 +2,7 @@
 
 A view is defined by SQL text over the registered tables. Spark resolves the text again on every read,
 so the view follows when a table is registered anew; a view made from a DataFrame would keep its old inputs.
+The same text can be saved with a store, from where :func:`open_store` brings it into any later session.
 """
 
 from __future__ import annotations
@@ -11,17 +12,19 @@ from pyspark.sql import functions as F
 
 from cardwright.operators.changes import delete_keys
 from cardwright.operators.evolution import DropColumn, alter_table
-from cardwright.operators.joins import splittable
-from cardwright.plans.entities import numbered_users, requested_ids
+from cardwright.plans.entities import as_migrated_users, requested_ids
 from cardwright.plans.reports import defaults
-from cardwright.sources.catalog import CARDHOLDERS, COMPANIES, MIGRATED_USERS, PAYMENTS, REMOVAL_REQUESTS
+from cardwright.sources.catalog import COMPANIES, PAYMENTS, REMOVAL_REQUESTS
+from cardwright.sources.files import Location
 from cardwright.sources.inputs import Folders, read_store, read_table, read_tables
+from cardwright.sources.outputs import VersionedTable
 from cardwright.sources.specs import Table
 from cardwright.sources.workspace import Workspace
 
 MARKETING_VIEW = "marketing_summary"
 TECHNICAL_VIEW = "technical_report"
 DAILY_SALES_VIEW = "daily_sales"
+SAVED_VIEWS = "views"
 
 VIEW_DEFINITIONS = {
     MARKETING_VIEW: """
@@ -66,6 +69,24 @@ def define_view(spark: SparkSession, name: str, query: str | None = None) -> Dat
     return spark.table(name)
 
 
+def save_view(store: Workspace, name: str, query: str | None = None) -> DataFrame:
+    """Define a view over a store's registered tables, save its text with the store and return a read of it."""
+    view = define_view(store.spark, name, query)
+    store.table(f"{SAVED_VIEWS}/{name}").write_notes({"query": query or VIEW_DEFINITIONS[name]})
+    return view
+
+
+def open_store(spark: SparkSession, store_dir: str) -> list[str]:
+    """Make a store's current tables and its saved views known to a session's SQL. Returns the views' names."""
+    *others, users = read_store(spark, store_dir).values()
+    register_tables(*others, as_migrated_users(users))
+    folder = Location(spark, store_dir) / SAVED_VIEWS
+    saved = {name: version for name in folder.names() if (version := VersionedTable(folder / name).latest())}
+    for name, version in saved.items():
+        define_view(spark, name, version.notes["query"])
+    return list(saved)
+
+
 def view_marketing(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Define and read the marketing view: each company's contacts and mean accepted payment, highest first."""
     register_tables(*read_tables(spark, input_dir, PAYMENTS, COMPANIES).values())
@@ -80,10 +101,7 @@ def view_marketing_by_country(spark: SparkSession, input_dir: Folders, *, countr
 def view_technical(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Define and read the technical view: each payment with its user's names, account number and company."""
     *others, users = read_store(spark, input_dir).values()
-    if users.name == CARDHOLDERS.name:
-        numbered = splittable(numbered_users(users.rows), ["user_id"]).drop("id")
-        users = Table(MIGRATED_USERS, numbered.withColumnsRenamed({"user_id": "id", "email": "personal_email"}))
-    register_tables(*others, users)
+    register_tables(*others, as_migrated_users(users))
     return define_view(spark, TECHNICAL_VIEW)
 
 

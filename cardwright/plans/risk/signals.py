@@ -12,9 +12,9 @@ from cardwright.functions.times import seconds_between
 from cardwright.operators.joins import lookup
 from cardwright.operators.ordering import group_total, previous_row, scan_groups, sum_before
 from cardwright.operators.sampling import stratified_sample
-from cardwright.plans.entities import card_expiries, read_loaded_cards, with_company
-from cardwright.sources.catalog import COMPANIES, PAYMENTS
-from cardwright.sources.inputs import Folders, read_rows
+from cardwright.plans.entities import card_expiries, with_company
+from cardwright.sources.catalog import COMPANIES, CREDIT_CARDS, PAYMENTS
+from cardwright.sources.inputs import Folders, read_rows, read_table
 from cardwright.sources.scratch import materialize
 
 SECONDS_PER_HOUR = 3600
@@ -25,7 +25,7 @@ def payments_on_expired_cards(spark: SparkSession, input_dir: Folders) -> DataFr
     overdue = (
         read_rows(spark, input_dir, PAYMENTS)
         .where(is_accepted())
-        .join(card_expiries(read_loaded_cards(spark, input_dir).rows), "credit_card_id")
+        .join(card_expiries(read_table(spark, input_dir, CREDIT_CARDS)), "credit_card_id")
         .select("id", "credit_card_id", "paid_at", "amount", "expiring_date")
         .withColumn("days_expired", F.datediff(F.to_date("paid_at"), "expiring_date"))
         .where("days_expired > 0")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from cardwright.errors import SchemaError
+from cardwright.functions.parsing import CARD_FORMAT
 from cardwright.sources.specs import ColumnSpec, ForeignKey, TableSpec
 
 _ID = ColumnSpec("id", required=True)
@@ -12,7 +15,7 @@ _NUMBERED_LINE = (ColumnSpec("line_no", "bigint", required=True), ColumnSpec("ra
 
 COMPANY_KEY = ForeignKey("company_transaction", "company_id", "companies")
 CARD_KEY = ForeignKey("card_transaction", "credit_card_id", "credit_cards")
-USER_KEY = ForeignKey("user_transaction", "user_id", "cardholders")
+USER_KEY = ForeignKey("user_transaction", "user_id", "cardholders", enforced=False)
 
 PAYMENTS = TableSpec(
     "payments",
@@ -41,14 +44,17 @@ COMPANIES = TableSpec(
 CARD_LIMITS = {"id": 20, "iban": 40, "pan": 20, "pin": 5, "cvv": 5, "expiring_date": 10}
 
 # Cards as first loaded: the limits are not yet enforced, and the expiry is month/day/two-digit-year text.
-CREDIT_CARDS = TableSpec("credit_cards", tuple(ColumnSpec(name, required=True) for name in CARD_LIMITS), "id")
+CREDIT_CARDS = TableSpec(
+    "credit_cards", tuple(ColumnSpec(name, required=True) for name in CARD_LIMITS), primary_key="id"
+).with_column(ColumnSpec("expiring_date", required=True, date_formats=(CARD_FORMAT,)))
 
-# What a card's text must satisfy to be admitted, and the table of admitted cards.
+# What a card's text must satisfy to be admitted, and admitted cards with their expiry as text and as a date.
 CARD_RULES = TableSpec(
     "credit_cards",
     tuple(ColumnSpec(name, required=True, max_length=limit) for name, limit in CARD_LIMITS.items()),
     primary_key="id",
 )
+LIMITED_CARDS = CARD_RULES.with_column(replace(CARD_RULES.column("expiring_date"), date_formats=(CARD_FORMAT,)))
 TYPED_CARDS = CARD_RULES.with_column(ColumnSpec("expiring_date", "date", required=True))
 
 # Users before the migration. The id holds the number of payments.user_id as text.

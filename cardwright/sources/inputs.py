@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwright.session import run_together
-from cardwright.sources.catalog import CARDHOLDERS, COMPANIES, CREDIT_CARDS, MIGRATED_USER_KEY, MIGRATED_USERS, PAYMENTS
+from cardwright.sources.catalog import COMPANIES, CREDIT_CARDS, PAYMENTS, USER_KEY, stored_table
 from cardwright.sources.files import Location
 from cardwright.sources.outputs import VersionedTable
 from cardwright.sources.specs import Table, TableSpec
@@ -37,6 +37,14 @@ def locate(spark: SparkSession, input_dir: Folders, spec: TableSpec) -> tuple[Lo
     raise FileNotFoundError(f"no table {spec.name} in {input_dir}")
 
 
+def recorded_spec(spark: SparkSession, input_dir: Folders, spec: TableSpec) -> TableSpec:
+    """The rules of a table that need not exist yet: those recorded with it, or else the declared ones."""
+    try:
+        return locate(spark, input_dir, spec)[1]
+    except FileNotFoundError:
+        return spec
+
+
 def read_table(spark: SparkSession, input_dir: Folders, spec: TableSpec) -> Table:
     """Read a table together with its declaration.
 
@@ -60,6 +68,15 @@ def read_tables(spark: SparkSession, input_dir: Folders, *specs: TableSpec) -> d
 
 def read_store(spark: SparkSession, input_dir: Folders) -> dict[str, Table]:
     """Read the payments and the three tables that they refer to, before or after the migration."""
-    _, payments = locate(spark, input_dir, PAYMENTS)
-    users = MIGRATED_USERS if MIGRATED_USER_KEY in payments.foreign_keys else CARDHOLDERS
-    return read_tables(spark, input_dir, PAYMENTS, COMPANIES, CREDIT_CARDS, users)
+    return read_tables(spark, input_dir, PAYMENTS, COMPANIES, CREDIT_CARDS, users_spec(spark, input_dir))
+
+
+def users_spec(spark: SparkSession, input_dir: Folders) -> TableSpec:
+    """The table that the payments' users are in: cardholders, or data_user once the store is migrated."""
+    payments = recorded_spec(spark, input_dir, PAYMENTS)
+    return stored_table(next(key.parent for key in payments.foreign_keys if key.name == USER_KEY.name))
+
+
+def read_parents(spark: SparkSession, input_dir: Folders, child: TableSpec) -> dict[str, Table]:
+    """Read the tables in which a new row of ``child`` must find its parents, by name."""
+    return read_tables(spark, input_dir, *(stored_table(key.parent) for key in child.enforced_keys))

@@ -136,6 +136,11 @@ class VersionedTable:
             rows.write.parquet(str(folder))
         return self.folder.spark.read.schema(rows.schema).parquet(str(folder))
 
+    def write_notes(self, notes: Mapping[str, Any]) -> None:
+        """Write a version that has no rows, such as the definition of a view."""
+        with self.new_version(notes):
+            pass
+
     def write_patch(self, rows: DataFrame, key: Sequence[str], number: int | None = None) -> None:
         """Write a state that differs from the one before only in the rows with these rows' keys."""
         self.write(rows, {"patch_key": list(key)}, number)

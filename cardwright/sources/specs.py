@@ -16,21 +16,33 @@ from cardwright.errors import SchemaError
 
 @dataclass(frozen=True)
 class ColumnSpec:
-    """One column. ``type`` is a Spark SQL type name and ``max_length`` counts code points."""
+    """One column. ``type`` is a Spark SQL type name and ``max_length`` counts code points.
+
+    ``date_formats`` tells how the dates in a text column are written, unless that is only ``yyyy-MM-dd``.
+    """
 
     name: str
     type: str = "string"
     required: bool = False
     max_length: int | None = None
+    date_formats: tuple[str, ...] = ()
+
+    @classmethod
+    def from_dict(cls, saved: dict[str, Any]) -> ColumnSpec:
+        return cls(**{**saved, "date_formats": tuple(saved.get("date_formats", ()))})
 
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """A named link from ``column`` to the primary key of the table called ``parent``."""
+    """A named link from ``column`` to the primary key of the table called ``parent``.
+
+    An ``enforced`` key refuses new rows without a parent. Rows that were stored before it may still lack one.
+    """
 
     name: str
     column: str
     parent: str
+    enforced: bool = True
 
 
 @dataclass(frozen=True)
@@ -51,6 +63,10 @@ class TableSpec:
         """The names of all columns but the primary key."""
         return [name for name in self.column_names if name != self.primary_key]
 
+    @property
+    def enforced_keys(self) -> list[ForeignKey]:
+        return [key for key in self.foreign_keys if key.enforced]
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"`{column.name}` {column.type}" for column in self.columns)
@@ -85,7 +101,7 @@ class TableSpec:
     def from_dict(cls, saved: dict[str, Any]) -> TableSpec:
         return cls(
             saved["name"],
-            tuple(ColumnSpec(**column) for column in saved["columns"]),
+            tuple(map(ColumnSpec.from_dict, saved["columns"])),
             saved["primary_key"],
             tuple(ForeignKey(**key) for key in saved["foreign_keys"]),
         )

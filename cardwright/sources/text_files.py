@@ -37,11 +37,14 @@ def export_csv(rows: DataFrame, target: VersionedTable) -> DataFrame:
     """Write one file per partition, named in partition order, and return the rows as read back."""
     with target.new_version({"schema": rows.schema.jsonValue()}) as folder:
         rows.write.options(**CSV_DIALECT).csv(str(folder))
-    return read_csv(folder, rows.schema)
+    return read_csv(folder, rows.schema, multi_line=True)
 
 
-def read_csv(folder: Location, schema: StructType | str) -> DataFrame:
-    """Read files in :data:`CSV_DIALECT`, refusing a wrong header or a value that doesn't fit its type."""
+def read_csv(folder: Location, schema: StructType | str, multi_line: bool = False) -> DataFrame:
+    """Read files in :data:`CSV_DIALECT`, refusing a wrong header or a value that doesn't fit its type.
+
+    Values may hold line breaks only with ``multi_line``, which keeps a file from being split among tasks.
+    """
     # Spark tells an empty field from "" only if its marker for null is some text that never occurs.
     reader = folder.spark.read.schema(schema).options(**CSV_DIALECT, nullValue=uuid4().hex)
-    return reader.csv(str(folder), multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(str(folder), multiLine=multi_line, enforceSchema=False, mode="FAILFAST")

@@ -19,8 +19,8 @@ from cardwright.operators.integrity import first_that_applies
 from cardwright.operators.joins import distinct_keys, lookup, sharing_key
 from cardwright.plans.entities import feed_card_fault, with_payment_fault
 from cardwright.plans.steps import passed, refused
-from cardwright.sources.catalog import CARD_FEED, COMPANIES, CREDIT_CARDS, PAYMENT_FEED, PAYMENTS, REMOVAL_REQUESTS
-from cardwright.sources.inputs import Folders, read_rows
+from cardwright.sources.catalog import CARD_FEED, CREDIT_CARDS, PAYMENT_FEED, PAYMENTS, REMOVAL_REQUESTS
+from cardwright.sources.inputs import Folders, read_parents, read_table, recorded_spec
 from cardwright.sources.parquet import no_rows
 from cardwright.sources.scratch import Scratch
 from cardwright.streaming.feeds import CATCH_UP, Pace, StreamJob, dates_in, rows_of
@@ -34,16 +34,17 @@ def stream_ingest_payments(
     """Land the payment feed in one folder per received day, and quarantine the rows that break a key.
 
     Returns each distinct feed row, read back from both outputs, with its status: landed, missing_id,
-    unknown_card or unknown_company.
+    unknown_card, unknown_company or, in a store that enforces that key, unknown_user.
     """
     job = StreamJob(spark, input_dir, output_dir, pace)
-    cards, companies = read_rows(spark, input_dir, CREDIT_CARDS), read_rows(spark, input_dir, COMPANIES)
+    payments = recorded_spec(spark, input_dir, PAYMENTS)
+    parents = read_parents(spark, input_dir, payments)
     landed = job.log("landed_payments", PAYMENT_FEED.ddl, ["seq_no"], "received_day")
     quarantine = job.log("refused_payments", f"{PAYMENT_FEED.ddl}, status string", ["seq_no"], "received_week")
 
     def handle(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         dated = batch.withColumns({"received_day": F.to_date("received_at"), "received_week": week_of("received_at")})
-        judged = scratch.keep(with_payment_fault(without_redeliveries(dated), cards, companies))
+        judged = scratch.keep(with_payment_fault(without_redeliveries(dated), payments, parents))
         good, bad = passed(judged), refused(judged).withColumnRenamed("reason", "status")
         landed.append_missing(good, dates_in(good, "received_day"))
         quarantine.append_missing(bad, dates_in(bad, "received_week"))
@@ -62,7 +63,8 @@ def stream_payments_await_cards(
     it takes. Returns both with their status: no_card, stored_card, new_card or waiting.
     """
     job = StreamJob(spark, input_dir, output_dir, pace)
-    stored_cards = read_rows(spark, input_dir, CREDIT_CARDS).selectExpr("id AS credit_card_id", "true AS is_stored")
+    stored = read_table(spark, input_dir, CREDIT_CARDS)
+    stored_cards = stored.rows.selectExpr("id AS credit_card_id", "true AS is_stored")
     layout = f"{PAYMENT_FEED.ddl}, status string"
     new_cards = job.log("state/new_cards", "id string", ["id"])
     released = job.log("released_payments", layout, ["seq_no"], "received_week")
@@ -71,7 +73,8 @@ def stream_payments_await_cards(
     releases = {"no_card": F.isnull("credit_card_id"), "stored_card": is_stored, "new_card": ~is_stored}
 
     def handle(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        new_cards.append_missing(distinct_keys(rows_of(batch, CARD_FEED).where(feed_card_fault().isNull()), "id"))
+        valid_cards = rows_of(batch, CARD_FEED).where(feed_card_fault(stored.spec).isNull())
+        new_cards.append_missing(distinct_keys(valid_cards, "id"))
         arrived = rows_of(batch, PAYMENT_FEED).where("id IS NOT NULL")
         pending = without_redeliveries(arrived.unionByName(waiting.read(batch_id).drop("status")))
         cards = stored_cards.unionByName(new_cards.read().selectExpr("id AS credit_card_id", "false AS is_stored"))
