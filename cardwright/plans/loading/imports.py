@@ -6,19 +6,30 @@ lines without saying so.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwright.errors import ConstraintViolation
 from cardwright.functions.money import decimals_to_double
 from cardwright.functions.parsing import matches, parse_as
 from cardwright.operators.changes import flag_taken_keys
 from cardwright.operators.integrity import first_that_applies, require_parents
-from cardwright.operators.joins import flag_matches
+from cardwright.operators.joins import salted_lookup
 from cardwright.plans.steps import Step, passed, publish, refused
-from cardwright.sources.catalog import COMPANIES, COMPANY_KEY, COMPANY_LINES, PAYMENT_LINES, PAYMENTS, stored_table
+from cardwright.sources.catalog import (
+    COMPANIES,
+    COMPANY_KEY,
+    COMPANY_LINES,
+    LIMITED_CARDS,
+    PAYMENT_LINES,
+    PAYMENTS,
+    stored_table,
+)
 from cardwright.sources.files import Location
-from cardwright.sources.inputs import Folders, read_table
-from cardwright.sources.scratch import materialize
+from cardwright.sources.inputs import Folders, read_parents, read_table
+from cardwright.sources.scratch import materialize, scratch_scope
 from cardwright.sources.specs import Table, TableSpec
 from cardwright.sources.text_files import read_csv, stage_lines
 from cardwright.sources.workspace import Workspace
@@ -81,9 +92,10 @@ def import_payment_file(spark: SparkSession, input_dir: Folders, output_dir: str
     workspace = Workspace(spark, input_dir, output_dir)
     companies = read_table(spark, input_dir, COMPANIES)
     parsed = materialize(parse_payment_lines(_staged(workspace, PAYMENT_LINES)))
-    flagged = flag_matches(parsed, "company_id", companies.rows.select("id"), "has_company")
-    unknown = F.when(F.col("company_id").isNotNull() & ~F.col("has_company"), "unknown_company")
-    judged = _refuse_duplicates(flagged.withColumn("reason", F.coalesce("reason", unknown)))
+    known = companies.rows.selectExpr("id AS company_id", "true AS has_company")
+    flagged = salted_lookup(parsed, known, ["company_id"], spread_by="line_no")
+    unknown = F.when(F.col("company_id").isNotNull() & F.col("has_company").isNull(), "unknown_company")
+    judged = _refuse_duplicates(materialize(flagged.withColumn("reason", F.coalesce("reason", unknown))))
     require_parents(passed(judged), COMPANY_KEY.column, companies)
     publish(workspace, _import_step("import_payment_file", PAYMENTS, judged))
     return _account(judged, PAYMENTS)
@@ -96,19 +108,38 @@ def load_table(
     *,
     table: str = "credit_cards",
     csv_path: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Create or replace one of the stored tables, from the input folder or from CSV files with a header.
 
-    The load is all or nothing: one row that breaks the declaration leaves any earlier table in place.
+    The load is all or nothing: one row that breaks the declaration leaves any earlier table in place. In CSV
+    files every value must be written exactly as its type demands and keep its length limit, and the parents of
+    enforced foreign keys must be in the input folder. Pass ``multi_line`` if values hold line breaks.
     """
     spec = stored_table(table)
     workspace = Workspace(spark, input_dir, output_dir)
-    if csv_path:
-        workspace.refuse_overlap(csv_path)
-        loaded = Table(spec, read_csv(Location(spark, csv_path), spec.ddl))
-    else:
-        loaded = read_table(spark, input_dir, spec)
-    return decimals_to_double(publish(workspace, Step("load_table", [loaded]))[table])
+    with scratch_scope(spark):
+        if csv_path:
+            workspace.refuse_overlap(csv_path)
+            spec = LIMITED_CARDS if table == LIMITED_CARDS.name else spec
+            loaded = _parse_csv(Location(spark, csv_path), spec, multi_line)
+            parents = read_parents(spark, input_dir, spec)
+            for key in spec.enforced_keys:
+                require_parents(loaded.rows, key.column, parents[key.parent])
+        else:
+            loaded = read_table(spark, input_dir, spec)
+        return decimals_to_double(publish(workspace, Step("load_table", [loaded]))[table])
+
+
+def _parse_csv(files: Location, spec: TableSpec, multi_line: bool) -> Table:
+    """Read the files once, as text, and convert strictly. Spark's reader would take "12,50" for 1250."""
+    texts = read_csv(files, ", ".join(f"`{name}` string" for name in spec.column_names), multi_line)
+    values = {column.name: parse_as(F.col(column.name), column.type, exported=True) for column in spec.columns}
+    unfit = first_that_applies({name: F.col(name).isNotNull() & value.isNull() for name, value in values.items()})
+    parsed = materialize(texts.withColumns({**values, "_unfit": unfit}))
+    if misfits := sorted(parsed.dropna(subset="_unfit").groupBy("_unfit").count().collect()):
+        raise ConstraintViolation("; ".join(f"{spec.name}: unfit_{name} in {count} row(s)" for name, count in misfits))
+    return Table(spec, parsed.drop("_unfit"))
 
 
 def _staged(workspace: Workspace, spec: TableSpec) -> DataFrame:
@@ -122,7 +153,9 @@ def _unquoted(field: Column) -> Column:
 
 
 def _refuse_duplicates(parsed: DataFrame) -> DataFrame:
-    flagged = flag_taken_keys(parsed, "id", "line_no", F.col("reason").isNull())
+    # All malformed lines have a null id, and one line may be repeated any number of times.
+    join = partial(salted_lookup, spread_by="line_no")
+    flagged = flag_taken_keys(parsed, "id", "line_no", F.col("reason").isNull(), join=join)
     return materialize(flagged.withColumn("reason", F.coalesce("reason", F.when(F.col("key_taken"), "duplicate"))))
 
 

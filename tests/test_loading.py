@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import csv
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -11,7 +11,7 @@ import pytest
 from cardwright.errors import ConstraintViolation
 from cardwright.plans.loading.exports import export_card_statements, partition_payments_by_month, read_payments_of_day
 from cardwright.plans.loading.imports import import_company_file, import_payment_file, load_table
-from cardwright.sources.catalog import PAYMENTS
+from cardwright.sources.catalog import PAYMENTS, stored_table
 from cardwright.sources.workspace import read_output
 from tests.support import assert_same_rows, files_in, rows_of, values_of, write_inputs
 
@@ -52,6 +52,47 @@ def test_a_refused_load_leaves_the_earlier_table(spark, sample, tmp_path, output
     assert rows_of(read_output(spark, output, "cardholders")) == [("1", "", "Made-Up", None)]
 
 
+# Made-up rows. The first of each pair loads, and the second is broken on purpose.
+@pytest.mark.parametrize(
+    ("table", "good", "bad", "complaint"),
+    [
+        ("payments", "x1,,,,,,,12.50,", 'x2,,,,,,,"12,50",', "unfit_amount"),
+        ("payments", "x1,,,,,,,1.23,", "x2,,,,,,,1.239,", "unfit_amount"),
+        ("payments", "x1,,b-1,,,,,,", "x2,,b-2,,,,,,", "no row in companies"),
+        ("credit_cards", f"C1,{'X' * 40},0,1,2,1/31/30", f"C2,{'X' * 41},0,1,2,1/31/30", "too_long_iban"),
+    ],
+)
+def test_a_value_that_does_not_fit_refuses_the_whole_load(spark, tmp_path, output, table, good, bad, complaint):
+    store, path = write_inputs(tmp_path / "input", companies=[{"id": "b-1"}]), tmp_path / "rows.csv"
+    path.write_text(f"{','.join(stored_table(table).column_names)}\n{good}\n")
+    load_table(spark, store, output, table=table, csv_path=str(path))
+    earlier = files_in(output)
+    path.write_text(f"{path.read_text()}{bad}\n")
+    with pytest.raises(ConstraintViolation, match=complaint):
+        load_table(spark, store, output, table=table, csv_path=str(path))
+    assert files_in(output) == earlier
+
+
+def test_a_large_file_is_read_by_several_tasks_and_times_may_have_a_fraction(spark, empty, tmp_path, output):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    lines = [f"x{n},,,,1.0E-4,,2020-01-01 10:00:00{'.25' * (n % 2)},," for n in range(3000)]
+    path = tmp_path / "payments.csv"
+    path.write_text("\n".join([",".join(PAYMENTS.column_names), *lines]))
+    loaded = load_table(spark, empty, output, table="payments", csv_path=str(path))
+    expected = [(datetime(2020, 1, 1, 10, 0, 0, micros), 0.0001, 1500) for micros in (0, 250_000)]
+    assert_same_rows(rows_of(loaded.groupBy("paid_at", "lat").count()), expected)
+    assert len(loaded.inputFiles()) >= 3
+
+
+def test_line_breaks_within_values_load_when_asked_for(spark, empty, tmp_path):
+    path = tmp_path / "companies.csv"
+    path.write_text('id,company_name,phone,country,website\nb-1,"Two\nlines",,,\n')
+    loaded = load_table(spark, empty, table="companies", csv_path=str(path), multi_line=True)
+    assert values_of(loaded, "company_name") == ["Two\nlines"]
+    with pytest.raises(Exception, match="MALFORMED"):
+        load_table(spark, empty, table="companies", csv_path=str(path))
+
+
 def test_statement_files_follow_the_row_numbers_in_name_order(spark, awkward, output):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     row_count = export_card_statements(spark, awkward, output).count()
