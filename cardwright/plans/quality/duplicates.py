@@ -14,93 +14,102 @@ from cardwright.functions.parsing import matches
 from cardwright.functions.text import folded
 from cardwright.operators.graph import connected_components, star_edges
 from cardwright.operators.grouping import union_all
-from cardwright.operators.joins import flag_matches, lookup
+from cardwright.operators.joins import lookup
 from cardwright.session import shuffle_width
 from cardwright.sources.catalog import CARDHOLDERS
 from cardwright.sources.inputs import Folders, read_rows
 from cardwright.sources.scratch import materialize
 
-# An address given under more names than this is a filler or an office's, and says nothing about a person.
-NAMES_PER_PERSONAL_MAILBOX = 3
+_NOT_IN_NAMES = r"[^\p{L}\p{M}\p{N}]+"
+# Evidence that also links different people, and so needs a closer look.
+WEAK_EVIDENCE = ("name_only", "shared_mailbox")
 
 
-def match_duplicate_cardholders(spark: SparkSession, input_dir: Folders) -> DataFrame:
+def match_duplicate_cardholders(spark: SparkSession, input_dir: Folders, *, names_per_person: int = 3) -> DataFrame:
     """Group the cardholders that appear to be one person, for review before the migration.
 
     Returns each such cardholder with their group (named after its smallest id), the group's size and the
     evidence, one or more of:
 
-    * same_mailbox: the same personal address, ignoring case, separators and a ``+tag``;
-    * similar_name: names at most one typing error apart, and no addresses that contradict each other;
-    * similar_mailbox: the same name, and different addresses one typing error apart with the same digits.
+    * same_mailbox: the same address, ignoring case, separators and a ``+tag``;
+    * similar_name: names at most one typing error apart, and the same account at any mail provider;
+    * similar_mailbox: the same name, and different addresses one typing error apart with the same digits;
+    * shared_mailbox: an address given under more than ``names_per_person`` names, so perhaps an office's or a filler;
+    * name_only: similar names, of which one has no address that could confirm or contradict the match.
+
+    The last two are weak. ``core_id`` names the part of the group that holds together without them, and is null
+    for a cardholder with no other evidence. Further cardholders can add to a group but never break it up.
     """
     cardholders = read_rows(spark, input_dir, CARDHOLDERS)
     # Variants multiply each row many times, so even a small table is worth spreading over all tasks.
-    people = _comparable(cardholders).repartition(shuffle_width(spark), "id")
-    rules = {
-        "same_mailbox": people.where("mailbox IS NOT NULL").withColumn("key", F.col("mailbox")),
-        "similar_name": _name_keys(people),
-        "similar_mailbox": _mailbox_keys(people),
-    }
-    matched = materialize(
-        union_all(
-            star_edges(keys.selectExpr("id AS node", "key AS link")).select("node", "hub", F.lit(rule).alias("rule"))
-            for rule, keys in rules.items()
-        ).distinct()
-    )
+    people = materialize(_comparable(cardholders)).repartition(shuffle_width(spark), "id")
+    rules = (_same_mailboxes(people, names_per_person), _similar_names(people), _names_only(people), _typos(people))
+    keyed = union_all(rules).select(F.col("id").alias("node"), F.struct("rule", "key").alias("link"))
+    matched = materialize(star_edges(materialize(keyed)).select("node", "hub", "link.rule").distinct())
+
     evidence = matched.groupBy("node").agg(F.array_join(F.sort_array(F.collect_set("rule")), ",").alias("evidence"))
+    cores = connected_components(matched.where(~F.col("rule").isin(*WEAK_EVIDENCE)).drop("rule"))
     return (
-        connected_components(matched.select("node", "hub"))
+        connected_components(matched.drop("rule"))
         .join(evidence, "node")
-        .selectExpr("node AS id", "component AS group_id", "size AS group_size", "evidence")
+        .join(cores.selectExpr("node", "component AS core_id"), "node", "left")
+        .selectExpr("node AS id", "component AS group_id", "size AS group_size", "core_id", "evidence")
         .join(cardholders, "id")
     )
 
 
 def _comparable(cardholders: DataFrame) -> DataFrame:
-    """Each cardholder's id, full name and personal mailbox in a canonical spelling; null where unusable."""
-    first, last = (F.regexp_replace(folded(F.col(part)), r"[^\p{L}\p{N}]+", "") for part in ("first_name", "surname"))
+    """Each cardholder's id, full name and mailbox in a canonical spelling; null where unusable."""
+    first, last = (F.regexp_replace(folded(F.col(part)), _NOT_IN_NAMES, "") for part in ("first_name", "surname"))
     address = F.regexp_replace(folded(F.col("email")), r"\s+at\s+", "@")
     account = F.regexp_replace(F.substring_index(address, "@", 1), r"\+.*|[._-]", "")
     mailbox = F.concat(account, F.lit("@"), F.substring_index(address, "@", -1))
-    people = materialize(
-        cardholders.select(
-            "id",
-            F.when((first != "") & (last != ""), F.concat_ws(" ", first, last)).alias("name"),
-            F.when(matches(address, r"[^@\s]+@[^@\s]+"), mailbox).alias("mailbox"),
-        )
+    return cardholders.select(
+        "id",
+        F.when((first != "") & (last != ""), F.concat_ws(" ", first, last)).alias("name"),
+        F.when(matches(address, r"[^@\s]+@[^@\s]+"), mailbox).alias("mailbox"),
     )
-    names = people.groupBy("mailbox").agg(F.count_distinct("name").alias("names"))
-    shared = names.where(F.col("names") > NAMES_PER_PERSONAL_MAILBOX).select("mailbox")
-    flagged = flag_matches(people, "mailbox", shared, "is_shared")
-    return materialize(flagged.select("id", "name", F.when(~F.col("is_shared"), F.col("mailbox")).alias("mailbox")))
 
 
-def _name_keys(people: DataFrame) -> DataFrame:
-    """The shared variants of names under which no two people have different mail accounts."""
-    variants = people.select("id", _variants("name"), F.substring_index("mailbox", "@", 1).alias("detail"))
-    return _shared_keys(variants, details_differ=False)
+def _same_mailboxes(people: DataFrame, names_per_person: int) -> DataFrame:
+    names = people.groupBy("mailbox").agg(F.count_distinct("name").alias("names"), F.count("*").alias("people"))
+    rule = F.when(F.col("names") > names_per_person, "shared_mailbox").otherwise("same_mailbox")
+    sharing = lookup(people, names.where("people > 1"), ["mailbox"], "inner")
+    return sharing.select("id", rule.alias("rule"), F.col("mailbox").alias("key"))
+
+
+def _similar_names(people: DataFrame) -> DataFrame:
+    """The account is part of the key, so namesakes with other accounts have no say in a match."""
+    people = _sharing(people.withColumn("account", F.substring_index("mailbox", "@", 1)), "account")
+    variants = people.select("id", "account", _variants("name"))
+    return _shared_keys("similar_name", variants.withColumn("key", F.concat_ws("@", "account", "key")), F.lit(True))
 
 
-def _mailbox_keys(people: DataFrame) -> DataFrame:
+def _names_only(people: DataFrame) -> DataFrame:
+    return _shared_keys("name_only", people.select("id", "mailbox", _variants("name")), F.bool_or(F.isnull("mailbox")))
+
+
+def _typos(people: DataFrame) -> DataFrame:
     """The shared variants of namesakes' mailboxes. Digits must agree, since namesakes differ in just those."""
-    namesakes = lookup(people, people.groupBy("name").count().where("count > 1"), ["name"], "left_semi")
-    variants = namesakes.select("id", "name", _variants("mailbox"), F.col("mailbox").alias("detail"))
-    key = F.concat_ws(" ", "name", F.regexp_replace("detail", "[^0-9]", ""), "key")
-    return _shared_keys(variants.withColumn("key", key), details_differ=True)
+    variants = _sharing(people, "name").select("id", "name", "mailbox", _variants("mailbox"))
+    key = F.concat_ws(" ", "name", F.regexp_replace("mailbox", "[^0-9]", ""), "key")
+    mailboxes_differ = F.min(F.xxhash64("mailbox")) != F.max(F.xxhash64("mailbox"))
+    return _shared_keys("similar_mailbox", variants.withColumn("key", key), mailboxes_differ)
+
+
+def _sharing(people: DataFrame, column: str) -> DataFrame:
+    return lookup(people, people.groupBy(column).count().where("count > 1"), [column], "left_semi")
 
 
-def _shared_keys(variants: DataFrame, details_differ: bool) -> DataFrame:
-    """The rows whose key several people have, and whose known details do or don't differ.
+def _shared_keys(rule: str, variants: DataFrame, is_wanted: Column) -> DataFrame:
+    """The id, rule and key of the rows whose key several people have and satisfies the aggregate ``is_wanted``.
 
     Nearly all variants are unique. They are weeded out by their hashes, which are far cheaper to shuffle.
     """
     hashed = variants.withColumn("key_hash", F.struct(F.xxhash64("key"), F.hash("key")))
-    person, detail = F.xxhash64("id"), F.when(F.col("detail").isNotNull(), F.xxhash64("detail"))
-    differ = (F.min(detail) != F.max(detail)).eqNullSafe(True)
-    wanted = (F.min(person) != F.max(person)) & (differ == details_differ)
-    shared = materialize(hashed.groupBy("key_hash").agg(wanted.alias("wanted")).where("wanted"))
-    return materialize(hashed.join(shared, "key_hash", "left_semi").select("id", "key"))
+    is_shared = F.min(F.xxhash64("id")) != F.max(F.xxhash64("id"))
+    shared = materialize(hashed.groupBy("key_hash").agg((is_shared & is_wanted).alias("wanted")).where("wanted"))
+    return hashed.join(shared, "key_hash", "left_semi").select("id", F.lit(rule).alias("rule"), "key")
 
 
 def _variants(column: str) -> Column:

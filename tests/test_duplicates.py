@@ -4,34 +4,51 @@ import random
 import string
 
 from cardwright.plans.quality.duplicates import match_duplicate_cardholders
-from tests.support import assert_same_rows, rows_of, write_inputs
+from tests.support import assert_same_rows, rows_of, values_of, write_inputs
 
-# Made-up people: id, first name, surname and email, then the expected group and evidence.
+# Made-up people: id, first name, surname and email, then the expected group, core and evidence.
 PEOPLE = [
-    ("10", "Ana", "Belhúkal", "ana.belhukal18+shop@a.example", "10", "same_mailbox,similar_name"),
-    ("11", "ANA", "Belhukal", "ANA_BELHUKAL18 at A.EXAMPLE", "10", "same_mailbox,similar_name"),
-    ("12", None, "Married-Name", "anabelhukal18@a.example", "10", "same_mailbox"),
-    ("20", "Yorsab", "Gorjornev", "yorsab30@b.example", "20", "similar_name"),
-    ("21", "Yorsab", "Gorjornve", None, "20", "similar_name"),
-    ("30", "Badu", "Triomvel", "badu.triomvel97@c.example", "30", "similar_mailbox"),
-    ("31", "Badu", "Triomvel", "badu.tromvel97@c.example", "30", "similar_mailbox"),
-    ("40", "Kim", "Common", "kim.common1@d.example", None, None),
-    ("41", "Kim", "Common", "kim.common2@d.example", None, None),
-    ("42", "Kim", "Common", "", None, None),
-    ("50", None, "", "", None, None),
-    ("51", None, "", "", None, None),
-    *((name, name, name[::-1], "none@e.example", None, None) for name in ["Ulf", "Mira", "Otto", "Zed"]),
+    ("10", "Ana", "Belhúkal", "ana.belhukal18+shop@a.example", "10", "10", "same_mailbox,similar_name"),
+    ("11", "ANA", "Belhukal", "ANA_BELHUKAL18 at A.EXAMPLE", "10", "10", "same_mailbox,similar_name"),
+    ("12", None, "Married-Name", "anabelhukal18@a.example", "10", "10", "same_mailbox"),
+    ("20", "Yorsab", "Gorjornev", "yorsab30@b.example", "20", None, "name_only"),
+    ("21", "Yorsab", "Gorjornve", None, "20", None, "name_only"),
+    ("30", "Badu", "Triomvel", "badu.triomvel97@c.example", "30", "30", "similar_mailbox"),
+    ("31", "Badu", "Triomvel", "badu.tromvel97@c.example", "30", "30", "similar_mailbox"),
+    ("40", "Kim", "Common", "kim.common1@d.example", None, None, None),
+    ("41", "Kim", "Common", "kim.common2@d.example", None, None, None),
+    ("50", None, "", "", None, None, None),
+    ("51", None, "", "", None, None, None),
+    ("70", "William", "Jones", "wj@e.example", "70", None, "shared_mailbox"),
+    ("71", "Bill", "Jones", "wj@e.example", "70", None, "shared_mailbox"),
+    ("72", "W.", "Jones", "wj@e.example", "70", None, "shared_mailbox"),
+    ("73", "Willy", "Jones", "wj@e.example", "70", None, "shared_mailbox"),
 ]
 
 
-def test_registrations_of_one_person_are_grouped_and_namesakes_and_fillers_are_not(spark, tmp_path):
-    cardholders = [dict(zip(("id", "first_name", "surname", "email"), person)) for person in PEOPLE]
+def as_cardholders(people):
+    return [dict(zip(("id", "first_name", "surname", "email"), person)) for person in people]
+
+
+def test_registrations_of_one_person_are_grouped_with_their_evidence_and_namesakes_are_not(spark, tmp_path):
     groups = [person[4] for person in PEOPLE]
-    expected = [(key, group, groups.count(group), evidence, *rest) for key, *rest, group, evidence in PEOPLE if group]
-    matched = match_duplicate_cardholders(spark, write_inputs(tmp_path, cardholders=cardholders))
+    expected = [
+        (key, group, groups.count(group), core, evidence, *rest)
+        for key, *rest, group, core, evidence in PEOPLE
+        if group
+    ]
+    matched = match_duplicate_cardholders(spark, write_inputs(tmp_path, cardholders=as_cardholders(PEOPLE)))
     assert_same_rows(rows_of(matched), expected)
 
 
+def test_unrelated_namesakes_never_remove_a_match(spark, tmp_path):
+    people = [*PEOPLE, ("60", "Pia", "Novak", "pn@home.example", "60"), ("61", "Pia", "Novak", "pn@work.example", "60")]
+    namesakes = [(f"x{n}", first, last, f"other{n}@f.example") for n, (_, first, last, *_) in enumerate(people)]
+    matched = match_duplicate_cardholders(spark, write_inputs(tmp_path, cardholders=as_cardholders(people + namesakes)))
+    assert {(person[0], person[4]) for person in people if person[4]} <= set(rows_of(matched, "id", "group_id"))
+    assert values_of(matched.where("core_id IS NOT NULL"), "id") == ["10", "11", "12", "30", "31", "60", "61"]
+
+
 def test_planted_second_registrations_are_all_found_and_nothing_else(spark, tmp_path):
     generator = random.Random(5)
 
