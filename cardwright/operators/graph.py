@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwright.operators.grouping import union_all
-from cardwright.operators.joins import distinct_keys, flag_matches, lookup
+from cardwright.operators.joins import lookup
 from cardwright.session import shuffle_width
 from cardwright.sources.scratch import Scratch, materialize
 
@@ -63,23 +63,20 @@ def hops_from(sources: DataFrame, memberships: DataFrame) -> DataFrame:
     """The fewest steps from any source to each node that can be reached: node and hops.
 
     ``memberships`` are distinct ``(node, link)`` rows, and nodes that share a link are one step apart. The
-    search goes from nodes to links and back, and on until no new node is found. Each pass drops the links
-    that it has crossed, so a long tail is followed without reading the whole graph again.
+    search goes from nodes to links and back, and on until no new node is found. The graph is written once,
+    and each pass writes only its ring of new nodes: the neighbours of the last ring that are not in the last two.
     """
     with Scratch(sources.sparkSession) as scratch:
         memberships = scratch.keep(memberships.toDF("node", "link"))
         shared_links = memberships.groupBy("link").count().where("count > 1")
-        uncrossed = scratch.keep(lookup(memberships, shared_links, ["link"], "left_semi"))
-        rings = [sources.toDF("node")]
-        while True:
-            reached = lookup(uncrossed, rings[-1].distinct(), ["node"], "left_semi")
-            marked = scratch.keep(flag_matches(uncrossed, "link", distinct_keys(reached, "link"), "crossed"))
-            rings.append(marked.where("crossed").select("node"))
-            if rings[-1].isEmpty():
-                break
-            uncrossed = marked.where("NOT crossed").drop("crossed")
-        visits = union_all(ring.withColumn("hops", F.lit(hops)) for hops, ring in enumerate(rings))
-        return materialize(visits.groupBy("node").agg(F.min("hops").alias("hops")))
+        edges = scratch.keep(lookup(memberships, shared_links, ["link"], "left_semi"))
+        rings = [scratch.keep(sources.toDF("node").distinct())]
+        while not rings[-1].isEmpty():
+            # Written tables tell Spark their size, so a small ring is looked up without shuffling the edges.
+            links = scratch.keep(edges.join(rings[-1], "node", "left_semi").select("link").distinct())
+            neighbours = edges.join(links, "link", "left_semi").select("node").distinct()
+            rings.append(scratch.keep(neighbours.join(union_all(rings[-2:]), "node", "left_anti")))
+        return materialize(union_all(ring.withColumn("hops", F.lit(hops)) for hops, ring in enumerate(rings)))
 
 
 def bipartite_page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -1,12 +1,15 @@
 """Exact nearest neighbours among sets, by Jaccard overlap.
 
 Items are compared only through members that they share. That alone would be quadratic in the items of
-a hub, a member that belongs to a large part of all sets, so hubs never pair items:
+a hub, a member that belongs to a large part of all sets, so hubs are treated apart:
 
 * Each item carries its hubs as a bit mask. For two items that meet through an ordinary member, the
   shared hubs are counted from the masks.
-* Among items that share only hubs with a given item, and equally many, the smallest sets overlap it
-  most. The best few are found once per distinct mask, and no other such item can reach the top.
+* Sharing only hubs, an item can overlap another by at most the hubs' share of its own set. It needs no
+  further search if its k-th best overlap is already higher.
+* The other items are searched once per distinct mask and size, against the k + 1 smallest items of each
+  mask. Masks are compared in tiles, in memory, and only each row's best few leave a tile. In the worst
+  case, where all masks differ, these bit operations are still quadratic in the number of items.
 
 Nothing is capped or sampled; the result equals that of comparing every item with every other.
 """
@@ -15,7 +18,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cardwright.operators.joins import lookup
@@ -26,6 +31,7 @@ from cardwright.sources.scratch import materialize
 MAX_HUBS = 63
 HUB_DEGREE = 256
 TILE_SIDE = 128
+MASK_TILE_SIDE = 1536
 
 
 def top_overlaps(memberships: DataFrame, k: int, min_shared: int, hub_degree: int = HUB_DEGREE) -> DataFrame:
@@ -41,13 +47,16 @@ def top_overlaps(memberships: DataFrame, k: int, min_shared: int, hub_degree: in
     items = materialize(memberships.groupBy("item").agg(F.count("*").alias("size"), F.bit_or("hub_bit").alias("mask")))
 
     pairs = _through_ordinary_members(memberships.where("hub_bit = 0"), items, degrees, min_shared)
+    closest = _closest(pairs, ["item"], k)
     if len(hubs) >= min_shared:
+        closest = materialize(closest)
+        to_beat = closest.where(F.col("rank") == k).select("item", "overlap")
+        may_gain = F.bit_count("mask") / F.col("size") >= F.coalesce("overlap", F.lit(0))
+        seekers = items.join(to_beat, "item", "left").where(may_gain).drop("overlap")
+        pairs = closest.unionByName(_best_through_hubs(seekers, items, k, min_shared))
         # A pair found both ways has its full count in the row from the ordinary members.
-        pairs = pairs.unionByName(_best_through_hubs(items, len(hubs), k, min_shared))
-        pairs = pairs.groupBy("item", "other", "sizes").agg(F.max("shared").alias("shared"))
-
-    scored = pairs.withColumn("overlap", F.col("shared") / (F.col("sizes") - F.col("shared")))
-    return _best(scored, ["item"], [F.desc("overlap"), "other"], k).select("item", "other", "rank", "shared", "overlap")
+        closest = _closest(pairs.groupBy("item", "other", "sizes").agg(F.max("shared").alias("shared")), ["item"], k)
+    return closest.select("item", "other", "rank", "shared", "overlap")
 
 
 def _through_ordinary_members(ordinary: DataFrame, items: DataFrame, degrees: DataFrame, min_shared: int) -> DataFrame:
@@ -69,24 +78,39 @@ def _through_ordinary_members(ordinary: DataFrame, items: DataFrame, degrees: Da
     )
 
 
-def _best_through_hubs(items: DataFrame, hub_count: int, k: int, min_shared: int) -> DataFrame:
-    """For each item and each number of shared hubs, the smallest other items that share that many."""
-    items = items.where(F.bit_count("mask") >= min_shared)
-    masks = items.select("mask").distinct()
-    masks_by_hub = masks.select(F.explode(F.sequence(F.lit(0), F.lit(hub_count - 1))).alias("member"), "mask")
-    masks_by_hub = masks_by_hub.where(F.bit_get("mask", "member") == 1).toDF("member", "entry")
-    related = (
-        _pairs_in_tiles(masks_by_hub, masks_by_hub.groupBy("member").agg(F.count("*").alias("degree")))
-        .select(F.col("a").alias("mask"), F.col("b").alias("other_mask"), _shared_hubs("a", "b").alias("shared"))
-        .where(F.col("shared") >= min_shared)
-        .distinct()
-    )
-    # One more than k, since an item may find itself among the smallest.
-    smallest_first = ["other_size", "other"]
-    others = _best(items.toDF("other", "other_size", "other_mask"), ["other_mask"], smallest_first, k + 1)
-    offers = _best(related.join(others, "other_mask"), ["mask", "shared"], smallest_first, k + 1)
-    candidates = lookup(items, offers, ["mask"], "inner").where("item != other")
-    return candidates.select("item", "other", (F.col("size") + F.col("other_size")).alias("sizes"), "shared")
+def _best_through_hubs(seekers: DataFrame, items: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """For each seeker, the best others by shared hubs alone. One more than ``k``, since it may find itself."""
+    has_enough = F.bit_count("mask") >= min_shared
+    seekers = materialize(seekers.where(has_enough))
+    profiles = materialize(seekers.select("mask", "size").distinct())
+    others = materialize(_best(items.where(has_enough), ["mask"], ["size", "item"], k + 1).drop("rank"))
+    rows, columns = (side.count() // MASK_TILE_SIDE + 1 for side in (profiles, others))
+
+    def tiled(side: DataFrame, own: str, own_count: int, facing: str, facing_count: int) -> GroupedData:
+        side = side.withColumn(own, F.pmod(F.hash(*side.columns), own_count))
+        side = side.withColumn(facing, F.explode(F.sequence(F.lit(0), F.lit(facing_count - 1))))
+        return side.repartition(shuffle_width(side.sparkSession), "row", "column").groupBy("row", "column")
+
+    def best_in_tile(mine: pa.Table, theirs: pa.Table) -> pa.Table:
+        theirs = theirs.sort_by("item")
+        shared = np.bitwise_count(mine["mask"].to_numpy()[:, None] & theirs["mask"].to_numpy())
+        sizes = mine["size"].to_numpy()[:, None] + theirs["size"].to_numpy()
+        scores = np.where(shared >= min_shared, shared / (sizes - shared), 0)
+        best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
+        row, place = np.nonzero(np.take_along_axis(scores, best, axis=1))
+        pair = row, best[row, place]
+        found = {"other": theirs["item"].take(pair[1]), "sizes": sizes[pair], "shared": shared[pair].astype(np.int64)}
+        return pa.table({"mask": mine["mask"].take(row), "size": mine["size"].take(row), **found})
+
+    layout = f"mask long, size long, other {dict(items.dtypes)['item']}, sizes long, shared long"
+    tiles = tiled(profiles, "row", rows, "column", columns).cogroup(tiled(others, "column", columns, "row", rows))
+    offers = _closest(tiles.applyInArrow(best_in_tile, layout), ["mask", "size"], k + 1)
+    return lookup(seekers, offers, ["mask", "size"], "inner").where("item != other").drop("mask", "size")
+
+
+def _closest(pairs: DataFrame, group: Sequence[str], k: int) -> DataFrame:
+    scored = pairs.withColumn("overlap", F.col("shared") / (F.col("sizes") - F.col("shared")))
+    return _best(scored, group, [F.desc("overlap"), "other"], k)
 
 
 def _pairs_in_tiles(entries: DataFrame, degrees: DataFrame) -> DataFrame:

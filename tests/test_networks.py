@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from cardwright.operators import overlap
@@ -60,6 +61,7 @@ def test_page_rank_equals_updating_every_node_at_once(spark, iterations):
 def test_overlaps_equal_comparing_all_sets(spark, monkeypatch, hub_degree, max_hubs, min_shared):
     monkeypatch.setattr(overlap, "MAX_HUBS", max_hubs)
     monkeypatch.setattr(overlap, "TILE_SIDE", 16)
+    monkeypatch.setattr(overlap, "MASK_TILE_SIDE", 40)
     generator, sets = random.Random(2), defaultdict(set)
     for member, degree in enumerate([120, 90, 70, 60, 40, 30] + [generator.randint(1, 5) for _ in range(90)]):
         for item in generator.sample(range(120), degree):
@@ -73,3 +75,22 @@ def test_overlaps_equal_comparing_all_sets(spark, monkeypatch, hub_degree, max_h
 
     rows = spark.createDataFrame([(item, member) for item in sets for member in sets[item]], "item string, member long")
     assert_same_rows(rows_of(overlap.top_overlaps(rows, 5, min_shared, hub_degree)), expected)
+
+
+def test_forty_hubs_over_thousands_of_items_shuffle_only_a_few_pairs_per_item(spark, monkeypatch):
+    item_count, ranked_pairs, closest = 4000, [], overlap._closest
+    belongs = np.random.default_rng(0).random((item_count, 40)) < 0.6
+
+    def count_and_rank(pairs, *arguments):
+        ranked_pairs.append(pairs.count())
+        return closest(pairs, *arguments)
+
+    monkeypatch.setattr(overlap, "_closest", count_and_rank)
+    rows = spark.createDataFrame(np.argwhere(belongs).tolist(), "item long, member long")
+    found = rows_of(overlap.top_overlaps(rows, 5, 2), "item", "other", "rank")
+    assert max(ranked_pairs) <= 18 * item_count
+
+    shared = belongs.astype(float) @ belongs.T
+    scores = shared / (shared.diagonal() + shared.diagonal()[:, None] - shared) - np.eye(item_count)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :5]
+    assert_same_rows(found, [(item, int(other), place + 1) for (item, place), other in np.ndenumerate(best)])
