@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Iterator
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from cardwright.functions.outcomes import is_reported_late
+from cardwright.functions.times import midnight, week_of
 from cardwright.operators.grouping import union_all, without_redeliveries
-from cardwright.operators.joins import sharing_key
-from cardwright.plans.entities import latest_corrections, unusable_corrections
+from cardwright.plans.entities import has_usable_iban, unusable_corrections
 from cardwright.sources.catalog import CARD_CORRECTIONS, CREDIT_CARDS, PAYMENT_FEED
-from cardwright.sources.inputs import Folders, read_rows
+from cardwright.sources.inputs import Folders
+from cardwright.sources.outputs import AppendOnlyTable
 from cardwright.sources.parquet import no_rows
 from cardwright.sources.scratch import Scratch
-from cardwright.streaming.feeds import CATCH_UP, Pace, StreamJob, distinct_events
+from cardwright.streaming.feeds import CATCH_UP, Pace, StreamJob, dates_in, distinct_events
 
 _IS_CARD_EVENT = "id IS NOT NULL AND credit_card_id IS NOT NULL AND paid_at IS NOT NULL"
+_SESSION_STATE = "starts array<long>, ends array<long>, counts array<long>"
 
 
 def stream_card_corrections(
@@ -25,27 +33,37 @@ def stream_card_corrections(
 ) -> DataFrame:
     """Merge account-number corrections into the table corrected_cards as they arrive.
 
-    Each card remembers which correction it carries, so an old one that arrives late never undoes a newer
-    one. Unusable corrections are appended to refused_corrections, once each.
+    Spark's state, which the stored cards fill once, holds each card with its latest correction, so an old one
+    that arrives late never undoes a newer one. Unusable corrections are appended to refused_corrections, once each.
     """
     job = StreamJob(spark, input_dir, output_dir, pace)
-    stored = read_rows(spark, input_dir, CREDIT_CARDS)
-    uncorrected = union_all([stored, no_rows(spark, "corrected_at timestamp_ntz, last_seq_no bigint")])
-    cards = job.table("corrected_cards", uncorrected)
-    quarantine = job.log("refused_corrections", f"{CARD_CORRECTIONS.ddl}, reason string", ["seq_no"])
-
-    def handle(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        quarantine.append_missing(without_redeliveries(unusable_corrections(batch, stored)))
-        corrected = (
-            cards.read(batch_id)
-            .drop("iban")
-            .join(latest_corrections(batch), "id")
-            .where(F.struct("received_at", "seq_no") > F.struct("corrected_at", "last_seq_no"))
-            .withColumns({"corrected_at": F.col("received_at"), "last_seq_no": F.col("seq_no")})
-        )
-        cards.merge(batch_id, scratch.keep(corrected.select(cards.columns)), ["id"])
+    stored, feed = job.seed(CREDIT_CARDS), job.feed(CARD_CORRECTIONS)
+    provenance = no_rows(spark, "corrected_at timestamp_ntz, last_seq_no bigint")
+    cards = job.table("corrected_cards", union_all([no_rows(spark, stored.schema), provenance]))
+    quarantine = job.log("refused_corrections", f"{CARD_CORRECTIONS.ddl}, reason string", ["seq_no"], "received_week")
+
+    # A correction updates its card's row, whose ``item`` is null, and has a row of its own to be judged by.
+    offers = feed.withColumn("item", F.explode(F.array(F.lit(None), "seq_no")))
+    counts = F.col("item").isNotNull() | has_usable_iban()
+    latest = F.max(F.when(counts, F.struct("received_at", "seq_no", "iban")))
+    states = (
+        union_all([stored.select(F.col("id").alias("credit_card_id"), F.struct("*").alias("card")), offers])
+        .groupBy("credit_card_id", "item")
+        .agg(F.max("card").alias("card"), latest.alias("latest"))
+    )
 
-    job.run("corrected_cards", job.feed(CARD_CORRECTIONS), handle)
+    def handle(changed: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        touched = changed.where("card IS NOT NULL").select("card.*", "latest")
+        corrections = changed.where("item IS NOT NULL").select("credit_card_id", "latest.*")
+        _append_by_week(quarantine, unusable_corrections(corrections, touched), corrections)
+        corrected = {
+            "iban": F.coalesce("latest.iban", "iban"),
+            "corrected_at": F.col("latest.received_at"),
+            "last_seq_no": F.col("latest.seq_no"),
+        }
+        cards.merge(batch_id, touched.withColumns(corrected).drop("latest"), ["id"])
+
+    job.run("corrected_cards", states, handle, stateful=True)
     return cards.read().select("id", "iban", "corrected_at", "last_seq_no")
 
 
@@ -67,7 +85,7 @@ def stream_card_velocity(
     job = StreamJob(spark, input_dir, output_dir, pace)
     alert_layout = "credit_card_id string, window_start timestamp_ntz, payment_count bigint"
     alerts = job.table("velocity_alerts", no_rows(spark, alert_layout))
-    late = job.log("late_payments", PAYMENT_FEED.ddl, ["seq_no"])
+    late = job.log("late_payments", PAYMENT_FEED.ddl, ["seq_no"], "received_week")
 
     feed = job.feed(PAYMENT_FEED)
     window = F.window("paid_at", f"{window_minutes} minutes", f"{slide_minutes} minutes")
@@ -84,7 +102,7 @@ def stream_card_velocity(
         alerts.merge(batch_id, changed, ["credit_card_id", "window_start"])
 
     def set_aside(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        late.append_missing(without_redeliveries(batch))
+        _append_by_week(late, without_redeliveries(batch), batch)
 
     job.start("late_payments", feed.where(is_reported_late()), set_aside)
     job.run("velocity_alerts", bursts, raise_alerts, stateful=True)
@@ -101,45 +119,64 @@ def stream_card_sessions(
 ) -> DataFrame:
     """Keep the table card_sessions: each card's runs of payments that are at most ``gap_minutes`` apart.
 
-    A late payment can bridge two sessions of any age. Each batch therefore replaces all sessions of its
-    cards, and the table never holds a session that has since been joined to another.
+    A late payment can bridge two sessions of any age. Spark's state therefore holds each card's sessions, a batch
+    replaces all those of its cards, and the table never holds a session that has since been joined to another.
     """
     job = StreamJob(spark, input_dir, output_dir, pace)
-    layout = "credit_card_id string, session_start timestamp_ntz, session_end timestamp_ntz, event_count bigint"
-    sessions = job.table("card_sessions", no_rows(spark, layout))
+    events = job.feed(PAYMENT_FEED).where(_IS_CARD_EVENT).select("credit_card_id", "id", "paid_at")
+    extended = running_sessions(distinct_events(events), timedelta(minutes=gap_minutes))
+    sessions = job.table("card_sessions", no_rows(spark, extended.schema))
 
-    def handle(new_events: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        affected = sharing_key(sessions.read(batch_id), new_events, "credit_card_id")
-        extended = scratch.keep(extend_sessions(affected, new_events, gap_minutes))
-        sessions.merge(batch_id, extended, ["credit_card_id"])
+    def handle(changed: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        sessions.merge(batch_id, changed, ["credit_card_id"])
 
-    events = job.feed(PAYMENT_FEED).where(_IS_CARD_EVENT).select("credit_card_id", "id", "paid_at")
-    job.run("card_sessions", distinct_events(events), handle, stateful=True)
+    job.run("card_sessions", extended, handle, stateful=True)
     return sessions.read()
 
 
-def extend_sessions(sessions: DataFrame, events: DataFrame, gap_minutes: int) -> DataFrame:
-    """The sessions that result from adding new events to known sessions.
+def running_sessions(events: DataFrame, gap: timedelta) -> DataFrame:
+    """Per batch of a stream of distinct events, all sessions so far of the cards in it.
 
-    Events within one clock interval of the gap's length belong together and are aggregated first. The
-    calendar then bounds a card's rows in the window, however many payments it has.
+    Events within one clock interval of the gap's length belong together and are aggregated before the shuffle.
+    The calendar then bounds a card's state, however many payments it has.
     """
-    intervals = events.groupBy("credit_card_id", F.window("paid_at", f"{gap_minutes} minutes")).agg(
-        F.min("paid_at").alias("session_start"),
-        F.max("paid_at").alias("session_end"),
-        F.count("*").alias("event_count"),
-    )
-    in_time = Window.partitionBy("credit_card_id").orderBy("session_start")
-    reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    epoch, microsecond = midnight(date(1970, 1, 1)), timedelta(microseconds=1)
+    longest_gap = gap // microsecond
+    layout = StructType.fromDDL("credit_card_id string, moment_min long, moment_max long, moment_count long")
+
+    def into_intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            intervals = pa.table(batch).group_by(["credit_card_id", "interval"], use_threads=False)
+            spans = intervals.aggregate([("moment", figure) for figure in ("min", "max", "count")])
+            yield from spans.drop_columns("interval").to_batches()
+
+    def extend(card: tuple[str], arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        spans = np.array(state.get if state.exists else [[], [], []], np.int64)
+        for intervals in arrived:
+            spans = np.hstack([spans, intervals.to_numpy()[:, 1:].T.astype(np.int64)])
+            starts, ends, counts = spans[:, spans[0].argsort()]
+            opens = np.flatnonzero(np.append(True, starts[1:] - np.maximum.accumulate(ends)[:-1] > longest_gap))
+            spans = np.array([starts[opens], np.maximum.reduceat(ends, opens), np.add.reduceat(counts, opens)])
+        state.update(tuple(spans.tolist()))
+        yield pd.DataFrame(dict(zip(layout.names, [card[0], *spans])))
+
+    moment = ((F.col("paid_at") - epoch).cast("decimal(18,6)") * 1_000_000).cast("long")
+    interval = moment - F.pmod(moment, longest_gap)
     return (
-        sessions.unionByName(intervals.drop("window"))
-        .withColumn("opens", F.col("session_start") - reached > F.lit(timedelta(minutes=gap_minutes)))
-        .withColumn("session_no", F.count_if("opens").over(in_time))
-        .groupBy("credit_card_id", "session_no")
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.sum("event_count").alias("event_count"),
+        events.select("credit_card_id", moment.alias("moment"), interval.alias("interval"))
+        .mapInArrow(into_intervals, layout)
+        .groupBy("credit_card_id")
+        .applyInPandasWithState(extend, layout, _SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
+        .select(
+            "credit_card_id",
+            (epoch + F.lit(microsecond) * F.col("moment_min")).alias("session_start"),
+            (epoch + F.lit(microsecond) * F.col("moment_max")).alias("session_end"),
+            F.col("moment_count").alias("event_count"),
         )
-        .drop("session_no")
     )
+
+
+def _append_by_week(log: AppendOnlyTable, rows: DataFrame, batch: DataFrame) -> None:
+    """Append some rows of a batch, looking for earlier copies only in the weeks in which the batch was received."""
+    rows, batch = (part.withColumn("received_week", week_of("received_at")) for part in (rows, batch))
+    log.append_missing(rows, dates_in(batch, "received_week"))

@@ -10,15 +10,17 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardwright.errors import Refusal
 from cardwright.operators.grouping import union_all
 from cardwright.session import temporary_settings
 from cardwright.sources.files import Location
-from cardwright.sources.inputs import Folders, locate, read_rows
+from cardwright.sources.inputs import Folders, locate, read_rows, read_table
 from cardwright.sources.outputs import AppendOnlyTable
 from cardwright.sources.scratch import Scratch
 from cardwright.sources.specs import TableSpec
@@ -83,6 +85,21 @@ class StreamJob:
             reader.option("maxFilesPerTrigger", self._pace.files_per_batch or _batch_size(len(files)))
         return reader.parquet(str(source))
 
+    def seed(self, spec: TableSpec) -> DataFrame:
+        """A stored table as a stream that delivers it whole in the first batch, to fill Spark's state once."""
+        spark, input_dir = self._workspace.spark, self._workspace.input_dir
+        source, _ = locate(spark, input_dir, spec)
+        receipt = self._workspace.folder / f"seeds/{spec.name}"
+        if not receipt.exists():
+            receipt.create_text(str(source))
+        elif receipt.read_text() != str(source):
+            raise Refusal(f"this stream began from {receipt.read_text()}; use a new output folder for {source}")
+        self._backlog_bytes += source.size()
+        # Spark streams a single file only if a pattern names it.
+        folder, _, name = str(source).rpartition("/")
+        path = str(source) if source.is_folder() else f"{folder}/{{{name}}}"
+        return spark.readStream.schema(read_table(spark, input_dir, spec).spec.ddl).parquet(path)
+
     def feeds(self, *specs: TableSpec) -> DataFrame:
         """Several feeds as one stream. :func:`rows_of` takes a batch of it apart again."""
         return union_all(self.feed(spec).withColumn("feed", F.lit(spec.name)) for spec in specs)
@@ -156,6 +173,33 @@ def distinct_events(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema).dropDuplicates()
 
 
+def revisions(stream: DataFrame) -> DataFrame:
+    """Per batch, each ``id`` whose row with the highest ``seq_no`` has changed: structs ``new`` and ``old``, or null.
+
+    A null seq_no is lower than any other, and rows without an id are ignored. Spark's state holds an id's rows
+    with the batch that brought them. Thinning before and after the shuffle leaves about one per id and batch.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            newest_first = batch.sort_by([("seq_no", "descending")])
+            _, firsts = np.unique(newest_first["id"].dictionary_encode().indices, return_index=True)
+            yield newest_first.take(firsts)
+
+    rows = stream.where("id IS NOT NULL").mapInArrow(thin, stream.schema)
+    rows = rows.repartition("id").mapInArrow(thin, stream.schema)
+    # In a stream, the current timestamp is that of the batch and stays the same when the batch is replayed.
+    version = F.struct("seq_no", *stream.drop("id", "seq_no").columns, F.current_timestamp().alias("batch"))
+    earlier = F.filter("versions", lambda held: held["batch"] != F.current_timestamp())
+    return (
+        rows.withColumn("version", version)
+        .groupBy("id")
+        .agg(F.collect_list("version").alias("versions"))
+        .select("id", F.array_max("versions").alias("new"), F.array_max(earlier).alias("old"))
+        .where("old IS NULL OR NOT new.seq_no <=> old.seq_no")
+    )
+
+
 def dates_in(rows: DataFrame, column: str) -> list[str]:
     """The distinct values of a date column, which the calendar keeps few, as partition folders spell them."""
     return [day for (day,) in rows.select(column).distinct().select(F.col(column).cast("string")).collect()]

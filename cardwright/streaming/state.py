@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame
 from cardwright.operators.changes import apply_patches
 from cardwright.sources.outputs import VersionedTable
 
-# Below this size, rewriting a table costs no more than patching it and leaves one plain folder.
-SMALL_TABLE_BYTES = 16 * 2**20
 # Patches are folded into the table before there are more than this, or they outgrow this share of it.
 MAX_PATCHES = 32
 MAX_PATCH_SHARE = 0.5
@@ -41,15 +39,15 @@ class StreamTable:
     def merge(self, batch_id: int, rows: DataFrame, key: Sequence[str]) -> None:
         """Let ``rows`` take the place of all stored rows with their keys.
 
-        A large table gets only a patch with these rows, so that a batch's writes follow its own size.
+        Only these rows are written, as a patch, until the patches have grown enough to pay for a rewrite.
         """
         if self._is_worth_patching(batch_id):
-            self._table.write_patch(rows.select(self.columns), key, batch_id)
+            self._table.write_patch(rows.select(self.columns).sortWithinPartitions(*key), key, batch_id)
         else:
-            self.replace(batch_id, apply_patches(self.read(batch_id), [rows], key))
+            self.replace(batch_id, apply_patches(self.read(batch_id), [rows], key).sortWithinPartitions(*key))
 
     def _is_worth_patching(self, batch_id: int) -> bool:
         if self._table.latest(batch_id) is None:
             return False
         *patches, size = (layer.folder.size() for layer in self._table.layers(batch_id))
-        return size > SMALL_TABLE_BYTES and len(patches) < MAX_PATCHES and sum(patches) < MAX_PATCH_SHARE * size
+        return len(patches) < MAX_PATCHES and sum(patches) < MAX_PATCH_SHARE * size

@@ -1,7 +1,7 @@
 """Streams that keep the sales reports current.
 
-A batch looks up its own ids in what came before, which shuffles none of that as long as the batch is small,
-and adjusts the stored totals by the difference.
+What is known about each payment lives in Spark's state store, which the stored payments fill once. A later
+batch touches only the state of its own ids and writes only the totals that it changes.
 """
 
 from __future__ import annotations
@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 from cardwright.functions.money import decimals_to_double, reported_mean
 from cardwright.functions.outcomes import is_accepted, is_reported_late
 from cardwright.operators.grouping import union_all
-from cardwright.operators.joins import sharing_key
+from cardwright.operators.joins import distinct_keys, within_key_range
 from cardwright.operators.totals import amount_totals, revised_totals
-from cardwright.plans.entities import latest_versions, with_company
+from cardwright.plans.entities import with_company
 from cardwright.plans.reports import defaults, sales
 from cardwright.sources.catalog import COMPANIES, PAYMENT_FEED, PAYMENTS
 from cardwright.sources.inputs import Folders, read_rows
 from cardwright.sources.parquet import no_rows
 from cardwright.sources.scratch import Scratch
-from cardwright.streaming.feeds import CATCH_UP, Pace, StreamJob
-from cardwright.streaming.state import StreamTable
+from cardwright.streaming.feeds import CATCH_UP, Pace, StreamJob, distinct_events, revisions
 
 
 def stream_daily_sales(
@@ -39,14 +38,14 @@ def stream_daily_sales(
         return feed.select("id", "seq_no", day, "amount", late)
 
     nothing = as_sales(no_rows(spark, PAYMENT_FEED.ddl))
-    versions = job.table("state/daily_sales", nothing)
     days = job.table("daily_sales", amount_totals(nothing, ["date"], late_count=F.col("late")))
 
-    def handle(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        added, replaced = _revise(versions, versions.read(batch_id), as_sales(batch), batch_id, scratch)
+    # The calendar keeps this table small enough to be rewritten by every batch.
+    def handle(revised: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        added, replaced = _added_and_replaced(revised)
         days.replace(batch_id, revised_totals(days.read(batch_id), ["date"], added, replaced, late_count=F.col("late")))
 
-    job.run("daily_sales", job.feed(PAYMENT_FEED), handle)
+    job.run("daily_sales", revisions(as_sales(job.feed(PAYMENT_FEED))), handle, stateful=True)
     return days.read().selectExpr("date", "payment_count", "CAST(total_amount AS DOUBLE) AS total_sales", "late_count")
 
 
@@ -56,28 +55,35 @@ def stream_marketing_view(
     """Keep the table marketing current: each company's contacts and its number and mean of accepted payments.
 
     It starts from the stored payments. The latest version of a streamed payment replaces the stored one or is added.
+    A company that loses all its accepted payments stays in the table with a count of 0, but is not returned.
     """
     job = StreamJob(spark, input_dir, output_dir, pace)
-    companies = read_rows(spark, input_dir, COMPANIES).withColumnRenamed("phone", "phone_number")
-    contacts = ("company_name", "phone_number", "country")
-
-    def as_marketing(totals: DataFrame) -> DataFrame:
-        average = reported_mean(F.col("total_amount"), F.col("amount_count"))
-        return with_company(totals, companies, *contacts).withColumn("average", average)
-
-    stored = read_rows(spark, input_dir, PAYMENTS).where(is_accepted())
-    stored = stored.selectExpr("id", "CAST(NULL AS BIGINT) AS seq_no", "company_id", "amount", "declined")
-    versions = job.table("state/marketing", stored.limit(0))
-    marketing = job.table("marketing", as_marketing(amount_totals(stored, ["company_id"])))
-
-    def handle(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        revised = _revise(versions, stored.unionByName(versions.read(batch_id)), batch, batch_id, scratch)
-        added, replaced = (rows.where(is_accepted()) for rows in revised)
-        totals = revised_totals(marketing.read(batch_id), ["company_id"], added, replaced)
-        marketing.replace(batch_id, as_marketing(totals))
+    contacts = read_rows(spark, input_dir, COMPANIES).selectExpr(
+        "id AS company_id", "company_name", "phone AS phone_number", "country"
+    )
+
+    def as_marketing(companies: DataFrame, totals: DataFrame) -> DataFrame:
+        figures = companies.join(totals, "company_id", "left").fillna(0, ["payment_count", "amount_count"])
+        return figures.withColumn("average", reported_mean(F.col("total_amount"), F.col("amount_count")))
+
+    nothing = amount_totals(no_rows(spark, PAYMENTS.ddl), ["company_id"])
+    marketing = job.table("marketing", as_marketing(contacts.limit(0), nothing))
+
+    def handle(revised: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        added, replaced = (rows.where(is_accepted()) for rows in _added_and_replaced(revised))
+        touched = scratch.keep(distinct_keys(union_all([added, replaced]), "company_id"))
+        companies, earlier = (
+            within_key_range(rows, touched, "company_id").join(touched, "company_id", "left_semi")
+            for rows in (contacts, marketing.read(batch_id))
+        )
+        totals = revised_totals(earlier, ["company_id"], added, replaced)
+        marketing.merge(batch_id, scratch.keep(as_marketing(companies, totals)), ["company_id"])
 
-    job.run("marketing", job.feed(PAYMENT_FEED), handle)
-    return decimals_to_double(marketing.read().select("company_id", *contacts, "payment_count", "average"))
+    payments = union_all([job.seed(PAYMENTS), job.feed(PAYMENT_FEED)])
+    revised = revisions(payments.select("id", "seq_no", "company_id", "amount", "declined"))
+    job.run("marketing", revised, handle, stateful=True)
+    selling = marketing.read().where("payment_count > 0")
+    return decimals_to_double(selling.select(*contacts.columns, "payment_count", "average"))
 
 
 def stream_volume_category(
@@ -93,50 +99,32 @@ def stream_volume_category(
     The counts are kept in company_volume and the alerts are appended to volume_alerts.
     """
     job = StreamJob(spark, input_dir, output_dir, pace)
-    stored = read_rows(spark, input_dir, PAYMENTS).select("id", "company_id")
     companies = read_rows(spark, input_dir, COMPANIES)
-
-    def classified(counts: DataFrame) -> DataFrame:
-        at_start, total = F.sum("stored_num"), F.sum("transactions_num")
-        return counts.groupBy("company_name").agg(
+    stored, streamed = (
+        with_company(payments.where("id IS NOT NULL"), companies, "company_name").select("company_name", "id")
+        for payments in (job.seed(PAYMENTS), job.feed(PAYMENT_FEED))
+    )
+    at_start, total = F.count("is_stored"), F.count("id")
+    counts = (
+        union_all([distinct_events(stored.union(streamed)), stored.selectExpr("company_name", "true AS is_stored")])
+        .groupBy("company_name")
+        .agg(
             at_start.alias("stored_num"),
             total.alias("transactions_num"),
             sales.volume_label(total, threshold).alias("transaction_category"),
             ((total > threshold) & (at_start <= threshold)).alias("crossed"),
         )
-
-    stored_counts = with_company(stored.groupBy("company_id").count(), companies, "company_name")
-    stored_counts = stored_counts.selectExpr("company_name", "count AS stored_num", "count AS transactions_num")
-    volume = job.table("company_volume", classified(stored_counts))
-    seen = job.table("state/company_volume", stored.limit(0))
+    )
+    volume = job.table("company_volume", no_rows(spark, counts.schema))
     alerts = job.log("volume_alerts", "company_name string, transactions_num bigint", ["company_name"])
 
-    def handle(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        sighted = batch.where("id IS NOT NULL").select(seen.columns).distinct()
-        earlier = sharing_key(stored.unionByName(seen.read(batch_id)), sighted, "id")
-        sightings = union_all([sighted, earlier.withColumn("counted", F.lit(True))])
-        gains = (
-            with_company(sightings, companies, "company_name")
-            .groupBy("company_name", "id")
-            .agg(F.lit(0).alias("stored_num"), (F.count("counted") == 0).cast("bigint").alias("transactions_num"))
-        )
-        counts = volume.replace(batch_id, classified(union_all([volume.read(batch_id), gains])))
-        seen.merge(batch_id, sighted, seen.columns)
-        alerts.append_missing(counts.where("crossed"))
+    def handle(changed: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        volume.merge(batch_id, changed, ["company_name"])
+        alerts.append_missing(changed.where("crossed"))
 
-    job.run("company_volume", job.feed(PAYMENT_FEED), handle)
+    job.run("company_volume", counts, handle, stateful=True)
     return volume.read()
 
 
-def _revise(
-    versions: StreamTable, counted: DataFrame, batch: DataFrame, batch_id: int, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """Store the batch's rows that are newer than the ``counted`` ones. Returns them and the rows that they replace.
-
-    A row from before the stream has a null seq_no and is older than any other.
-    """
-    held = latest_versions(sharing_key(counted, batch, "id")).select("id", F.struct(*versions.columns).alias("held"))
-    offered = latest_versions(batch.select(versions.columns)).join(held, "id", "left")
-    newer = scratch.keep(offered.where("held.seq_no IS NULL OR held.seq_no < seq_no"))
-    versions.merge(batch_id, newer.drop("held"), ["id"])
-    return newer.drop("held"), newer.where("held IS NOT NULL").select("held.*")
+def _added_and_replaced(revised: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return revised.select("new.*"), revised.where("old IS NOT NULL").select("old.*")

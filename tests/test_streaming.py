@@ -8,7 +8,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from cardwright.errors import Refusal
 from cardwright.sources.workspace import Workspace, read_output
 from cardwright.streaming import state
 from cardwright.streaming.cards import stream_card_corrections, stream_card_sessions, stream_card_velocity
@@ -53,7 +55,7 @@ def payment(seq_no, paid_at="2025-01-01 12:00", **values):
         (stream_payments_await_cards, "released_payments"),
         (stream_removal_matches, "state/removal_matches"),
         (stream_daily_sales, "output/daily_sales"),
-        (stream_marketing_view, "state/marketing"),
+        (stream_marketing_view, "output/marketing"),
         (stream_volume_category, "volume_alerts"),
         (stream_card_corrections, "refused_corrections"),
         (stream_card_velocity, "velocity_alerts"),
@@ -76,11 +78,13 @@ def test_a_stream_that_is_stopped_mid_batch_resumes_to_the_same_result(spark, tm
     [
         (stream_card_corrections, "corrected_cards"),
         (stream_card_sessions, "card_sessions"),
-        (stream_daily_sales, "state/daily_sales"),
+        (stream_card_velocity, "velocity_alerts"),
+        (stream_marketing_view, "marketing"),
+        (stream_volume_category, "company_volume"),
     ],
 )
-def test_a_large_table_is_patched_and_now_and_then_rewritten(spark, tmp_path, output, monkeypatch, job, table):
-    for name, value in {"SMALL_TABLE_BYTES": 0, "MAX_PATCHES": 2, "MAX_PATCH_SHARE": 100}.items():
+def test_a_table_is_patched_and_now_and_then_rewritten(spark, tmp_path, output, monkeypatch, job, table):
+    for name, value in {"MAX_PATCHES": 2, "MAX_PATCH_SHARE": 100}.items():
         monkeypatch.setattr(state, name, value)
     tables = awkward_tables(seed=4)
     inbox = Inbox(tmp_path / "input", **tables)
@@ -91,6 +95,41 @@ def test_a_large_table_is_patched_and_now_and_then_rewritten(spark, tmp_path, ou
     assert [version.number for version in versions if version.patch_key] == [4, 2, 1]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [stream_daily_sales, stream_marketing_view, stream_volume_category, stream_card_corrections, stream_card_sessions],
+)
+def test_a_late_row_is_handled_without_reading_or_writing_what_came_before(spark, tmp_path, output, monkeypatch, job):
+    size, sale = 300, {"company_id": "b-7", "amount": 5, "declined": 0}
+    inbox = Inbox(
+        tmp_path / "input",
+        companies=[{"id": f"b-{n}", "company_name": str(n)} for n in range(10)],
+        credit_cards=[{"id": f"C{n}", "iban": "XX00"} for n in range(size)],
+        payments=[{**sale, "id": f"s{n}", "company_id": f"b-{n % 10}"} for n in range(size)],
+    )
+    feed = [payment(n, credit_card_id=f"C{n % size}", iban=f"XX{n}", **sale) for n in range(size + 1)]
+    inbox.deliver(payment_feed=feed[:-1], card_corrections=feed[:-1])
+    job(spark, inbox.path, output)
+
+    write, rows_handled = DataFrameWriter.parquet, []
+
+    def count_and_write(writer, path, *arguments, **options):
+        write(writer, path, *arguments, **options)
+        files = [*writer._df.inputFiles(), *map(str, Path(path.removeprefix("file:")).rglob("*.parquet"))]
+        rows_handled.append(sum(pq.read_metadata(file.removeprefix("file:")).num_rows for file in files))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    inbox.deliver(payment_feed=feed[-1:], card_corrections=feed[-1:])
+    assert_matches_sql(job(spark, inbox.path, output), job, inbox.path)
+    assert 0 < sum(rows_handled) < size / 5
+
+
+def test_a_stream_refuses_to_go_on_from_other_stored_rows(spark, tmp_path, output):
+    stream_volume_category(spark, Inbox(tmp_path / "first").path, output)
+    with pytest.raises(Refusal, match="new output folder"):
+        stream_volume_category(spark, Inbox(tmp_path / "second").path, output)
+
+
 def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, sample, output):
     for _ in range(2):
         assert_matches_sql(stream_ingest_payments(spark, sample, output), stream_ingest_payments, sample)
