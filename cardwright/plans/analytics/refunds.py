@@ -10,7 +10,7 @@ from cardwright.functions.outcomes import is_accepted
 from cardwright.functions.times import month_of
 from cardwright.operators.integrity import first_that_applies
 from cardwright.operators.joins import lookup
-from cardwright.operators.ordering import last_known, scan_groups
+from cardwright.operators.ordering import last_known, scan_groups, sum_before
 from cardwright.sources.catalog import PAYMENTS
 from cardwright.sources.inputs import Folders, read_rows
 from cardwright.sources.scratch import materialize
@@ -19,8 +19,9 @@ from cardwright.sources.scratch import materialize
 def match_refunds(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Match each accepted refund with the latest accepted purchase of the same card at the same company.
 
-    The status is no_purchase if there is none at or before the refund, exceeds_purchase if the refund is the
-    larger of the two, and otherwise matched. The first two are how refund fraud shows.
+    The status is no_purchase if there is none at or before the refund, exceeds_purchase if the refunds of that
+    purchase so far, ``refunded_total``, are more than it cost, and otherwise matched. The first two are how refund
+    fraud shows.
     """
     customer = ["credit_card_id", "company_id"]
     payments = _accepted(spark, input_dir).where("credit_card_id IS NOT NULL AND amount != 0")
@@ -29,13 +30,17 @@ def match_refunds(spark: SparkSession, input_dir: Folders) -> DataFrame:
 
     purchase = last_known(F.when(~F.col("is_refund"), F.struct("id", "amount")))
     refunds = scan_groups(timeline, customer, ["paid_at", "is_refund", "id"], purchase=purchase).where("is_refund")
-    faults = {"no_purchase": F.isnull("purchase"), "exceeds_purchase": -F.col("amount") > F.col("purchase.amount")}
+    refunds = materialize(refunds.withColumn("purchase_id", F.col("purchase.id")))
+    refunds = scan_groups(refunds, [*customer, "purchase_id"], ["paid_at", "id"], earlier=sum_before(F.col("amount")))
+    refunded = F.when(F.col("purchase").isNotNull(), -F.col("earlier") - F.col("amount"))
+    faults = {"no_purchase": F.isnull("purchase"), "exceeds_purchase": refunded > F.col("purchase.amount")}
     matched = refunds.select(
         "id",
         *customer,
         "amount",
-        F.col("purchase.id").alias("purchase_id"),
+        "purchase_id",
         F.col("purchase.amount").alias("purchase_amount"),
+        refunded.alias("refunded_total"),
         first_that_applies(faults, "matched").alias("status"),
     )
     return decimals_to_double(matched)

@@ -30,9 +30,9 @@ def forecast_country_volume(
     summed absolute error of both, since repeating last year is the forecast to beat.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    payments = with_company(read_rows(spark, input_dir, PAYMENTS), read_rows(spark, input_dir, COMPANIES), "country")
-    payments = payments.where("country IS NOT NULL AND paid_at IS NOT NULL")
-    monthly = materialize(payments.groupBy("country", month_of("paid_at").alias("pay_month")).count())
+    counts = read_rows(spark, input_dir, PAYMENTS).groupBy("company_id", month_of("paid_at").alias("pay_month")).count()
+    counts = with_company(counts, read_rows(spark, input_dir, COMPANIES), "country").dropna()
+    monthly = materialize(counts.groupBy("country", "pay_month").agg(F.sum("count").alias("count")))
 
     a_year_on = monthly.selectExpr("country", "add_months(pay_month, 12) AS pay_month", "count AS previous_year_count")
     forecasts = (

@@ -24,24 +24,30 @@ from cardwright.sources.inputs import Folders, read_rows
 from cardwright.sources.scratch import materialize
 from cardwright.sources.workspace import Workspace
 
-FAVOURITES = 3
 EVERYONE = "everyone"
 # Shares are taken as if a circle had this many further users, so that tiny circles don't look certain.
 PRIOR_USERS = 5
 
 
 def recommend_companies(
-    spark: SparkSession, input_dir: Folders, output_dir: str | None = None, *, cutoff: date = CUTOFF, top: int = 5
+    spark: SparkSession,
+    input_dir: Folders,
+    output_dir: str | None = None,
+    *,
+    cutoff: date = CUTOFF,
+    top: int = 5,
+    favourites: int = 3,
 ) -> DataFrame:
     """Suggest to each user the best companies that they haven't paid before ``cutoff``.
 
+    A user belongs to the circles of their ``favourites`` best-liked companies, and all visits vote within a circle.
     ``suggestion_quality`` reports how many of the users who tried a new company later were suggested one of
     those, beside the same figure for simply suggesting the most popular companies.
     """
     workspace = Workspace(spark, input_dir, output_dir)
     payments, companies = read_rows(spark, input_dir, PAYMENTS), read_rows(spark, input_dir, COMPANIES)
     history = _rank_history(purchases(payments.where(F.col("paid_at") < midnight(cutoff)), companies))
-    candidates = materialize(_candidates(history, top))
+    candidates = materialize(_candidates(history, top, favourites))
     suggestions = workspace.write("suggestions", _best(candidates, top))
 
     later = purchases(payments.where(F.col("paid_at") >= midnight(cutoff)), companies)
@@ -61,9 +67,9 @@ def _rank_history(visits: DataFrame) -> DataFrame:
     return materialize(ranked.drop("aversion"))
 
 
-def _candidates(history: DataFrame, top: int) -> DataFrame:
+def _candidates(history: DataFrame, top: int, favourite_count: int) -> DataFrame:
     """For each user and circle, scored companies new to the user that are sure to include the best ``top``."""
-    favourites = history.where(F.col("place") < FAVOURITES)
+    favourites = history.where(F.col("place") < favourite_count)
     circles = favourites.select("user_id", F.concat(F.lit("fans of "), "company_id").alias("circle")).unionByName(
         favourites.where("place = 0").select("user_id", F.lit(EVERYONE).alias("circle"))
     )

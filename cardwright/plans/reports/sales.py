@@ -99,9 +99,10 @@ def top_days(payments: DataFrame, top: int) -> DataFrame:
 
 def top_company_days(payments: DataFrame, companies: DataFrame, top: int) -> DataFrame:
     sales = payments.where(is_accepted()).where("amount IS NOT NULL AND paid_at IS NOT NULL")
+    days = sales.groupBy("company_id", F.to_date("paid_at").alias("date")).agg(F.sum("amount").alias("amount"))
     return (
-        with_company(sales, companies, "company_name")
-        .groupBy("company_name", F.to_date("paid_at").alias("date"))
+        with_company(days, companies, "company_name")
+        .groupBy("company_name", "date")
         .agg(F.sum("amount").alias("total_sales"))
         .orderBy(F.desc("total_sales"), "company_name", "date")
         .limit(top)
