@@ -29,7 +29,8 @@ MAX_LANGUAGES = 2048
 MIN_SCORE = 0.075
 GRAM_LETTERS = 3
 CODE_POINT_BITS = 21
-# Profiles are summed in tiles of so many texts by so many trigrams, which bounds a task's memory.
+# Text is read in slabs and summed in tiles of texts by trigrams, which bounds a task's memory.
+SLAB_CHARACTERS = 1 << 20
 TEXTS_PER_TILE = 128
 GRAMS_PER_TILE = 1024
 
@@ -124,10 +125,11 @@ class _Encoder:
 
     def profiles(self, texts: list[str], groups: np.ndarray) -> np.ndarray:
         """For each group number, the sum of the trigram vectors of its texts."""
-        group_count = groups.max() + 1
-        grams, owners = _trigrams(texts)
+        return sum(self._bundle(grams, groups[owners], groups.max() + 1) for grams, owners in _trigrams(texts))
+
+    def _bundle(self, grams: np.ndarray, groups: np.ndarray, group_count: int) -> np.ndarray:
         distinct, codes = factorize(grams)
-        cells, counts = np.unique(codes * np.int64(group_count) + groups[owners], return_counts=True)
+        cells, counts = np.unique(codes * np.int64(group_count) + groups, return_counts=True)
         profiles = np.zeros((group_count, self._dimensions))
         for first in range(0, len(distinct), GRAMS_PER_TILE):
             negative = self._bind(distinct[first : first + GRAMS_PER_TILE])
@@ -152,20 +154,28 @@ class _Encoder:
         return self._letters[letter]
 
 
-def _trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """All trigrams as packed code points, and the text of each. Any run of non-letters reads as one space."""
+def _trigrams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Slab by slab, all trigrams as packed code points, and the text of each. A run of non-letters is one space."""
     padded = [f" {unicodedata.normalize('NFC', text).lower()} " for text in texts]
-    lengths = np.array([len(text) for text in padded])
-    symbols = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.int64)
-    reading = np.full(symbols.max() + 1, ord(" "))
-    letters = [point for point in np.flatnonzero(np.bincount(symbols)) if unicodedata.category(chr(point))[0] in "LM"]
+    stream, ends = "".join(padded), np.cumsum([len(text) for text in padded])
+    symbols = owners = np.empty(0, np.int32)
+    for first in range(0, len(stream), SLAB_CHARACTERS):
+        slab = _letters_and_spaces(stream[first : first + SLAB_CHARACTERS])
+        per_text = np.diff((ends - first).clip(0, len(slab)), prepend=0)
+        symbols = np.concatenate([symbols[-2:], slab])
+        owners = np.concatenate([owners[-2:], np.repeat(np.arange(len(texts), dtype=np.int32), per_text)])
+        is_space = symbols == ord(" ")
+        is_kept = np.append(True, ~(is_space[1:] & is_space[:-1]) | (owners[1:] != owners[:-1]))
+        symbols, owners = symbols[is_kept], owners[is_kept]
+        grams = (symbols[:-2] << CODE_POINT_BITS | symbols[1:-1]) << CODE_POINT_BITS | symbols[2:]
+        within_text = owners[:-2] == owners[2:]
+        yield grams[within_text], owners[2:][within_text]
+
+
+def _letters_and_spaces(text: str) -> np.ndarray:
+    """The code points of a text, with a space for everything but letters and their marks."""
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
+    letters = [point for point in np.flatnonzero(np.bincount(points)) if unicodedata.category(chr(point))[0] in "LM"]
+    reading = np.full(points.max() + 1, ord(" "))
     reading[letters] = letters
-    symbols = reading[symbols]
-
-    is_kept = symbols != ord(" ")
-    is_kept[1:] |= is_kept[:-1]
-    is_kept[lengths.cumsum() - lengths] = True
-    symbols, owners = symbols[is_kept], np.repeat(np.arange(len(texts), dtype=np.int32), lengths)[is_kept]
-    grams = (symbols[:-2] << CODE_POINT_BITS | symbols[1:-1]) << CODE_POINT_BITS | symbols[2:]
-    within_text = owners[:-2] == owners[2:]
-    return grams[within_text], owners[2:][within_text]
+    return reading[points]

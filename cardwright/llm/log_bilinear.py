@@ -19,6 +19,7 @@ NOISE_SAMPLES = 8
 GROUP_TOKENS = 32
 STEP_TOKENS = 4096
 SOFTMAX_ROWS = 128
+SCORED_TOKENS = 1 << 19
 
 
 class Shape(NamedTuple):
@@ -58,19 +59,8 @@ class LogBilinear:
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Each target's natural log-probability after its row of ``contexts``, normalised over all units."""
-        sizes = (self.shape.units,) * self.shape.context
-        distinct, codes = factorize(np.ravel_multi_index(contexts.T, sizes))
-        predicted = self._features(np.column_stack(np.unravel_index(distinct, sizes))) @ self._places
-        with_one = np.column_stack([predicted, np.ones(len(predicted), np.float32)])
-        with_bias = np.vstack([self._outputs.T, self._biases])
-        normalisers = np.empty(len(predicted))
-        for first in range(0, len(predicted), SOFTMAX_ROWS):
-            scores = with_one[first : first + SOFTMAX_ROWS] @ with_bias
-            highest = scores.max(axis=1)
-            scores -= highest[:, None]
-            normalisers[first : first + SOFTMAX_ROWS] = highest + np.log(np.exp(scores, out=scores).sum(axis=1))
-        scores = np.einsum("td,td->t", predicted.take(codes, axis=0), self._outputs.take(targets, axis=0))
-        return scores + self._biases[targets] - normalisers[codes]
+        parts = (slice(first, first + SCORED_TOKENS) for first in range(0, len(targets), SCORED_TOKENS))
+        return np.concatenate([self._normalised_scores(contexts[part], targets[part]) for part in parts])
 
     def train(
         self, contexts: np.ndarray, targets: np.ndarray, unigram: np.ndarray, random: np.random.Generator
@@ -109,6 +99,22 @@ class LogBilinear:
         ]
         return np.concatenate(parts, axis=None, dtype=np.float32)
 
+    def _normalised_scores(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The softmax is taken once for each distinct context, in batches of matrix products."""
+        sizes = (self.shape.units,) * self.shape.context
+        distinct, codes = factorize(np.ravel_multi_index(contexts.T, sizes))
+        predicted = self._features(np.column_stack(np.unravel_index(distinct, sizes))) @ self._places
+        with_one = np.column_stack([predicted, np.ones(len(predicted), np.float32)])
+        with_bias = np.vstack([self._outputs.T, self._biases])
+        normalisers = np.empty(len(predicted))
+        for first in range(0, len(predicted), SOFTMAX_ROWS):
+            scores = with_one[first : first + SOFTMAX_ROWS] @ with_bias
+            highest = scores.max(axis=1)
+            scores -= highest[:, None]
+            normalisers[first : first + SOFTMAX_ROWS] = highest + np.log(np.exp(scores, out=scores).sum(axis=1))
+        scores = np.einsum("td,td->t", predicted.take(codes, axis=0), self._outputs.take(targets, axis=0))
+        return scores + self._biases[targets] - normalisers[codes]
+
     def _features(self, contexts: np.ndarray) -> np.ndarray:
         return self._inputs.take(contexts, axis=0).reshape(len(contexts), len(self._places))
 

@@ -23,7 +23,7 @@ from cardwright.sources.scratch import materialize
 
 AGAINST, ABSTAIN, FOR = VOTES = range(3)
 REPEAT_WINDOW = 3
-# The driver gets one count per pattern of votes, and there are at most 3 ** MAX_RULES patterns.
+# The model is fitted on one count per pattern of votes, and there are at most 3 ** MAX_RULES patterns.
 MAX_RULES = 12
 MAX_ITERATIONS = 200
 TOLERANCE = 1e-7

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import regex
 
+from cardwright.llm import language_id
 from cardwright.llm.language_id import identify_languages, keep_identified, learn_languages
 from cardwright.llm.queries import document_languages
 from tests.llm.corpora import documents, odd_rows, prose, read_rows, table_of, write_corpus
@@ -42,6 +43,14 @@ def test_prototypes_and_cosines_of_odd_rows_equal_brute_force(spark):
     assert_same_rows(rows_of(identify_languages(docs, profiles).drop("key")), expected)
 
 
+@pytest.mark.parametrize("slab", [1, 2, 7, 1000])
+def test_profiles_do_not_depend_on_where_slabs_end(monkeypatch, slab):
+    monkeypatch.setattr(language_id, "SLAB_CHARACTERS", slab)
+    texts = ["", "A", " 12 -- b,,,  c ", "?", prose(1, 20)]
+    profiles = language_id._Encoder(DIMENSIONS).profiles(texts, np.arange(len(texts)))
+    assert np.array_equal(profiles, [profile(text) for text in texts])
+
+
 def test_held_out_documents_are_identified(spark):
     folder = sample_dir("sf0.01")
     truth = dict(read_rows(folder, "documents", "doc_id", "lang"))
