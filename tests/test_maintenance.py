@@ -196,7 +196,7 @@ def test_a_refresh_does_not_trust_a_summary_that_another_input_has_half_replaced
 def test_a_maintenance_run_that_is_stopped_twice_equals_an_unbroken_one(spark, awkward, tmp_path, output, stopped_at):
     unbroken = str(tmp_path / "unbroken")
     maintenance_run(spark, awkward, unbroken)
-    with stopped_at("3_insert_payments_with_parents/companies"):
+    with stopped_at("3_insert_payments_with_parents/inserted/companies"):
         maintenance_run(spark, awkward, output)
     corrected = files_in(f"{output}/steps/2_correct_card_ibans")
     with stopped_at("output/credit_cards"):
