@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterable, Sequence
+from importlib import resources
 from pathlib import Path
 
 import duckdb
@@ -14,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwright.llm.corpus import WORD
-from cardwright.plain_sql import plain_sql
 from tests.support import assert_same_rows, rows_of
 
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
@@ -79,12 +79,12 @@ def read_rows(input_dir: str, name: str, *columns: str) -> list[tuple]:
     return list(zip(*pq.read_table(f"{input_dir}/{name}.parquet", columns=list(columns)).to_pydict().values()))
 
 
-def assert_matches_sql(spark: SparkSession, job, input_dir: str) -> None:
-    """Compare a job with its SQL in all the columns that the SQL states."""
+def assert_matches_sql(spark: SparkSession, job, statement: str, input_dir: str) -> None:
+    """Compare a job with a named SQL statement, in all the columns that the statement has."""
     with duckdb.connect() as connection:
         for name in ("documents", "pages"):
             if Path(input_dir, f"{name}.parquet").exists():
                 connection.execute(f"CREATE VIEW {name} AS FROM '{input_dir}/{name}.parquet'")
-        expected = connection.execute(plain_sql(job))
+        expected = connection.execute((resources.files("cardwright.llm") / f"sql/{statement}.sql").read_text("utf-8"))
         columns = [column[0] for column in expected.description]
         assert_same_rows(rows_of(job(spark, input_dir), *columns), expected.fetchall())

@@ -49,7 +49,7 @@ def test_the_network_learns_what_only_the_second_last_unit_tells():
 
 @pytest.mark.parametrize("corpus", ["sample", "odd_corpus"])
 def test_counts_and_base_scores_equal_sql(spark, request, corpus):
-    assert_matches_sql(spark, language_model_scores, request.getfixturevalue(corpus))
+    assert_matches_sql(spark, language_model_scores, "unigram_scores", request.getfixturevalue(corpus))
 
 
 @pytest.mark.parametrize("max_broadcast_words", [0, 200])

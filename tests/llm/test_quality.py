@@ -13,7 +13,7 @@ from tests.support import sample_dir
 
 @pytest.mark.parametrize("corpus", ["sample", "odd_corpus"])
 def test_the_counts_equal_sql(spark, request, corpus):
-    assert_matches_sql(spark, document_quality, request.getfixturevalue(corpus))
+    assert_matches_sql(spark, document_quality, "quality_base_counts", request.getfixturevalue(corpus))
 
 
 def test_accuracies_are_recovered_without_labels():

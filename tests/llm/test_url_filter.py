@@ -24,12 +24,12 @@ def judged(spark, labelled, rules=()):
 
 
 def test_hosts_paths_and_rules_of_the_sample_equal_sql(spark, sample):
-    assert_matches_sql(spark, url_verdicts, sample)
+    assert_matches_sql(spark, url_verdicts, "url_rule_matches", sample)
 
 
 def test_odd_and_repeated_urls_equal_sql(spark, tmp_path):
     pages = pa.table({"page_id": [None, *range(1, len(ODD_URLS))] * 2, "url": ODD_URLS * 2})
-    assert_matches_sql(spark, url_verdicts, write_corpus(tmp_path, pages=pages))
+    assert_matches_sql(spark, url_verdicts, "url_rule_matches", write_corpus(tmp_path, pages=pages))
 
 
 def test_unlabelled_urls_follow_their_template(spark):
