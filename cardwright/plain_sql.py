@@ -12,5 +12,8 @@ from importlib import resources
 
 def plain_sql(job: Callable) -> str | None:
     """The statement for a job with its default parameters, or None if SQL can't state its result."""
-    statement = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
