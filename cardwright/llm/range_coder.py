@@ -20,7 +20,8 @@ import numpy as np
 
 MAGIC = b"CMR1"
 HEADER = "<4sIII"
-LANE_IDS = 512
+# Not a power of two, which would make all lanes compete for the same cache lines.
+LANE_IDS = 500
 FREQUENCY_BITS = 20
 WEIGHT_BITS = 10
 PROBABILITY_BITS = FREQUENCY_BITS + WEIGHT_BITS
@@ -29,6 +30,7 @@ MAX_ALPHABET = 1 << (FREQUENCY_BITS - 1)
 ORDER_2_SLOTS = 1 << 18
 CONFIDENCE_BITS = 2
 MAX_CONFIDENCE = (1 << CONFIDENCE_BITS) - 1
+STEPS_PER_REWEIGHING = 16
 WORD_BITS = 32
 WORD_MASK = (1 << WORD_BITS) - 1
 
@@ -107,6 +109,8 @@ class _Model:
         self._order_1, self._order_2 = _Predictor(alphabet), _Predictor(ORDER_2_SLOTS)
         # How often each order was the highest to be right, per pair of confidences and whether the guesses agree.
         self._credits = np.ones((2 << 2 * CONFIDENCE_BITS, 3), np.int64)
+        self._weights = _mixture_weights(self._credits)
+        self._uncounted: list[np.ndarray] = []
         self._last = np.zeros(lanes, np.int64)
         self._steps = 0
         self._rescale()
@@ -133,9 +137,9 @@ class _Model:
 
     def learn(self, ids: np.ndarray) -> None:
         narrow = ids.astype(np.int32)
-        best_order = np.maximum(self._order_1.guess == narrow, (self._order_2.guess == narrow) * np.int8(2))
-        self._credits += np.bincount(self._situations * 3 + best_order, minlength=self._credits.size).reshape(-1, 3)
-        np.add.at(self._counts, ids, 1)
+        if self._steps < STEPS_PER_REWEIGHING or self._steps % STEPS_PER_REWEIGHING == 0:
+            self._reweigh(narrow)
+        self._uncounted.append(ids)
         self._order_1.learn(narrow)
         self._order_2.learn(narrow)
         self._steps += 1
@@ -143,8 +147,16 @@ class _Model:
             self._rescale()
         self._predict(ids)
 
+    def _reweigh(self, ids: np.ndarray) -> None:
+        """Credit the highest order that was right in each lane, and share the weights out by the credits."""
+        best_order = np.maximum(self._order_1.guess == ids, (self._order_2.guess == ids) * np.int8(2))
+        self._credits += np.bincount(self._situations * 3 + best_order, minlength=self._credits.size).reshape(-1, 3)
+        self._weights = _mixture_weights(self._credits)
+
     def _rescale(self) -> None:
         """Bring the order-0 frequencies up to date. That is worth its cost whenever the counts have doubled."""
+        while self._uncounted:
+            np.add.at(self._counts, self._uncounted.pop(), 1)
         spare = (1 << FREQUENCY_BITS) - len(self._counts)
         shares = self._counts * len(self._counts) + np.count_nonzero(self._counts == 1) + 1
         self._frequencies = (1 + shares * spare // shares.sum()).astype(np.int32)
@@ -158,9 +170,16 @@ class _Model:
         self._last = last
         confidences = first.confidence << CONFIDENCE_BITS | second.confidence
         self._situations = (confidences << 1 | (first.guess == second.guess)).astype(np.int64)
-        weights = 1 + self._credits.T * ((1 << WEIGHT_BITS) - 3) // self._credits.sum(axis=1)
-        weights[1:] <<= FREQUENCY_BITS
-        self._weight_0, self._mass_1, self._mass_2 = weights.astype(np.int32).take(self._situations, axis=1)
+        weights, field = self._weights.take(self._situations), (1 << WEIGHT_BITS) - 1
+        self._weight_0 = weights & field
+        self._mass_1 = (weights >> WEIGHT_BITS & field) << FREQUENCY_BITS
+        self._mass_2 = weights >> 2 * WEIGHT_BITS << FREQUENCY_BITS
+
+
+def _mixture_weights(credits: np.ndarray) -> np.ndarray:
+    """Per row of credits, the three orders' weights packed into one number, order 0 lowest. None is 0."""
+    weights = 1 + credits * ((1 << WEIGHT_BITS) - 3) // credits.sum(axis=1, keepdims=True)
+    return (weights << WEIGHT_BITS * np.arange(3)).sum(axis=1, dtype=np.int32)
 
 
 class _Encoder:

@@ -13,7 +13,6 @@ container, one row per block, so that Spark commits the files exactly once on an
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -24,19 +23,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from cardwright.llm.batches import PerWorker, bounded, offsets_of, ranges, split_words
+from cardwright.llm.batches import PerWorker, bounded, offsets_of
 from cardwright.llm.corpus import whole_text
+from cardwright.llm.encoders import ID_TYPE, TextEncoder, WordEncoder
 from cardwright.llm.range_coder import decode_block, encode_block
 
 BLOCK_SCHEMA = "shard int, block int, offset long, doc_ids array<long>, lengths array<long>, payload binary"
 BLOCK_IDS = 1 << 21
-ID_TYPE = "<u4"
-# A worker forgets the ids of the words it has seen once they are this many, which bounds its memory.
-MAX_REMEMBERED_WORDS = 650_000
-WORDS_PER_CALL = 128
-WORD_SEPARATOR = "~"
 
 
 def write_token_files(
@@ -54,11 +48,12 @@ def write_token_files(
     share an id are ordered by a hash of their text. Other columns are not stored. An empty table gives a folder
     that reads as empty. A block is closed at the first document that takes it to ``block_ids`` ids.
 
-    Set ``word_by_word`` if the tokenizer drops white space and no token spans it. Each distinct word then goes
-    through the library once per worker rather than once per occurrence, which is several times faster.
+    Set ``word_by_word`` if the tokenizer drops white space, parts letters from the punctuation after them and
+    marks the end of each word. A distinct word then goes through the library once per worker rather than once per
+    occurrence, which is many times faster.
     """
     encoder = PerWorker(
-        docs.sparkSession, _WordEncoder if word_by_word else _TextEncoder, Path(tokenizer_path).read_text("utf-8")
+        docs.sparkSession, WordEncoder if word_by_word else TextEncoder, Path(tokenizer_path).read_text("utf-8")
     )
     texts = docs.select(F.col("doc_id").cast("long"), whole_text()).orderBy("doc_id", F.xxhash64("text"))
     blocks = texts.mapInArrow(partial(_encode_shard, encoder, end_id, block_ids), BLOCK_SCHEMA)
@@ -82,12 +77,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _encode_shard(
-    encoder: PerWorker[_TextEncoder], end_id: int, block_ids: int, batches: Iterator[pa.RecordBatch]
+    encoder: PerWorker[TextEncoder], end_id: int, block_ids: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def tokenized() -> Iterator[tuple[int | None, np.ndarray]]:
         for batch in bounded(batches, encoder.get().batch_bytes):
-            ids, offsets = encoder.get().encode(batch["text"])
-            ended = np.split(np.insert(ids, offsets[1:], end_id), offsets[1:-1] + np.arange(1, len(batch)))
+            ids, lengths = encoder.get().encode(batch["text"])
+            ended = np.split(np.insert(ids, lengths.cumsum(), end_id), (lengths + 1).cumsum()[:-1])
             yield from zip(batch["doc_id"].to_pylist(), ended)
 
     offset = 0
@@ -134,63 +129,3 @@ def _decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     "ids": pa.array([ids[first:stop].tobytes() for first, stop in pairwise(offsets)], pa.binary()),
                 }
             )
-
-
-class _TextEncoder:
-    """Hands whole texts to the library."""
-
-    batch_bytes = 256 << 10
-
-    def __init__(self, description: str):
-        # Spark already runs one worker per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(description)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and the offsets of the texts in it."""
-        return _unpack(self._packed_ids(texts.to_pylist()))
-
-    def _packed_ids(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-
-class _WordEncoder(_TextEncoder):
-    """Hands the library only words that it has not seen lately."""
-
-    batch_bytes = 1 << 20
-
-    def __init__(self, description: str):
-        super().__init__(description)
-        self._known: dict[bytes, bytes] = {}
-        self._separator = np.frombuffer(self._packed_ids([WORD_SEPARATOR])[0], ID_TYPE)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(texts)
-        spellings = words.spellings()
-        if len(self._known) > MAX_REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in spellings if word not in self._known]
-        for first in range(0, len(new), WORDS_PER_CALL):
-            some = new[first : first + WORDS_PER_CALL]
-            self._known.update(zip(some, self._encode_words([word.decode() for word in some])))
-
-        ids, offsets = _unpack([self._known[word] for word in spellings])
-        lengths = np.diff(offsets)[words.codes]
-        return ids[ranges(offsets[words.codes], lengths)], offsets_of(lengths)[words.offsets]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Encode the words as one text with separators, which is cheaper, unless those can't be told from words."""
-        (packed,) = self._packed_ids([f" {WORD_SEPARATOR} ".join(words)])
-        ids = np.frombuffer(packed, ID_TYPE)
-        cuts = np.flatnonzero(ids[:, None] == self._separator).tolist()
-        if len(cuts) != len(words) - 1:
-            return self._packed_ids(words)
-        return [packed[(cut + 1) * ids.itemsize : stop * ids.itemsize] for cut, stop in pairwise([-1, *cuts, len(ids)])]
-
-
-def _unpack(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    ids = np.frombuffer(b"".join(packed), ID_TYPE)
-    return ids, offsets_of(np.fromiter(map(len, packed), np.int64, len(packed))) // ids.itemsize

@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import zlib
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,12 +13,21 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from cardwright.llm.corpus import tokenizer_file
+from cardwright.llm.encoders import TextEncoder, WordEncoder
 from cardwright.llm.queries import COUNTING_TOKENIZER, TRAINING_TOKENIZER, stored_token_index
 from cardwright.llm.range_coder import MAX_ALPHABET, decode_block, encode_block
 from cardwright.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpora import documents, odd_rows, read_rows
 from tests.support import assert_same_rows, rows_of, values_of
 
+FRAGMENTS = [*" \n.,'=<|sdJİΣé1日\u00a0\u0301\u030c\u0338\x85\x00", "'ll", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
+
+@pytest.fixture(scope="module")
+def encoders():
+    description = Path(tokenizer_file(TRAINING_TOKENIZER)).read_text("utf-8")
+    return TextEncoder(description), WordEncoder(description)
+
 
 def packed_ids(tokenizer, text, end_id):
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id], "<u4").tobytes()
@@ -30,7 +41,7 @@ def bits_per_id(ids):
 
 @settings(max_examples=40, deadline=None, database=None)
 @given(
-    count=st.sampled_from([0, 1, 2, 511, 512, 513, 5000]),
+    count=st.sampled_from([0, 1, 2, 499, 500, 501, 5000]),
     alphabet=st.sampled_from([1, 2, 300, MAX_ALPHABET]),
     skew=st.sampled_from([1, 30]),
     seed=st.integers(0, 1000),
@@ -64,6 +75,13 @@ def test_damage_and_ids_out_of_range_are_noticed():
             encode_block(np.array(ids))
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join) | st.text(), min_size=1))
+def test_encoding_word_by_word_equals_encoding_whole_texts(encoders, texts):
+    whole, by_word = ([part.tolist() for part in encoder.encode(pa.array(texts))] for encoder in encoders)
+    assert by_word == whole
+
+
 def test_the_index_of_the_sample_is_that_of_the_library(spark, sample):
     tokenizer = Tokenizer.from_file(tokenizer_file(TRAINING_TOKENIZER))
     expected, start = [], 0
