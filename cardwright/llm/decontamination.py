@@ -75,8 +75,9 @@ def find_overlaps(
                 .select("seed", "key", *_hit("doc", rule))
             )
             for block in range(blocks)
-        )
-        return materialize(_verify(hits.join(items, "seed"), rule))
+        ).withColumn("passage", F.xxhash64(F.col("doc_tokens").cast("string")))
+        verified = scratch.keep(_verify(hits, items, rule))
+        return materialize(_alignments(hits.select("key", "doc_from", "passage").distinct().join(verified, "passage")))
 
 
 def _tokens() -> Column:
@@ -104,18 +105,33 @@ def _hit(side: str, rule: OverlapRule) -> list[Column]:
     return [(F.col("position") + rule.around_hit.start).alias(f"{side}_from"), around.alias(f"{side}_tokens")]
 
 
-def _verify(hits: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Keep the hits around which enough tokens are equal, and join those of one alignment."""
+def _verify(hits: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Per passage around a hit and place in an item, the first and last equal token of the overlaps there, if any.
+
+    Each distinct passage is compared once, however many documents hold it.
+    """
     places = F.lit(list(range(len(rule.around_hit))))
     equal = F.filter(places, lambda place: F.get("doc_tokens", place) == F.get("item_tokens", place))
     stretches = F.arrays_zip(
         F.col("equal").alias("first"), F.slice("equal", F.col("needed"), len(rule.around_hit)).alias("last")
     )
     dense = F.filter(stretches, lambda stretch: stretch["last"] - stretch["first"] < rule.window)
+    # A passage has at most one seed per mask.
+    passages = hits.groupBy("passage", "doc_tokens").agg(F.explode(F.collect_set("seed")).alias("seed"))
+    return (
+        passages.join(items, "seed")
+        .withColumn("equal", equal)
+        .select("passage", "item_id", "item_from", F.inline(dense))
+        .groupBy("passage", "item_id", "item_from")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    )
+
+
+def _alignments(verified: DataFrame) -> DataFrame:
+    """Join the verified hits that lay an item against a document in the same way."""
     start, end = F.min(F.col("doc_from") + F.col("first")), F.max(F.col("doc_from") + F.col("last"))
     return (
-        hits.withColumn("equal", equal)
-        .select("key", "item_id", "doc_from", (F.col("item_from") - F.col("doc_from")).alias("shift"), F.inline(dense))
+        verified.withColumn("shift", F.col("item_from") - F.col("doc_from"))
         .groupBy("key", "item_id", "shift")
         .agg(start.alias("doc_start"), (start + F.col("shift")).alias("item_start"), (end - start + 1).alias("length"))
         .select("key", "key.doc_id", "item_id", "doc_start", "item_start", "length")
