@@ -69,8 +69,10 @@ def level_lengths(window: int) -> list[int]:
 
 def _lone_windows(windows: DataFrame) -> DataFrame:
     """Per document, the starts of its windows that occur nowhere else."""
-    place = [F.first(column).alias(column) for column in ("doc_id", "version", "start")]
+    # This is the largest shuffle, so version and start share one number.
+    place = [F.min("doc_id").alias("doc_id"), F.expr("min(shiftleft(bigint(version), 32) | start) AS place")]
     lone = windows.groupBy("name").agg(F.count("*").alias("occurrences"), *place).where("occurrences = 1")
+    lone = lone.selectExpr("doc_id", "int(shiftright(place, 32)) AS version", f"int(place & {2**31 - 1}) AS start")
     return lone.groupBy(F.struct("doc_id", "version")).agg(F.collect_list("start"))
 
 
