@@ -89,9 +89,8 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, bucke
     links = []
     with Scratch(prints.sparkSession) as scratch:
         for width in SEGMENT_BITS:
-            variants = _deletion_variants(crowded, width)
-            shared = scratch.keep(variants.groupBy(*signature).count().where("count > 1"))
-            members = scratch.keep(variants.join(shared, signature))
+            segments = _segments(crowded, width)
+            members = scratch.keep(_members(segments, scratch.keep(_shared_variants(segments, width))))
             is_crowded = (F.col("count") > bucket_size) & F.lit(width != SEGMENT_BITS[-1])
             buckets = members.where(~is_crowded).groupBy(*signature).agg(F.collect_list("fingerprint").alias("members"))
             distinct_buckets = buckets.select(F.sort_array("members").alias("members")).distinct()
@@ -124,21 +123,34 @@ def _fingerprints(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iter
         yield pa.record_batch({"key": batch["key"], "fingerprint": pa.array(prints, pa.int64())})
 
 
-def _deletion_variants(rows: DataFrame, width: int) -> DataFrame:
-    """Add to each ``mask`` one of the two segments that start at bit ``free_from``, less one wildcard bit."""
-    segment = f"shiftleft({2**width - 1}L, free_from + segment_from)"
+def _segments(rows: DataFrame, width: int) -> DataFrame:
+    """Add to each ``mask`` either of the two segments from bit ``free_from`` on, and take the ``value`` under it."""
     return (
-        rows.select("fingerprint", "mask", "free_from", F.explode(F.lit(list(range(2 * width)))).alias("wildcard"))
-        .withColumn("segment_from", F.col("wildcard").bitwiseAND(width))
-        .select(
+        rows.select("fingerprint", "mask", "free_from", F.explode(F.lit([0, width])).alias("offset"))
+        .selectExpr(
             "fingerprint",
-            F.expr(f"mask | ({segment} ^ shiftleft(1L, free_from + wildcard))").alias("mask"),
-            (F.col("free_from") + width - F.col("segment_from")).alias("free_from"),
+            f"mask | shiftleft({2**width - 1}L, free_from + offset) AS mask",
+            "free_from + offset AS segment_from",
+            f"free_from + {width} - offset AS free_from",
         )
-        .withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        .withColumn("value", F.expr("fingerprint & mask"))
     )
 
 
+def _shared_variants(segments: DataFrame, width: int) -> DataFrame:
+    """The one-wildcard variants that several fingerprints have: mask, wildcard, the other bits, and count."""
+    variants = segments.withColumn("place", F.explode(F.lit(list(range(width)))))
+    variants = variants.withColumn("wildcard", F.expr("shiftleft(1L, segment_from + place)"))
+    return variants.groupBy("mask", "wildcard", F.expr("value & ~wildcard").alias("bits")).count().where("count > 1")
+
+
+def _members(segments: DataFrame, shared: DataFrame) -> DataFrame:
+    """The fingerprints of each shared variant. It stands for just two values, so no variant is shuffled again."""
+    completed = shared.withColumn("value", F.expr("explode(array(bits, bits | wildcard))"))
+    members = segments.join(completed, ["mask", "value"])
+    return members.selectExpr("fingerprint", "mask ^ wildcard AS mask", "bits", "free_from", "count")
+
+
 def _verify_buckets(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         links = [np.empty((2, 0), np.int64)]
