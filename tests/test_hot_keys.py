@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -21,9 +22,12 @@ from cardwright.operators.ordering import (
     sum_before,
 )
 from cardwright.operators.sampling import stratified_sample
-from tests.support import assert_same_rows, executed_plan, rows_of, values_of
+from cardwright.plans.loading.imports import import_payment_file
+from cardwright.plans.models.declines import predict_declines
+from tests.support import assert_same_rows, executed_plan, rows_of, values_of, write_inputs
 
 ROW_COUNT = 30_000
+PAYMENT_COUNT = 3000
 
 
 @pytest.fixture
@@ -37,6 +41,26 @@ def skewed(spark) -> DataFrame:
     )
 
 
+@pytest.fixture
+def join_shares(spark, monkeypatch) -> list[float]:
+    """For each shuffled join of many payments that a job goes on to make, the share of its busiest task."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    frame_type = type(spark.range(0))
+    join, shares = frame_type.join, []
+
+    def join_and_measure(*arguments, **options) -> DataFrame:
+        joined = join(*arguments, **options)
+        if re.findall(r"\w+Join", executed_plan(joined))[:1] == ["SortMergeJoin"]:
+            sizes = Counter(values_of(joined.select(F.spark_partition_id().alias("task")), "task"))
+            if sizes.total() >= PAYMENT_COUNT / 2:
+                shares.append(max(sizes.values()) / sizes.total())
+        return joined
+
+    monkeypatch.setattr(frame_type, "join", join_and_measure)
+    return shares
+
+
 def largest_share(result: DataFrame) -> float:
     sizes = Counter(row[0] for row in result.select(F.spark_partition_id(), "*").collect())
     return max(sizes.values()) / sizes.total()
@@ -142,3 +166,34 @@ def test_a_salted_lookup_leaves_no_dominant_task_even_without_adaptive_execution
     assert_same_rows(rows_of(joined), rows_of(rows.join(names, "key", "left")))
     per_task = Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect())
     assert max(per_task.values()) < ROW_COUNT / 5
+
+
+def test_an_import_spreads_a_repeated_line_and_the_malformed_ones_over_tasks(spark, tmp_path, join_shares):
+    def line(number: int) -> str:
+        payment, company = ("again", "hot") if number % 3 == 0 else (number, number % 50)
+        # The malformed lines are made up for the test.
+        return "cut,short" if number % 3 == 1 else f"{payment},card,{company},1,0.0,0.0,2024-01-01 10:00:00,5.00,0"
+
+    lines = [{"line_no": number, "raw_line": line(number)} for number in range(PAYMENT_COUNT)]
+    companies = [{"id": str(company)} for company in ("hot", *range(50))]
+    result = import_payment_file(spark, write_inputs(tmp_path, payment_lines=lines, companies=companies))
+    third = PAYMENT_COUNT // 3
+    assert Counter(values_of(result, "status")) == {"loaded": third + 1, "duplicate": third - 1, "malformed": third}
+    assert len(join_shares) >= 2 and max(join_shares) < 0.25
+
+
+def test_decline_prediction_spreads_a_hot_company_and_card_over_tasks(spark, tmp_path, join_shares):
+    payments = [
+        {
+            "id": str(number),
+            "company_id": "hot" if number % 3 == 0 else str(number % 499),
+            "credit_card_id": "hot" if number % 3 == 1 else str(number),
+            "paid_at": "2016-01-01" if number % 2 else "2024-12-01",
+            "amount": 10,
+            "declined": int(number % 7 == 0),
+        }
+        for number in range(PAYMENT_COUNT)
+    ]
+    folder = write_inputs(tmp_path, payments=payments, credit_cards=[{"id": "hot"}])
+    assert predict_declines(spark, folder).count() == PAYMENT_COUNT // 2
+    assert len(join_shares) >= 4 and max(join_shares) < 0.25
