@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwright.operators.grouping import union_all
-from cardwright.operators.joins import distinct_keys, lookup, sharing_key
+from cardwright.operators.joins import distinct_keys, lookup, sharing_key, sieve
 from cardwright.sources.specs import Table, TableSpec
 
 
@@ -71,8 +71,9 @@ def delete_where(table: Table, condition: Column) -> tuple[Table, DataFrame]:
 def delete_keys(table: Table, keys: DataFrame) -> tuple[Table, DataFrame]:
     """The table without the listed rows, and those rows. Null, unknown and repeated keys have no effect."""
     listed = distinct_keys(keys.toDF(table.key), table.key)
-    remaining = table.with_rows(table.rows.join(listed, table.key, "left_anti"))
-    return remaining, table.rows.join(listed, table.key, "left_semi")
+    candidates, unlisted = sieve(table.rows, keys.toDF(table.key), table.key)
+    remaining = table.with_rows(unlisted.unionByName(candidates.join(listed, table.key, "left_anti")))
+    return remaining, candidates.join(listed, table.key, "left_semi")
 
 
 def flag_taken_keys(
@@ -91,7 +92,8 @@ def flag_taken_keys(
     # A stored row claims its key with a null position.
     claims = [rows.where(eligible).select(key, position)]
     if stored is not None:
-        claims.append(sharing_key(stored.select(key), rows, key))
+        candidates, _ = sieve(stored.select(key), rows, key)
+        claims.append(sharing_key(candidates, rows, key))
     firsts = union_all(claims).groupBy(key).agg(
         F.min(position).alias("_first"), F.bool_or(F.isnull(position)).alias("_stored")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardwright.errors import ConstraintViolation
 from cardwright.operators.grouping import union_all
-from cardwright.operators.joins import distinct_keys, lookup
+from cardwright.operators.joins import distinct_keys, lookup, sieve
 from cardwright.sources.specs import Table, TableSpec
 
 
@@ -65,8 +65,9 @@ def key_conflicts(parts: Mapping[str, DataFrame], key: str) -> DataFrame:
 
 def orphan_rows(child: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
     """The child rows that a foreign key would refuse. A null reference passes."""
-    known = distinct_keys(parent_keys.toDF(column), column)
-    return lookup(child.where(F.col(column).isNotNull()), known, [column], "left_anti").select(child.columns)
+    missing = orphan_keys(child, column, distinct_keys(parent_keys.toDF(column), column)).dropna()
+    candidates, _ = sieve(child.where(F.col(column).isNotNull()), missing, column)
+    return lookup(candidates, missing, [column], "left_semi").select(child.columns)
 
 
 def orphan_keys(child: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
@@ -82,11 +83,15 @@ def placeholder_parents(parent: Table, child: DataFrame, column: str) -> DataFra
     return orphan_keys(child, column, parent.rows.select(parent.key)).dropna().toDF(parent.key)
 
 
-def broken_rules(table: Table) -> DataFrame:
-    """How many rows break each of a table's rules, from one pass. Rules that hold are left out."""
+def broken_rules(table: Table, by_hash: bool = False) -> DataFrame:
+    """How many rows break each of a table's rules, from one pass. Rules that hold are left out.
+
+    ``by_hash`` shuffles a hash in place of each key. That misses no repeated key, but may report a false one.
+    """
     counts = {name: F.count_if(broken) for name, broken in row_rules(table.spec).items()}
     counts[f"repeated_{table.key}"] = F.greatest(F.count(table.key) - 1, F.lit(0))
-    per_key = table.rows.groupBy(table.key).agg(*(count.alias(name) for name, count in counts.items()))
+    group = F.xxhash64(table.key) if by_hash else table.key
+    per_key = table.rows.groupBy(group).agg(*(count.alias(name) for name, count in counts.items()))
     totals = per_key.agg(F.lit(table.name).alias("table_name"), *(F.sum(name).alias(name) for name in counts))
     return totals.unpivot("table_name", list(counts), "rule", "row_count").where("row_count > 0")
 
@@ -95,8 +100,9 @@ def validate(*tables: Table) -> None:
     """Raise unless every table has its declared types, required values, lengths and a sound primary key."""
     for table in tables:
         table.spec.require_layout(table.rows)
-    broken = union_all(map(broken_rules, tables)).collect() if tables else []
-    if broken:
+    if not tables or not union_all(broken_rules(table, by_hash=_has_text_key(table)) for table in tables).collect():
+        return
+    if broken := union_all(map(broken_rules, tables)).collect():
         raise ConstraintViolation("; ".join(f"{name}: {rule} in {count} row(s)" for name, rule, count in broken))
 
 
@@ -105,3 +111,7 @@ def require_parents(child: DataFrame, column: str, parent: Table) -> None:
     missing = orphan_keys(child, column, parent.rows.select(parent.key)).dropna().count()
     if missing:
         raise ConstraintViolation(f"{missing} value(s) of {column} have no row in {parent.name}")
+
+
+def _has_text_key(table: Table) -> bool:
+    return table.spec.column(table.key).type == "string"

@@ -7,8 +7,9 @@ execution splits the partitions of a hot key. :func:`salted_lookup` splits them
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwright.session import shuffle_width
@@ -16,6 +17,11 @@ from cardwright.session import shuffle_width
 # Several salts per task even out the way they are hashed to tasks.
 SALTS_PER_TASK = 8
 
+# The most 64-bit words in the filter of :func:`sieve`, however many keys it holds.
+SIEVE_WORDS = 2**20
+# Types whose values are equal only if their bytes are, so that equal keys have equal hashes.
+SIEVED_TYPES = ("string", "bigint", "int")
+
 
 def splittable(per_key: DataFrame, on: Sequence[str]) -> DataFrame:
     """Prepare an aggregate for a join in which Spark may have to split a hot key of the other side.
@@ -68,6 +74,25 @@ def sharing_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return lookup(rows, distinct_keys(others, key), [key], "left_semi").select(rows.columns)
 
 
+def sieve(rows: DataFrame, others: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without shuffling them, into those whose ``key`` may occur in ``others`` and those whose can't.
+
+    Only the first part needs the exact join. The test is a broadcast Bloom filter of bounded size: too many
+    keys let more rows into the first part, but never a matching one into the second.
+    """
+    key_type = dict(rows.dtypes)[key]
+    if key_type not in SIEVED_TYPES or key_type != dict(others.dtypes)[key]:
+        return rows, rows.limit(0)
+    code = F.xxhash64(key)
+    word = F.pmod(code, F.lit(SIEVE_WORDS))
+    places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(may_match).select(rows.columns), probed.where(~may_match).select(rows.columns)
+
+
 def within_key_range(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` lies between the least and greatest in ``others``. The bounds reach a Parquet scan."""
     least, greatest = others.agg(F.min(key), F.max(key)).first()

@@ -52,7 +52,8 @@ def plan_inserts(tables: Tables) -> Step:
     card_step, company_step = run_together(tables["payments"].rows.sparkSession, parents).values()
     (cards,), (companies,) = card_step.tables, company_step.tables
     stored, next_state = tables["payments"], {**tables, cards.name: cards, companies.name: companies}
-    judged = _judge_keys(stored, with_payment_fault(_offered(tables["payment_feed"], stored), stored.spec, next_state))
+    offered = materialize(with_payment_fault(_offered(tables["payment_feed"], stored), stored.spec, next_state))
+    judged = _judge_keys(stored, offered)
     payments = insert_rows(stored, passed(judged).drop("seq_no", "received_at"))
     records = {"inserted/payments": passed(judged), "quarantine/payment_feed": refused(judged)}
     return Step(

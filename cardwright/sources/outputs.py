@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from cardwright.operators.changes import apply_patches
 from cardwright.sources.files import Location
-from cardwright.sources.parquet import read_folders, read_partitions
+from cardwright.sources.parquet import COMPRESSION, read_folders, read_partitions
 
 log = logging.getLogger(__name__)
 
@@ -133,7 +133,7 @@ class VersionedTable:
             if finished and finished.number == number:
                 return finished.read()
         with self.new_version({**(notes or {}), "schema": rows.schema.jsonValue()}, number) as folder:
-            rows.write.parquet(str(folder))
+            rows.write.parquet(str(folder), compression=COMPRESSION)
         return self.folder.spark.read.schema(rows.schema).parquet(str(folder))
 
     def write_notes(self, notes: Mapping[str, Any]) -> None:

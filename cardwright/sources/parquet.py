@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from cardwright.sources.files import Location
 
+# Random ids are the bulk of the payments. Spark's default codec leaves them at full size; this one halves them.
+COMPRESSION = "zstd"
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
