@@ -12,6 +12,7 @@ from cardwright.functions.money import decimals_to_double
 from cardwright.functions.times import falls_within
 from cardwright.operators.changes import delete_keys, insert_rows
 from cardwright.operators.grouping import last_per_key, union_all, without_redeliveries
+from cardwright.operators.joins import sieve
 from cardwright.sources.catalog import PAYMENT_FEED, PAYMENTS, REMOVAL_REQUESTS
 from cardwright.sources.inputs import Folders, read_rows, read_tables
 from cardwright.sources.specs import Table
@@ -51,7 +52,8 @@ def merge_payment_changes(
     if not digests:
         payments = workspace.save(payments)
     sources = last_per_key(changes.select("id", *IN_TIME_ORDER), ["id"], IN_TIME_ORDER).select("id", "source_seq_no")
-    return decimals_to_double(payments.rows.join(sources, "id", "left"))
+    candidates, untouched = sieve(payments.rows, changes, "id")
+    return decimals_to_double(union_all([candidates.join(sources, "id", "left"), untouched]))
 
 
 def apply_changes(payments: Table, changes: DataFrame) -> Table:

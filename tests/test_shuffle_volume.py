@@ -17,6 +17,7 @@ from cardwright.operators import joins
 from cardwright.operators.changes import delete_keys, flag_taken_keys, insert_rows
 from cardwright.operators.integrity import orphan_rows, validate
 from cardwright.plans.maintenance.full_run import maintenance_run
+from cardwright.plans.maintenance.merges import merge_payment_changes
 from cardwright.sources.specs import ColumnSpec, Table, TableSpec
 from cardwright.sources.workspace import Workspace
 from tests.support import assert_matches_sql, values_of, write_inputs
@@ -124,3 +125,10 @@ def test_maintenance_shuffles_whole_payments_only_for_its_report(spark, store, o
     assert_matches_sql(report, maintenance_run, store)
     files = [pq.read_metadata(path) for path in Path(output, "payments").rglob("*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_a_merge_never_shuffles_the_untouched_payments(spark, store, saved_payments):
+    merged = merge_payment_changes(spark, store)
+    assert saved_payments == [0, 0]
+    assert large_shuffles(merged) == []
+    assert_matches_sql(merged, merge_payment_changes, store)
