@@ -57,17 +57,20 @@ class Comparison:
 
         Null equals only null, and an old value that can't be converted differs from everything.
         """
+        # Only what is compared is shuffled, and the old key a second time only if its conversion may respell it.
+        compared = {old: new for old, new in self.shared_columns.items() if old != self.old.key}
         old_key = self._converted(self.old.key, F.col(self.old.key))
-        old = self.old.rows.select(old_key.alias("key"), F.struct("*").alias("old"))
-        new = self.new.rows.select(F.col(self.new.key).alias("key"), F.struct("*").alias("new"))
-        differing = (F.when(self._differs(name), name) for name in self.shared_columns if name != self.old.key)
-        names = F.concat_ws(",", *differing)
+        spelling = [F.col(self.old.key).cast("string").alias("spelling")] if self.old.key in self.conversions else []
+        old = self.old.rows.select(old_key.alias("key"), F.struct(*compared).alias("old"), *spelling)
+        new = self.new.rows.select(F.col(self.new.key).alias("key"), F.struct(*compared.values()).alias("new"))
+        old_id = F.col("spelling") if spelling else old["key"].cast("string")
+        names = F.concat_ws(",", *(F.when(self._differs(name), name) for name in compared))
         change = first_that_applies({"added": F.isnull("old"), "removed": F.isnull("new"), "changed": names != ""})
         return (
             old.join(new, "key", "full")
             .select(
                 F.lit(self.old.name).alias("table_name"),
-                F.coalesce(F.col("old")[self.old.key].cast("string"), F.col("key").cast("string")).alias("id"),
+                F.coalesce(old_id, F.col("key").cast("string")).alias("id"),
                 change.alias("change"),
                 F.when(change == "changed", names).alias("changed_columns"),
             )

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from cardwright.errors import ConstraintViolation
 from cardwright.operators import joins
 from cardwright.operators.changes import delete_keys, flag_taken_keys, insert_rows
+from cardwright.operators.comparison import Comparison
 from cardwright.operators.integrity import orphan_rows, validate
 from cardwright.plans.maintenance.full_run import maintenance_run
 from cardwright.plans.maintenance.merges import merge_payment_changes
 from cardwright.sources.specs import ColumnSpec, Table, TableSpec
 from cardwright.sources.workspace import Workspace
-from tests.support import assert_matches_sql, values_of, write_inputs
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, values_of, write_inputs
 
 ROW_COUNT = 2000
 BYTES = {"B": 1, "KiB": 2**10, "MiB": 2**20}
@@ -132,3 +133,22 @@ def test_a_merge_never_shuffles_the_untouched_payments(spark, store, saved_payme
     assert saved_payments == [0, 0]
     assert large_shuffles(merged) == []
     assert_matches_sql(merged, merge_payment_changes, store)
+
+
+def test_a_comparison_shuffles_each_key_once_per_side(items):
+    width = 400
+    old = items.with_rows(items.rows.withColumn("id", F.rpad("id", width, "x")))
+    new = old.with_rows(old.rows.replace("3", "three", "label"))
+    differences = Comparison(old, new).row_differences()
+    sizes = large_shuffles(differences)
+    assert len(sizes) == 2 and max(sizes) < 1.5 * width * ROW_COUNT
+    expected = [("items", str(number).ljust(width, "x"), "changed", "label") for number in range(3, ROW_COUNT, 20)]
+    assert_same_rows(rows_of(differences), expected)
+
+
+def test_tables_that_share_only_their_key_can_be_compared(spark):
+    spec = TableSpec("items", (ColumnSpec("id"),), "id")
+    old, new = Table(spec, keys(spark, "a", "b")), Table(spec, keys(spark, "b", "c"))
+    differences = Comparison(old, new).row_differences()
+    assert_same_rows(rows_of(differences, "id", "change"), [("a", "removed"), ("c", "added")])
+    assert Comparison(old, old).row_differences().isEmpty()
