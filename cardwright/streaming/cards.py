Build stream_card_sessions without a Python call per card

Symptom: stream_card_sessions took 207 CPU seconds for a 19 MB feed of 309,000 rows.
Evidence: 191 of them were Python; nearly all task time lay in the three stages that call pandas once per card and batch.
Fix: Keep each card's clock intervals with built-in streaming aggregates and join them into sessions with one window. The calendar still bounds a card's state. This stream turns off Spark's guard against chained aggregates, which is safe as it has no watermark and recalled rows add nothing. Older checkpoints can't be resumed; use a new output folder.
Effect: at 1 GB of input CPU 2130 -> 527 s, shuffle 0.22 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.37 GB, longest task 63 -> 6 s, peak JVM execution memory of a task 169 -> 164 MB; at 6 GB of input CPU 9195 -> 1264 s, shuffle 1.62 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 2.13 GB, longest task 268 -> 8 s, peak JVM execution memory of a task 327 -> 403 MB; with hot keys, at 1 GB of input CPU 1755 -> 430 s, shuffle 0.22 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.36 GB, longest task 46 -> 5 s, peak JVM execution memory of a task 136 -> 157 MB.

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import date, timedelta
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from cardwright.functions.outcomes import is_reported_late
 from cardwright.functions.times import midnight, week_of
 from cardwright.operators.grouping import union_all, without_redeliveries
 from cardwright.plans.entities import has_usable_iban, unusable_corrections
+from cardwright.session import temporary_settings
 from cardwright.sources.catalog import CARD_CORRECTIONS, CREDIT_CARDS, PAYMENT_FEED
 from cardwright.sources.inputs import Folders
 from cardwright.sources.outputs import AppendOnlyTable
@@ -25,7 +20,17 @@ from cardwright.sources.scratch import Scratch
 from cardwright.streaming.feeds import CATCH_UP, Pace, StreamJob, dates_in, distinct_events
 
 _IS_CARD_EVENT = "id IS NOT NULL AND credit_card_id IS NOT NULL AND paid_at IS NOT NULL"
-_SESSION_STATE = "starts array<long>, ends array<long>, counts array<long>"
+_SESSION_LAYOUT = "credit_card_id string, session_start timestamp_ntz, session_end timestamp_ntz, event_count bigint"
+# A task aggregates the whole history of a batch's cards, not just its new rows, so it gets a smaller share of the feed.
+_SESSION_STATE_SPREAD = 16
+_SESSION_SETTINGS = {
+    # By default Spark refuses one streaming aggregate after another: a watermark could drop what the first hands on,
+    # and the second could count it twice. Here there is no watermark, and the rows handed on count for nothing.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+    # The many small stores share out the usual 64 MB write buffer, and reserve no disk space ahead of their needs.
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": str(64 // _SESSION_STATE_SPREAD),
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def stream_card_corrections(
@@ -119,60 +124,58 @@ def stream_card_sessions(
 ) -> DataFrame:
     """Keep the table card_sessions: each card's runs of payments that are at most ``gap_minutes`` apart.
 
-    A late payment can bridge two sessions of any age. Spark's state therefore holds each card's sessions, a batch
-    replaces all those of its cards, and the table never holds a session that has since been joined to another.
+    A late payment can bridge two sessions of any age. Spark's state therefore holds when each card was used, a batch
+    replaces all sessions of its cards, and the table never holds a session that has since been joined to another.
     """
-    job = StreamJob(spark, input_dir, output_dir, pace)
+    job, gap = StreamJob(spark, input_dir, output_dir, pace), timedelta(minutes=gap_minutes)
     events = job.feed(PAYMENT_FEED).where(_IS_CARD_EVENT).select("credit_card_id", "id", "paid_at")
-    extended = running_sessions(distinct_events(events), timedelta(minutes=gap_minutes))
-    sessions = job.table("card_sessions", no_rows(spark, extended.schema))
+    intervals = _intervals_in_use(events, gap)
+    sessions = job.table("card_sessions", no_rows(spark, _SESSION_LAYOUT))
 
     def handle(changed: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        sessions.merge(batch_id, changed, ["credit_card_id"])
+        sessions.merge(batch_id, running_sessions(changed, gap), ["credit_card_id"])
 
-    job.run("card_sessions", extended, handle, stateful=True)
+    job.spread_state(_SESSION_STATE_SPREAD)
+    with temporary_settings(spark, _SESSION_SETTINGS):
+        job.run("card_sessions", intervals, handle, stateful=True)
     return sessions.read()
 
 
-def running_sessions(events: DataFrame, gap: timedelta) -> DataFrame:
-    """Per batch of a stream of distinct events, all sessions so far of the cards in it.
+def running_sessions(intervals: DataFrame, gap: timedelta) -> DataFrame:
+    """All sessions so far of the cards in a batch of :func:`_intervals_in_use`, from one sorted pass."""
+    in_time = Window.partitionBy("credit_card_id").orderBy("first_use")
+    opens = F.coalesce(F.col("first_use") - F.lag("last_use").over(in_time) > F.lit(gap), F.lit(True))
+    closes = F.coalesce(F.lead("first_use").over(in_time) - F.col("last_use") > F.lit(gap), F.lit(True))
+    marked = intervals.withColumns({"opens": opens, "closes": closes, "uses_so_far": F.sum("uses").over(in_time)})
+
+    def at_opening(value: Column) -> Column:
+        return F.last(F.when(F.col("opens"), value), ignorenulls=True).over(in_time)
+
+    so_far = {
+        "session_start": at_opening(F.col("first_use")),
+        "session_end": F.col("last_use"),
+        "event_count": F.col("uses_so_far") - at_opening(F.col("uses_so_far") - F.col("uses")),
+    }
+    return marked.withColumns(so_far).where("closes").select("credit_card_id", *so_far)
+
+
+def _intervals_in_use(events: DataFrame, length: timedelta) -> DataFrame:
+    """Per batch of a stream, all clock intervals in which its cards were ever used: first_use, last_use and uses.
 
-    Events within one clock interval of the gap's length belong together and are aggregated before the shuffle.
-    The calendar then bounds a card's state, however many payments it has.
+    Events within one interval of the gap's length belong to one session and are aggregated before the shuffle.
+    The calendar then bounds a card's state, however many payments it has and in however many batches they come.
     """
-    epoch, microsecond = midnight(date(1970, 1, 1)), timedelta(microseconds=1)
-    longest_gap = gap // microsecond
-    layout = StructType.fromDDL("credit_card_id string, moment_min long, moment_max long, moment_count long")
-
-    def into_intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            intervals = pa.table(batch).group_by(["credit_card_id", "interval"], use_threads=False)
-            spans = intervals.aggregate([("moment", figure) for figure in ("min", "max", "count")])
-            yield from spans.drop_columns("interval").to_batches()
-
-    def extend(card: tuple[str], arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        spans = np.array(state.get if state.exists else [[], [], []], np.int64)
-        for intervals in arrived:
-            spans = np.hstack([spans, intervals.to_numpy()[:, 1:].T.astype(np.int64)])
-            starts, ends, counts = spans[:, spans[0].argsort()]
-            opens = np.flatnonzero(np.append(True, starts[1:] - np.maximum.accumulate(ends)[:-1] > longest_gap))
-            spans = np.array([starts[opens], np.maximum.reduceat(ends, opens), np.add.reduceat(counts, opens)])
-        state.update(tuple(spans.tolist()))
-        yield pd.DataFrame(dict(zip(layout.names, [card[0], *spans])))
-
-    moment = ((F.col("paid_at") - epoch).cast("decimal(18,6)") * 1_000_000).cast("long")
-    interval = moment - F.pmod(moment, longest_gap)
+    moment = ((F.col("paid_at") - midnight(date(1970, 1, 1))).cast("decimal(18,6)") * 1_000_000).cast("long")
+    interval = moment - F.pmod(moment, length // timedelta(microseconds=1))
+    # Spark hands out only the groups that a batch has rows for, so each interval of its cards gets an empty row.
+    per_card = events.groupBy("credit_card_id").agg(F.collect_set(interval).alias("intervals"))
+    recalled = per_card.select("credit_card_id", F.explode("intervals").alias("interval"))
+    arrived = distinct_events(events).select("credit_card_id", interval.alias("interval"), "paid_at")
     return (
-        events.select("credit_card_id", moment.alias("moment"), interval.alias("interval"))
-        .mapInArrow(into_intervals, layout)
-        .groupBy("credit_card_id")
-        .applyInPandasWithState(extend, layout, _SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
-        .select(
-            "credit_card_id",
-            (epoch + F.lit(microsecond) * F.col("moment_min")).alias("session_start"),
-            (epoch + F.lit(microsecond) * F.col("moment_max")).alias("session_end"),
-            F.col("moment_count").alias("event_count"),
-        )
+        union_all([arrived, recalled])
+        .groupBy("credit_card_id", "interval")
+        .agg(F.min("paid_at").alias("first_use"), F.max("paid_at").alias("last_use"), F.count("paid_at").alias("uses"))
+        .drop("interval")
     )
 
 

@@ -104,6 +104,10 @@ class StreamJob:
         """Several feeds as one stream. :func:`rows_of` takes a batch of it apart again."""
         return union_all(self.feed(spec).withColumn("feed", F.lit(spec.name)) for spec in specs)
 
+    def spread_state(self, factor: int) -> None:
+        """Give the inputs named so far ``factor`` times the usual number of state partitions per byte."""
+        self._backlog_bytes *= factor
+
     def table(self, name: str, initial: DataFrame) -> StreamTable:
         """An output that batches bring up to date."""
         return StreamTable(self._workspace.table(name), initial)

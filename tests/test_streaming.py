@@ -14,7 +14,7 @@ from cardwright.errors import Refusal
 from cardwright.sources.workspace import Workspace, read_output
 from cardwright.streaming import state
 from cardwright.streaming.cards import stream_card_corrections, stream_card_sessions, stream_card_velocity
-from cardwright.streaming.feeds import Pace
+from cardwright.streaming.feeds import Pace, StreamJob
 from cardwright.streaming.intake import stream_ingest_payments, stream_payments_await_cards, stream_removal_matches
 from cardwright.streaming.totals import stream_daily_sales, stream_marketing_view, stream_volume_category
 from tests.awkward_tables import awkward_tables
@@ -166,6 +166,52 @@ def test_a_late_payment_joins_two_stored_sessions(spark, tmp_path, output):
     assert values_of(read_output(spark, output, "card_sessions"), "event_count") == [1, 3]
 
 
+def test_sessions_need_no_python_call_per_card(spark, tmp_path, output, monkeypatch):
+    start, plans = StreamJob.start, []
+
+    def record_and_start(job, name, stream, *arguments, **options):
+        plans.append(stream._jdf.queryExecution().analyzed().toString())
+        start(job, name, stream, *arguments, **options)
+
+    monkeypatch.setattr(StreamJob, "start", record_and_start)
+    assert stream_card_sessions(spark, Inbox(tmp_path / "input").path, output).isEmpty()
+    assert len(plans) == 1 and "FlatMapGroups" not in plans[0]
+    assert spark.conf.get("spark.sql.streaming.statefulOperator.checkCorrectness.enabled") == "true"
+
+
+def test_sessions_skip_incomplete_events_and_count_repeated_ones_once(spark, tmp_path, output):
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    rows = [
+        *(payment(0) | {name: None} for name in ("id", "credit_card_id", "paid_at")),
+        payment(1, "1969-12-31 23:45"),
+        payment(2, "1970-01-01 00:15", id="x1"),
+        payment(3, "1970-01-01 00:15", id="X1"),
+        payment(4, "2025-03-30 01:50", credit_card_id="", id=""),
+        payment(5, "2025-03-30 03:10", credit_card_id=""),
+    ]
+    inbox = Inbox(tmp_path / "input")
+    for delivery in (rows[:3], rows[::2] * 2, [], rows):
+        inbox.deliver(payment_feed=delivery)
+    sessions = stream_card_sessions(spark, inbox.path, output, pace=Pace(files_per_batch=1))
+    assert values_of(sessions, "event_count") == [1, 1, 3]
+    assert_matches_sql(sessions, stream_card_sessions, inbox.path)
+
+
+def test_a_busy_card_is_remembered_by_interval_in_partitions_that_follow_the_feed(spark, tmp_path, output, monkeypatch):
+    inbox = Inbox(tmp_path / "input")
+    for part in range(3):
+        inbox.deliver(payment_feed=[payment(n, f"2025-01-01 12:{n % 60:02d}") for n in range(part, 900, 3)])
+    backlog = sum(path.stat().st_size for path in Path(inbox.path, "payment_feed.parquet").iterdir())
+    monkeypatch.setattr("cardwright.streaming.feeds.BYTES_PER_STATE_PARTITION", backlog)
+    assert values_of(stream_card_sessions(spark, inbox.path, output), "event_count") == [900]
+
+    checkpoint = f"{output}/checkpoints/card_sessions"
+    aggregates = spark.read.format("state-metadata").load(checkpoint).where("operatorName = 'stateStoreSave'").collect()
+    held = [spark.read.load(checkpoint, "statestore", operatorId=store.operatorId).count() for store in aggregates]
+    assert sorted(held) == [1, 2]
+    assert {store.numPartitions for store in aggregates} == {max(16, spark.sparkContext.defaultParallelism)}
+
+
 def test_a_name_that_crosses_the_threshold_is_alerted_once(spark, tmp_path, output):
     stored = [{"id": "s1", "company_id": "b-1"}, {"id": "s2", "company_id": "b-2"}, {"id": "s3", "company_id": "b-2"}]
     inbox = Inbox(tmp_path / "input", companies=[{"id": "b-1"}, {"id": "b-2", "company_name": "Big"}], payments=stored)
