@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwright.operators.changes import delete_keys, insert_rows, update_by_key
 from cardwright.operators.grouping import union_all
+from cardwright.operators.joins import sieve
+from cardwright.plans.entities import requested_ids
 from cardwright.plans.maintenance.cards import plan_corrections, plan_onboarding, plan_pan_removal
 from cardwright.plans.maintenance.deletes import plan_payment_deletes
 from cardwright.plans.maintenance.inserts import plan_inserts
@@ -18,6 +20,7 @@ from cardwright.plans.reports.views import MARKETING_VIEW, TECHNICAL_VIEW, regis
 from cardwright.plans.steps import SUMMARY, Step, Tables, carry_out, is_published
 from cardwright.sources.catalog import FEEDS, STORED_TABLES
 from cardwright.sources.inputs import Folders, read_tables
+from cardwright.sources.scratch import materialize, scratch_scope
 from cardwright.sources.specs import Table
 from cardwright.sources.workspace import Workspace, run_signature
 
@@ -44,15 +47,10 @@ def maintenance_run(spark: SparkSession, input_dir: Folders, output_dir: str | N
     """
     tables = read_tables(spark, input_dir, *STORED_TABLES, *FEEDS)
     workspace = Workspace(spark, input_dir, output_dir, run_signature(input_dir, tables))
-    folders = []
-    for name, plan in PREPARATORY_STEPS.items():
-        folder = workspace.below(f"steps/{name}")
-        if not is_published(folder):
-            carry_out(folder, plan if plan is plan_pan_removal else partial(_records_only, plan), tables)
-        tables = {**tables, **{table.name: table for table in _changed_tables(plan, folder, tables)}}
-        folders.append(folder)
-    if not is_published(workspace):
-        carry_out(workspace, plan_migration, tables)
+    folders = [workspace.below(f"steps/{name}") for name in PREPARATORY_STEPS]
+    if not all(map(is_published, (*folders, workspace))):
+        with scratch_scope(spark):
+            _finish_steps(folders, workspace, tables)
 
     summaries = union_all(folder.table(SUMMARY).read() for folder in (*folders, workspace))
     workspace.write("step_report", summaries.select("step", "inserted", "updated", "deleted", "refused"))
@@ -61,6 +59,38 @@ def maintenance_run(spark: SparkSession, input_dir: Folders, output_dir: str | N
     return save_view(workspace, TECHNICAL_VIEW)
 
 
+def _finish_steps(folders: Sequence[Workspace], workspace: Workspace, tables: Tables) -> None:
+    """Carry out the steps that are not published yet: the preparatory ones in ``folders``, then the migration."""
+    for folder, plan in zip(folders, PREPARATORY_STEPS.values()):
+        if plan is plan_payment_deletes:
+            tables = _after_deletes(folder, tables)
+        else:
+            tables = _after_step(plan, folder, tables)
+    if not is_published(workspace):
+        carry_out(workspace, plan_migration, tables)
+
+
+def _after_step(plan: Callable[[Tables], Step], folder: Workspace, tables: Tables) -> Tables:
+    """All tables as a preparatory step leaves them. The step is carried out unless an earlier run has finished it."""
+    if not is_published(folder):
+        carry_out(folder, plan if plan is plan_pan_removal else partial(_records_only, plan), tables)
+    return {**tables, **{table.name: table for table in _changed_tables(plan, folder, tables)}}
+
+
+def _after_deletes(folder: Workspace, tables: Tables) -> Tables:
+    """Like :func:`_after_step`, but only the payments that a request may name go through the deletes.
+
+    Each use of a delete's result reads its input twice, and the migration uses the payments four times. The few
+    candidates that survive are therefore computed once, and join the other payments afterwards.
+    """
+    payments = tables["payments"]
+    requested = requested_ids(tables["removal_requests"].rows, payments.name).toDF(payments.key)
+    candidates, unrequested = sieve(payments.rows, requested, payments.key)
+    narrowed = {**tables, payments.name: payments.with_rows(materialize(candidates))}
+    spared = _after_step(plan_payment_deletes, folder, narrowed)[payments.name]
+    return {**tables, payments.name: insert_rows(payments.with_rows(unrequested), materialize(spared.rows))}
+
+
 def _records_only(plan: Callable[[Tables], Step], tables: Tables) -> Step:
     step = plan(tables)
     return replace(step, tables=[], records={name: rows.drop("pan") for name, rows in step.records.items()})
