@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardwright.operators.integrity import first_that_applies
@@ -85,3 +86,24 @@ class Comparison:
 
     def _converted(self, name: str, value: Column) -> Column:
         return self.conversions[name](value) if name in self.conversions else value
+
+
+class RowBalance:
+    """A signed count of rows, taken while an action reads them anyway."""
+
+    def __init__(self) -> None:
+        self._observations: list[Observation] = []
+
+    def counting(self, rows: DataFrame, sign: Column | int) -> DataFrame:
+        """The same rows, each of which adds ``sign`` to the balance as it is read."""
+        observation = Observation()
+        self._observations.append(observation)
+        return rows.observe(observation, F.sum(F.lit(sign)).alias("balance"))
+
+    def is_even(self) -> bool:
+        """After the action, whether the counts cancel out. A no is only a doubt: a repeated stage counts twice."""
+        try:
+            return sum(observation.get["balance"] or 0 for observation in self._observations) == 0
+        except (Py4JJavaError, KeyError):
+            # Spark has no count for a part of the plan that it has dropped, as it does around an empty table.
+            return False

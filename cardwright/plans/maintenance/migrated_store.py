@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwright.errors import ConstraintViolation
-from cardwright.operators.comparison import SCHEMA_DIFFERENCES, Comparison
+from cardwright.operators.comparison import SCHEMA_DIFFERENCES, Comparison, RowBalance
 from cardwright.operators.evolution import RenameColumn, Retype
 from cardwright.operators.grouping import union_all
 from cardwright.plans.entities import card_expiries, numbered_users
@@ -96,19 +96,21 @@ def diff_store_versions(
         workspace.refuse_overlap(after)
     pairs = list(zip(read_store(spark, input_dir).values(), read_store(spark, after).values()))
 
-    layout_changes, row_changes = [], []
-    for old, new in pairs:
+    layout_changes, row_changes, balances = [], [], [RowBalance() for _ in pairs]
+    growth = F.when(F.col("change") == "added", 1).when(F.col("change") == "removed", -1)
+    for (old, new), balance in zip(pairs, balances):
+        old_rows, new_rows = balance.counting(old.rows, 1), balance.counting(new.rows, -1)
         if old.name == CARDHOLDERS.name != new.name:
             # Of the ids that spell one number only one has a successor, and those that spell none have none.
-            old, dropped = old.with_rows(numbered_users(old.rows)), old.rows
-            dropped = dropped.join(old.rows, "id", "left_anti")
+            old_rows, dropped = numbered_users(old.rows), old_rows
+            dropped = balance.counting(dropped.join(old_rows, "id", "left_anti"), -1)
             row_changes.append(dropped.selectExpr(f"'{old.name}' AS table_name", "id", "'removed' AS change"))
-        comparison = _across_migration(old, new)
+        comparison = _across_migration(old.with_rows(old_rows), new.with_rows(new_rows))
         layout_changes += comparison.schema_differences()
-        row_changes.append(comparison.row_differences())
+        row_changes.append(balance.counting(comparison.row_differences(), growth))
     workspace.write("schema_differences", spark.createDataFrame(layout_changes, SCHEMA_DIFFERENCES).coalesce(1))
     differences = workspace.write("row_differences", union_all(row_changes))
-    _verify_row_counts(pairs, differences)
+    _verify_row_counts(pairs, differences, balances)
     return differences
 
 
@@ -139,7 +141,12 @@ def _across_migration(old: Table, new: Table) -> Comparison:
     return Comparison(old, new, renamed, conversions)
 
 
-def _verify_row_counts(pairs: Sequence[tuple[Table, Table]], differences: DataFrame) -> None:
+def _verify_row_counts(
+    pairs: Sequence[tuple[Table, Table]], differences: DataFrame, balances: Sequence[RowBalance]
+) -> None:
+    """Raise unless old rows plus added less removed are the new rows. Tables are read again only to confirm a fault."""
+    if all(map(RowBalance.is_even, balances)):
+        return
     signs = {"old": 1, "added": 1, "changed": 0, "removed": -1, "new": -1}
     states = (
         table.rows.select(F.lit(pair[0].name).alias("table_name"), F.lit(state).alias("change"))

@@ -12,9 +12,11 @@ from pyspark.sql import SparkSession
 from cardwright.errors import ConstraintViolation
 from cardwright.operators import joins
 from cardwright.plans.maintenance.full_run import maintenance_run
+from cardwright.plans.maintenance.migrated_store import diff_store_versions
+from cardwright.plans.maintenance.migration import migrate_schema
 from cardwright.sources.scratch import shared_folder
 from cardwright.sources.workspace import read_output
-from tests.support import assert_matches_sql, files_in, values_of, write_inputs
+from tests.support import assert_matches_sql, files_in, rows_of, values_of, write_inputs
 
 ROW_COUNT = 5000
 CARD = {"id": "C1", "iban": "XX01", "pan": "0000", "pin": "1234", "cvv": "007", "expiring_date": "1/31/30"}
@@ -83,3 +85,28 @@ def test_maintenance_refuses_null_and_repeated_ids_that_outlive_the_deletes(spar
     store = write_store(tmp_path / "input", [{"id": key} for key in (None, "a", "a", "b", "b")], None, "b")
     with pytest.raises(ConstraintViolation, match="payments: missing_id in 1 row.*payments: repeated_id in 1 row"):
         maintenance_run(spark, store, output)
+
+
+def test_a_comparison_reads_each_store_once(spark, tmp_path, output):
+    store = write_store(tmp_path / "input", [*PAYMENTS, {"id": "odd", "credit_card_id": "C" * 21, "user_id": 9}])
+    migrated = str(tmp_path / "migrated")
+    migrate_schema(spark, store, migrated)
+    assert passes_during(spark, lambda: diff_store_versions(spark, store, output, after=migrated)) == 2
+    differences = dict(rows_of(read_output(spark, output, "row_differences"), "id", "change"))
+    assert differences == {"01": "removed", "x": "removed", "9": "added", "odd": "changed"}
+
+
+@pytest.mark.parametrize(
+    ("old", "new", "changes"),
+    [([], [], []), ([], ["a"], ["added"]), ([None, "a", "a"], [None], ["added", "removed", "removed", "removed"])],
+)
+def test_empty_tables_and_unpaired_null_or_repeated_ids_add_up(spark, tmp_path, old, new, changes):
+    before = write_store(tmp_path / "before", [{"id": key} for key in old])
+    after = write_store(tmp_path / "after", [{"id": key} for key in new])
+    assert values_of(diff_store_versions(spark, before, after=after), "change") == changes
+
+
+def test_a_comparison_refuses_differences_that_do_not_add_up(spark, tmp_path):
+    before = write_store(tmp_path / "before", [{"id": "a"}] * 2)
+    with pytest.raises(ConstraintViolation, match="the rows of payments$"):
+        diff_store_versions(spark, before, after=write_store(tmp_path / "after", [{"id": "a"}]))
